@@ -38,13 +38,9 @@ def source(spark: SparkSession, name: str, *rows: Mapping[str, Any]) -> DataFram
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def business(spark: SparkSession, orders=(), piles=(), stations=(), users=()) -> Business:
-    return Business(
-        source(spark, "charging_orders", *orders),
-        source(spark, "charging_piles", *piles),
-        source(spark, "charging_stations", *stations),
-        source(spark, "app_users", *users),
-    )
+def business(spark: SparkSession, **tables: Iterable[Mapping[str, Any]]) -> Business:
+    """A business database from rows by table name; the other tables are empty."""
+    return Business(lambda name: source(spark, name, *tables.get(name, ())))
 
 
 def rows_of(result: DataFrame) -> Rows:

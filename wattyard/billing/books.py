@@ -4,7 +4,6 @@ They work on the *books*, a stored copy of both tables, and never on the source.
 commit and acts only on orders still in the old status, so repeating a run repeats nothing.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +62,8 @@ def settlement_attempts(business: Business, tariffs: DataFrame, now: datetime) -
 def settle(books: TableStore, business: Business, tariffs: DataFrame, now: datetime) -> DataFrame:
     """Complete the orders that can be paid and debit their wallets; return all attempts."""
     orders, wallets = books.read(ORDERS), books.read(WALLETS)
-    attempts = settlement_attempts(replace(business, orders=orders, users=wallets), tariffs, now)
-    attempts = books.replace(LAST_SETTLEMENT, attempts)
+    as_booked = business.with_tables(charging_orders=orders, app_users=wallets)
+    attempts = books.replace(LAST_SETTLEMENT, settlement_attempts(as_booked, tariffs, now))
 
     settled = attempts.where("settled")
     fees = settled.selectExpr("order_id AS id", "double(occupancy_fee) AS fee")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattyard.delivery import checks
 from wattyard.delivery.export import export_dashboard
 from wattyard.plans.lineage import materialize, scratch_folder
+from wattyard.sources.tables import save_tables
 from wattyard.warehouse import cleaning, marts
-from wattyard.warehouse.build import QUALITY_TABLE, Warehouse
+from wattyard.warehouse.build import QUALITY_TABLE
 from wattyard.warehouse.queries import build_from_tables, read_inputs
 from wattyard.warehouse.summaries import Summaries, sessions_of
 
@@ -35,6 +36,6 @@ def _stored_dashboard(spark: SparkSession, data_dir: str) -> tuple[checks.Tables
     summaries = Summaries.of(sessions_of(detail), dimensions)
     tables = marts.dashboard_tables(overview, summaries, dimensions)
     tables[QUALITY_TABLE] = cleaning.quality_counters(extract, detail)
-    stored = Warehouse(spark, scratch_folder(spark, "dashboard")).write(tables)
+    stored = save_tables(tables, scratch_folder(spark, "dashboard"))
     counters = stored.pop(QUALITY_TABLE)
     return stored, counters

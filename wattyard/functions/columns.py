@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -27,10 +27,15 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*labels))
 
 
-def computed_once(*columns: ColumnOrName) -> Column:
-    """Select ``columns`` so that later filters use their values instead of recomputing them.
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that must be evaluated once per row.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it,
-    which repeats costly parsing once per condition. It does not push through a generator.
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    repeats them for every condition. It does not push through a generator. Each call also gets
+    a generated method of its own, which keeps them small enough for the JVM to compile.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    computed = F.struct(*(value.alias(f"_{name}") for name, value in columns.items()))
+    names = dict.fromkeys([*rows.columns, *columns])
+    return rows.select("*", F.inline(F.array(computed))).selectExpr(
+        *(f"_{name} AS {name}" if name in columns else f"`{name}`" for name in names)
+    )

@@ -22,6 +22,7 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MINUTES_PER_DAY = 1_440
 HOURS_PER_DAY = 24
+HOURS_PER_WEEK = 168
 
 
 def moment(value: datetime) -> Column:
@@ -73,12 +74,13 @@ def hour_start(number: ColumnOrName) -> Column:
     return plus_hours(moment(EPOCH), number)
 
 
-def plus_hours(time: ColumnOrName, hours: ColumnOrName) -> Column:
-    return as_column(time) + interval(HOUR) * as_column(hours)
+def hour_of_week(number: ColumnOrName) -> Column:
+    """For an :func:`hour_number`, the hours since Monday began."""
+    return F.pmod(as_column(number) + EPOCH.weekday() * HOURS_PER_DAY, F.lit(HOURS_PER_WEEK))
 
 
-def day_start(time: ColumnOrName) -> Column:
-    return as_column(time).cast("date").cast("timestamp_ntz")
+def plus_hours(time: ColumnOrName, hours: ColumnOrName) -> Column:
+    return as_column(time) + interval(HOUR) * as_column(hours)
 
 
 def minute_of_day(time: ColumnOrName) -> Column:

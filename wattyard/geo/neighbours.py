@@ -13,7 +13,7 @@ gets a radius of its own:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.functions.columns import computed_once
+from wattyard.functions.columns import with_computed
 from wattyard.functions.numbers import quotient
 from wattyard.functions.sphere import great_circle_km, on_globe
 from wattyard.geo import lattice
@@ -120,9 +120,9 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     """From pairs of a spot and an ``other``, each spot's best stations within reach."""
     km = great_circle_km(*_POSITION, "other.latitude", "other.longitude")
     candidates = (
-        pairs.select(*_POSITION, "other.ids", computed_once(km.alias("km")))
+        with_computed(pairs.select(*_POSITION, "other"), {"km": km})
         .where((F.col("km") > SAME_SITE_KM) & (F.col("km") <= REACH_KM))
-        .select(*_POSITION, F.explode("ids").alias("neighbour_id"), "km")
+        .select(*_POSITION, F.explode("other.ids").alias("neighbour_id"), "km")
     )
     nearest_first = [F.round("km", RANKED_DECIMALS), "neighbour_id"]
     return top_per_key(candidates, _POSITION, nearest_first, count)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wattyard.functions.times import SECONDS_PER_HOUR, epoch_seconds
 
+_BLOCK_ORIGINS = 512
+
 
 def spread_over_hours(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each row for every clock hour that its interval overlaps.
@@ -70,3 +72,30 @@ def nearest_known(column: str, keys: Sequence[str], step: str) -> Column:
     return F.coalesce(
         F.last(column, ignorenulls=True).over(so_far), F.first(column, ignorenulls=True).over(whole)
     )
+
+
+def windows(
+    rows: DataFrame, keys: Sequence[str], step: str, before: int, after: int, is_origin: Column
+) -> DataFrame:
+    """Slide a window along gapless series of non-negative steps.
+
+    Gives the keys, each ``step`` that ``is_origin`` and has a whole window, and ``window``: the
+    ``before`` earlier rows, then the ``after`` rows from that step on. Rows are gathered once
+    into overlapping blocks and windows are cut from these, which is far cheaper than collecting
+    every window anew.
+    """
+    position, block = F.col(step), F.col("_block")
+    blocks = F.sequence(
+        F.floor((position - after + 1) / _BLOCK_ORIGINS), F.floor((position + before) / _BLOCK_ORIGINS)
+    )
+    entry = F.struct(step, *rows.drop(step, *keys).columns)
+    origins = F.sequence(block * _BLOCK_ORIGINS, (block + 1) * _BLOCK_ORIGINS - 1)
+    start = position - before - F.col("_rows")[0][step]
+    return (
+        rows.withColumn("_block", F.explode(blocks))
+        .groupBy(*keys, "_block")
+        .agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
+        .withColumn(step, F.explode(origins.cast("array<int>")))
+        .where(is_origin & start.between(0, F.size("_rows") - before - after))
+        .select(*keys, step, F.slice("_rows", start + 1, before + after).alias("window"))
+    )

@@ -12,6 +12,10 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_check_sql(name: str) -> bool:
+    return name in _files()
+
+
 def check_sql(name: str) -> str:
     """One self-contained statement over views that are named after the source tables."""
     steps = dict.fromkeys(_with_dependencies(name))
@@ -24,8 +28,10 @@ def _with_dependencies(name: str) -> list[str]:
     return [step for other in used for step in _with_dependencies(other)] + [name]
 
 
-@cache
 def _statement(name: str) -> str:
-    for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise ValueError(f"there is no SQL statement named {name}")
+    return _files()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in _PACKAGE.glob("*/sql/*.sql")}

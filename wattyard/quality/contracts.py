@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wattyard.functions.columns import first_label
+from wattyard.functions.columns import first_label, with_computed
 from wattyard.functions.numbers import or_zero
 from wattyard.functions.parsing import NUMBER, parse_decimal
 from wattyard.operators.sets import stack
@@ -56,7 +56,26 @@ class ColumnContract:
             f"CAST({'NULL' if value is None else value} AS {kind}) AS {field}"
             for field, (value, kind) in declared.items()
         )
-        return F.expr(f"struct('{self.name}' AS column_name, trim(`{self.name}`) AS text, {fields})")
+        text = f"trim(`{self.name}`)"
+        return F.expr(
+            f"struct('{self.name}' AS column_name, {text} AS text, struct({fields}) AS declared,"
+            f" ({self._plainly_good(text)}) IS TRUE AS plainly_good)"
+        )
+
+    def _plainly_good(self, text: str) -> str:
+        """A quick SQL test that most good cells pass: short text, or a number spelled simply."""
+        max_length, scale, bound = self._type_limits()
+        if max_length is not None:
+            return f"length({text}) BETWEEN 1 AND {max_length} AND NOT contains({text}, chr(0))"
+        # A double compares up to 15 digits exactly.
+        decimals = min(scale, 4)
+        digits = min(len(str(bound)) - 1, 15 - decimals)
+        whole = rf"(?:0|[1-9]\d{{0,{digits - 1}}})" if digits else "0"
+        fraction = rf"(?:\.\d{{0,{decimals - 1}}}[1-9])?" if decimals else ""
+        limits = {">=": self.lowest, "<=": self.highest}
+        number = f"try_cast({text} AS double)"
+        tests = (f"{number} {sign} {end}" for sign, end in limits.items() if end is not None)
+        return " AND ".join([rf"{text} RLIKE r'^{whole}{fraction}\z'", *tests])
 
     def _type_limits(self) -> tuple[int | None, int | None, int | None]:
         """The longest text; or the decimals and the lowest positive number that doesn't fit."""
@@ -103,17 +122,18 @@ def cell_violations(
     The declarations travel with the cells, so one expression checks any number of tables.
     """
     rows = stack(_declared_cells(name, table, contracts[name]) for name, table in tables.items())
-    cells = (
+    doubtful = (
         rows.select("table_name", F.explode("cells").alias("cell"))
+        .where("NOT cell.plainly_good")
         .withColumn("value", _value(F.col("cell")))
-        .groupBy("table_name", "cell.column_name", _rule(F.col("cell"), F.col("value")).alias("rule"))
-        .agg(F.count("*").alias("cells"))
     )
-    # Filtering on an aggregate stops Spark from evaluating the rules a second time in a filter.
-    broken = cells.select(
-        "table_name", "column_name", "rule", F.expr("IF(rule IS NULL, 0, cells) AS violations")
+    broken = (
+        with_computed(doubtful, {"rule": _rule(F.col("cell"), F.col("value"))})
+        .where(F.isnotnull("rule"))
+        .groupBy("table_name", "cell.column_name", "rule")
+        .agg(F.count("*").alias("violations"))
     )
-    return broken.unionByName(_repeated_keys(rows)).where("violations > 0")
+    return broken.unionByName(_repeated_keys(rows))
 
 
 def _declared_cells(name: str, table: DataFrame, contract: TableContract) -> DataFrame:
@@ -127,43 +147,44 @@ def _declared_cells(name: str, table: DataFrame, contract: TableContract) -> Dat
 
 
 def _repeated_keys(rows: DataFrame) -> DataFrame:
-    valued = F.transform("key_cells", lambda cell: cell.withField("value", _value(cell)))
-    key = F.transform(
-        valued,
-        lambda cell: F.when(
-            _rule(cell, cell["value"]).isNull(),
-            F.coalesce(cell["value"].cast("string"), cell["text"]),
-        ),
-    )
-    repeats = F.when(F.forall("key", F.isnotnull), F.col("count") - 1)
+    def simple_spelling(cell: Column) -> Column:
+        number = F.regexp_replace(_value(cell).cast("string"), r"\.?0+\z", "")
+        respelled = F.when(_value(cell) == 0, "0").otherwise(F.coalesce(number, cell.text))
+        return F.when(cell.plainly_good, cell.text).when(
+            _rule(cell, _value(cell)).isNull(), respelled
+        )
+
     return (
         rows.where("key_name != ''")
-        .groupBy("table_name", F.col("key_name").alias("column_name"), key.alias("key"))
-        .count()
+        .withColumn("key", F.transform("key_cells", simple_spelling))
+        .groupBy("table_name", F.col("key_name").alias("column_name"), "key")
+        .agg(F.when(F.forall("key", F.isnotnull), F.count("*") - 1).alias("repeats"))
+        .where("repeats > 0")
         .groupBy("table_name", "column_name")
-        .agg(F.lit("duplicate_key").alias("rule"), F.sum(repeats).alias("violations"))
+        .agg(F.lit("duplicate_key").alias("rule"), F.sum("repeats").alias("violations"))
     )
 
 
 def _value(cell: Column) -> Column:
-    return F.when(cell["max_length"].isNull(), parse_decimal(cell["text"], _VALUE))
+    return F.when(cell.declared.max_length.isNull(), parse_decimal(cell.text, _VALUE))
 
 
 def _rule(cell: Column, value: Column) -> Column:
-    text, bound = cell["text"], cell["bound"]
-    text_rule = F.when((F.length(text) > cell["max_length"]) | text.contains("\0"), "bad_text")
-    too_low = F.when(cell["is_integer"], value < -bound).otherwise(value <= -bound)
+    text, declared = cell.text, cell.declared
+    bound = declared.bound
+    text_rule = F.when((F.length(text) > declared.max_length) | text.contains("\0"), "bad_text")
+    too_low = F.when(declared.is_integer, value < -bound).otherwise(value <= -bound)
     number_rule = first_label(
         {
-            "not_number": value.isNull() & ~text.rlike(NUMBER),
+            "not_number": ~text.rlike(NUMBER),
             "overflow": value.isNull() | (value >= bound) | too_low,
-            "scale": _decimals_needed(text) > cell["scale"],
-            "range": (value < cell["lowest"]) | (value > cell["highest"]),
+            "scale": _decimals_needed(text) > declared.scale,
+            "range": (value < declared.lowest) | (value > declared.highest),
         }
     )
     return (
-        F.when(text.isNull() | (text == ""), F.when(cell["required"], "missing"))
-        .when(cell["max_length"].isNotNull(), text_rule)
+        F.when(text.isNull() | (text == ""), F.when(declared.required, "missing"))
+        .when(declared.max_length.isNotNull(), text_rule)
         .otherwise(number_rule)
     )
 

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.functions.columns import computed_once, first_label
+from wattyard.functions.columns import first_label, with_computed
 from wattyard.functions.numbers import is_finite, total
 from wattyard.functions.parsing import DATE, parse_clock
 from wattyard.functions.times import SECONDS_PER_HOUR, hours_between, seconds_between
@@ -125,15 +125,12 @@ def load_sessions(
 
 def _with_defect(sessions: DataFrame) -> DataFrame:
     """Add the shifted ``start`` and ``end`` and the first ``defect`` that the row has by itself."""
-    timed = sessions.select(
-        "*",
-        computed_once(
-            shifted_time(F.col("created")).alias("start"), shifted_time(F.col("ended")).alias("end")
-        ),
+    timed = with_computed(
+        sessions, {"start": shifted_time(F.col("created")), "end": shifted_time(F.col("ended"))}
     )
     seconds = seconds_between("start", "end")
-    # Rounding keeps a difference of exactly one minute from being tipped over by binary noise.
-    mismatch = F.round(F.abs(seconds - F.col("charge_time_hrs") * SECONDS_PER_HOUR), 7)
+    # The allowance keeps binary noise from tipping over a difference of exactly one minute.
+    mismatch = F.abs(seconds - F.col("charge_time_hrs") * SECONDS_PER_HOUR) - 1e-8
     defects = {
         "missing_field": reduce(or_, (F.isnull(name) for name in SOURCE_COLUMNS)),
         "bad_number": ~is_finite("kwh_total") | ~is_finite("charge_time_hrs"),

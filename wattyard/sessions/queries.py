@@ -46,7 +46,8 @@ def history_profile_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and occupancy of every station and hour."""
-    return panel.hourly_panel(cleaning.clean_sessions(*read_history(spark, data_dir)))
+    sessions = cleaning.clean_sessions(*read_history(spark, data_dir))
+    return panel.hourly_panel(sessions).drop("hour_number")
 
 
 def origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def forecast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean load and occupancy by station, weekday and hour, with two fallback levels."""
-    return baseline.fit_baseline(hourly_panel(spark, data_dir))
+    sessions = cleaning.clean_sessions(*read_history(spark, data_dir))
+    return baseline.fit_baseline(panel.hourly_panel(sessions))
 
 
 def seasonal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ DEFAULT_IDS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 MAX_FOLDERS_PER_BUCKET = 16
 
+WRITERS_PER_BUCKET = 8
+
 Buckets = Collection[int] | None
 
 _BUCKET = "bucket"
@@ -138,9 +140,12 @@ class TableStore:
         if table.bucket_by is None:
             rows.write.parquet(path)
             return {folder: 0}
-        # Rebalancing merges small buckets into one task and splits large ones over many.
-        laid_out = rows.withColumn(_BUCKET, self._bucket(table)).hint("rebalance", _BUCKET)
-        laid_out.write.partitionBy(_BUCKET).parquet(path)
+        # Rebalancing merges small pieces into one task and splits large ones over many.
+        piece = F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(WRITERS_PER_BUCKET))
+        pieces = rows.withColumns({_BUCKET: self._bucket(table), "_piece": piece})
+        pieces.hint("rebalance", _BUCKET, "_piece").drop("_piece").write.parquet(
+            path, partitionBy=_BUCKET
+        )
         files = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
         parts = {file.split("/")[-2] for file in files}
         return {f"{folder}/{part}": int(part.removeprefix(f"{_BUCKET}=")) for part in parts}

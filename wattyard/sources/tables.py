@@ -1,10 +1,14 @@
 """The source tables of a charging network: one Parquet table each in a data folder."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattyard.plans.concurrency import for_each
+from wattyard.plans.lineage import materialize
+
 # When the business database was copied (UTC). Named queries use it as their default "now".
 SNAPSHOT_TIME = datetime(2026, 9, 16, 4)
 
@@ -68,26 +72,52 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@dataclass(frozen=True)
+def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Overwrite independent tables side by side, each in a subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    return for_each(spark, tables, lambda name: save_table(tables[name], f"{folder}/{name}"))
+
+
 class Business:
-    """The four core tables of the business database."""
+    """The four core tables of the business database. Each is opened only if a job uses it."""
 
-    orders: DataFrame
-    piles: DataFrame
-    stations: DataFrame
-    users: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._open_table = open_table
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Business":
-        names = ("charging_orders", "charging_piles", "charging_stations", "app_users")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls(partial(read_table, spark, data_dir))
+
+    def with_tables(self, **tables: DataFrame) -> "Business":
+        """The same database with some tables, given by their source names, replaced."""
+        return Business(lambda name: tables[name] if name in tables else self._open_table(name))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._open_table("charging_orders")
+
+    @cached_property
+    def piles(self) -> DataFrame:
+        return self._open_table("charging_piles")
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return self._open_table("charging_stations")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._open_table("app_users")
 
     def placed_piles(self) -> DataFrame:
-        """Piles whose station is known, with what joins need of both under unambiguous names."""
+        """Piles whose station is known, so that orders reach both in a single join.
+
+        The result is stored, because Spark wildly overestimates the size of a join and would
+        then shuffle or even broadcast the orders rather than this much smaller table.
+        """
         piles = self.piles.selectExpr(
             "id AS pile_id", "station_id", "code AS pile_code", "type AS pile_type", "power_kw"
         )
         stations = self.stations.selectExpr(
-            "id AS station_id", "name AS station_name", "city", "price_per_kwh AS fixed_price"
+            "id AS station_id", "name AS station_name", "price_per_kwh AS fixed_price"
         )
-        return piles.join(stations, "station_id")
+        return materialize(piles.join(stations, "station_id"))

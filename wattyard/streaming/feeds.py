@@ -13,7 +13,7 @@ from wattyard.sources.tables import SCHEMAS, read_table
 Merge = Callable[[TableStore, DataFrame], None]
 
 REPLAY_BATCHES = 3
-MOST_ROWS_PER_REPLAY_FILE = 250_000
+MOST_ROWS_PER_REPLAY_FILE = 100_000
 
 
 def read_feed(

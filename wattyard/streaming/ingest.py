@@ -1,13 +1,13 @@
 """Landing feeds in tables: every event once, and the clean order table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.functions.text import area_name
 from wattyard.functions.times import HOUR, interval
-from wattyard.plans.lineage import checkpoint
+from wattyard.plans.lineage import checkpoint, materialize
 from wattyard.sources.store import Table, TableStore
-from wattyard.sources.tables import Business
+from wattyard.sources.tables import read_table
 from wattyard.warehouse import cleaning
 from wattyard.warehouse.dimensions import Dimensions
 
@@ -22,23 +22,30 @@ DETAIL = Table("charge_detail", bucket_by="id")
 QUARANTINE = Table("invalid_rows", bucket_by="batch", span=16)
 
 
-def pile_locations(business: Business) -> DataFrame:
-    """Every pile with its type and station, and its area if that station is known."""
-    areas = business.stations.select(
+def read_piles(spark: SparkSession, data_dir: str) -> DataFrame:
+    piles = read_table(spark, data_dir, "charging_piles")
+    return piles.selectExpr("id AS pile_id", "station_id", "type AS pile_type")
+
+
+def read_pile_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pile with its type and station, and its area if that station is known.
+
+    Joined and stored once when a stream starts, instead of for every batch.
+    """
+    areas = read_table(spark, data_dir, "charging_stations").select(
         F.col("id").alias("station_id"), area_name("city").alias("station_area")
     )
-    piles = business.piles.selectExpr("id AS pile_id", "station_id", "type AS pile_type")
-    return piles.join(areas, "station_id", "left")
+    return materialize(read_piles(spark, data_dir).join(areas, "station_id", "left"))
 
 
-def ingest_events(store: TableStore, batch: DataFrame, business: Business) -> None:
+def ingest_events(store: TableStore, batch: DataFrame, piles: DataFrame) -> None:
     """Append the events not seen before, with their pile's place and a mark if they are late."""
     seen = store.read_or_empty(EVENTS, batch, store.buckets_of(EVENTS, batch))
     new = (
         batch.select("event_id", "order_id", "pile_id", "status", "event_time", "received_at")
         .distinct()
         .join(seen.select("event_id"), "event_id", "left_anti")
-        .join(pile_locations(business), "pile_id", "left")
+        .join(piles, "pile_id", "left")
         .select(
             *("event_id", "order_id", "status", "event_time"),
             *("station_id", "pile_type", "station_area"),

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.plans.lineage import scratch_folder
 from wattyard.sources.store import TableStore
-from wattyard.sources.tables import Business
 from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
-from wattyard.warehouse.queries import read_inputs
+from wattyard.warehouse.queries import read_dimensions
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event once, with its pile and station, and marked if it came late."""
-    merge = partial(ingest.ingest_events, business=Business.read(spark, data_dir))
+    merge = partial(ingest.ingest_events, piles=ingest.read_pile_locations(spark, data_dir))
     return _replayed(spark, data_dir, merge).read(ingest.EVENTS)
 
 
 def stream_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order table, kept current file by file."""
-    _, dimensions = read_inputs(spark, data_dir)
-    merge = partial(ingest.merge_extract, dimensions=dimensions)
+    merge = partial(ingest.merge_extract, dimensions=read_dimensions(spark, data_dir))
     detail = _replayed(spark, data_dir, merge, "order_extract").read(ingest.DETAIL)
     return detail.select(
         "id", "user_id", "station_id", "status", "created_at", "charge_date", "kwh", "total_fee"
@@ -29,19 +27,19 @@ def stream_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Started sessions and their energy per local hour and pile type."""
-    merge = partial(totals.count_hourly_sessions, business=Business.read(spark, data_dir))
+    merge = partial(totals.count_hourly_sessions, piles=ingest.read_piles(spark, data_dir))
     return _replayed(spark, data_dir, merge).read(totals.HOURLY_SESSIONS.table)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day revenue per station, sliding by one day."""
-    merge = partial(totals.sum_weekly_revenue, business=Business.read(spark, data_dir))
+    merge = partial(totals.sum_weekly_revenue, piles=ingest.read_piles(spark, data_dir))
     return _replayed(spark, data_dir, merge).read(totals.WEEKLY_REVENUE.table)
 
 
 def stream_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts, energy and settled revenue per area."""
-    merge = partial(totals.update_area_snapshot, business=Business.read(spark, data_dir))
+    merge = partial(totals.update_area_snapshot, piles=ingest.read_pile_locations(spark, data_dir))
     return _replayed(spark, data_dir, merge).read(totals.AREA_SNAPSHOT.table)
 
 

@@ -17,9 +17,7 @@ from wattyard.functions.numbers import money, or_zero
 from wattyard.functions.orders import has_known_status, has_status, is_session, settled_fee
 from wattyard.functions.times import hour_number, hour_start, local_date, local_time
 from wattyard.sources.store import Table, TableStore
-from wattyard.sources.tables import Business
 from wattyard.streaming.folding import Totals, fold_order_facts
-from wattyard.streaming.ingest import pile_locations
 
 REVENUE_WINDOW_DAYS = 7
 
@@ -34,14 +32,14 @@ WEEKLY_REVENUE = Totals(
 AREA_SNAPSHOT = Totals(Table("area_snapshot"), ["station_area"])
 
 
-def count_hourly_sessions(store: TableStore, batch: DataFrame, business: Business) -> None:
+def count_hourly_sessions(store: TableStore, batch: DataFrame, piles: DataFrame) -> None:
     """Sessions and their energy by the local hour of their start and by pile type."""
     facts = (
         batch.where(has_status(CHARGING, AWAITING_PAYMENT))
-        .join(business.piles.selectExpr("id AS pile_id", "type"), "pile_id", "left")
+        .join(piles, "pile_id", "left")
         .select(
             "order_id",
-            event_if(CHARGING, "type").alias("started"),
+            event_if(CHARGING, "pile_type").alias("started"),
             event_if(AWAITING_PAYMENT, "energy_kwh").alias("stopped"),
         )
     )
@@ -51,7 +49,7 @@ def count_hourly_sessions(store: TableStore, batch: DataFrame, business: Busines
         .select(
             "sign",
             hour_start(hour_number(local_time("started.event_time"))).alias("hour_start"),
-            F.coalesce("started.type", F.lit("unknown")).alias("pile_type"),
+            F.coalesce("started.pile_type", F.lit("unknown")).alias("pile_type"),
             F.lit(1).cast("long").alias("sessions"),
             or_zero("stopped.energy_kwh").alias("total_kwh"),
         )
@@ -59,11 +57,11 @@ def count_hourly_sessions(store: TableStore, batch: DataFrame, business: Busines
     HOURLY_SESSIONS.add(store, changes)
 
 
-def sum_weekly_revenue(store: TableStore, batch: DataFrame, business: Business) -> None:
+def sum_weekly_revenue(store: TableStore, batch: DataFrame, piles: DataFrame) -> None:
     """Payments per station in every window of seven local days."""
     facts = (
         batch.where(has_status(COMPLETED))
-        .join(business.piles.selectExpr("id AS pile_id", "station_id"), "pile_id", "left")
+        .join(piles, "pile_id", "left")
         .select("order_id", event_if(COMPLETED, "station_id", "amount").alias("paid"))
     )
     # Payments are summed by day before each day is copied into its seven windows.
@@ -77,7 +75,7 @@ def sum_weekly_revenue(store: TableStore, batch: DataFrame, business: Business)
     WEEKLY_REVENUE.add(store, days.withColumn("window_start", F.explode(starts)).drop("day"))
 
 
-def update_area_snapshot(store: TableStore, batch: DataFrame, business: Business) -> None:
+def update_area_snapshot(store: TableStore, batch: DataFrame, piles: DataFrame) -> None:
     """Orders by status, recorded energy and settled revenue per area."""
     figures = ("energy_kwh", "amount", "occupancy_fee")
     furthest = F.struct(
@@ -88,7 +86,7 @@ def update_area_snapshot(store: TableStore, batch: DataFrame, business: Business
     )
     facts = (
         batch.where(has_known_status())
-        .join(pile_locations(business), "pile_id", "left")
+        .join(piles, "pile_id", "left")
         .select("order_id", furthest.alias("current"))
     )
     changes = (

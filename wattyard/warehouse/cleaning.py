@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.domain import LOCAL_OFFSET
-from wattyard.functions.columns import computed_once, first_label
+from wattyard.functions.columns import first_label, with_computed
 from wattyard.functions.numbers import KWH, MONEY
 from wattyard.functions.orders import ends_before_start, has_known_status, is_session, settled_fee
 from wattyard.functions.parsing import parse_decimal, parse_double, parse_id, parse_local_time
@@ -41,6 +41,9 @@ PRECEDENCE = (
     "soc",
 )
 
+_IDS = ("id", "user_id", "pile_id")
+_TIMES = ("created_at", "started_at", "ended_at")
+
 
 def parse_orders(extract: DataFrame) -> DataFrame:
     """Type every row of the extract; its text stays available in the struct ``raw``.
@@ -49,26 +52,29 @@ def parse_orders(extract: DataFrame) -> DataFrame:
     is unreadable from one that is merely missing.
     """
     soc = parse_double(F.trim("soc"))
-    typed = extract.select(
-        F.struct(*extract.columns).alias("raw"),
-        computed_once(
-            *(parse_id(F.trim(name)).alias(name) for name in ("id", "user_id", "pile_id")),
-            F.trim("status").alias("status"),
-            *(
-                parse_local_time(F.trim(name), LOCAL_OFFSET).alias(name)
-                for name in ("created_at", "started_at", "ended_at")
-            ),
-            parse_decimal(F.trim("energy_kwh"), KWH).alias("kwh"),
-            parse_decimal(F.trim("amount"), MONEY).alias("amount"),
-            parse_decimal(F.trim("occupancy_fee"), MONEY).alias("occupancy_fee"),
-            _platform(F.lower(F.trim("platform"))).alias("platform"),
-            F.when(soc.between(0, 100), soc).alias("soc"),
-            F.expr("trim(started_at) != '' AS has_start"),
-            F.expr("trim(ended_at) != '' AS has_end"),
-        ),
+    labels = {name: parse_id(F.trim(name)) for name in _IDS}
+    labels |= {"status": F.trim("status"), "platform": _platform(F.lower(F.trim("platform")))}
+    times = {name: parse_local_time(F.trim(name), LOCAL_OFFSET) for name in _TIMES}
+    figures = {
+        "kwh": parse_decimal(F.trim("energy_kwh"), KWH),
+        "amount": parse_decimal(F.trim("amount"), MONEY),
+        "occupancy_fee": parse_decimal(F.trim("occupancy_fee"), MONEY),
+        "soc": F.when(soc.between(0, 100), soc),
+    }
+    rows = extract.selectExpr(
+        "*",
+        "struct(*) AS raw",
+        "trim(started_at) != '' AS has_start",
+        "trim(ended_at) != '' AS has_end",
+    )
+    for columns in (labels, times, figures):
+        rows = with_computed(rows, columns)
+    return rows.selectExpr(
+        *(*_IDS, "status", *_TIMES),
+        *("kwh", "amount", "occupancy_fee", "platform", "soc"),
+        "(has_start AND started_at IS NULL OR has_end AND ended_at IS NULL) IS TRUE AS bad_time",
+        "raw",
     )
-    unreadable = F.expr("(has_start AND started_at IS NULL OR has_end AND ended_at IS NULL) IS TRUE")
-    return typed.withColumn("bad_time", unreadable).drop("has_start", "has_end")
 
 
 def display_times(extract: DataFrame) -> DataFrame:

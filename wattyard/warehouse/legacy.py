@@ -11,8 +11,7 @@ from wattyard.functions.columns import first_label
 from wattyard.functions.orders import ends_before_start, has_known_status
 from wattyard.operators.ranking import first_per_key
 from wattyard.sources.csv_files import read_typed_csv
-from wattyard.sources.tables import SCHEMAS
-from wattyard.warehouse.build import Warehouse
+from wattyard.sources.tables import SCHEMAS, save_table, save_tables
 
 GROUP_COLUMNS = ("day", "station_name", "pile_type", "status", "time_period")
 REPORTS = {
@@ -86,15 +85,13 @@ def run_legacy_reports(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     piles = read_typed_csv(spark, f"{raw_dir}/piles", "id bigint, station_id bigint, type string")
     stations = read_typed_csv(spark, f"{raw_dir}/stations", "id bigint, name string")
 
-    output = Warehouse(spark, output_dir)
-    clean = output.write({"clean_orders": plausible_orders(orders)})["clean_orders"]
-    reports = output.write({"all_reports": rollups(clean, piles, stations)})["all_reports"]
-    output.write(
-        {
-            folder: reports.where(F.col("report") == report).select(*REPORTS[report], *measures)
-            for folder, (report, measures) in RESULT_FOLDERS.items()
-        }
-    )
+    clean = save_table(plausible_orders(orders), f"{output_dir}/clean_orders")
+    reports = save_table(rollups(clean, piles, stations), f"{output_dir}/all_reports")
+    results = {
+        folder: reports.where(F.col("report") == report).select(*REPORTS[report], *measures)
+        for folder, (report, measures) in RESULT_FOLDERS.items()
+    }
+    save_tables(results, output_dir)
     return reports
 
 

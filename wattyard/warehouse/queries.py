@@ -19,10 +19,13 @@ from wattyard.warehouse.legacy import run_legacy_reports
 _DIMENSION_TABLES = ("app_users", "charging_piles", "charging_stations")
 
 
+def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+    return Dimensions.conform(*(read_table(spark, data_dir, name) for name in _DIMENSION_TABLES))
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
     """The order extract and the conformed dimensions of a data folder."""
-    tables = (read_table(spark, data_dir, name) for name in _DIMENSION_TABLES)
-    return read_table(spark, data_dir, "order_extract"), Dimensions.conform(*tables)
+    return read_table(spark, data_dir, "order_extract"), read_dimensions(spark, data_dir)
 
 
 def build_from_tables(

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattyard.functions.columns import computed_once
+from wattyard.functions.columns import with_computed
 from wattyard.functions.numbers import finite_or_null
 from wattyard.functions.parsing import DATE, parse_clock, parse_double
 from wattyard.functions.text import zone_name
@@ -18,7 +18,8 @@ from wattyard.operators.ranking import first_per_key
 from wattyard.plans.lineage import materialize
 
 ZONE = ["folder_id", "zone"]
-ZONE_SHEETS = ("volume", "occupancy", "e_price", "s_price")
+PRICES = ("e_price", "s_price")
+ZONE_SHEETS = ("volume", "occupancy", *PRICES)
 
 # The weather sheet's headers and what they measure.
 WEATHER_HEADERS = {
@@ -72,7 +73,7 @@ def timed_lines(sheets: DataFrame, names: Collection[str]) -> DataFrame:
     """The lines of the named sheets that have a readable time, ``ts``."""
     ts = parse_clock(F.col("time_text"), rf"{DATE} \d\d:\d\d(?::\d\d)?")
     named = sheets.where(F.col("sheet").isin(*names))
-    return named.select("*", computed_once(ts.alias("ts"))).where(F.isnotnull("ts")).drop("time_text")
+    return with_computed(named, {"ts": ts}).where(F.isnotnull("ts")).drop("time_text")
 
 
 def final_lines(sheets: DataFrame, names: Collection[str]) -> DataFrame:
