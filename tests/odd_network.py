@@ -18,9 +18,18 @@ USERS, STATIONS, PILES = 14, 60, 40
 
 def write_odd_network(folder: str, seed: int = 1) -> None:
     tables = (
-        *(app_users, charging_stations, charging_piles, charging_orders, recharge_records),
-        *(tariff_saves, order_extract, order_events, history_stations, history_sessions),
-        *(zone_sheets, province_shapes),
+        app_users,
+        charging_stations,
+        charging_piles,
+        charging_orders,
+        recharge_records,
+        tariff_saves,
+        order_extract,
+        order_events,
+        history_stations,
+        history_sessions,
+        zone_sheets,
+        province_shapes,
     )
     for build in tables:
         write_table(folder, build.__name__, build(Random(f"{seed} {build.__name__}")))
@@ -86,13 +95,14 @@ def charging_stations(rng: Random) -> Rows:
 
 
 def charging_piles(rng: Random) -> Rows:
+    powers = [3.5, 7.0, 1.8, 60.0]
     return [
         {
             "id": number,
             "station_id": _mostly(rng, rng.randint(1, 14), 999),
             "code": f"ST{rng.randint(1, 9)}-P00{rng.randint(1, 4)}",
             "type": rng.choice(["fast", "slow"]),
-            "power_kw": _mostly(rng, rng.choice([3.5, 7.0, 1.8, 60.0]), 0.0, -7.0, 22.125, rate=0.2),
+            "power_kw": _mostly(rng, rng.choice(powers), 0.0, -7.0, 22.125, rate=0.2),
             "status": _mostly(rng, "idle", *PILE_STATUSES, rate=0.5),
         }
         for number in range(1, PILES + 11)
@@ -125,7 +135,8 @@ def charging_orders(rng: Random) -> Rows:
 def recharge_records(rng: Random) -> Rows:
     records = []
     for number in rng.sample(range(1, 10**12), 120):
-        before, amount = rng.choice([0.0, 10.005, 60.0]), rng.choice([50.0, 0.004, 0.005, -5.0, 200.0])
+        before = rng.choice([0.0, 10.005, 60.0])
+        amount = rng.choice([50.0, 0.004, 0.005, -5.0, 200.0])
         records.append(
             {
                 "id": number,
@@ -140,6 +151,8 @@ def recharge_records(rng: Random) -> Rows:
 
 
 def tariff_saves(rng: Random) -> Rows:
+    prices = [0.8, 1.2, 0.0]
+
     def periods() -> list:
         bounds = sorted(rng.sample([0, 1, 480, 660, 720, 721, 1080, 1439, 1440], 5))
         listed = [
@@ -147,7 +160,7 @@ def tariff_saves(rng: Random) -> Rows:
                 "start_minute": _mostly(rng, start, None, -1, start - 1, end, rate=0.04),
                 "end_minute": _mostly(rng, end, None, 1441, 1440, rate=0.04),
                 "period_type": _mostly(rng, rng.choice(["peak", "flat"]), "Peak", None, rate=0.03),
-                "price_per_kwh": _mostly(rng, rng.choice([0.8, 1.2, 0.0]), NAN, -1.0, None, rate=0.03),
+                "price_per_kwh": _mostly(rng, rng.choice(prices), NAN, -1.0, None, rate=0.03),
             }
             for start, end in zip(bounds, bounds[1:])
         ]
@@ -171,15 +184,48 @@ def tariff_saves(rng: Random) -> Rows:
 def order_extract(rng: Random) -> Rows:
     ids = ("0", "007", "-1", "+5", "5.0", "5e0", " 9 ", "9\n", "５", "", None, str(2**63), "9" * 25)
     numbers = (
-        *(" 1.25e+01 ", "1.0005", "0.005", "-0.0004", "-1", "5.", ".5", "+2", "1E2", "100.0001"),
-        *("1e30", "1e-30", "NaN", "Infinity", "12,5", "5d", "0x10", ".", "1e", "\t5", "", None),
+        " 1.25e+01 ",
+        "1.0005",
+        "0.005",
+        "-0.0004",
+        "-1",
+        "5.",
+        ".5",
+        "+2",
+        "1E2",
+        "100.0001",
+        "1e30",
+        "1e-30",
+        "NaN",
+        "Infinity",
+        "12,5",
+        "5d",
+        "0x10",
+        ".",
+        "1e",
+        "\t5",
+        "",
+        None,
     )
     times = (
-        *("2026-03-08 02:30:00", "2026-09-12T23:30:00Z", " 2026-09-12 10:00:00.123456 "),
-        *("2026-09-12 10:00:00-00:30", "2026-09-12T10:00:00.5+0545", "2026-09-12 10:00:00-18:00"),
-        *("2026-09-12 10:00:00+18:01", "2026-09-12 10:00:00+08", "2026-09-12 10:00:00.1234567"),
-        *("2026-02-30 10:00:00", "2026-09-12 24:00:00", "2026-09-12 10:00:60", "2026-09-12"),
-        *("2026-09-12 10:00:00\n", "2026-9-12 10:00:00", " ", "", None),
+        "2026-03-08 02:30:00",
+        "2026-09-12T23:30:00Z",
+        " 2026-09-12 10:00:00.123456 ",
+        "2026-09-12 10:00:00-00:30",
+        "2026-09-12T10:00:00.5+0545",
+        "2026-09-12 10:00:00-18:00",
+        "2026-09-12 10:00:00+18:01",
+        "2026-09-12 10:00:00+08",
+        "2026-09-12 10:00:00.1234567",
+        "2026-02-30 10:00:00",
+        "2026-09-12 24:00:00",
+        "2026-09-12 10:00:60",
+        "2026-09-12",
+        "2026-09-12 10:00:00\n",
+        "2026-9-12 10:00:00",
+        " ",
+        "",
+        None,
     )
     platforms = ("iOS", " IOS", "android", "WEB ", "İOS", "kiosk", "x" * 21, "a\0b", " ", None)
     rows = []
@@ -281,6 +327,11 @@ def zone_sheets(rng: Random) -> Rows:
     occupancy = {"98": [0.0, 1.0, 2.0], "98.0": [0.5, 1.0000005], "x": [-3.0, 55.5, 120.0]}
     weather = ["T", " P0", "P", "U", "nRAIN", "T", "t"]
     hours = [datetime(2022, 9, 5) + timedelta(hours=hour) for hour in range(250) if hour != 30]
+
+    def cell(header: str | None) -> dict:
+        value = rng.choice(occupancy.get(header, [-1.0, 0.9, 40.0]))
+        return {"header": header, "value": _mostly(rng, value, None, NAN, INF)}
+
     lines = []
     for folder, zones in headers.items():
         for sheet in ("volume", "occupancy", "e_price", "s_price", "weather", "notes"):
@@ -288,15 +339,7 @@ def zone_sheets(rng: Random) -> Rows:
             times = [time for time in hours[rng.randrange(4) :] if rng.random() < 0.9]
             for line_no, time in enumerate(times + rng.sample(times, 20)):
                 shown = time + timedelta(minutes=_mostly(rng, 0, 30) if sheet != "volume" else 0)
-                cells = [
-                    {
-                        "header": header,
-                        "value": _mostly(
-                            rng, rng.choice(occupancy.get(header, [-1.0, 0.9, 40.0])), None, NAN, INF
-                        ),
-                    }
-                    for header in rng.sample(columns, len(columns))
-                ]
+                cells = [cell(header) for header in rng.sample(columns, len(columns))]
                 texts = (str(shown), f"{shown} ", "2022-09-31 00:00", "end", None)
                 lines.append(
                     {
@@ -317,13 +360,14 @@ def province_shapes(rng: Random) -> Rows:
     def box(west: float, south: float, east: float, north: float) -> list:
         return ring((west, south), (east, south), (east, north), (west, north), (west, south))
 
-    lake = box(113.6, 31.6, 113.8, 31.8)
-    open_triangle = [None, *ring((114.0, 30.5), (None, 31.0), (115.0, 31.5), (NAN, 1.0), (114.0, 32.5))]
+    mainland, lake = box(113.0, 31.0, 114.0, 32.0), box(113.6, 31.6, 113.8, 31.8)
+    lake_island = box(113.65, 31.65, 113.75, 31.75)
+    open_triangle = ring((114.0, 30.5), (None, 31.0), (115.0, 31.5), (NAN, 1.0), (114.0, 32.5))
     features = [
         ("90", "", [[box(100.0, 20.0, 120.0, 40.0)]]),
-        ("91", "铎朔省", [[box(113.0, 31.0, 114.0, 32.0), None, [], lake], [box(110.0, 10.0, 111.0, 17.7)]]),
-        (None, "岚渚壮族自治区", [None, [], [[], lake], [open_triangle]]),
-        ("92", " 省市湖心特别行政区", [[box(113.65, 31.65, 113.75, 31.75)], [box(109.0, 9.0, 112.0, 17.8)]]),
+        ("91", "铎朔省", [[mainland, None, [], lake], [box(110.0, 10.0, 111.0, 17.7)]]),
+        (None, "岚渚壮族自治区", [None, [], [[], lake], [[None, *open_triangle]]]),
+        ("92", " 省市湖心特别行政区", [[lake_island], [box(109.0, 9.0, 112.0, 17.8)]]),
         ("91", "铎朔市", [[box(112.0, 30.0, 113.5, 31.5)]]),
         ("93", "无省", None),
         ("94", None, [[lake]]),

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with each other and with SQL."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
@@ -74,6 +75,16 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected)
 
 
+def sequential_links(links: list[tuple], max_degree: int) -> list[tuple]:
+    """Greedy selection among links (cost, a, b), by simply visiting them in order."""
+    degree, accepted = Counter(), []
+    for _, a, b in sorted(links):
+        if degree[a] < max_degree and degree[b] < max_degree:
+            degree.update((a, b))
+            accepted.append((a, b))
+    return sorted(accepted)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings that the test session leaves at their defaults."""

@@ -15,10 +15,11 @@ def run(command: str) -> int:
 
 
 def test_options_follow_the_jobs_parameters():
-    parse = build_parser().parse_args
+    def parse(command: str):
+        return build_parser().parse_args(command.split())
 
-    training = parse("train-zones --data d --artifacts a --quantiles .1 .5 .9 --train-share .6".split())
-    replay = parse("replay-sessions --artifacts a --output o --origin 2025-09-03T04:00".split())
+    training = parse("train-zones --data d --artifacts a --quantiles .1 .5 .9 --train-share .6")
+    replay = parse("replay-sessions --artifacts a --output o --origin 2025-09-03T04:00")
 
     assert (training.quantiles, training.train_share) == ([0.1, 0.5, 0.9], Fraction(3, 5))
     assert (replay.origin, replay.stations, replay.hours) == (datetime(2025, 9, 3, 4), None, 24)

@@ -85,7 +85,9 @@ def test_ratios_are_rounded_exactly_once(spark, either_ansi_mode):
         exact = [(Decimal(a) / b).quantize(Decimal("0.001"), ROUND_HALF_UP) for a, b in pairs]
     unrepresentable = [(1, 0), (999_999_995, 10_000), (10**15, 1)]
 
-    ratios = (rounded_ratio(F.expr(f"{a}L"), F.expr(f"{b}L"), PERCENT) for a, b in pairs + unrepresentable)
+    ratios = (
+        rounded_ratio(F.expr(f"{a}L"), F.expr(f"{b}L"), PERCENT) for a, b in pairs + unrepresentable
+    )
 
     assert evaluate(spark, ratios) == [*exact, None, None, None]
 

@@ -3,8 +3,14 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows, tuples_of, write_table
-from tests.test_operators import sequential_links
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    sequential_links,
+    sql_rows,
+    tuples_of,
+    write_table,
+)
 from wattyard.errors import DataError
 from wattyard.geo import coordinates, queries
 from wattyard.geo.search import Limits, NearbySearch
@@ -38,7 +44,8 @@ def crowded_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_neighbours_are_exact_in_crowds_and_at_the_edges_of_the_map(spark, crowded_dir, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_neighbours_are_exact_in_crowds_and_at_the_edges_of_the_map(spark, crowded_dir):
     found = queries.station_neighbours(spark, crowded_dir)
 
     assert_same_rows(rows_of(found), sql_rows("station_neighbours", crowded_dir))
@@ -53,7 +60,8 @@ def test_approximate_neighbours_are_true_complete_and_near(spark, request, folde
 
     for station, rn, neighbour, km in tuples_of(queries.station_neighbours_approx(spark, data_dir)):
         chosen[station].append(in_reach[station][neighbour]["rn"])
-        assert rn == len(chosen[station]) and km == pytest.approx(in_reach[station][neighbour]["km"])
+        assert rn == len(chosen[station])
+        assert km == pytest.approx(in_reach[station][neighbour]["km"])
 
     for station, candidates in in_reach.items():
         assert chosen[station] == sorted(set(chosen[station]))
@@ -87,13 +95,15 @@ def test_a_search_may_leave_its_maximum_open(spark, odd_dir):
     found = queries.station_search(spark, odd_dir, city="", searches=searches)
 
     far = tuples_of(found.where("search = 'far'"), "station_id")
-    assert far and far == tuples_of(found.where("search = 'all' AND distance_km >= 1000"), "station_id")
+    assert far
+    assert far == tuples_of(found.where("search = 'all' AND distance_km >= 1000"), "station_id")
 
 
 def test_a_station_list_is_checked_before_it_replaces_the_published_one(spark, tmp_path):
     listing, anchors = tmp_path / "stations.tsv", tmp_path / "anchors.csv"
     anchors.write_text("address,anchor_latitude,anchor_longitude\n某市东区一街,34.8,113.5\n")
-    listing.write_text("1\t A \t某市东区一街\t5\t公共\t2\n\n2\tB\t别处\t5\t公共\t2\nx\tC\t某市东区一街\t5\t公共\t2\n")
+    starts = ["1\t A \t某市东区一街", "2\tB\t别处", "x\tC\t某市东区一街"]
+    listing.write_text("".join(f"{start}\t5\t公共\t2\n\n" for start in starts))
     stations = coordinates.read_station_list(spark, str(listing), str(anchors))
 
     def store() -> TableStore:
@@ -107,7 +117,8 @@ def test_a_station_list_is_checked_before_it_replaces_the_published_one(spark, t
 
     (placed,) = rows_of(store().read(coordinates.COORDINATES))
     assert (placed["station_name"], placed["district"]) == ("A", "东区")
-    assert (float(placed["latitude"]), float(placed["longitude"])) == pytest.approx((34.8, 113.5), abs=0.01)
+    position = (float(placed["latitude"]), float(placed["longitude"]))
+    assert position == pytest.approx((34.8, 113.5), abs=0.01)
     reasons = tuples_of(store().read(coordinates.REFUSED), "reason")
     assert reasons == [("missing_field",), ("no_anchor",)]
 

@@ -34,9 +34,10 @@ def test_a_history_holds_1_to_200_orders(spark, asked, given):
 def test_users_are_found_by_part_of_their_phone(spark):
     # The phone numbers are made up.
     users = [{"id": n, "phone": f"1390000{n % 2}999"} for n in range(500)]
-    tables = business(spark, app_users=users, charging_orders=[{"user_id": 499, "created_at": datetime(2026, 1, 1)}])
+    orders = source(spark, "charging_orders", {"user_id": 499, "created_at": datetime(2026, 1, 1)})
+    recharges = source(spark, "recharge_records")
 
-    found = customers.find_users(tables.users, tables.orders, source(spark, "recharge_records"), "01")
+    found = customers.find_users(source(spark, "app_users", *users), orders, recharges, "01")
 
     assert tuples_of(found, "user_id", "order_count") == [(n, n // 499) for n in range(101, 500, 2)]
 

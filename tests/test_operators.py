@@ -1,13 +1,13 @@
 """The general operators against plain Python, with one key holding most of the rows."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples_of
+from tests.support import sequential_links, tuples_of
 from wattyard.operators import ordered
 from wattyard.operators.budgets import pay_in_order
 from wattyard.operators.matching import greedy_links
@@ -64,7 +64,7 @@ def test_a_whole_table_is_numbered_by_several_tasks(lopsided_table):
 
 
 def test_as_of_join_takes_the_greatest_id_at_or_before(spark):
-    rows = spark.createDataFrame([(1, 4, 1), (1, 5, 2), (1, 99, 3), (2, 9, 4)], "k int, t int, id int")
+    rows = spark.createDataFrame([(1, 4, 1), (1, 5, 2), (1, 99, 3), (2, 9, 4)], ["k", "t", "id"])
     versions = spark.createDataFrame([(1, 5, 70), (1, 5, 71), (1, 6, 60)], "k int, t int, v int")
 
     matched = ordered.with_version_as_of(rows, versions, "k", "t", "id", "v")
@@ -81,11 +81,11 @@ def test_rows_sharing_a_key_are_found_across_salts(spark):
 def test_only_crowded_keys_are_split_off(lopsided_table):
     rows = lopsided_table.dropna(subset="key")
 
-    ordinary, crowded = split_crowded(rows, "key", most_rows=100)
+    ordinary, crowded = split_crowded(rows, "key", "step", most_rows=100)
 
     assert tuples_of(crowded.select("key").distinct()) == [(1,)]
     assert ordinary.count() + crowded.count() == rows.count()
-    assert split_crowded(rows, "key", most_rows=600)[1] is None
+    assert split_crowded(rows, "key", "step", most_rows=600)[1] is None
 
 
 @pytest.mark.parametrize("longest_fold", [1_000, 20])
@@ -110,15 +110,6 @@ def test_claims_are_paid_as_by_a_sequential_walk(spark, longest_fold):
     assert tuples_of(result, "turn", "paid", "balance_after") == expected
 
 
-def sequential_links(links: list[tuple], max_degree: int) -> list[tuple]:
-    degree, accepted = Counter(), []
-    for _, a, b in sorted(links):
-        if degree[a] < max_degree and degree[b] < max_degree:
-            degree.update((a, b))
-            accepted.append((a, b))
-    return sorted(accepted)
-
-
 def distributed_links(spark, links: list[tuple], max_degree: int) -> list[tuple]:
     table = spark.createDataFrame(links, "cost double, a long, b long")
     placed = table.selectExpr("*", "a AS region_a", "b AS region_b")
@@ -144,7 +135,7 @@ def test_no_links_give_no_links(spark):
 
 
 def test_gaps_are_filled_at_the_start_in_the_middle_and_at_the_end(spark):
-    sparse = spark.createDataFrame([(1, 1, 5, "a"), (1, 3, 7, "b")], "k int, t int, n int, s string")
+    sparse = spark.createDataFrame([(1, 1, 5, "a"), (1, 3, 7, "b")], ["k", "t", "n", "s"])
 
     dense = fill_gaps(sparse, ["k"], "t", {"n": 0}, bounds=(0, 4))
 

@@ -52,9 +52,10 @@ def test_a_strict_load_stops_on_any_rejected_row(spark, tmp_path):
 def test_a_session_is_spread_over_its_hours(spark):
     clean = cleaning.clean_sessions(*raw(spark, session(1, datetime(2025, 7, 1, 10, 30), 1.5, 9.0)))
 
-    panel = hourly_panel(clean).select(*TARGETS, "evaluable", F.hour("label_available_at").alias("known"))
+    panel = tuples_of(hourly_panel(clean), *TARGETS, "evaluable", "label_available_at")
 
-    assert tuples_of(panel) == [(3.0, 0.5, 0, False, 12), (6.0, 1.0, 1, True, 12)]
+    noon = datetime(2025, 7, 1, 12)
+    assert panel == [(3.0, 0.5, 0, False, noon), (6.0, 1.0, 1, True, noon)]
 
 
 def test_features_know_nothing_that_happens_after_their_origin(spark):
@@ -112,7 +113,7 @@ def test_periods_must_ascend():
 def test_the_history_dashboard_shows_only_what_the_source_has(spark):
     sessions, stations = raw(spark, *(session(n, datetime(2025, 7, n), 1, 5.0) for n in (1, 2)))
     richer = sessions.selectExpr(
-        "*", "7 AS user_id", "'iOS' AS platform", "IF(session_id = 1, 9, NULL) AS soc", "4 AS total_fee"
+        "*", "7 AS user_id", "'iOS' AS platform", "nullif(session_id, 2) AS soc", "4 AS total_fee"
     )
 
     bare, full = history_dashboard(sessions, stations), history_dashboard(richer, stations)
@@ -153,7 +154,8 @@ def shifting_demand_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def artifact_dir(spark, shifting_demand_dir, tmp_path_factory) -> str:
-    cleaned, artifacts = (TableStore(spark, str(tmp_path_factory.mktemp("store"))) for _ in range(2))
+    cleaned = TableStore(spark, str(tmp_path_factory.mktemp("cleaned")))
+    artifacts = TableStore(spark, str(tmp_path_factory.mktemp("artifacts")))
     cleaning.load_sessions(cleaned, *queries.read_history(spark, shifting_demand_dir))
     training.adopt_sessions(artifacts, cleaned)
     training.train(artifacts)
@@ -182,7 +184,8 @@ def test_a_replay_stays_within_physical_limits(spark, shifting_demand_dir, artif
     hours = rows_of(queries.session_forecast_replay(spark, shifting_demand_dir, artifact_dir))
 
     assert len(hours) == 4 * 24
-    assert {(row["origin"], row["energy_model"]) for row in hours} == {(datetime(2025, 9, 30), "ml")}
+    assert {row["origin"] for row in hours} == {datetime(2025, 9, 30)}
+    assert {row["energy_model"] for row in hours} == {"ml"}
     assert all(0 <= row[name] <= 2 for row in hours for name in ("avg_occupied", "expected_idle"))
     for station in range(1, 5):
         own = [row for row in hours if row["station_id"] == station]

@@ -114,7 +114,8 @@ def test_changes_to_files_are_tracked(spark, tmp_path):
     for name in ("kept", "edited", "dropped"):
         (inputs / name).write_text("abc")
     first = track_files(spark, {"set": str(inputs)}, record)
-    assert set(tuples_of(first, "checksum", "change")) == {(hashlib.sha256(b"abc").hexdigest(), "added")}
+    digest = hashlib.sha256(b"abc").hexdigest()
+    assert tuples_of(first, "checksum", "change") == [(digest, "added")] * 3
 
     (inputs / "edited").write_text("abd")
     (inputs / "dropped").unlink()

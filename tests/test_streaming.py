@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_rows, rows_of, settings, sql_rows, tuples_of
 from wattyard.sources.store import IDS_PER_BUCKET_SETTING, TableStore
-from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
 from wattyard.sources.tables import read_table
+from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
 from wattyard.warehouse.queries import read_dimensions
 
 NOON = datetime(2026, 9, 1, 12)
@@ -85,8 +85,8 @@ def test_stragglers_and_redeliveries_correct_the_result(spark, odd_dir, tmp_path
     assert_same_rows(rows_of(store.read(table)), sql_rows(name, odd_dir))
 
 
-@pytest.mark.parametrize("stops_after_commit", [False, True])
-def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, stops_after_commit):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, after_commit):
     extract = pq.read_table(f"{odd_dir}/order_extract.parquet")
     feed = Feed(spark, tmp_path, "order_extract")
     feed.deliver(extract.slice(0, 500))
@@ -95,7 +95,7 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_pat
 
     def merge_and_stop(store, batch):
         merge(store, batch)
-        if stops_after_commit:
+        if after_commit:
             store.commit(batch=0)
         raise InterruptedError
 
@@ -140,5 +140,6 @@ def test_very_long_histories_get_the_same_verdicts(spark, odd_dir):
 
     judged = lifecycle.judge_events(distinct, longest_history=3)
 
-    expected = sorted((row["event_id"], row["verdict"]) for row in sql_rows("judged_events", odd_dir))
+    walked = sql_rows("judged_events", odd_dir)
+    expected = sorted((row["event_id"], row["verdict"]) for row in walked)
     assert tuples_of(judged, "event_id", "verdict") == expected

@@ -136,7 +136,8 @@ def test_the_live_dashboard_needs_no_cost_and_can_be_strict(spark, odd_dir):
 
 
 def test_platform_reach_is_close_to_the_exact_counts(spark, medium_dir):
-    exact = {(row["platform"], row["charge_date"]): row for row in sql_rows("platform_reach", medium_dir)}
+    counted = sql_rows("platform_reach", medium_dir)
+    exact = {(row["platform"], row["charge_date"]): row for row in counted}
 
     estimates = rows_of(queries.platform_reach_approx(spark, medium_dir))
 

@@ -4,7 +4,8 @@ from pathlib import Path
 
 RAW = {
     "orders": """\
-id,user_id,pile_id,status,created_at,started_at,ended_at,energy_kwh,amount,occupancy_fee,platform,soc
+id,user_id,pile_id,status,created_at,started_at,ended_at,\
+energy_kwh,amount,occupancy_fee,platform,soc
 1,1,1,completed,2026-09-11 07:55:00,2026-09-11 08:00:00,2026-09-11 09:00:00,10,20,2,android,10
 2,1,2,completed,2026-09-13 08:10:00,,,5,11,0,Android,50
 3,2,3,charging,2026-09-13T12:00:00Z,,,2,0,0,,

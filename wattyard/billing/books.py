@@ -50,7 +50,8 @@ def settlement_attempts(business: Business, tariffs: DataFrame, now: datetime) -
         .join(wallets, "user_id")
         .select(
             F.col("id").alias("order_id"),
-            *("user_id", "occupied_minutes"),
+            "user_id",
+            "occupied_minutes",
             F.col("fee").alias("occupancy_fee"),
             money(money("amount") + F.col("fee")).alias("due"),
             "balance",
@@ -98,7 +99,8 @@ def expire_reservations(books: TableStore, now: datetime) -> DataFrame:
         .join(reserved, "id", "left_semi")
         .select(
             F.col("id").alias("order_id"),
-            *("user_id", "pile_id"),
+            "user_id",
+            "pile_id",
             (F.col("created_at") + interval(RESERVATION_TIMEOUT)).alias("expires_at"),
             "status",
         )

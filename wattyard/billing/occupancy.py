@@ -10,20 +10,23 @@ from wattyard.functions.events import earliest
 from wattyard.functions.numbers import at_least, money, or_zero
 from wattyard.functions.orders import is_finished
 from wattyard.functions.times import minutes_between
+from wattyard.operators.skew import join_lookup
 from wattyard.sources.tables import Business
 
 
-def with_fee(stays: DataFrame, minutes: Column, business: Business, tariffs: DataFrame) -> DataFrame:
+def with_fee(
+    stays: DataFrame, minutes: Column, business: Business, tariffs: DataFrame
+) -> DataFrame:
     """Add ``station_id``, ``occupied_minutes`` and ``fee`` to the rows on a known ``pile_id``.
 
     The first minutes are free, a cap of 0 means no cap, and without a tariff nothing is due.
     """
-    rules = business.placed_piles().join(tariffs, "station_id", "left")
+    rules = join_lookup(business.placed_piles(), tariffs, "station_id", "left")
     charged_minutes = F.col("occupied_minutes") - F.col("free_move_minutes")
     uncapped = charged_minutes.cast(COUNT) * F.col("occupancy_fee_per_minute").try_cast(RATE)
     cap = F.when(F.col("occupancy_fee_cap") > 0, F.col("occupancy_fee_cap").try_cast(RATE))
     return (
-        stays.join(rules.select("pile_id", "station_id", *RULE_VALUES), "pile_id")
+        join_lookup(stays, rules.select("pile_id", "station_id", *RULE_VALUES), "pile_id")
         .withColumn("occupied_minutes", at_least(minutes, 0))
         .withColumn("fee", money(F.when(charged_minutes > 0, F.least(uncapped, cap)).otherwise(0)))
     )
@@ -43,6 +46,9 @@ def fees_of_paid_orders(events: DataFrame, business: Business, tariffs: DataFram
     )
     minutes = minutes_between("stopped.event_time", "paid.event_time")
     return with_fee(stays, minutes, business, tariffs).select(
-        *("order_id", "station_id", "occupied_minutes", "fee"),
+        "order_id",
+        "station_id",
+        "occupied_minutes",
+        "fee",
         money(F.col("fee") - or_zero("paid.occupancy_fee")).alias("difference"),
     )

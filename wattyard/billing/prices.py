@@ -44,7 +44,10 @@ def start_prices(business: Business, accepted_saves: DataFrame) -> DataFrame:
         .withColumn("minute_of_day", minute_of_day(local_time("at")))
         .withColumn("period", period_at(F.col("minute_of_day")))
         .select(
-            *("order_id", "station_id", "save_id", "minute_of_day"),
+            "order_id",
+            "station_id",
+            "save_id",
+            "minute_of_day",
             F.coalesce("period.period_type", F.lit(FIXED)).alias("period_type"),
             F.coalesce("period.price_per_kwh", "fixed_price").alias("price_per_kwh"),
         )

@@ -7,7 +7,8 @@ WITH versioned AS (
     WHERE started_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY saved_at DESC, save_id DESC) = 1
 )
-SELECT order_id, station_id, v.save_id, minute_of_day, coalesce(period_type, 'fixed') AS period_type,
+SELECT order_id, station_id, v.save_id, minute_of_day,
+    coalesce(period_type, 'fixed') AS period_type,
     coalesce(price_per_kwh, fixed_price) AS price_per_kwh
 FROM versioned v
 LEFT JOIN accepted_periods p ON p.save_id = v.save_id AND enabled

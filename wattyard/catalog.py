@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
-    *("warehouse", "delivery", "quality", "operations", "billing"),
-    *("sessions", "zones", "geo", "streaming"),
+    "warehouse",
+    "delivery",
+    "quality",
+    "operations",
+    "billing",
+    "sessions",
+    "zones",
+    "geo",
+    "streaming",
 )
 
 

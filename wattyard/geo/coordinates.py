@@ -16,6 +16,7 @@ from wattyard.domain import PILE_STATUSES, UNKNOWN_AREA
 from wattyard.errors import DataError
 from wattyard.functions.columns import first_label
 from wattyard.operators.ranking import sole_rows
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import checkpoint
 from wattyard.sources.csv_files import read_typed_csv
 from wattyard.sources.store import Table, TableStore
@@ -32,7 +33,7 @@ COORDINATE_METHOD = "synthetic_street_anchor"
 COORDINATES = Table("station_coordinates")
 REFUSED = Table("refused_stations")
 
-_LIST_FIELDS = ("station_id", "station_name", "address", "location_id", "station_type", "device_count")
+_LIST_FIELDS = "station_id station_name address location_id station_type device_count".split()
 _DEGREES = DecimalType(10, 6)
 
 
@@ -47,12 +48,14 @@ def read_station_list(spark: SparkSession, stations_tsv: str, anchors_csv: str)
         raise DataError(f"every line of {stations_tsv} must have {len(_LIST_FIELDS)} fields")
     stations = fields.selectExpr(
         *(f"nullif(trim(fields[{index}]), '') AS {name}" for index, name in enumerate(_LIST_FIELDS))
-    ).withColumns({"station_id": _count("station_id", "long"), "device_count": _count("device_count", "int")})
+    ).withColumns(
+        {"station_id": _count("station_id", "long"), "device_count": _count("device_count", "int")}
+    )
     anchors = read_typed_csv(
         spark, anchors_csv, "address string, anchor_latitude double, anchor_longitude double"
     )
     anchors = sole_rows(anchors.withColumn("address", F.trim("address")), "address")
-    return stations.join(anchors, "address", "left")
+    return join_lookup(stations, anchors, "address", "left")
 
 
 def judge_stations(stations: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def judge_stations(stations: DataFrame) -> DataFrame:
             "(abs(anchor_latitude) <= 89 AND abs(anchor_longitude) <= 180) IS NOT TRUE"
         ),
     }
-    judged = stations.distinct().join(undisputed, "station_id", "left")
+    judged = join_lookup(stations.distinct(), undisputed, "station_id", "left")
     return judged.select(*stations.columns, first_label(reasons).alias("reason"))
 
 
@@ -122,7 +125,11 @@ def publish_coordinates(
 def map_rows(coordinates: DataFrame) -> DataFrame:
     """Published stations as the map shows them: historical, with no device's state known."""
     return coordinates.select(
-        *("station_id", F.col("station_name").alias("name"), "district", "latitude", "longitude"),
+        "station_id",
+        F.col("station_name").alias("name"),
+        "district",
+        "latitude",
+        "longitude",
         "coordinate_method",
         F.lit("historical").alias("status"),
         F.col("device_count").alias("pile_count"),

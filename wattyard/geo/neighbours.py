@@ -20,6 +20,7 @@ from wattyard.geo import lattice
 from wattyard.operators.ordered import with_sum_before
 from wattyard.operators.ranking import top_per_key
 from wattyard.operators.sets import stack
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import checkpoint
 
 NEIGHBOURS = 6
@@ -70,8 +71,10 @@ def _spots_with_guesses(stations: DataFrame, count: int) -> DataFrame:
     # positions would otherwise fill whole blocks with stations too close to be neighbours.
     posts = top_per_key(points, ["curve"], ["id"], count).drop("rn")
     is_post = F.isnull("ids")
-    lined_up = with_sum_before(stack([spots, posts]), [], ["curve", "id"], is_post.cast("int"), "place")
-    lined_up = checkpoint(lined_up.withColumn("block", quotient("place", max(BLOCK_LENGTH, 2 * count))))
+    both = stack([spots, posts])
+    placed = with_sum_before(both, [], ["curve", "id"], is_post.cast("int"), "posts_before")
+    block = quotient("posts_before", max(BLOCK_LENGTH, 2 * count))
+    lined_up = checkpoint(placed.withColumn("block", block))
 
     nearby_blocks = F.explode(F.expr("sequence(block - 1, block + 1)")).alias("block")
     others = lined_up.where(is_post).select(nearby_blocks, _as_other(F.array("id")))
@@ -129,8 +132,5 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _for_every_station(spot_neighbours: DataFrame, stations: DataFrame) -> DataFrame:
-    return (
-        located(stations)
-        .join(spot_neighbours, _POSITION)
-        .selectExpr("id AS station_id", "rn", "neighbour_id", "km")
-    )
+    per_station = join_lookup(located(stations), spot_neighbours, _POSITION)
+    return per_station.selectExpr("id AS station_id", "rn", "neighbour_id", "km")

@@ -74,7 +74,7 @@ def locate(stations: DataFrame, shapes: DataFrame) -> DataFrame:
     polygons = region_polygons(shapes)
     region = F.struct("feature_no", "region_id")
     by_name = polygons.groupBy("short_name").agg(F.min(region).alias("named"))
-    by_code = polygons.groupBy(F.col("region_id").alias("province")).agg(F.min(region).alias("coded"))
+    by_code = polygons.groupBy(F.expr("region_id AS province")).agg(F.min(region).alias("coded"))
     points = stations.withColumnRenamed("id", "station_id")
     hint, containing = F.least("named", "coded"), F.col("containing")
     findings = {
@@ -88,7 +88,8 @@ def locate(stations: DataFrame, shapes: DataFrame) -> DataFrame:
         .join(by_name, "short_name", "left")
         .join(by_code, "province", "left")
         .join(_containing_regions(points, polygons), "station_id", "left")
-        .select("station_id", F.coalesce(*findings.values())["region_id"].alias("region_id"), method.alias("method"))
+        .withColumns({"region": F.coalesce(*findings.values()), "method": method})
+        .select("station_id", "region.region_id", "method")
     )
 
 
@@ -104,7 +105,7 @@ def province_totals(business: Business, shapes: DataFrame) -> DataFrame:
         energy_kwh=F.col("energy_kwh"),
         revenue=settled_fee(),
     )
-    positions = business.stations.select(F.col("id").alias("station_id"), on_globe().alias("mapped"))
+    positions = business.stations.select(F.expr("id AS station_id"), on_globe().alias("mapped"))
     stations = locate(business.stations, shapes).join(positions, "station_id")
     return (
         with_totals(stations, "station_id", piles, orders)

@@ -106,7 +106,9 @@ def search_nearby(
         .select(
             F.explode(matched).alias("search"),
             F.round("distance_km", 6).alias("nearness"),
-            *("station_id", "distance_km", "price_per_kwh"),
+            "station_id",
+            "distance_km",
+            "price_per_kwh",
         )
     )
     ranked = with_position(matches, ["search"], ["nearness", "station_id"], "rn", start=1)
@@ -117,7 +119,10 @@ def filter_by_region(stations: DataFrame, filters: Mapping[str, RegionFilter]) -
     """The stations, open or not, that pass each named filter."""
     passed = all_labels({name: chosen.accepts_station() for name, chosen in filters.items()})
     return stations.select(
-        F.explode(passed).alias("filter_name"), F.col("id").alias("station_id"), "name", *REGION_LEVELS
+        F.explode(passed).alias("filter_name"),
+        F.col("id").alias("station_id"),
+        "name",
+        *REGION_LEVELS,
     )
 
 

@@ -9,6 +9,7 @@ WITH parts AS (
     SELECT * EXCLUDE (rings), generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS points
     FROM parts
 )
-SELECT * EXCLUDE (points), list_filter(points, lambda p: isfinite(p.lng) AND isfinite(p.lat)) AS ring
+SELECT * EXCLUDE (points),
+    list_filter(points, lambda p: isfinite(p.lng) AND isfinite(p.lat)) AS ring
 FROM listed
 QUALIFY bool_or(ring_no = 1 AND len(ring) > 0) OVER (PARTITION BY feature_no, polygon)

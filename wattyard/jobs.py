@@ -182,7 +182,8 @@ def settle(spark: SparkSession, data: str, tariff_store: str, store: str, now: d
     business = Business.read(spark, data)
     copy = books.open_books(spark, store, business.orders, business.users)
     attempts = books.settle(copy, business, tariffs.stored_tariffs(spark, tariff_store), now)
-    _report(attempts.selectExpr("count(*) AS tried", "count_if(settled) AS settled").first().asDict())
+    counts = attempts.selectExpr("count(*) AS tried", "count_if(settled) AS settled")
+    _report(counts.first().asDict())
 
 
 @job
@@ -264,10 +265,16 @@ def train_zones(
     quantiles: Sequence[float] = QUANTILES,
     train_share: Fraction = TRAIN_SHARE,
     validation_share: Fraction = VALIDATION_SHARE,
+    sample_zones: int | None = None,
 ) -> None:
-    """Train the zone forecaster and show its test metrics."""
+    """Train the zone forecaster and show its test metrics.
+
+    --sample-zones makes a quick trial run on that many evenly spaced zones.
+    """
     shape = WindowShape(past, future, stride)
-    settings = zone_training.TrainingSettings(shape, tuple(quantiles), train_share, validation_share)
+    settings = zone_training.TrainingSettings(
+        shape, tuple(quantiles), train_share, validation_share, sample_zones
+    )
     prepared = settings.prepare(
         read_table(spark, data, "zone_sheets"), read_table(spark, data, "history_stations")
     )

@@ -50,7 +50,8 @@ def find_users(users: DataFrame, orders: DataFrame, recharges: DataFrame, digits
     found = users.where(F.col("phone").contains(digits)).orderBy(F.desc("id")).limit(USER_MATCHES)
     # The limit above bounds the broadcast, which keeps everyone else's rows out of the shuffle.
     ids = F.broadcast(found.selectExpr("id AS user_id"))
-    return activity(found, *(rows.join(ids, "user_id", "left_semi") for rows in (orders, recharges)))
+    theirs = (rows.join(ids, "user_id", "left_semi") for rows in (orders, recharges))
+    return activity(found, *theirs)
 
 
 def order_history(business: Business, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -64,8 +65,14 @@ def order_history(business: Business, length: int = HISTORY_LENGTH) -> DataFrame
     names = business.stations.selectExpr("id AS station_id", "name AS station_name")
     piles = business.piles.selectExpr("id AS pile_id", "station_id", "code AS pile_code")
     return newest.join(piles.join(names, "station_id", "left"), "pile_id", "left").selectExpr(
-        *("user_id", "rn", "id AS order_id", "status", "created_at", "amount"),
-        *("pile_code", "station_name"),
+        "user_id",
+        "rn",
+        "id AS order_id",
+        "status",
+        "created_at",
+        "amount",
+        "pile_code",
+        "station_name",
     )
 
 
@@ -86,13 +93,19 @@ def search_orders(
     phones = business.users.selectExpr("id AS user_id", "phone")
     duration = seconds_between("started_at", F.coalesce("ended_at", moment(now)))
     digits = F.col("id").cast("string")
+    # Unlike lpad, this never cuts a longer number.
+    order_no = F.concat(F.lit("#"), F.repeat(F.lit("0"), 6 - F.length(digits)), digits)
     listed = (
         business.orders.join(phones, "user_id")
         .join(business.placed_piles(), "pile_id")
         .select(
             F.col("id").alias("order_id"),
-            F.concat(F.lit("#"), F.repeat(F.lit("0"), 6 - F.length(digits)), digits).alias("order_no"),
-            *("phone", "pile_code", "station_name", "status", "amount"),
+            order_no.alias("order_no"),
+            "phone",
+            "pile_code",
+            "station_name",
+            "status",
+            "amount",
             or_zero(duration).alias("duration_seconds"),
         )
     )

@@ -77,8 +77,13 @@ def newest_orders(business: Business, count: int = 10) -> DataFrame:
     """The orders with the greatest ids among those whose pile and station are known."""
     placed = business.orders.join(business.placed_piles(), "pile_id").select(
         F.col("id").alias("order_id"),
-        *("status", "station_name", "pile_code"),
-        *("created_at", "started_at", "ended_at", "energy_kwh"),
+        "status",
+        "station_name",
+        "pile_code",
+        "created_at",
+        "started_at",
+        "ended_at",
+        "energy_kwh",
         F.when(is_completed(), settled_fee()).alias("settled_amount"),
     )
     # Flipping all bits reverses the order of ids and, unlike negation, cannot overflow.

@@ -32,7 +32,9 @@ def effective_status(piles: DataFrame, orders: DataFrame) -> DataFrame:
         piles.withColumnRenamed("id", "pile_id")
         .join(held, "pile_id", "left")
         .select(
-            *("pile_id", "station_id", "type"),
+            "pile_id",
+            "station_id",
+            "type",
             F.col("status").alias("device_status"),
             "active_order_id",
             shown.alias("effective_status"),

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from wattyard.functions.numbers import money
 from wattyard.operators.ordered import with_sum_before
 from wattyard.operators.sets import stack
-from wattyard.operators.skew import split_crowded
+from wattyard.operators.skew import join_salted, split_crowded
 from wattyard.plans.lineage import checkpoint
 
 LONGEST_FOLD = 10_000
 
 
-def pay_in_order(claims: DataFrame, account: str, order: str, longest_fold: int = LONGEST_FOLD) -> DataFrame:
+def pay_in_order(
+    claims: DataFrame, account: str, order: str, longest_fold: int = LONGEST_FOLD
+) -> DataFrame:
     """Try each account's claims by ascending ``order``, which must be unique in the account.
 
     ``claims`` has the money columns ``due`` and ``balance``, the account's opening balance. The
@@ -26,7 +28,7 @@ def pay_in_order(claims: DataFrame, account: str, order: str, longest_fold: int
     decided = []
     waiting: DataFrame | None = checkpoint(claims)
     while waiting is not None:
-        ordinary, waiting = split_crowded(waiting, account, longest_fold)
+        ordinary, waiting = split_crowded(waiting, account, order, longest_fold)
         decided.append(_fold(ordinary, account, order))
         if waiting is not None:
             swept, waiting = _sweep(waiting, account, order)
@@ -52,9 +54,8 @@ def _fold(claims: DataFrame, account: str, order: str) -> DataFrame:
         lambda met, claim: F.array_append(met, _after(F.element_at(met, -1), claim["due"])),
     )
     met = F.slice(balances, 1, F.size("queue")).alias("balance")
-    return queues.select("queue", met).select(F.inline(F.arrays_zip("queue", "balance"))).select(
-        "queue.*", "balance"
-    )
+    paired = queues.select("queue", met).select(F.inline(F.arrays_zip("queue", "balance")))
+    return paired.select("queue.*", "balance")
 
 
 def _sweep(claims: DataFrame, account: str, order: str) -> tuple[DataFrame, DataFrame]:
@@ -70,8 +71,9 @@ def _sweep(claims: DataFrame, account: str, order: str) -> tuple[DataFrame, Data
         summed.withColumns({"_guess": is_small, "balance": money(balance - F.col("_spent"))})
     )
     turn = F.struct(F.col(order).alias("at"), _after(balance, due).alias("balance"))
-    turns = guessed.where(F.col("_guess") != (due <= balance)).groupBy(account)
-    marked = guessed.join(checkpoint(turns.agg(F.min(turn).alias("_turn"))), account, "left")
+    surprises = guessed.where(F.col("_guess") != (due <= balance))
+    turns = checkpoint(surprises.groupBy(account).agg(F.min(turn).alias("_turn")))
+    marked = join_salted(guessed, turns, account, order, "left")
     is_later = (F.col(order) > F.col("_turn.at")).eqNullSafe(True)
     rest = marked.where(is_later).withColumn("balance", F.col("_turn.balance"))
     return marked.where(~is_later).select(*claims.columns), rest.select(*claims.columns)

@@ -60,7 +60,7 @@ def fill_gaps(
     )
     spread = reach.withColumn("_step", F.explode(F.sequence("_from", "_to")))
     is_added = F.col("_step") != own
-    values = {name: F.when(is_added, blank).otherwise(F.col(name)) for name, blank in blanks.items()}
+    values = {name: F.when(is_added, blanks[name]).otherwise(F.col(name)) for name in blanks}
     return spread.withColumns({**values, step: F.col("_step")}).select(*rows.columns)
 
 
@@ -85,9 +85,8 @@ def windows(
     every window anew.
     """
     position, block = F.col(step), F.col("_block")
-    blocks = F.sequence(
-        F.floor((position - after + 1) / _BLOCK_ORIGINS), F.floor((position + before) / _BLOCK_ORIGINS)
-    )
+    served_origins = (position - after + 1, position + before)
+    blocks = F.sequence(*(F.floor(origin / _BLOCK_ORIGINS) for origin in served_origins))
     entry = F.struct(step, *rows.drop(step, *keys).columns)
     origins = F.sequence(block * _BLOCK_ORIGINS, (block + 1) * _BLOCK_ORIGINS - 1)
     start = position - before - F.col("_rows")[0][step]

@@ -3,12 +3,17 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.functions.numbers import or_zero
 
 
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Evaluate literal ``columns``, such as a list of categories, without a Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name; columns that a table lacks are null.
 

@@ -1,21 +1,58 @@
-"""Explicit handling of hot keys, for plans in which Spark cannot split them by itself."""
+"""Joins and splits that keep a hot key from landing in one task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.plans.lineage import checkpoint
 
-# Salting cuts a key into at most this many parts.
-SALTS = 1024
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``lookup`` of any size that has none.
+
+    Spark broadcasts a small lookup. With a large one it splits hot keys, but only if both sides
+    come straight from a shuffle and no later step relies on the join's partitioning. Joining on
+    a hash of the key as well guarantees both, since no other step is partitioned by that.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def join_salted(
+    rows: DataFrame, few: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table of ``few`` keys, spreading each key over all partitions."""
+    salts = F.sequence(F.lit(0), F.lit(_salt_count(rows) - 1))
+    copies = few.withColumn("_salt", F.explode(salts))
+    return _salted(rows, row_id).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def split_crowded(
+    rows: DataFrame, key: str, row_id: str, most_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with up to ``most_rows`` rows, and those of all other keys, if any.
+
+    The first part is safe to gather by key. ``rows`` is read more than once, so pass a stored
+    table or a checkpoint.
+    """
+    counts = rows.groupBy(key).count()
+    crowded = checkpoint(counts.where(F.col("count") > most_rows).select(key))
+    if crowded.isEmpty():
+        return rows, None
+    ordinary = join_salted(rows, crowded, key, row_id, "left_anti")
+    return ordinary, join_salted(rows, crowded, key, row_id, "left_semi")
 
 
 def rows_sharing(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """The rows whose ``key`` occurs in at least one other row.
 
-    Rows are counted and joined by key and a salt from their unique ``row_id``. Only the counts
-    of a key's salts meet in one task.
+    Rows are counted and joined by key and salt. Only the counts of a key meet in one task.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    salted = _salted(rows, row_id)
     shared = (
         salted.groupBy(key, "_salt")
         .count()
@@ -25,14 +62,10 @@ def rows_sharing(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     return salted.join(shared, [key, "_salt"], "left_semi").select(*rows.columns)
 
 
-def split_crowded(rows: DataFrame, key: str, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with up to ``most_rows`` rows, and those of all other keys, if any.
+def _salt_count(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The first part is safe to gather by key. ``rows`` is read more than once, so pass a stored
-    table or a checkpoint.
-    """
-    counts = rows.groupBy(key).count()
-    crowded = checkpoint(counts.where(F.col("count") > most_rows).select(key))
-    if crowded.isEmpty():
-        return rows, None
-    return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")
+
+def _salted(rows: DataFrame, row_id: str) -> DataFrame:
+    """The salt comes from the row's id, not from chance, so a retried task repeats it."""
+    return rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_salt_count(rows))))

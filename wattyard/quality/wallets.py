@@ -28,16 +28,17 @@ def check_top_ups(recharges: DataFrame) -> DataFrame:
     chained = with_last_before(rounded, ["user_id"], ["id"], F.col("balance_after"), "previous")
     sum_gap = F.expr("balance_after - balance_before - amount")
     spent = F.expr("previous - balance_before")
-    verdict = first_label(
-        {"bad_amount": F.col("amount") <= 0, "bad_sum": sum_gap != 0, "unexplained_rise": spent < 0},
-        default="ok",
-    )
+    faults = {
+        "bad_amount": F.col("amount") <= 0,
+        "bad_sum": sum_gap != 0,
+        "unexplained_rise": spent < 0,
+    }
     return chained.select(
         "id",
         "user_id",
         money(sum_gap).alias("sum_gap"),
         money(spent).alias("spent_between"),
-        verdict.alias("verdict"),
+        first_label(faults, default="ok").alias("verdict"),
     )
 
 

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows planning fivefold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Multi-step and streaming jobs reuse far more than the 100 generated classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # A job has its application to itself, and isolation would compile them anew for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -13,6 +13,7 @@ from wattyard.functions.times import SECONDS_PER_HOUR, hours_between, seconds_be
 from wattyard.operators.guards import require_none
 from wattyard.operators.ranking import sole_rows
 from wattyard.operators.sets import side_by_side
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.concurrency import for_each
 from wattyard.sources.store import Table, TableStore
 
@@ -23,8 +24,13 @@ YEAR_SPELLINGS = {"2024": ("0014", "2014", "2024"), "2025": ("0015", "2015", "20
 DURATION_TOLERANCE_SECONDS = 60
 
 SOURCE_COLUMNS = (
-    *("session_id", "station_id", "created", "ended"),
-    *("kwh_total", "weekday", "charge_time_hrs"),
+    "session_id",
+    "station_id",
+    "created",
+    "ended",
+    "kwh_total",
+    "weekday",
+    "charge_time_hrs",
 )
 
 SESSIONS = Table("sessions")
@@ -49,20 +55,17 @@ def clean_sessions(sessions: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per valid session. Columns beyond the known ones, such as users, are left behind."""
     undisputed = sole_rows(sessions.select(*SOURCE_COLUMNS), "session_id")
     capacities = usable_stations(stations).selectExpr("station_id", "device_count AS capacity")
-    return (
-        _with_defect(undisputed)
-        .where(F.isnull("defect"))
-        .join(capacities, "station_id")
-        .select(
-            *("session_id", "station_id"),
-            F.col("start").alias("created"),
-            F.col("end").alias("ended"),
-            "kwh_total",
-            hours_between("start", "end").alias("duration_hours"),
-            F.dayname(F.col("start").cast("date")).alias("weekday"),
-            "capacity",
-            F.col("weekday").alias("source_weekday"),
-        )
+    sound = _with_defect(undisputed).where(F.isnull("defect"))
+    return join_lookup(sound, capacities, "station_id").select(
+        "session_id",
+        "station_id",
+        F.col("start").alias("created"),
+        F.col("end").alias("ended"),
+        "kwh_total",
+        hours_between("start", "end").alias("duration_hours"),
+        F.dayname(F.col("start").cast("date")).alias("weekday"),
+        "capacity",
+        F.col("weekday").alias("source_weekday"),
     )
 
 
@@ -71,12 +74,10 @@ def rejected_sessions(sessions: DataFrame, stations: DataFrame, clean: DataFrame
     usable = usable_stations(stations).selectExpr("station_id", "true AS station_usable")
     # A row that is sound in itself and has a station can only have been lost to a rival.
     other = first_label({"no_usable_station": F.isnull("station_usable")}, default="disputed_id")
-    lost = sessions.select(*SOURCE_COLUMNS).distinct().join(clean, "session_id", "left_anti")
-    return (
-        _with_defect(lost)
-        .join(usable, "station_id", "left")
-        .select(*SOURCE_COLUMNS, F.coalesce("defect", other).alias("reason"))
-    )
+    distinct = sessions.select(*SOURCE_COLUMNS).distinct()
+    lost = join_lookup(distinct, clean, "session_id", "left_anti")
+    judged = join_lookup(_with_defect(lost), usable, "station_id", "left")
+    return judged.select(*SOURCE_COLUMNS, F.coalesce("defect", other).alias("reason"))
 
 
 def audit(sessions: DataFrame, clean: DataFrame) -> DataFrame:

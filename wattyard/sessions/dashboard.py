@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.functions.numbers import KWH, MONEY, or_zero
+from wattyard.functions.numbers import KWH, MONEY, total
 from wattyard.functions.text import area_name, trimmed_or_null, zone_name
 from wattyard.operators.sets import side_by_side
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import materialize
 from wattyard.sessions.cleaning import clean_sessions, usable_stations
 from wattyard.warehouse import marts
@@ -31,28 +32,23 @@ def history_dashboard(
     sessions: DataFrame, stations: DataFrame, cost_per_kwh: Decimal = marts.DEFAULT_COST_PER_KWH
 ) -> dict[str, DataFrame]:
     """All ten tables by name. A station's area is its zone."""
-    described = usable_stations(stations).select(
-        "station_id",
-        F.trim("station_name").alias("station_name"),
-        area_name(zone_name("location_id")).alias("station_area"),
-        F.coalesce(trimmed_or_null("station_type"), F.lit(UNKNOWN_TYPE)).alias("station_type"),
-        F.col("device_count").alias("devices"),
-    )
-    described = materialize(described)
-    detail = materialize(_detail(sessions, stations).join(described, "station_id"))
+    described = materialize(_described(stations))
+    detail = materialize(join_lookup(_detail(sessions, stations), described, "station_id"))
     users = detail.select("user_id").dropna().distinct()
     dimensions = Dimensions(users, piles=described, stations=described)
 
+    without_battery = marts.percentage(F.count_if(F.isnull("soc")), F.count("*"))
     overview = side_by_side(
         detail.agg(
             F.count("*").alias("sessions"),
-            or_zero(F.sum("kwh")).cast(KWH).alias("total_kwh"),
-            or_zero(F.sum("total_fee")).cast(MONEY).alias("total_fee"),
+            total("kwh").cast(KWH).alias("total_kwh"),
+            total("total_fee").cast(MONEY).alias("total_fee"),
         ),
         described.agg(F.count("*").alias("station_count")),
-        detail.agg(marts.percentage(F.count_if(F.isnull("soc")), F.count("*")).alias("abnormal_rate")),
+        detail.agg(without_battery.alias("abnormal_rate")),
     )
-    tables = marts.dashboard_tables(overview, Summaries.of(detail, dimensions), dimensions, cost_per_kwh)
+    summaries = Summaries.of(detail, dimensions)
+    tables = marts.dashboard_tables(overview, summaries, dimensions, cost_per_kwh)
     tables["ads_station_type_eff"] = marts.pile_type_efficiency(
         detail, described, piles_per_row=F.col("devices"), per_day=False
     )
@@ -66,6 +62,16 @@ def history_dashboard(
     return {name: _without_fees(table) for name, table in tables.items()}
 
 
+def _described(stations: DataFrame) -> DataFrame:
+    return usable_stations(stations).select(
+        "station_id",
+        F.trim("station_name").alias("station_name"),
+        area_name(zone_name("location_id")).alias("station_area"),
+        F.coalesce(trimmed_or_null("station_type"), F.lit(UNKNOWN_TYPE)).alias("station_type"),
+        F.col("device_count").alias("devices"),
+    )
+
+
 def _detail(sessions: DataFrame, stations: DataFrame) -> DataFrame:
     clean = clean_sessions(sessions, stations)
     present = [name for name in OPTIONAL_COLUMNS if name in sessions.columns]

@@ -58,8 +58,15 @@ def origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled train, validation and test samples."""
     return _samples(_stored_sessions(spark, data_dir)).select(
-        *("station_id", "origin", "horizon", "split", "target_time", "capacity"),
-        *("arrivals_168h", "kwh_168h", *TARGETS),
+        "station_id",
+        "origin",
+        "horizon",
+        "split",
+        "target_time",
+        "capacity",
+        "arrivals_168h",
+        "kwh_168h",
+        *TARGETS,
     )
 
 
@@ -101,7 +108,8 @@ def session_forecast_replay(
     spark: SparkSession, data_dir: str, artifact_dir: str | None = None
 ) -> DataFrame:
     """Forecast the default day from saved artifacts; without any given, train them first."""
-    return replay.replay(TableStore(spark, artifact_dir or _trained_artifacts(spark, data_dir).root))
+    artifact_dir = artifact_dir or _trained_artifacts(spark, data_dir).root
+    return replay.replay(TableStore(spark, artifact_dir))
 
 
 def replay_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

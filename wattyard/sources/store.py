@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wattyard.errors import ConflictError, DataError
 from wattyard.functions.numbers import quotient
+from wattyard.operators.skew import join_lookup
 from wattyard.sources.records import Record, RecordLog
 
 # How many consecutive ids share a bucket. A store keeps the value that it was created with.
@@ -87,8 +88,8 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, buckets: Buckets = None) -> DataFrame:
         """Put ``rows`` in place of the table, or of the given buckets; return these as stored."""
-        dropped = self._folders(table, buckets)
-        kept = {name: bucket for name, bucket in self._folders(table).items() if name not in dropped}
+        folders, dropped = self._folders(table), self._folders(table, buckets)
+        kept = {name: bucket for name, bucket in folders.items() if name not in dropped}
         self._tables[table.name] = {
             "schema": rows.schema.jsonValue(),
             "folders": kept | self._write(table, rows),
@@ -106,10 +107,11 @@ class TableStore:
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
 
-        ``keys`` must cover ``rows`` and hold the column that the table is bucketed by.
+        ``keys`` must be distinct, cover ``rows`` and hold the column that the table is bucketed by.
         """
         buckets = self.buckets_of(table, keys)
-        kept = self.read_or_empty(table, rows, buckets).join(keys, keys.columns, "left_anti")
+        stored = self.read_or_empty(table, rows, buckets)
+        kept = join_lookup(stored, keys, keys.columns, "left_anti")
         self.replace(table, rows.unionByName(kept), buckets)
 
     def commit(self, **properties: Any) -> None:

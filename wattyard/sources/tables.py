@@ -6,6 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.concurrency import for_each
 from wattyard.plans.lineage import materialize
 
@@ -120,4 +121,4 @@ class Business:
         stations = self.stations.selectExpr(
             "id AS station_id", "name AS station_name", "price_per_kwh AS fixed_price"
         )
-        return materialize(piles.join(stations, "station_id"))
+        return materialize(join_lookup(piles, stations, "station_id"))

@@ -1,7 +1,5 @@
 """Alerts on reservations made while the same pile or user already had an active order."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from wattyard.domain import (
 )
 from wattyard.functions.events import event_if
 from wattyard.functions.orders import has_status
-from wattyard.functions.times import interval, moment
+from wattyard.functions.times import interval
 from wattyard.operators.ordered import with_sum_before
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import checkpoint
 from wattyard.sources.store import Table, TableStore
 from wattyard.streaming.folding import ORDER_FACTS, fold_order_facts
@@ -27,7 +26,7 @@ _HOLDER = ["scope", "holder_id"]
 
 
 def track_conflicts(store: TableStore, batch: DataFrame) -> None:
-    """Recount rivals for the piles and users that a batch affects, from its first change on."""
+    """Recount rivals for each pile and user that a batch affects, from its first change on."""
     time = F.col("event_time")
     facts = batch.select(
         "order_id",
@@ -36,14 +35,13 @@ def track_conflicts(store: TableStore, batch: DataFrame) -> None:
         F.when(has_status(COMPLETED, CANCELLED), time).alias("closed_at"),
     )
     changed = _holds(fold_order_facts(store, facts, F.min))
-    since = moment(changed.agg(F.min("reserved_at")).first()[0] or datetime.max)
-    affected = (
-        _holds(store.read(ORDER_FACTS))
-        .where(F.isnull("released_at") | (F.greatest("reserved_at", "released_at") >= since))
-        .join(changed.select(*_HOLDER).distinct(), _HOLDER, "left_semi")
+    holders = changed.groupBy(*_HOLDER).agg(F.min("reserved_at").alias("since"))
+    affected = join_lookup(_holds(store.read(ORDER_FACTS)), holders, _HOLDER).where(
+        "released_at IS NULL OR greatest(reserved_at, released_at) >= since"
     )
-    recounted = checkpoint(count_rivals(affected).where(F.col("reserved_at") >= since))
-    store.upsert(ALERTS, recounted.where("rivals > 0"), recounted.select("scope", "order_id"))
+    recounted = checkpoint(count_rivals(affected).where("reserved_at >= since"))
+    alerts = recounted.select("scope", "order_id", "holder_id", "reserved_at", "rivals")
+    store.upsert(ALERTS, alerts.where("rivals > 0"), alerts.select("scope", "order_id"))
 
 
 def count_rivals(holds: DataFrame) -> DataFrame:
@@ -52,27 +50,22 @@ def count_rivals(holds: DataFrame) -> DataFrame:
     Holds are not paired with each other. Each adds 1 to its holder's running count when it
     begins and takes it away when it ends, which stays a sort even for a fleet account.
     """
-    steps = (
-        holds.withColumn("weight", F.expr("int(released_at IS NULL OR released_at > reserved_at)"))
-        .selectExpr(
-            *_HOLDER,
-            "order_id",
-            "stack(2, reserved_at, true, weight, released_at, false, -weight) AS (at, begins, step)",
-        )
-        .where(F.isnotnull("at"))
-    )
-    counted = with_sum_before(steps, _HOLDER, ["at", "begins", "order_id"], F.col("step"), "rivals")
-    return counted.where("begins").selectExpr(
-        "scope", "order_id", "holder_id", "at AS reserved_at", "rivals"
-    )
+    weight = "int(released_at IS NULL OR released_at > reserved_at)"
+    both_ends = f"stack(2, reserved_at, true, {weight}, released_at, false, -{weight})"
+    steps = holds.selectExpr("*", f"{both_ends} AS (at, begins, step)").where(F.isnotnull("at"))
+    timeline = steps.drop("reserved_at", "released_at")
+    order = ["at", "begins", "order_id"]
+    counted = with_sum_before(timeline, _HOLDER, order, F.col("step"), "rivals")
+    return counted.where("begins").drop("begins", "step").withColumnRenamed("at", "reserved_at")
 
 
 def _holds(order_facts: DataFrame) -> DataFrame:
     """Two rows per reserved order, for its pile and its user. No ``released_at`` means never."""
     lapse = F.col("reservation.event_time") + interval(RESERVATION_TIMEOUT)
+    holders = F.expr("stack(2, 'pile', reservation.pile_id, 'user', reservation.user_id)")
     return order_facts.where(F.isnotnull("reservation")).select(
         "order_id",
         F.col("reservation.event_time").alias("reserved_at"),
         F.coalesce("closed_at", F.when(F.isnull("used_at"), lapse)).alias("released_at"),
-        F.expr("stack(2, 'pile', reservation.pile_id, 'user', reservation.user_id)").alias(*_HOLDER),
+        holders.alias(*_HOLDER),
     )

@@ -35,7 +35,9 @@ def replay_table(
     return read_feed(spark, feed_dir, table, math.ceil(files / batches))
 
 
-def start(feed: DataFrame, merge: Merge, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start(
+    feed: DataFrame, merge: Merge, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Merge what has arrived and stop, or keep merging at an interval such as ``"1 minute"``.
 
     A batch's changes are committed together with its number. If the stream stops before Spark

@@ -47,8 +47,13 @@ def ingest_events(store: TableStore, batch: DataFrame, piles: DataFrame) -> None
         .join(seen.select("event_id"), "event_id", "left_anti")
         .join(piles, "pile_id", "left")
         .select(
-            *("event_id", "order_id", "status", "event_time"),
-            *("station_id", "pile_type", "station_area"),
+            "event_id",
+            "order_id",
+            "status",
+            "event_time",
+            "station_id",
+            "pile_type",
+            "station_area",
             (F.col("received_at") > F.col("event_time") + interval(LATE_AFTER)).alias("is_late"),
         )
     )

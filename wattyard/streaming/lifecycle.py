@@ -9,7 +9,8 @@ from wattyard.domain import AWAITING_PAYMENT, CANCELLED, CHARGING, COMPLETED, RE
 from wattyard.functions.columns import first_label
 from wattyard.functions.events import event_struct
 from wattyard.functions.orders import has_status
-from wattyard.operators.skew import split_crowded
+from wattyard.operators.skew import join_lookup, join_salted, split_crowded
+from wattyard.plans.concurrency import for_each
 from wattyard.plans.lineage import checkpoint
 from wattyard.sources.store import Table, TableStore
 
@@ -34,7 +35,7 @@ def judge_events(events: DataFrame, longest_history: int = LONGEST_HISTORY) -> D
 
     ``events`` is read more than once, so pass a stored table or a checkpoint.
     """
-    ordinary, crowded = split_crowded(events, "order_id", longest_history)
+    ordinary, crowded = split_crowded(events, "order_id", "event_id", longest_history)
     judged = _judge(ordinary, _first_by_window)
     return judged if crowded is None else judged.unionByName(_judge(crowded, _first_by_join))
 
@@ -56,16 +57,22 @@ def order_states(judged: DataFrame) -> DataFrame:
 def track_states(store: TableStore, batch: DataFrame) -> None:
     """Replay the orders that a batch touches: a late event can make earlier illegal ones legal."""
     arrived = batch.select("order_id", "event_id", "event_time", "status")
-    touched = batch.select("order_id")
-    stored = store.read_or_empty(HISTORY, arrived, store.buckets_of(HISTORY, arrived))
-    history = checkpoint(stored.join(touched, "order_id", "left_semi").unionByName(arrived).distinct())
+    touched = checkpoint(batch.select("order_id").distinct())
+    stored = store.read_or_empty(HISTORY, arrived, store.buckets_of(HISTORY, touched))
+    earlier = join_lookup(stored, touched, "order_id", "left_semi")
+    history = checkpoint(earlier.unionByName(arrived).distinct())
     judged = checkpoint(judge_events(history))
-    store.upsert(HISTORY, history, touched)
-    store.upsert(STATES, order_states(judged), touched)
-    store.upsert(ILLEGAL_EVENTS, judged.where("verdict = 'illegal'").drop("verdict"), touched)
+    changes = {
+        HISTORY: history,
+        STATES: order_states(judged),
+        ILLEGAL_EVENTS: judged.where("verdict = 'illegal'").drop("verdict"),
+    }
+    for_each(store.spark, changes, lambda table: store.upsert(table, changes[table], touched))
 
 
-def _judge(events: DataFrame, with_first: Callable[[DataFrame, Column, str], DataFrame]) -> DataFrame:
+def _judge(
+    events: DataFrame, with_first: Callable[[DataFrame, Column, str], DataFrame]
+) -> DataFrame:
     """Find an order's accepted events one by one, each the first allowed after the one before.
 
     The life cycle has no loops, so a fixed number of such steps replaces a walk over all events.
@@ -87,4 +94,4 @@ def _first_by_window(events: DataFrame, candidate: Column, name: str) -> DataFra
 
 def _first_by_join(events: DataFrame, candidate: Column, name: str) -> DataFrame:
     first = checkpoint(events.groupBy("order_id").agg(F.min(candidate).alias(name)))
-    return events.join(first, "order_id")
+    return join_salted(events, first, "order_id", "event_id")

@@ -23,8 +23,8 @@ CANCELLATIONS = Table("cancellations", bucket_by="order_id")
 
 def track_timeouts(store: TableStore, batch: DataFrame) -> None:
     arrived = _evidence(batch)
-    touched = arrived.select("order_id")
-    buckets = store.buckets_of(EVIDENCE, arrived)
+    touched = checkpoint(arrived.select("order_id").distinct())
+    buckets = store.buckets_of(EVIDENCE, touched)
     merged = _condensed(store.read_or_empty(EVIDENCE, arrived, buckets).unionByName(arrived))
     evidence = store.replace(EVIDENCE, merged, buckets)
 
@@ -32,7 +32,8 @@ def track_timeouts(store: TableStore, batch: DataFrame) -> None:
     untouched = store.read_or_empty(PENDING, unanswered).join(touched, "order_id", "left_anti")
     waiting = checkpoint(unanswered.unionByName(untouched))
     is_due = F.col("expired_at") < moment(_advance_clock(store, batch))
-    store.upsert(CANCELLATIONS, waiting.where(is_due), touched.union(waiting.select("order_id")))
+    reconsidered = touched.union(untouched.where(is_due).select("order_id"))
+    store.upsert(CANCELLATIONS, waiting.where(is_due), reconsidered)
     store.replace(PENDING, waiting.where(~is_due))
 
 
@@ -70,17 +71,20 @@ def _condensed(evidence: DataFrame) -> DataFrame:
 def _unanswered(evidence: DataFrame) -> DataFrame:
     reserved_at = F.col("reservation.event_time")
     expired_at = reserved_at + interval(RESERVATION_TIMEOUT)
+    answers = F.concat(F.collect_list("first_answer"), F.collect_list("last_answer"))
     return (
         evidence.groupBy("order_id")
         .agg(
             F.min("reservation").alias("reservation"),
-            F.concat(F.collect_list("first_answer"), F.collect_list("last_answer")).alias("answers"),
+            answers.alias("answers"),
             F.max("last_start").alias("last_start"),
         )
         .where(F.isnotnull("reservation"))
         .where(~F.exists("answers", lambda answer: answer.between(reserved_at, expired_at)))
         .select(
-            *("order_id", "reservation.user_id", "reservation.pile_id"),
+            "order_id",
+            "reservation.user_id",
+            "reservation.pile_id",
             reserved_at.alias("reserved_at"),
             expired_at.alias("expired_at"),
             (F.col("last_start") > expired_at).eqNullSafe(True).alias("started_afterwards"),

@@ -80,7 +80,9 @@ def update_area_snapshot(store: TableStore, batch: DataFrame, piles: DataFrame)
     figures = ("energy_kwh", "amount", "occupancy_fee")
     furthest = F.struct(
         F.array_position(F.lit(list(PROGRESS)), F.col("status")).alias("progress"),
-        *("event_time", "event_id", "status"),
+        "event_time",
+        "event_id",
+        "status",
         F.coalesce("station_area", F.lit(UNKNOWN_AREA)).alias("station_area"),
         *(or_zero(name).alias(name) for name in figures),
     )
@@ -93,7 +95,8 @@ def update_area_snapshot(store: TableStore, batch: DataFrame, piles: DataFrame)
         fold_order_facts(store, facts, F.max)
         .select("sign", "current.*")
         .select(
-            *("sign", "station_area"),
+            "sign",
+            "station_area",
             *(has_status(status).cast("long").alias(status) for status in ORDER_STATUSES),
             or_zero(F.when(is_session(), F.col("energy_kwh"))).alias("recorded_energy_kwh"),
             money(settled_fee()).alias("settled_revenue"),

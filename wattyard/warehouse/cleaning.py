@@ -16,6 +16,7 @@ from wattyard.functions.parsing import parse_decimal, parse_double, parse_id, pa
 from wattyard.functions.times import clock_text, weekend_flag
 from wattyard.operators.ranking import first_per_key
 from wattyard.operators.sets import side_by_side
+from wattyard.operators.skew import join_lookup
 from wattyard.warehouse.dimensions import Dimensions
 
 # The ordering platforms as dashboards spell them, and the label for any other.
@@ -70,8 +71,14 @@ def parse_orders(extract: DataFrame) -> DataFrame:
     for columns in (labels, times, figures):
         rows = with_computed(rows, columns)
     return rows.selectExpr(
-        *(*_IDS, "status", *_TIMES),
-        *("kwh", "amount", "occupancy_fee", "platform", "soc"),
+        *_IDS,
+        "status",
+        *_TIMES,
+        "kwh",
+        "amount",
+        "occupancy_fee",
+        "platform",
+        "soc",
         "(has_start AND started_at IS NULL OR has_end AND ended_at IS NULL) IS TRUE AS bad_time",
         "raw",
     )
@@ -113,20 +120,25 @@ def winning_orders(valid: DataFrame) -> DataFrame:
 def enrich(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Keep orders with a known user, pile and station; add these, the calendar and the fee."""
     charge_time = F.coalesce("started_at", "created_at")
-    return (
-        orders.join(dimensions.users, "user_id", "left_semi")
-        .join(dimensions.placed_piles(), "pile_id")
-        .select(
-            *("id", "user_id", "pile_id", "station_id", "status"),
-            *("created_at", "started_at", "ended_at"),
-            *("kwh", "amount", "occupancy_fee", "platform", "soc"),
-            *("station_type", "station_name", "station_area"),
-            charge_time.alias("charge_time"),
-            charge_time.cast("date").alias("charge_date"),
-            F.hour(charge_time).alias("hour"),
-            weekend_flag(charge_time).alias("is_weekend"),
-            settled_fee().cast(orders.schema["amount"].dataType).alias("total_fee"),
-        )
+    of_known_users = join_lookup(orders, dimensions.users, "user_id", "left_semi")
+    return join_lookup(of_known_users, dimensions.placed_piles(), "pile_id").select(
+        *_IDS,
+        "station_id",
+        "status",
+        *_TIMES,
+        "kwh",
+        "amount",
+        "occupancy_fee",
+        "platform",
+        "soc",
+        "station_type",
+        "station_name",
+        "station_area",
+        charge_time.alias("charge_time"),
+        charge_time.cast("date").alias("charge_date"),
+        F.hour(charge_time).alias("hour"),
+        weekend_flag(charge_time).alias("is_weekend"),
+        settled_fee().cast(MONEY).alias("total_fee"),
     )
 
 

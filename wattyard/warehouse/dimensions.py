@@ -9,6 +9,7 @@ from wattyard.functions.columns import all_labels
 from wattyard.functions.parsing import parse_id
 from wattyard.functions.text import area_name, trimmed_or_null
 from wattyard.operators.sets import stack
+from wattyard.operators.skew import join_lookup
 
 # The longest texts that the dashboard tables can hold.
 MAX_NAME_LENGTH = 100
@@ -42,7 +43,7 @@ class Dimensions:
 
     def placed_piles(self) -> DataFrame:
         """The piles whose station is known, with that station's columns."""
-        return self.piles.join(self.stations, "station_id")
+        return join_lookup(self.piles, self.stations, "station_id")
 
     def violations(self) -> DataFrame:
         """``table_name``, ``id`` and ``rule`` for everything that must stop a build."""

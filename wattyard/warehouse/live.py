@@ -37,7 +37,12 @@ def judged_orders(business: Business) -> DataFrame:
         .join(users, "user_id", "left")
         .join(piles, "pile_id", "left")
         .select(
-            *("id", "user_id", "pile_id", "station_id", "station_type", "status"),
+            "id",
+            "user_id",
+            "pile_id",
+            "station_id",
+            "station_type",
+            "status",
             F.col("energy_kwh").alias("kwh"),
             settled_fee().alias("total_fee"),
             charge_time.cast("date").alias("charge_date"),
@@ -49,7 +54,8 @@ def judged_orders(business: Business) -> DataFrame:
 
 
 def set_aside(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reason")).select("id", "user_id", "pile_id", "status", "reason")
+    unusable = judged.where(F.isnotnull("reason"))
+    return unusable.select("id", "user_id", "pile_id", "status", "reason")
 
 
 def live_dashboard(

@@ -52,7 +52,9 @@ def zone_series(sheets: DataFrame, grid: Grid) -> DataFrame:
     )
     dense = fill_gaps(readings, ZONE, "position", {"volume": None}, bounds=(0, grid.size - 1))
     return grid.attach(dense, by="position").select(
-        *(*ZONE, "ts", "position"),
+        *ZONE,
+        "ts",
+        "position",
         grid.split().alias("split"),
         or_zero("volume").alias("volume"),
         *states,
@@ -111,7 +113,9 @@ def folder_weather(sheets: DataFrame, folders: DataFrame, grid: Grid) -> DataFra
         .withColumn("line", F.last("line", ignorenulls=True).over(forwards))
         .where(F.isnotnull("position"))
         .select(
-            *("folder_id", "ts", "position"),
+            "folder_id",
+            "ts",
+            "position",
             *(
                 or_zero(F.last(f"line.{name}", ignorenulls=True).over(backwards)).alias(name)
                 for name in WEATHER
@@ -124,7 +128,8 @@ def evenly_spaced_zones(sheets: DataFrame, sample_sizes: tuple[int, ...]) -> Dat
     """For each sample size, that many zones spread evenly over all zones in name order."""
     if not sample_sizes or min(sample_sizes) < 1:
         raise ValueError("sample sizes must be positive")
-    volumes = zone_cells(sheets, ["volume"]).groupBy(*ZONE).agg(total("value").alias("total_volume"))
+    cells = zone_cells(sheets, ["volume"])
+    volumes = cells.groupBy(*ZONE).agg(total("value").alias("total_volume"))
     zones = with_position(volumes, [], ["zone", "folder_id"], "zone_index")
     last = zones.count() - 1
 

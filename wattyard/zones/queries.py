@@ -131,14 +131,22 @@ def business_load_forecast(
     model = training.load_model(artifacts)
     origin = EPOCH + (export.grid[-1] - model.shape.future) * HOUR
     actual = export.hours.selectExpr(
-        "station_id", "string(station_id) AS zone", "hour AS interval_start", "volume AS load_actual"
+        "station_id",
+        "string(station_id) AS zone",
+        "hour AS interval_start",
+        "volume AS load_actual",
     )
     return (
         forecast(model, data.readings(), origin)
         .join(actual, ["zone", "interval_start"])
         .select(
-            *("station_id", "horizon", "interval_start"),
-            *("load_actual", "load_lower", "load_point", "load_upper"),
+            "station_id",
+            "horizon",
+            "interval_start",
+            "load_actual",
+            "load_lower",
+            "load_point",
+            "load_upper",
         )
     )
 

@@ -78,7 +78,8 @@ def timed_lines(sheets: DataFrame, names: Collection[str]) -> DataFrame:
 
 def final_lines(sheets: DataFrame, names: Collection[str]) -> DataFrame:
     """One line per sheet and time: a correction further down replaces the whole earlier line."""
-    return first_per_key(timed_lines(sheets, names), ["folder_id", "sheet", "ts"], [F.desc("line_no")])
+    lines = timed_lines(sheets, names)
+    return first_per_key(lines, ["folder_id", "sheet", "ts"], [F.desc("line_no")])
 
 
 def raw_cells(lines: DataFrame) -> DataFrame:
