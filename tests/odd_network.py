@@ -223,6 +223,8 @@ def order_extract(rng: Random) -> Rows:
         "2026-09-12",
         "2026-09-12 10:00:00\n",
         "2026-9-12 10:00:00",
+        "0014-03-01 10:00:00",
+        "0000-03-01 10:00:00",
         " ",
         "",
         None,

@@ -48,7 +48,7 @@ def test_from_pricing_saves_to_bills_and_settlement(spark, odd_dir, tmp_path, ca
     common = f"--data {odd_dir} --tariff-store {tmp_path}/tariffs"
 
     assert run(f"merge-tariffs {common}") == 0
-    assert run(f"bill {common} --output {tmp_path}/bills") == 0
+    assert run(f"bill {common} --output {tmp_path}") == 0
     assert run(f"settle {common} --store {tmp_path}/books --now 2026-09-16T04:00") == 0
 
     billed = rows_of(spark.read.parquet(f"{tmp_path}/bills"))

@@ -137,7 +137,8 @@ def test_a_large_file_is_hashed_in_pieces_whose_size_does_not_matter(spark, tmp_
     lines = "".join(f"{number}\n" for number in range(500))
     (tmp_path / "file").write_text(lines)
     whole = checksum()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    limits = ["spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength"]
+    with settings(spark, dict.fromkeys(limits, "300")):
         assert checksum() == whole
 
     (tmp_path / "file").write_text(lines.replace("499", "498"))

@@ -1,7 +1,8 @@
 """The jobs that a scheduler starts: folders and plain values in, folders out.
 
-``data`` is always a folder of source tables. Times are UTC for the business tables, and on the
-data's own clock for historical sessions and zone readings.
+``data`` is always a folder of source tables. A job writes its own subfolders of ``output`` and
+leaves everything else there alone. Times are UTC for the business tables, and on the data's own
+clock for historical sessions and zone readings.
 """
 
 import json
@@ -53,7 +54,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         raise ValueError(f"there is no query named {name}; see the command list")
     result = queries[name](spark, data)
     if output:
-        save_table(result, output)
+        save_tables({name: result}, output)
     else:
         result.show(truncate=40)
 
@@ -146,7 +147,8 @@ def live_dashboard(
     strict: bool = False,
 ) -> None:
     """Write the live dashboard's numbers straight from the business tables."""
-    save_table(live.live_dashboard(Business.read(spark, data), cost_per_kwh, strict), output)
+    numbers = live.live_dashboard(Business.read(spark, data), cost_per_kwh, strict)
+    save_tables({"live_dashboard": numbers}, output)
 
 
 @job
@@ -173,7 +175,7 @@ def merge_tariffs(spark: SparkSession, data: str, tariff_store: str) -> None:
 def bill(spark: SparkSession, data: str, tariff_store: str, output: str) -> None:
     """Bill every finished charge under the stored tariffs."""
     stored = tariffs.stored_tariffs(spark, tariff_store)
-    save_table(bills.final_bills(Business.read(spark, data), stored), output)
+    save_tables({"bills": bills.final_bills(Business.read(spark, data), stored)}, output)
 
 
 @job
@@ -237,7 +239,8 @@ def replay_sessions(
     hours: int = HORIZON_HOURS,
 ) -> None:
     """Forecast station load and idle piles from saved artifacts."""
-    save_table(replay.replay(TableStore(spark, artifacts), origin, stations, hours), output)
+    predicted = replay.replay(TableStore(spark, artifacts), origin, stations, hours)
+    save_tables({"station_forecast": predicted}, output)
 
 
 @job
@@ -309,7 +312,8 @@ def forecast_zones(
         recent = spark.read.parquet(history)
     model = zone_training.load_model(TableStore(spark, artifacts))
     expected = json.loads(outlook) if outlook else None
-    save_table(forecasting.forecast(model, recent, origin, zones, expected), output)
+    predicted = forecasting.forecast(model, recent, origin, zones, expected)
+    save_tables({"zone_forecast": predicted}, output)
 
 
 @job
