@@ -1,3 +1,5 @@
+"""Prices, bills and fees worked out by hand, and the jobs that change stored tables."""
+
 from datetime import datetime, timedelta
 from decimal import Decimal
 

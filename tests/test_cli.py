@@ -1,3 +1,5 @@
+"""The command line, from its options to whole chains of jobs."""
+
 import json
 from datetime import datetime
 from fractions import Fraction
@@ -33,6 +35,10 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_a_refusal_is_a_message_and_a_failing_status(tmp_path, capsys):
     assert run(f"publish --delivery {tmp_path} --validate-only") == 1
     assert "holds no delivery" in capsys.readouterr().err
+    assert run(f"build-warehouse --raw {tmp_path} --warehouse {tmp_path}") == 1
+    assert "Path does not exist" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        run("build-warehouse --raw a --warehouse b --cost-per-kwh cheap")
 
 
 def test_from_the_business_tables_to_the_serving_store(small_dir, tmp_path):

@@ -1,3 +1,5 @@
+"""The column expressions. All malformed texts are made up for the tests."""
+
 from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 

@@ -1,3 +1,5 @@
+"""Neighbours and links against brute force, searches, and display coordinates."""
+
 from collections import defaultdict
 from random import Random
 

@@ -1,3 +1,5 @@
+"""Parameters and empty cases of the operational views."""
+
 from datetime import date, datetime
 
 import pytest

@@ -112,8 +112,8 @@ def test_claims_are_paid_as_by_a_sequential_walk(spark, longest_fold):
 
 def distributed_links(spark, links: list[tuple], max_degree: int) -> list[tuple]:
     table = spark.createDataFrame(links, "cost double, a long, b long")
-    placed = table.selectExpr("*", "a AS region_a", "b AS region_b")
-    return tuples_of(greedy_links(placed, max_degree), "a", "b")
+    placed = table.selectExpr("*", "a AS place_a", "b AS place_b")
+    return tuples_of(greedy_links(placed, max_degree, len(links) // 6 + 1), "a", "b")
 
 
 def test_greedy_links_match_a_sequential_walk(spark):

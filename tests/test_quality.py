@@ -1,3 +1,5 @@
+"""Checking cells against a contract. All malformed cells are made up for the tests."""
+
 import pytest
 
 from tests.support import tuples_of

@@ -1,3 +1,5 @@
+"""The station forecasts: no leaks, held-out accuracy, and replays from saved artifacts."""
+
 import math
 from datetime import UTC, datetime, timedelta
 from random import Random

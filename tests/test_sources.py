@@ -1,3 +1,5 @@
+"""Files, records and stores. All awkward texts are made up for the tests."""
+
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace

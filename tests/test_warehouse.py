@@ -1,3 +1,5 @@
+"""The warehouse's jobs. All damaged extracts are made up for the tests."""
+
 from decimal import Decimal
 
 import pyarrow as pa

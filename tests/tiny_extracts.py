@@ -1,4 +1,4 @@
-"""Six raw orders, one of them invalid, whose dashboard can be worked out by hand."""
+"""Six made-up raw orders, one of them invalid, whose dashboard can be worked out by hand."""
 
 from pathlib import Path
 

@@ -6,9 +6,11 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wattyard.catalog import named_queries
@@ -16,7 +18,12 @@ from wattyard.errors import JobError
 from wattyard.jobs import JOBS
 from wattyard.session import build_session
 
-_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+_READERS = {
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    # By way of float, whose failure argparse recognises as a bad option.
+    Decimal: lambda text: Decimal(str(float(text))),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"wattyard {command}")
     try:
         JOBS[command](spark, **options)
-    except (JobError, ValueError) as error:
+    except (JobError, ValueError, AnalysisException) as error:
         print(f"{command}: {error}", file=sys.stderr)
         return 1
     return 0

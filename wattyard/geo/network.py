@@ -30,7 +30,7 @@ def proximity_links(stations: DataFrame, max_links: int = MAX_LINKS) -> DataFram
         )
         .agg(F.min("km").alias("km"))
         .withColumn("cost", F.round("km", RANKED_DECIMALS))
-        .join(places.selectExpr("id AS a", "curve AS region_a"), "a")
-        .join(places.selectExpr("id AS b", "curve AS region_b"), "b")
+        .join(places.selectExpr("id AS a", "curve AS place_a"), "a")
+        .join(places.selectExpr("id AS b", "curve AS place_b"), "b")
     )
     return greedy_links(links, max_links).selectExpr("a AS station_a", "b AS station_b", "km")

@@ -20,7 +20,7 @@ from wattyard.delivery import export, serving
 from wattyard.geo import coordinates
 from wattyard.operations import overview
 from wattyard.operators.guards import require_none
-from wattyard.sessions import cleaning, replay
+from wattyard.sessions import cleaning, dashboard, replay
 from wattyard.sessions import training as session_training
 from wattyard.sessions.periods import HORIZON_HOURS, Periods
 from wattyard.sessions.queries import read_history
@@ -28,13 +28,15 @@ from wattyard.sources.store import TableStore
 from wattyard.sources.tables import Business, read_table, save_table, save_tables, table_path
 from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
 from wattyard.warehouse import build, extracts, legacy, live
+from wattyard.warehouse.cleaning import rejected_orders
 from wattyard.warehouse.marts import DEFAULT_COST_PER_KWH
-from wattyard.warehouse.queries import read_dimensions
+from wattyard.warehouse.queries import read_dimensions, read_inputs
 from wattyard.zones import forecasting, sheets, station_hours
 from wattyard.zones import training as zone_training
 from wattyard.zones.features import WindowShape, ZoneData
 from wattyard.zones.grid import TRAIN_SHARE, VALIDATION_SHARE, Grid
 from wattyard.zones.quantiles import QUANTILES
+from wattyard.zones.queries import read_zone_inputs
 
 Job = Callable[..., None]
 
@@ -81,6 +83,12 @@ def build_warehouse(
     _report(built.finished_quality())
 
 
+@job
+def quarantine_orders(spark: SparkSession, data: str, output: str) -> None:
+    """Write the extract rows that cleaning drops, with their original text and the reason."""
+    save_tables({"rejected_orders": rejected_orders(*read_inputs(spark, data))}, output)
+
+
 @job
 def changed_inputs(spark: SparkSession, warehouse: str) -> None:
     """Fail if any raw file has changed since the warehouse was built."""
@@ -204,6 +212,14 @@ def clean_sessions(spark: SparkSession, data: str, store: str, strict: bool = Fa
     _report(cleaned.read(cleaning.AUDIT).first().asDict())
 
 
+@job
+def history_dashboard(
+    spark: SparkSession, data: str, output: str, cost_per_kwh: Decimal = DEFAULT_COST_PER_KWH
+) -> None:
+    """Write the ten dashboard tables for the historical sessions."""
+    save_tables(dashboard.history_dashboard(*read_history(spark, data), cost_per_kwh), output)
+
+
 @job
 def train_sessions(
     spark: SparkSession,
@@ -278,11 +294,8 @@ def train_zones(
     settings = zone_training.TrainingSettings(
         shape, tuple(quantiles), train_share, validation_share, sample_zones
     )
-    prepared = settings.prepare(
-        read_table(spark, data, "zone_sheets"), read_table(spark, data, "history_stations")
-    )
     store = TableStore(spark, artifacts)
-    zone_training.train(prepared, store, settings)
+    zone_training.train(settings.prepare(*read_zone_inputs(spark, data)), store, settings)
     store.read(zone_training.METRICS).orderBy("target", "horizon").show()
 
 
@@ -305,8 +318,7 @@ def forecast_zones(
     if (data is None) == (history is None):
         raise ValueError("give either --data or --history")
     if data:
-        lines = read_table(spark, data, "zone_sheets")
-        stations = read_table(spark, data, "history_stations")
+        lines, stations = read_zone_inputs(spark, data)
         recent = ZoneData.prepare(lines, stations, Grid.of(lines)).readings()
     else:
         recent = spark.read.parquet(history)

@@ -6,9 +6,11 @@ nodes and decides all that doesn't hinge on another region, however long the cha
 The regions then exchange what they have learned, and the few open links go into the next pass.
 """
 
+import math
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,34 +23,40 @@ from wattyard.plans.lineage import checkpoint
 # Send the task function itself along, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# About this many links are held in one task's memory.
+LINKS_PER_REGION = 25_000
+
 # What a pass learns about a link: that a node is sure to have room for it, that one is sure not
 # to, and that a node of it still has an open link.
 _FINDINGS = ["room_a", "room_b", "refused", "still_needed"]
 
 
-def greedy_links(links: DataFrame, max_degree: int) -> DataFrame:
+def greedy_links(
+    links: DataFrame, max_degree: int, links_per_region: int = LINKS_PER_REGION
+) -> DataFrame:
     """The accepted ones among distinct ``links``, visited by ``cost``, then ``a``, then ``b``.
 
-    ``region_a`` and ``region_b`` place the two nodes on a line, such that linked nodes tend to
-    lie close together. They decide only how many passes are needed, never the result.
+    ``place_a`` and ``place_b`` put the two nodes on a line, such that linked nodes tend to lie
+    close together. They decide only how many passes are needed, never the result.
     """
-    accepted = []
     is_accepted = F.col("room_a") & F.col("room_b")
+    ends = F.expr("stack(2, place_a, a, place_b, b) AS (place, node)")
+    finished = []
     working = checkpoint(links.withColumns(dict.fromkeys(_FINDINGS, F.lit(False))))
     while True:
-        ends = F.expr("stack(2, region_a, a, region_b, b) AS (region, node)")
+        size, open_links = working.agg(F.count("*"), F.count_if(~is_accepted)).first()
+        if open_links == 0:
+            return stack([*finished, working]).select(*links.columns)
         learned = checkpoint(
             working.select("*", ends)
-            .repartitionByRange("region", "node")
-            .mapInPandas(lambda batches: _decide(batches, max_degree), working.schema)
+            .repartitionByRange(math.ceil(size / links_per_region), "place", "node")
+            .mapInPandas(partial(_decide, max_degree=max_degree), working.schema)
             .groupBy(*links.columns)
             .agg(*(F.bool_or(finding).alias(finding) for finding in _FINDINGS))
             .where(~F.col("refused"))
         )
-        accepted.append(learned.where(is_accepted & ~F.col("still_needed")))
+        finished.append(learned.where(is_accepted & ~F.col("still_needed")))
         working = learned.where(~is_accepted | F.col("still_needed"))
-        if working.where(~is_accepted).isEmpty():
-            return stack([*accepted, working]).select(*links.columns)
 
 
 def _decide(batches: Iterator[pd.DataFrame], max_degree: int) -> Iterator[pd.DataFrame]:
@@ -58,7 +66,7 @@ def _decide(batches: Iterator[pd.DataFrame], max_degree: int) -> Iterator[pd.Dat
         return
     ends = pd.concat(parts)
     owned = set(ends["node"])
-    links = ends.drop(columns=["region", "node"]).drop_duplicates(["a", "b"])
+    links = ends.drop(columns=["place", "node"]).drop_duplicates(["a", "b"])
     links = links.sort_values(["cost", "a", "b"], ignore_index=True)
 
     taken, undecided = Counter(), Counter()

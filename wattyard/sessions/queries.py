@@ -1,6 +1,7 @@
 """Named queries on the historical sessions of a data folder. Jobs write to scratch folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattyard.delivery.layout import CONTRACTS
 from wattyard.plans.lineage import materialize, scratch_folder
@@ -8,7 +9,7 @@ from wattyard.sessions import baseline, cleaning, evaluation, panel, replay, ris
 from wattyard.sessions.dashboard import history_dashboard
 from wattyard.sessions.periods import TARGETS
 from wattyard.sources.store import TableStore
-from wattyard.sources.tables import read_table
+from wattyard.sources.tables import read_table, save_tables
 from wattyard.warehouse.cells import numeric_cells
 
 
@@ -39,9 +40,13 @@ def session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_profile_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number in the ten dashboard tables of the historical sessions."""
+    """Write the ten dashboard tables of the historical sessions; list their sizes and numbers."""
     tables = history_dashboard(*read_history(spark, data_dir))
-    return numeric_cells({name: (table, CONTRACTS[name].key) for name, table in tables.items()})
+    stored = save_tables(tables, scratch_folder(spark, "history_dashboard"))
+    row_count = F.count("*").alias("row_count")
+    sizes = {name: (table.agg(row_count), ()) for name, table in stored.items()}
+    figures = {name: (table, CONTRACTS[name].key) for name, table in stored.items()}
+    return numeric_cells(sizes).unionByName(numeric_cells(figures))
 
 
 def hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

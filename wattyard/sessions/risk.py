@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions.numbers import at_least, total
-from wattyard.sessions.evaluation import REPORTED_HORIZONS
+from wattyard.functions.scoring import REPORTED_HORIZONS
 
 # The risk labels: nearly full, a peak at the given hour, and nothing unusual.
 HIGH_LOAD, PEAK_AT, NORMAL = "高负荷提示", "%02d:00 高峰", "正常"

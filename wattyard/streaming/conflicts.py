@@ -1,6 +1,6 @@
 """Alerts on reservations made while the same pile or user already had an active order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.domain import (
@@ -35,10 +35,11 @@ def track_conflicts(store: TableStore, batch: DataFrame) -> None:
         F.when(has_status(COMPLETED, CANCELLED), time).alias("closed_at"),
     )
     changed = _holds(fold_order_facts(store, facts, F.min))
-    holders = changed.groupBy(*_HOLDER).agg(F.min("reserved_at").alias("since"))
-    affected = join_lookup(_holds(store.read(ORDER_FACTS)), holders, _HOLDER).where(
-        "released_at IS NULL OR greatest(reserved_at, released_at) >= since"
-    )
+    holders = checkpoint(changed.groupBy(*_HOLDER).agg(F.min("reserved_at").alias("since")))
+    # Holds that ended before any change are dropped in the scan, ahead of the join.
+    first_change = holders.agg(F.min("since")).scalar()
+    recent = _holds(store.read(ORDER_FACTS)).where(_lasts_until(first_change))
+    affected = join_lookup(recent, holders, _HOLDER).where(_lasts_until(F.col("since")))
     recounted = checkpoint(count_rivals(affected).where("reserved_at >= since"))
     alerts = recounted.select("scope", "order_id", "holder_id", "reserved_at", "rivals")
     store.upsert(ALERTS, alerts.where("rivals > 0"), alerts.select("scope", "order_id"))
@@ -59,6 +60,10 @@ def count_rivals(holds: DataFrame) -> DataFrame:
     return counted.where("begins").drop("begins", "step").withColumnRenamed("at", "reserved_at")
 
 
+def _lasts_until(time: Column) -> Column:
+    return F.isnull("released_at") | (F.greatest("reserved_at", "released_at") >= time)
+
+
 def _holds(order_facts: DataFrame) -> DataFrame:
     """Two rows per reserved order, for its pile and its user. No ``released_at`` means never."""
     lapse = F.col("reservation.event_time") + interval(RESERVATION_TIMEOUT)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattyard.errors import JobError
 from wattyard.sources.store import TableStore
 from wattyard.sources.tables import SCHEMAS, read_table
 
@@ -47,7 +48,10 @@ def start(
 
     def apply(batch: DataFrame, number: int) -> None:
         store = TableStore(spark, output_dir)
-        if number > store.properties.get("batch", -1):
+        merged_up_to = store.properties.get("batch", -1)
+        if number < merged_up_to:
+            raise JobError(f"the stream's progress in {output_dir} is older than its tables")
+        if number > merged_up_to:
             merge(store, batch)
             store.commit(batch=number)
 

@@ -4,6 +4,7 @@ Sessions are always aggregated before they meet a dimension, so a fleet account
 reaches the join as one row. Sums keep the type of their input.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from wattyard.functions.times import HOURS_PER_DAY
 from wattyard.operators.sets import stack, with_totals
 from wattyard.warehouse.dimensions import Dimensions
 
-# Battery levels by the lowest starting charge, in percent, that belongs to them.
-BATTERY_LEVELS = {"高电量(>=80%)": 80, "中电量(20-80%)": 20, "低电量(<20%)": 0}
+# Battery levels by the starting charge, in percent, below which they apply.
+BATTERY_LEVELS = {"低电量(<20%)": 20, "中电量(20-80%)": 80, "高电量(>=80%)": math.inf}
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def by_category(sessions: DataFrame, column: str, categories: int) -> DataFrame:
 
 
 def by_battery_level(sessions: DataFrame) -> DataFrame:
-    level = first_label({name: F.col("soc") >= lowest for name, lowest in BATTERY_LEVELS.items()})
+    level = first_label({name: F.col("soc") < limit for name, limit in BATTERY_LEVELS.items()})
     return (
         sessions.where(F.isnotnull("soc"))
         .groupBy(level.alias("health_level"))

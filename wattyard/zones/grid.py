@@ -62,5 +62,6 @@ class Grid:
         position = F.col("position")
         return first_label({name: position < span.stop for name, span in self.splits.items()})
 
-    def is_train(self) -> Column:
-        return F.col("position") < self.splits["train"].stop
+    def within(self, split: str) -> Column:
+        positions = self.splits[split]
+        return F.col("position").between(positions.start, positions.stop - 1)

@@ -15,6 +15,12 @@ from wattyard.zones.grid import Grid
 from wattyard.zones.station_hours import export_station_hours
 
 
+def read_zone_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The sheets, and the stations that tell how many piles each zone has."""
+    lines = read_table(spark, data_dir, "zone_sheets")
+    return lines, read_table(spark, data_dir, "history_stations")
+
+
 def zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sheets as one row per folder, sheet, time and zone."""
     return sheets.zone_cells(read_table(spark, data_dir, "zone_sheets"))
@@ -109,7 +115,7 @@ def zone_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, load it again, and forecast the day from the last grid time."""
-    artifacts, data = _trained(spark, data_dir)
+    artifacts, data = _trained(spark, data_dir, score=False)
     return forecast(training.load_model(artifacts), data.readings())
 
 
@@ -127,7 +133,7 @@ def business_load_forecast(
     """Export the orders, train on the export, and forecast its last full day for every station."""
     folder = scratch_folder(spark, "station_hours")
     export = export_station_hours(Business.read(spark, data_dir), folder, now)
-    artifacts, data = _trained(spark, folder)
+    artifacts, data = _trained(spark, folder, score=False)
     model = training.load_model(artifacts)
     origin = EPOCH + (export.grid[-1] - model.shape.future) * HOUR
     actual = export.hours.selectExpr(
@@ -157,16 +163,14 @@ def _busy_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
-    lines = read_table(spark, data_dir, "zone_sheets")
-    data = ZoneData.prepare(lines, read_table(spark, data_dir, "history_stations"), Grid.of(lines))
+    lines, stations = read_zone_inputs(spark, data_dir)
+    data = ZoneData.prepare(lines, stations, Grid.of(lines))
     return Scaler.from_table(data.statistics()).encode(data.readings()), data.grid
 
 
-def _trained(spark: SparkSession, data_dir: str) -> tuple[TableStore, ZoneData]:
+def _trained(spark: SparkSession, data_dir: str, score: bool = True) -> tuple[TableStore, ZoneData]:
     """Artifacts as a later run would open them, and the data that they were trained on."""
     settings, folder = training.TrainingSettings(), scratch_folder(spark, "zone_model")
-    data = settings.prepare(
-        read_table(spark, data_dir, "zone_sheets"), read_table(spark, data_dir, "history_stations")
-    )
-    training.train(data, TableStore(spark, folder), settings)
+    data = settings.prepare(*read_zone_inputs(spark, data_dir))
+    training.train(data, TableStore(spark, folder), settings, score)
     return TableStore(spark, folder), data
