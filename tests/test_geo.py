@@ -9,14 +9,17 @@ from tests.support import (
     assert_same_rows,
     rows_of,
     sequential_links,
+    settings,
     sql_rows,
     tuples_of,
     write_table,
 )
 from wattyard.errors import DataError
 from wattyard.geo import coordinates, queries
+from wattyard.geo.neighbours import near_neighbours
 from wattyard.geo.search import Limits, NearbySearch
 from wattyard.sources.store import TableStore
+from wattyard.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +75,14 @@ def test_approximate_neighbours_are_true_complete_and_near(spark, request, folde
     assert sum(near) >= 0.95 * len(near)
 
 
+def test_approximate_neighbours_ignore_row_order_and_partitioning(spark, crowded_dir):
+    stations = read_table(spark, crowded_dir, "charging_stations")
+    expected = tuples_of(near_neighbours(stations))
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert tuples_of(near_neighbours(stations.repartition(5, "longitude"))) == expected
+
+
 @pytest.mark.parametrize("folder", ["crowded_dir", "odd_dir"])
 def test_links_are_those_of_a_sequential_greedy_choice(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -70,9 +70,9 @@ def _spots_with_guesses(stations: DataFrame, count: int) -> DataFrame:
     # Only a few stations of each finest cell stand on the curve. A heap of nearly identical
     # positions would otherwise fill whole blocks with stations too close to be neighbours.
     posts = top_per_key(points, ["curve"], ["id"], count).drop("rn")
-    is_post = F.isnull("ids")
-    both = stack([spots, posts])
-    placed = with_sum_before(both, [], ["curve", "id"], is_post.cast("int"), "posts_before")
+    both = stack([spots, posts]).withColumn("is_post", F.isnull("ids"))
+    is_post, along_curve = F.col("is_post"), ["curve", "id", "is_post"]
+    placed = with_sum_before(both, [], along_curve, is_post.cast("int"), "posts_before")
     block = quotient("posts_before", max(BLOCK_LENGTH, 2 * count))
     lined_up = checkpoint(placed.withColumn("block", block))
 

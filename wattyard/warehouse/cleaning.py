@@ -4,6 +4,7 @@ Bad facts never stop a build: they are dropped, counted, and can be quarantined
 """
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,23 +53,13 @@ def parse_orders(extract: DataFrame) -> DataFrame:
     Times without a zone are taken to be local already. ``bad_time`` tells a start or end that
     is unreadable from one that is merely missing.
     """
-    soc = parse_double(F.trim("soc"))
-    labels = {name: parse_id(F.trim(name)) for name in _IDS}
-    labels |= {"status": F.trim("status"), "platform": _platform(F.lower(F.trim("platform")))}
-    times = {name: parse_local_time(F.trim(name), LOCAL_OFFSET) for name in _TIMES}
-    figures = {
-        "kwh": parse_decimal(F.trim("energy_kwh"), KWH),
-        "amount": parse_decimal(F.trim("amount"), MONEY),
-        "occupancy_fee": parse_decimal(F.trim("occupancy_fee"), MONEY),
-        "soc": F.when(soc.between(0, 100), soc),
-    }
     rows = extract.selectExpr(
         "*",
         "struct(*) AS raw",
         "trim(started_at) != '' AS has_start",
         "trim(ended_at) != '' AS has_end",
     )
-    for columns in (labels, times, figures):
+    for columns in _parsers():
         rows = with_computed(rows, columns)
     return rows.selectExpr(
         *_IDS,
@@ -95,6 +86,7 @@ def display_times(extract: DataFrame) -> DataFrame:
     return extract.select("id", *shown)
 
 
+@cache
 def defect() -> Column:
     """Why a parsed row is invalid in itself; null if it is valid."""
     return first_label(
@@ -185,6 +177,22 @@ def quality_counters(extract: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _parsers() -> tuple[dict[str, Column], ...]:
+    """The typed columns in three groups; built once, since streams need them for every batch."""
+    soc = parse_double(F.trim("soc"))
+    labels = {name: parse_id(F.trim(name)) for name in _IDS}
+    labels |= {"status": F.trim("status"), "platform": _platform(F.lower(F.trim("platform")))}
+    times = {name: parse_local_time(F.trim(name), LOCAL_OFFSET) for name in _TIMES}
+    figures = {
+        "kwh": parse_decimal(F.trim("energy_kwh"), KWH),
+        "amount": parse_decimal(F.trim("amount"), MONEY),
+        "occupancy_fee": parse_decimal(F.trim("occupancy_fee"), MONEY),
+        "soc": F.when(soc.between(0, 100), soc),
+    }
+    return labels, times, figures
+
+
 def _platform(lowered: Column) -> Column:
     known = {name: lowered == name.lower() for name in PLATFORMS}
     return first_label({**known, OTHER_PLATFORM: lowered != ""})
