@@ -134,6 +134,25 @@ def test_an_alert_is_withdrawn_when_the_rival_turns_out_to_have_ended(spark, tmp
     assert alerts_after((1, "completed", 500)) == []
 
 
+def test_lost_progress_stops_the_stream_instead_of_skipping_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.deliver(events((1, "reserved", 0)))
+    TableStore(spark, feed.output).commit(batch=5)
+
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        feed.run(lifecycle.track_states)
+
+
+def test_merges_can_count_on_adaptive_execution_to_split_hot_keys(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.deliver(events((1, "reserved", 0)))
+
+    def note_setting(store, batch):
+        store.properties["adaptive"] = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    assert feed.run(note_setting).properties["adaptive"] == "true"
+
+
 def test_very_long_histories_get_the_same_verdicts(spark, odd_dir):
     columns = ["order_id", "event_id", "event_time", "status"]
     distinct = read_table(spark, odd_dir, "order_events").select(*columns).distinct()

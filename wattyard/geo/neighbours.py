@@ -29,6 +29,8 @@ SAME_SITE_KM, REACH_KM = 0.001, 150.0
 
 # Distances are ranked at this many decimals, so that ids settle ties the same way everywhere.
 RANKED_DECIMALS = 6
+# Widens every bound enough to admit what lies beyond it but ties with it once rounded.
+_MARGIN_KM = 2 * 10**-RANKED_DECIMALS
 
 # A spot guesses among the stations of its own block of the curve and the two next to it.
 BLOCK_LENGTH = 16
@@ -91,28 +93,45 @@ def _spots_with_guesses(stations: DataFrame, count: int) -> DataFrame:
 def _search(seekers: DataFrame, spots: DataFrame, count: int) -> DataFrame:
     """The true nearest stations of the ``seekers`` among all ``spots``."""
     farthest_guess = F.when(F.size("guesses") == count, F.array_max("guesses.km"))
-    # The margin admits stations that are farther than the guess but tie with it once rounded.
-    radius = F.coalesce(farthest_guess, F.lit(REACH_KM)) + 2 * 10**-RANKED_DECIMALS
-    seekers = seekers.withColumn("radius", radius)
-    seekers = seekers.withColumn("level", lattice.level_spanning(2 * F.col("radius")))
+    radius = F.coalesce(farthest_guess, F.lit(REACH_KM)) + _MARGIN_KM
+    seekers = seekers.select(*_POSITION, *lattice.AXES, radius.alias("radius"))
+    others = spots.select("curve", _as_other(F.col("ids")))
+    pairs = _sites_in_range(seekers, spots).join(others, "curve")
+    return _best(pairs.where(_chord("{0} - other.{0}") <= F.col("radius")), count)
 
+
+def _sites_in_range(seekers: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each seeker with the ``curve`` of every finest cell that may hold one of its neighbours.
+
+    A cell is judged by the bounding box of its spots. That dismisses at once a heap of spots
+    that are all too close to the seeker, however many there are.
+    """
     level, radius = F.col("level"), F.col("radius")
-    probes = seekers
+    probes = seekers.withColumn("level", lattice.level_spanning(2 * radius))
+    levels = probes.agg(F.collect_set("level")).scalar()
     for axis in lattice.AXES:
         ends = (lattice.cell(F.col(axis) + side * radius, level) for side in (-1, 1))
         probes = probes.withColumn(f"{axis}_cell", F.explode(F.sequence(*ends)))
-    levels = seekers.agg(F.collect_set("level")).scalar()
-    cells = {f"{axis}_cell": lattice.cell(F.col(axis), level) for axis in lattice.AXES}
-    others = (
-        spots.withColumn("levels", levels)
-        .withColumn("level", F.explode("levels"))
+
+    box = (f"{end}({axis}) AS {end}_{axis}" for axis in lattice.AXES for end in ("min", "max"))
+    cells = {f"{axis}_cell": lattice.cell(F.col(f"min_{axis}"), level) for axis in lattice.AXES}
+    sites = (
+        spots.groupBy("curve")
+        .agg(*map(F.expr, box))
+        .withColumn("level", levels)
+        .withColumn("level", F.explode("level"))
         .withColumns(cells)
-        .select("level", *cells, _as_other(F.col("ids")))
     )
-    # A chord is cheap, and never longer than its arc.
-    chord_squared = sum(F.expr(f"({a} - other.{a}) * ({a} - other.{a})") for a in lattice.AXES)
-    pairs = probes.join(others, ["level", *cells]).where(chord_squared <= radius * radius)
-    return _best(pairs, count)
+    nearest = _chord("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
+    farthest = _chord("greatest({0} - min_{0}, max_{0} - {0})")
+    in_range = (nearest <= radius) & (farthest > SAME_SITE_KM - _MARGIN_KM)
+    return probes.join(sites, ["level", *cells]).where(in_range).select(*seekers.columns, "curve")
+
+
+def _chord(difference: str) -> Column:
+    """A straight distance, from a SQL template for each axis. It never exceeds its arc."""
+    squares = (f"({difference}) * ({difference})".format(axis) for axis in lattice.AXES)
+    return F.sqrt(F.expr(" + ".join(squares)))
 
 
 def _as_other(ids: Column) -> Column:

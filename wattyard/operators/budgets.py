@@ -2,7 +2,8 @@
 
 Whether a claim is paid depends on every decision before it, so no window function computes
 this. Ordinary accounts are folded in one pass. An account too long for that is resolved in
-sweeps of a distributed running sum, each of which at least halves its balance.
+sweeps of a distributed running sum, each of which at least halves its balance. Only a negative
+claim, which raises the balance, can cost further sweeps.
 """
 
 from pyspark.sql import Column, DataFrame

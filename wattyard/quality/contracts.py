@@ -192,8 +192,8 @@ def _rule(cell: Column, value: Column) -> Column:
 def _decimals_needed(number: Column) -> Column:
     """The place of the last non-zero digit after the point, read off text of any length."""
     parts = F.split(F.translate(number, "E", "e"), "e")
-    mantissa = F.ltrim(parts[0], F.lit("+-"))
+    mantissa = F.translate(parts[0], "+-", "")
     exponent = or_zero(F.get(parts, 1).try_cast("double"))
-    digits = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    digits = F.length(F.regexp_extract(F.translate(mantissa, ".", ""), r"^\d*[1-9]", 0))
     whole_digits = F.length(F.substring_index(mantissa, ".", 1))
     return F.when(digits > 0, digits - whole_digits - exponent).otherwise(0)

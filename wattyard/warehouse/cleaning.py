@@ -4,8 +4,9 @@ Bad facts never stop a build: they are dropped, counted, and can be quarantined
 """
 
 from datetime import timedelta
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def parse_orders(extract: DataFrame) -> DataFrame:
         "trim(started_at) != '' AS has_start",
         "trim(ended_at) != '' AS has_end",
     )
-    for columns in _parsers():
+    for columns in _parsers(extract.sparkSession.sparkContext):
         rows = with_computed(rows, columns)
     return rows.selectExpr(
         *_IDS,
@@ -86,7 +87,6 @@ def display_times(extract: DataFrame) -> DataFrame:
     return extract.select("id", *shown)
 
 
-@cache
 def defect() -> Column:
     """Why a parsed row is invalid in itself; null if it is valid."""
     return first_label(
@@ -177,9 +177,12 @@ def quality_counters(extract: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _parsers() -> tuple[dict[str, Column], ...]:
-    """The typed columns in three groups; built once, since streams need them for every batch."""
+@lru_cache(maxsize=1)
+def _parsers(context: SparkContext) -> tuple[dict[str, Column], ...]:
+    """The typed columns in three groups.
+
+    Streams need them for every batch, so they are kept for as long as their ``context`` lives.
+    """
     soc = parse_double(F.trim("soc"))
     labels = {name: parse_id(F.trim(name)) for name in _IDS}
     labels |= {"status": F.trim("status"), "platform": _platform(F.lower(F.trim("platform")))}
