@@ -27,6 +27,14 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*labels))
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that must be evaluated once per row.
 

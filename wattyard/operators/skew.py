@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattyard.functions.columns import spare_name
 from wattyard.plans.lineage import checkpoint
 
 
@@ -18,8 +19,9 @@ def join_lookup(
     a hash of the key as well guarantees both, since no other step is partitioned by that.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash = spare_name(rows, "_key_hash")
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, key_hash], how).drop(key_hash)
 
 
 def join_salted(
