@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -11,13 +11,18 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from wattyard.plans.sql_checks import check_sql
 from wattyard.sources.tables import SCHEMAS, Business
 
 Rows = list[dict[str, Any]]
 
+# These plans would pair all rows of two tables, or send Python one row at a time.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """Rows in the schema of a source table; columns that a row omits are null."""
@@ -61,9 +66,9 @@ def sql_rows(name: str, data_dir: str) -> Rows:
 
 def query_rows(statement: str, data_dir: str) -> Rows:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement)).to_pylist()
 
 
@@ -97,6 +102,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def watching_plans(watch: Callable[[str], None]) -> Iterator[None]:
+    """Show ``watch`` the plan of everything that is written, checkpointed or fetched."""
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame, *arguments: Any) -> Any:
+            watch(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "write", property(noting(ClassicFrame.write.fget)))
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(ClassicFrame, name, noting(getattr(ClassicFrame, name)))
+        yield
+
+
+def assert_scalable(plan: str) -> None:
+    assert not any(step in plan for step in UNSCALABLE_STEPS), plan
+
+
 def _order(row: Mapping[str, Any]) -> list[str]:
     def text(value: Any) -> str:
         if isinstance(value, list):
