@@ -21,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wattyard.functions.columns import spare_name
 from wattyard.llm import spans
 from wattyard.llm.blocks import Block, Words, bounds_of, per_text
-from wattyard.llm.documents import spare_name, text_bytes, text_digest, with_fields, with_lookup
+from wattyard.llm.documents import text_bytes, text_digest, with_fields, with_lookup
 from wattyard.llm.suffix_automaton import SuffixAutomaton
 from wattyard.operators.ordered import with_sum_before
 from wattyard.plans.lineage import materialize

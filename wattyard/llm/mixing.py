@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.llm.documents import spare_name, with_lookup
+from wattyard.functions.columns import spare_name
+from wattyard.llm.documents import with_lookup
 from wattyard.operators.guards import require_none
 from wattyard.operators.ordered import with_position, with_sum_before
 from wattyard.operators.skew import join_lookup
@@ -92,7 +93,7 @@ def _targets(lots: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         lots.groupBy("key")
         .agg(F.sum("size").alias("source_size"))
         .join(by_source.agg(F.sum("weight").cast("double").alias("weight")), "key", "left")
-        .fillna(0.0, "weight")
+        .withColumn("weight", F.coalesce("weight", F.lit(0.0)))
     )
     weight, size = F.col("weight"), F.col("source_size")
     is_unusable = (weight < 0) | (weight >= float("inf"))
