@@ -24,9 +24,13 @@ def component_roots(links: DataFrame) -> DataFrame:
         forest = materialize(by_node.mapInArrow(_union_find, "node bigint, root bigint"))
         if _is_flat(forest):
             return forest
-        above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        jumped = join_lookup(forest, above, "root", "left")
-        forest = jumped.select("node", F.coalesce("above", "root").alias("root"))
+        forest = moved_up(forest, forest.groupBy("node").agg(F.min("root")))
+
+
+def moved_up(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each ``root`` of ``rows`` that is a node of ``roots`` with the root of that."""
+    moved = join_lookup(rows, roots.toDF("root", "_above"), "root", "left")
+    return moved.withColumn("root", F.coalesce("_above", "root")).select(*rows.columns)
 
 
 def _is_flat(forest: DataFrame) -> bool:

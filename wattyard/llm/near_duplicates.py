@@ -2,30 +2,33 @@
 
 Equal texts are one node. Nodes that agree in a band of their signatures share a bucket, and the
 groups are those that verifying every pair of every bucket would give. No bucket is capped, yet
-its pairs are never listed:
+its pairs are never listed. Groups grow in passes, as in Borůvka's algorithm:
 
-1. Each node is verified against the least node of its buckets. That joins most of a group.
-2. A bucket that still spans several groups is cut into tiles of bounded size, leaving out the
-   pairs within its largest group. Inside a tile, parity bitmaps rule out pairs that cannot be
-   similar enough. Each node's best remaining partners are verified, and this repeats with more
-   partners until none was held back.
+1. Buckets that span several groups are cut into tiles of bounded size.
+2. Inside a tile, parity bitmaps rule out the pairs that cannot be similar enough.
+3. Each group's most promising remaining pairs are verified, and their groups are joined.
+
+The first pass allows a group one pair and a node one tile per bucket, which joins most of even a
+huge group at linear cost. The allowance then grows until a pass has held nothing back.
 """
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain, groupby, islice, pairwise
+from itertools import chain, count, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.llm import shingles
 from wattyard.llm.blocks import Block, per_text
-from wattyard.llm.components import component_roots
+from wattyard.llm.components import component_roots, moved_up
 from wattyard.llm.documents import (
     chosen_rows,
     row_key,
@@ -40,6 +43,7 @@ from wattyard.plans.lineage import materialize
 # Every shingle of a block holds a shuffle of the signature's slots.
 _BLOCK_BYTES = 1 << 18
 _ROWS_PER_BATCH = 10_000
+_PAIR = "distance double, node bigint, other bigint, root bigint, other_root bigint"
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,8 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their shingle sets reaches ``threshold``.
 
     The default bands miss a pair of similarity 0.8 about five times in a million, and one of 0.9
-    practically never. ``tile_side`` and ``partners`` bound the work of a task and of a pass; they
-    do not change the result.
+    practically never. ``tile_side`` bounds the work of a task, and ``growth`` is the factor
+    between the allowances of two passes; neither changes the result.
     """
 
     shingle_words: int = 5
@@ -56,10 +60,10 @@ class Similarity:
     bands: int = 40
     band_rows: int = 6
     tile_side: int = 512
-    partners: int = 32
+    growth: int = 32
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.band_rows, self.tile_side, self.partners - 1
+        sizes = self.shingle_words, self.bands, self.band_rows, self.tile_side, self.growth - 1
         if min(sizes) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"a size or the threshold is out of range: {self}")
         if self.bands * self.band_rows > shingles.MAX_SIGNATURE_SIZE:
@@ -86,29 +90,34 @@ def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group of :func:`with_near_duplicates`, that with the least id.
-
-    Of equal texts without words, too, only one row stays.
-    """
-    return chosen_rows(docs, _grouped_texts(docs, similarity).where("key = keeper").select("key"))
+    """Exactly one row of each group of :func:`with_near_duplicates`, that with the least id."""
+    keepers = _grouped_texts(docs, similarity).where("key = keeper AND n_shingles > 0")
+    wordless = docs.where(F.isnull("text") | ~F.col("text").rlike(r"\S"))
+    loners = wordless.select(row_key(text_digest())).distinct()
+    return chosen_rows(docs, keepers.select("key").union(loners))
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each distinct text its ``n_shingles``, its first row's ``key``, and the group's first."""
     docs = docs.select("doc_id", "text")
     nodes = materialize(_signed_texts(docs, similarity))
-    members = materialize(_shared_buckets(nodes))
+    members = nodes.where("n_shingles > 0").selectExpr(
+        "explode(buckets) AS bucket", "node", "node AS root"
+    )
+    members = materialize(_in_open_buckets(members, members.withColumn("count", F.lit(1))))
     texts = materialize(_candidate_texts(docs, nodes.join(members, "node", "semi"), similarity))
 
-    pivots = members.groupBy("node").agg(F.min("pivot").alias("other")).where("other < node")
-    roots = component_roots(_verified(pivots, texts, similarity))
-    partners, is_settled = similarity.partners, False
-    while not is_settled:
-        pairs = materialize(_open_pairs(members, roots, texts, similarity, partners))
-        links = materialize(_verified(pairs, texts, similarity))
-        if not links.isEmpty():
-            roots = component_roots(roots.union(links))
-        partners, is_settled = partners * similarity.partners, pairs.where("has_more").isEmpty()
+    roots = None
+    for allowance in (similarity.growth**power for power in count()):
+        pairs = materialize(_best_pairs(members, texts, similarity, allowance))
+        is_allowed = F.col("rank") <= allowance
+        merges = component_roots(_verified(pairs.where(is_allowed), texts, similarity))
+        roots = merges if roots is None else moved_up(roots, merges).union(merges)
+        unseen = members.where(F.col("outsiders") > allowance * similarity.tile_side)
+        if pairs.where(~is_allowed).isEmpty() and unseen.isEmpty():
+            break
+        moved = materialize(moved_up(members.select("bucket", "node", "root"), merges))
+        members = materialize(_in_open_buckets(moved, moved.groupBy("bucket", "root").count()))
 
     keys = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
@@ -134,11 +143,18 @@ def _signed_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return distinct.select(node.alias("node"), key.alias("key"), "n_shingles", "buckets")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's least node, for the buckets of several nodes."""
-    members = nodes.where("n_shingles > 0").select("node", F.explode("buckets").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    return join_lookup(members, ends.where("pivot < last").drop("last"), "bucket")
+def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with several ``groups``, which are counted by bucket and root.
+
+    A bucket's ``largest`` group are its ``insiders``, and all others its ``outsiders``.
+    """
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.max("count").alias("insiders"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    # Stored, so that all members see the same choice among equally large groups.
+    return join_lookup(members, materialize(buckets.where("outsiders > 0")), "bucket")
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,7 +168,7 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose full sets, of the words themselves, are similar."""
+    """The two roots of each pair whose full sets, of the words themselves, are similar."""
     threshold = Fraction(str(similarity.threshold))
 
     def is_similar(*both: pa.Scalar) -> bool:
@@ -163,69 +179,59 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = list(map(is_similar, batch["node_text"], batch["other_text"]))
-            yield batch.select(["node", "other"]).filter(similar)
+            yield batch.select(["root", "other_root"]).filter(similar)
 
-    pairs = pairs.select("node", "other")
     for end in ("other", "node"):
         pairs = join_lookup(pairs, texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
-    return pairs.mapInArrow(verify, "node bigint, other bigint")
+    return pairs.mapInArrow(verify, "root bigint, other_root bigint")
 
 
-def _open_pairs(
-    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, partners: int
+def _best_pairs(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, allowance: int
 ) -> DataFrame:
-    """Pairs that share a bucket but no group and may be similar; ``has_more`` if some remain."""
-    grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    tiled = _tiled(materialize(grouped.drop("pivot")), similarity.tile_side)
+    """Each group's most promising pairs with other groups, up to a ``rank`` past its allowance."""
+    by_promise = Window.partitionBy("root").orderBy("distance", "node", "other")
     return (
-        join_lookup(tiled, texts.drop("text"), "node")
+        join_lookup(_tiled(members, similarity.tile_side, allowance), texts.drop("text"), "node")
         .select(*_Member._fields)
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "n_shingles", "node")
-        .mapInArrow(
-            partial(_compare_tiles, similarity.threshold, partners),
-            "node bigint, other bigint, has_more boolean",
-        )
-        .groupBy("node", "other")
-        .agg(F.max("has_more").alias("has_more"))
+        .mapInArrow(partial(_compare_tiles, similarity.threshold, allowance + 1), _PAIR)
+        .withColumn("rank", F.dense_rank().over(by_promise))
+        .where(F.col("rank") <= allowance + 1)
+        .distinct()
     )
 
 
-def _tiled(members: DataFrame, side: int) -> DataFrame:
-    """The members of buckets with several groups, once for each tile that they take part in.
+def _tiled(members: DataFrame, side: int, allowance: int) -> DataFrame:
+    """The members, once for each tile that they take part in.
 
-    A large bucket is cut into slices, first the outsiders and then its largest group. A tile is
-    a pair of slices, of which at least one holds outsiders. A small bucket is a single tile.
+    A bucket is dealt into shards with at most ``allowance`` slices of outsiders each; it is seen
+    in full once one shard suffices. The slices of a shard's insiders follow those of its
+    outsiders, and a tile is a pair of slices of which one at least holds outsiders.
     """
-    size = F.col("count")
-    buckets = (
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct(size, "root")).alias("largest"), F.sum(size).alias("total"))
-        .where("total > largest.count")
-    )
-    insiders = F.when(F.col("total") > 2 * side, F.col("largest.count")).otherwise(0)
-    outer = F.when(insiders > 0, F.ceil((F.col("total") - insiders) / side)).otherwise(1)
-    inner, spread = F.ceil(insiders / side), F.xxhash64("bucket", "node")
-    is_inside = (insiders > 0) & (F.col("root") == F.col("largest.root"))
-    own = F.when(is_inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    facing = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    tile = F.shiftleft(F.least("own", "facing"), 32) + F.greatest("own", "facing")
-    return (
-        join_lookup(members, buckets, "bucket")
-        .select("bucket", "node", "root", own.alias("own"), F.explode(facing).alias("facing"))
-        .withColumn("tile", tile)
-    )
+    shards = F.ceil(F.col("outsiders") / (allowance * side))
+    outer = F.ceil(F.col("outsiders") / (shards * side))
+    # Insiders too few to fill a slice of their own go into those of the outsiders.
+    inner = F.floor(F.col("insiders") / (shards * side))
+    shard, spread = (F.xxhash64("bucket", "node", F.lit(salt)) for salt in (allowance, 0))
+    is_inside = F.col("root") == F.col("largest")
+    is_apart = is_inside & (inner > 0)
+    own = F.when(is_apart, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    facing = F.sequence(F.lit(0), F.when(is_apart, outer).otherwise(outer + inner) - 1)
+    tile = F.array(F.pmod(shard, shards), F.least("own", "facing"), F.greatest("own", "facing"))
+    sliced = members.withColumns({"is_inside": is_inside, "own": own})
+    return sliced.withColumn("facing", F.explode(facing)).withColumn("tile", tile)
 
 
 class _Member(NamedTuple):
     """A node in a tile, which pairs its ``own`` slice with the one that it is ``facing``."""
 
     bucket: int
-    tile: int
+    tile: list[int]
     own: int
     facing: int
+    is_inside: bool
     node: int
     root: int
     n_shingles: int
@@ -233,32 +239,37 @@ class _Member(NamedTuple):
 
 
 def _compare_tiles(
-    threshold: float, partners: int, batches: Iterator[pa.RecordBatch]
+    threshold: float, most: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     members = chain.from_iterable(map(_Member, *batch.to_pydict().values()) for batch in batches)
     tiles = (list(tile) for _, tile in groupby(members, lambda row: (row.bucket, row.tile)))
-    pairs = chain.from_iterable(_best_partners(tile, threshold, partners) for tile in tiles)
+    pairs = chain.from_iterable(_closest_pairs(tile, threshold, most) for tile in tiles)
     while rows := list(islice(pairs, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["node", "other", "has_more"])
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), _PAIR.split()[::2])
 
 
-def _best_partners(
-    tile: Sequence[_Member], threshold: float, partners: int
-) -> Iterator[tuple[int, int, bool]]:
-    """Pair each member of a tile, sorted by size, with later ones that its bitmap allows."""
+def _closest_pairs(tile: Sequence[_Member], threshold: float, most: int) -> Iterator[tuple]:
+    """For each group of outsiders in a tile sorted by size, the best pairs that bitmaps allow."""
     sizes, roots, slices = np.array([(row.n_shingles, row.root, row.own) for row in tile]).T
     # The share of their sizes in which similar sets may differ, with room for rounding.
     allowed = (1 - threshold) / (1 + threshold) + 1e-9
-    ends = np.searchsorted(sizes, sizes / threshold + 0.5)
-    for n_bytes, places in groupby(range(len(tile) - 1), lambda at: len(tile[at].bitmap)):
+    starts, ends = np.searchsorted(sizes, [sizes * threshold - 0.5, sizes / threshold + 0.5])
+    outsiders = (at for at, member in enumerate(tile) if not member.is_inside)
+    best = defaultdict(list)
+    for n_bytes, places in groupby(outsiders, lambda at: len(tile[starts[at]].bitmap)):
         places = list(places)
-        first, last = places[0], ends[places[-1]]
+        first, last = starts[places[0]], ends[places[-1]]
         bitmaps = np.array([shingles.folded(row.bitmap, n_bytes) for row in tile[first:last]])
         for at in places:
-            member, later = tile[at], np.arange(at + 1, ends[at])
-            rivals = later[(roots[later] != member.root) & (slices[later] == member.facing)]
+            member, near = tile[at], np.arange(starts[at], ends[at])
+            rivals = near[(roots[near] != member.root) & (slices[near] == member.facing)]
             differing = np.bitwise_count(bitmaps[rivals - first] ^ bitmaps[at - first]).sum(axis=1)
-            distance = differing / (sizes[rivals] + member.n_shingles)
-            possible = rivals[np.argsort(distance, stable=True)[: np.sum(distance <= allowed)]]
-            for rival in possible[:partners]:
-                yield member.node, tile[rival].node, len(possible) > partners
+            distances = differing / (sizes[rivals] + member.n_shingles)
+            possible = np.flatnonzero(distances <= allowed)
+            closest = possible[np.argsort(distances[possible], stable=True)[:most]]
+            found = (
+                (distance, member.node, tile[rival].node, member.root, tile[rival].root)
+                for distance, rival in zip(distances[closest], rivals[closest])
+            )
+            best[member.root] = list(islice(heapq.merge(best[member.root], found), most))
+    return chain.from_iterable(best.values())
