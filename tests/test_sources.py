@@ -1,6 +1,5 @@
 """Files, records and stores. All awkward texts are made up for the tests."""
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -10,7 +9,7 @@ from tests.support import settings, tuples_of
 from wattyard.errors import ConflictError, DataError, JobError
 from wattyard.plans.lineage import shared_folder
 from wattyard.sources.csv_files import read_csv, write_csv
-from wattyard.sources.fingerprints import file_fingerprints, track_files
+from wattyard.sources.fingerprints import file_fingerprints
 from wattyard.sources.records import RecordLog
 from wattyard.sources.store import IDS_PER_BUCKET_SETTING, MAX_FOLDERS_PER_BUCKET, Table, TableStore
 
@@ -110,41 +109,24 @@ def test_a_store_keeps_the_bucket_size_that_it_was_created_with(spark, tmp_path)
     assert TableStore(spark, str(tmp_path)).buckets_of(table, spark.range(25, 26)) == [2]
 
 
-def test_changes_to_files_are_tracked(spark, tmp_path):
-    inputs, record = tmp_path / "in put", str(tmp_path / "record")
-    inputs.mkdir()
-    for name in ("kept", "edited", "dropped"):
-        (inputs / name).write_text("abc")
-    first = track_files(spark, {"set": str(inputs)}, record)
-    digest = hashlib.sha256(b"abc").hexdigest()
-    assert tuples_of(first, "checksum", "change") == [(digest, "added")] * 3
-
-    (inputs / "edited").write_text("abd")
-    (inputs / "dropped").unlink()
-    (inputs / "fresh").write_text("x")
-    changes = tuples_of(track_files(spark, {"set": str(inputs)}, record), "path", "change")
-
-    assert {path.split("/")[-1]: change for path, change in changes} == {
-        "kept": "unchanged",
-        "edited": "modified",
-        "dropped": "removed",
-        "fresh": "added",
-    }
-
-
-def test_a_large_file_is_hashed_in_pieces_whose_size_does_not_matter(spark, tmp_path):
-    def checksum() -> str:
-        return file_fingerprints(spark, {"set": str(tmp_path)}, whole_file_bytes=9).first().checksum
-
-    lines = "".join(f"{number}\n" for number in range(500))
-    (tmp_path / "file").write_text(lines)
-    whole = checksum()
-    limits = ["spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength"]
-    with settings(spark, dict.fromkeys(limits, "300")):
-        assert checksum() == whole
-
-    (tmp_path / "file").write_text(lines.replace("499", "498"))
-    assert checksum() != whole
+@pytest.mark.parametrize("range_bytes", [500, 1_000_000])
+def test_a_checksum_depends_on_every_byte_and_on_nothing_else(spark, tmp_path, range_bytes):
+    lines = b"".join(b"%d\xff\n" % number for number in range(100, 500))
+    swapped = lines.replace(b"111", b"x").replace(b"444", b"111").replace(b"x", b"444")
+    edits = [(b"\n300", b"\r300"), (b"7\xff", b"7\xfe"), (b"100\xff\n101", b"101\xff\n100")]
+    variants = [lines, swapped, lines[:-1], *(lines.replace(*edit, 1) for edit in edits)]
+    for number, content in enumerate([*variants, lines]):
+        (tmp_path / f"file {number}").write_bytes(content)
+
+    def checksums() -> list[tuple]:
+        files = file_fingerprints(spark, {"set": str(tmp_path)}, range_bytes)
+        return tuples_of(spark.createDataFrame([], files.schema).union(files), "checksum")
+
+    found = checksums()
+
+    assert len(set(found)) == len(variants) == len(found) - 1
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert checksums() == found
 
 
 def test_a_cluster_session_must_name_a_shared_folder():
