@@ -19,14 +19,14 @@ def local(hour: int, minute: int) -> datetime:
     return datetime(2026, 9, 10, hour, minute) - LOCAL_OFFSET
 
 
-def tariff(spark, *periods: tuple[int, int, float], enabled: bool = True, cap: float = 30.0):
+def tariff(spark, *periods: tuple, enabled: bool = True, cap: float = 30.0, rate: float = 0.5):
     save = {
         "save_id": 1,
         "station_id": 1,
         "saved_at": NOW,
         "enabled": enabled,
         "free_move_minutes": 15,
-        "occupancy_fee_per_minute": 0.5,
+        "occupancy_fee_per_minute": rate,
         "occupancy_fee_cap": cap,
         "periods": [(start, end, "flat", price) for start, end, price in periods],
     }
@@ -54,6 +54,11 @@ def network(spark, orders, power_kw: float = 60.0, balance: float = 0.0) -> Busi
         (local(23, 0), 2 * 86_400, 1.0, [(0, 720, 1.0)], "48", "52.8"),
         # Two minutes at one price form one pool of 0.117 kWh, not two of 0.058 kWh.
         (local(23, 59), 120, 3.5, [(0, 1, 100.0), (1439, 1440, 100.0)], "0.117", "11.7"),
+        (local(9, 0), 3_600, 1.0, [(0, 1440, 0.11499999999999999)], "1", "0.11"),
+        (local(9, 0), 3_600, 1.0, [(0, 1440, 0.115)], "1", "0.12"),
+        (local(9, 0), 3_600, 5e3, [(0, 1440, 9.999999999999997e-07)], "5000", "0"),
+        (local(9, 0), 3_600, 2.0, [(0, 600, 1e8), (600, 1440, 1e300)], "2", "200000000"),
+        (local(9, 0), 3_600, 0.012499999999999999, [(0, 1440, 100.0)], "0.012", "1.2"),
     ],
 )
 def test_bills_worked_out_by_hand(spark, start, seconds, power_kw, periods, energy, amount):
@@ -90,6 +95,32 @@ def test_occupancy_is_free_at_first_and_then_capped(spark, cap, fees):
     assert tuples_of(attempts, "occupancy_fee") == [(fee,) for fee in fees]
 
 
+@pytest.mark.parametrize(
+    ("rate", "cap", "fee"),
+    [(0.11499999999999999, 0.0, "0.11"), (1e8, 1e300, "100000000"), (1e300, 29.995, "30")],
+)
+def test_fees_use_all_digits_of_any_rate(spark, rate, cap, fee):
+    order = {"id": 1, "status": "awaiting_payment", "ended_at": NOW - timedelta(minutes=16)}
+
+    rules = tariff(spark, cap=cap, rate=rate)
+    attempts = books.settlement_attempts(network(spark, [order]), rules, NOW)
+
+    assert tuples_of(attempts, "due", "settled") == [(Decimal(fee), False)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_that_money_cannot_hold_stops_the_job(spark, ansi):
+    times = {"started_at": local(9, 0), "ended_at": local(10, 0)}
+    tables = network(spark, [{"id": 7, "status": "awaiting_payment", **times}])
+    rules = tariff(spark, (0, 1440, 1e15), cap=0.0, rate=1e20)
+
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="too large for order 7"):
+            bills.final_bills(tables, rules).collect()
+        with pytest.raises(Exception, match="too large at station 1"):
+            books.settlement_attempts(tables, rules, NOW)
+
+
 def test_deliveries_of_saves_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     saves = read_table(spark, odd_dir, "tariff_saves")
     stations = read_table(spark, odd_dir, "charging_stations")
@@ -138,6 +169,34 @@ def test_settling_is_all_or_nothing_and_never_charges_twice(spark, tmp_path, mon
     ]
 
 
+def test_later_days_bring_new_orders_and_top_ups_but_no_second_charge(spark, tmp_path):
+    def settle(balance: float, *statuses: str) -> tuple[list[tuple], float]:
+        orders = [{"id": n, "status": status, "amount": 10.0} for n, status in enumerate(statuses)]
+        tables = network(spark, orders, balance=balance)
+        copy = books.open_books(spark, str(tmp_path), tables.orders, tables.users)
+        attempts = tuples_of(books.settle(copy, tables, tariff(spark), NOW), "order_id", "settled")
+        return attempts, dict(tuples_of(copy.read(books.WALLETS)))[1]
+
+    unpaid = "awaiting_payment"
+
+    assert settle(15.0, unpaid, unpaid) == ([(0, True), (1, False)], 5.0)
+    assert settle(110.0, unpaid, unpaid, unpaid) == ([(1, True), (2, True)], 80.0)
+    # The source has now taken over two of the three payments.
+    assert settle(90.0, "completed", "completed", unpaid) == ([], 80.0)
+
+
+def test_later_days_bring_new_reservations_and_starts(spark, tmp_path):
+    def expire(*statuses: str) -> list[tuple]:
+        orders = [{"id": n, "status": s, "created_at": local(9, 0)} for n, s in enumerate(statuses)]
+        copy = books.open_books(spark, str(tmp_path), network(spark, orders).orders)
+        return tuples_of(books.expire_reservations(copy, NOW), "order_id")
+
+    assert expire("reserved", "reserved") == [(0,), (1,)]
+    assert expire("reserved", "charging", "reserved") == [(2,)]
+    booked = tuples_of(TableStore(spark, str(tmp_path)).read(books.ORDERS), "id", "status")
+    assert booked == [(0, "cancelled"), (1, "charging"), (2, "cancelled")]
+
+
 def test_only_overdue_reservations_expire_and_only_once(spark, tmp_path):
     ages = [("reserved", 900), ("reserved", 901), ("charging", 5_000), ("cancelled", 5_000)]
     orders = [

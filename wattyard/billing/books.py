@@ -1,7 +1,8 @@
 """Jobs that change orders and wallets: settling unpaid orders and expiring reservations.
 
-They work on the *books*, a stored copy of both tables, and never on the source. Each run is one
-commit and acts only on orders still in the old status, so repeating a run repeats nothing.
+They work on the *books*, a stored copy of both tables, and never on the source. Opening the books
+brings in what has changed there. Each run is one commit and acts only on orders still in the old
+status, so repeating a run repeats nothing.
 """
 
 from datetime import datetime
@@ -12,30 +13,42 @@ from pyspark.sql import functions as F
 from wattyard.billing.occupancy import with_fee
 from wattyard.domain import AWAITING_PAYMENT, CANCELLED, COMPLETED, RESERVATION_TIMEOUT, RESERVED
 from wattyard.functions.numbers import money
-from wattyard.functions.orders import has_status
+from wattyard.functions.orders import has_status, is_active
 from wattyard.functions.times import interval, minutes_between, moment
 from wattyard.operators.budgets import pay_in_order
 from wattyard.plans.concurrency import for_each
+from wattyard.plans.lineage import checkpoint
 from wattyard.sources.store import Table, TableStore
 from wattyard.sources.tables import Business
 
 ORDERS = Table("orders", bucket_by="id")
 WALLETS = Table("wallets", bucket_by="id")
+DEBITS = Table("debits", bucket_by="id")
 LAST_SETTLEMENT = Table("last_settlement")
 
 
 def open_books(
     spark: SparkSession, books_dir: str, orders: DataFrame, users: DataFrame | None = None
 ) -> TableStore:
-    """The books in ``books_dir``. A table that they lack is first copied from its source."""
+    """The books in ``books_dir``, brought up to date with a snapshot of the source tables.
+
+    New and changed orders come in, except that an order which the books have completed or
+    cancelled never falls back. A wallet holds the source's balance, top-ups included, less the
+    books' debits for orders that the source still shows as unpaid.
+    """
     books = TableStore(spark, books_dir)
-    sources = {ORDERS: orders}
+    sources = {ORDERS: _without_outdated(books, orders)}
     if users is not None:
-        sources[WALLETS] = users.select("id", "wallet_balance")
-    missing = [table for table in sources if not books.has(table)]
-    if missing:
-        for_each(spark, missing, lambda table: books.replace(table, sources[table]))
-        books.commit()
+        sources[WALLETS] = _wallets_after_debits(books, users, orders)
+
+    def refresh(table: Table) -> None:
+        rows = sources[table]
+        if books.has(table):
+            rows = checkpoint(rows.subtract(books.read(table)))
+        _book(books, table, rows)
+
+    for_each(spark, sources, refresh)
+    books.commit()
     return books
 
 
@@ -77,12 +90,9 @@ def settle(books: TableStore, business: Business, tariffs: DataFrame, now: datet
     debited = settled.groupBy(F.col("user_id").alias("id")).agg(
         F.max_by("balance_after", "order_id").cast("double").alias("wallet_balance")
     )
-    changes = {ORDERS: completed, WALLETS: debited}
-    for_each(
-        books.spark,
-        changes,
-        lambda table: books.upsert(table, changes[table], changes[table].select("id")),
-    )
+    debits = settled.selectExpr("order_id AS id", "user_id", "due")
+    changes = {ORDERS: completed, WALLETS: debited, DEBITS: debits}
+    for_each(books.spark, changes, lambda table: _book(books, table, changes[table]))
     books.commit(settled_at=now.isoformat())
     return attempts
 
@@ -91,7 +101,7 @@ def expire_reservations(books: TableStore, now: datetime) -> DataFrame:
     """Cancel overdue reservations; return all that were open before, with their status now."""
     reserved = books.read(ORDERS).where(has_status(RESERVED))
     overdue = reserved.where(F.col("created_at") < moment(now - RESERVATION_TIMEOUT))
-    books.upsert(ORDERS, overdue.withColumn("status", F.lit(CANCELLED)), overdue.select("id"))
+    _book(books, ORDERS, overdue.withColumn("status", F.lit(CANCELLED)))
     books.commit(expired_at=now.isoformat())
     return (
         books.read(ORDERS, books.buckets_of(ORDERS, reserved))
@@ -105,3 +115,32 @@ def expire_reservations(books: TableStore, now: datetime) -> DataFrame:
             "status",
         )
     )
+
+
+def _book(books: TableStore, table: Table, rows: DataFrame) -> None:
+    books.upsert(table, rows, rows.select("id"))
+
+
+def _without_outdated(books: TableStore, orders: DataFrame) -> DataFrame:
+    """The source's orders but those of which the books know a later state."""
+    if not books.has(ORDERS):
+        return orders
+    booked = F.col("booked")
+    is_paid = (booked == COMPLETED) & is_active()
+    has_expired = (booked == CANCELLED) & has_status(RESERVED)
+    both = orders.join(books.read(ORDERS).selectExpr("id", "status AS booked"), "id", "left")
+    return both.where(~(is_paid | has_expired).eqNullSafe(True)).select(*orders.columns)
+
+
+def _wallets_after_debits(books: TableStore, users: DataFrame, orders: DataFrame) -> DataFrame:
+    wallets = users.select("id", "wallet_balance")
+    if not books.has(DEBITS):
+        return wallets
+    pending = (
+        books.read(DEBITS)
+        .join(orders.where(is_active()), "id", "left_semi")
+        .groupBy(F.col("user_id").alias("id"))
+        .agg(F.sum("due").alias("due"))
+    )
+    balance = F.coalesce((money("wallet_balance") - F.col("due")).cast("double"), "wallet_balance")
+    return wallets.join(pending, "id", "left").select("id", balance.alias("wallet_balance"))

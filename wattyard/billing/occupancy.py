@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattyard.billing.schedules import COUNT, RATE
 from wattyard.billing.tariffs import RULE_VALUES
 from wattyard.domain import AWAITING_PAYMENT, COMPLETED
+from wattyard.functions import rates
 from wattyard.functions.events import earliest
-from wattyard.functions.numbers import at_least, money, or_zero
+from wattyard.functions.numbers import MONEY, at_least, money, or_zero, required
 from wattyard.functions.orders import is_finished
 from wattyard.functions.times import minutes_between
 from wattyard.operators.skew import join_lookup
@@ -23,12 +23,14 @@ def with_fee(
     """
     rules = join_lookup(business.placed_piles(), tariffs, "station_id", "left")
     charged_minutes = F.col("occupied_minutes") - F.col("free_move_minutes")
-    uncapped = charged_minutes.cast(COUNT) * F.col("occupancy_fee_per_minute").try_cast(RATE)
-    cap = F.when(F.col("occupancy_fee_cap") > 0, F.col("occupancy_fee_cap").try_cast(RATE))
+    uncapped = rates.times(rates.exact_rate("occupancy_fee_per_minute"), charged_minutes)
+    cap = F.when(F.col("occupancy_fee_cap") > 0, F.col("occupancy_fee_cap"))
+    capped = F.least(rates.for_rounding(uncapped).try_cast(MONEY), cap.try_cast(MONEY))
+    fee = required(capped, "the occupancy fee is too large at station", "station_id")
     return (
         join_lookup(stays, rules.select("pile_id", "station_id", *RULE_VALUES), "pile_id")
         .withColumn("occupied_minutes", at_least(minutes, 0))
-        .withColumn("fee", money(F.when(charged_minutes > 0, F.least(uncapped, cap)).otherwise(0)))
+        .withColumn("fee", money(F.when(charged_minutes > 0, fee).otherwise(0)))
     )
 
 

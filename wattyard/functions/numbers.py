@@ -19,6 +19,11 @@ def money(value: ColumnOrName) -> Column:
     return as_column(value).cast(MONEY)
 
 
+def required(value: Column, problem: str, culprit: ColumnOrName) -> Column:
+    """``value``; if that is null, the job fails with the ``problem`` and its ``culprit``."""
+    return F.coalesce(value, F.raise_error(F.concat_ws(" ", F.lit(problem), culprit)))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

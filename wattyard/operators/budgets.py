@@ -15,7 +15,8 @@ from wattyard.operators.sets import stack
 from wattyard.operators.skew import join_salted, split_crowded
 from wattyard.plans.lineage import checkpoint
 
-LONGEST_FOLD = 10_000
+# A fold copies its list of balances for every claim, so it suits only short accounts.
+LONGEST_FOLD = 500
 
 
 def pay_in_order(
