@@ -13,6 +13,7 @@ from tests.support import arrow_table, assert_same_rows, rows_of, settings, sql_
 from wattyard.sources.store import IDS_PER_BUCKET_SETTING, TableStore
 from wattyard.sources.tables import read_table
 from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
+from wattyard.streaming.folding import revisable, revise
 from wattyard.warehouse.queries import read_dimensions
 
 NOON = datetime(2026, 9, 1, 12)
@@ -143,6 +144,72 @@ def test_lost_progress_stops_the_stream_instead_of_skipping_batches(spark, tmp_p
         feed.run(lifecycle.track_states)
 
 
+def test_progress_lost_after_the_very_first_batch_is_noticed_too(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.deliver(events((1, "reserved", 0)))
+    feed.run(lambda store, batch: None)
+    Path(feed.output, "progress").rename(tmp_path / "mislaid")
+    feed.deliver(events((2, "reserved", 0)))
+
+    with pytest.raises(StreamingQueryException, match="is lost"):
+        feed.run(lambda store, batch: None)
+
+
+def rows_written(store: TableStore, merge: feeds.Merge, batch) -> int:
+    def files() -> set[Path]:
+        return set(Path(store.root).rglob("*.parquet"))
+
+    before = files()
+    merge(store, batch)
+    return sum(pq.read_metadata(file).num_rows for file in files() - before)
+
+
+@pytest.mark.parametrize("name", EVENT_JOBS)
+def test_a_batch_writes_only_what_it_changes(spark, small_dir, tmp_path, name):
+    merge, _, needs_piles = EVENT_JOBS[name]
+    if needs_piles:
+        merge = partial(merge, piles=ingest.read_pile_locations(spark, small_dir))
+    feed = read_table(spark, small_dir, "order_events")
+    late = feed.where("status = 'charging'").first().event_id
+    store = TableStore(spark, str(tmp_path))
+
+    assert rows_written(store, merge, feed.where(f"event_id != {late}")) > 500
+    assert rows_written(store, merge, feed) < 10
+    assert rows_written(store, merge, feed) == 0
+
+
+def test_a_redelivered_extract_writes_nothing(spark, small_dir, tmp_path):
+    merge = partial(ingest.merge_extract, dimensions=read_dimensions(spark, small_dir))
+    extract, store = read_table(spark, small_dir, "order_extract"), TableStore(spark, str(tmp_path))
+    merge(store, extract)
+    quarantined = store.read(ingest.QUARANTINE).count()
+
+    assert rows_written(store, merge, extract) == quarantined
+
+
+def test_conflicts_are_counted_without_the_holds_of_earlier_days(spark, tmp_path):
+    store, week = TableStore(spark, str(tmp_path)), 7 * 24 * 60
+    earlier = events((1, "reserved", 0), (2, "reserved", week), (3, "reserved", 2 * week))
+    conflicts.track_conflicts(store, spark.createDataFrame(earlier))
+    for file in sorted(tmp_path.glob("ended_holds/*/*/*.parquet"))[:2]:
+        file.write_text("deliberately unreadable")
+
+    conflicts.track_conflicts(store, spark.createDataFrame(events((4, "reserved", 2 * week + 1))))
+
+    assert tuples_of(store.read(conflicts.ALERTS), "scope", "order_id") == [("pile", 4)]
+
+
+def test_merging_folders_folds_revisions_away(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattyard.sources.store.MAX_FOLDERS_PER_BUCKET", 2)
+    store, table = TableStore(spark, str(tmp_path)), revisable("items", bucket_by="id")
+
+    for version in range(5):
+        revise(store, table, spark.range(2).selectExpr("id", f"{version} AS v"), spark.range(2))
+        assert tuples_of(store.read(table)) == [(0, version), (1, version)]
+
+    assert spark.read.parquet(*store.read(table).inputFiles()).count() == 2
+
+
 def test_merges_can_count_on_adaptive_execution_to_split_hot_keys(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     feed.deliver(events((1, "reserved", 0)))

@@ -7,7 +7,7 @@ leaves nothing but unlisted folders behind. Earlier versions stay readable.
 
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -41,11 +41,15 @@ class Table:
 
     ``bucket_by`` is a SQL expression for a non-null whole number; ids and day numbers suit it,
     since changes cluster at recent ones. ``span`` overrides how many values share a bucket.
+
+    A table with a ``fold`` takes changes as appended rows. The fold reduces them to the present
+    rows, whenever the table is read and whenever the folders of a bucket are merged.
     """
 
     name: str
     bucket_by: str | None = None
     span: int | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
 
 class TableStore:
@@ -74,13 +78,20 @@ class TableStore:
 
     def read(self, table: Table, buckets: Buckets = None) -> DataFrame:
         """The whole table, or only the given buckets. Later changes don't affect the result."""
+        rows = self._stored(table, buckets)
+        return table.fold(rows) if table.fold else rows
+
+    def matching(self, table: Table, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``; none, shaped ``like`` that, in a new table.
+
+        Only the keys' buckets are read. Spark broadcasts keys that it knows to be small, and then
+        drops all other rows in the scan.
+        """
         if not self.has(table):
-            raise DataError(f"{self.root} holds no table {table.name}")
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        paths = [f"{self.root}/{folder}" for folder in self._folders(table, buckets)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return like.limit(0)
+        stored = self._stored(table, self.buckets_of(table, keys))
+        rows = join_lookup(stored, keys.distinct(), keys.columns, "semi").select(*stored.columns)
+        return table.fold(rows) if table.fold else rows
 
     def read_or_empty(self, table: Table, like: DataFrame, buckets: Buckets = None) -> DataFrame:
         """Like :meth:`read`, but a table not written yet is empty, with the columns of ``like``."""
@@ -88,21 +99,16 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, buckets: Buckets = None) -> DataFrame:
         """Put ``rows`` in place of the table, or of the given buckets; return these as stored."""
-        folders, dropped = self._folders(table), self._folders(table, buckets)
-        kept = {name: bucket for name, bucket in folders.items() if name not in dropped}
-        self._tables[table.name] = {
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | self._write(table, rows),
-        }
+        self._swap(table, rows, buckets, rows.schema)
         return self.read(table, buckets)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, and merge the folders of buckets that have collected too many."""
-        self.replace(table, rows, buckets=())
+        self._swap(table, rows, (), rows.schema)
         folders = Counter(self._folders(table).values())
         scattered = [bucket for bucket, count in folders.items() if count > MAX_FOLDERS_PER_BUCKET]
         if scattered:
-            self.replace(table, self.read(table, scattered), scattered)
+            self._swap(table, self.read(table, scattered), scattered, rows.schema)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
@@ -126,6 +132,23 @@ class TableStore:
             raise ConflictError(f"{self.root} was changed by another run")
         self.version += 1
 
+    def _stored(self, table: Table, buckets: Buckets) -> DataFrame:
+        if not self.has(table):
+            raise DataError(f"{self.root} holds no table {table.name}")
+        schema = StructType.fromJson(self._tables[table.name]["schema"])
+        paths = [f"{self.root}/{folder}" for folder in self._folders(table, buckets)]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _swap(self, table: Table, rows: DataFrame, buckets: Buckets, schema: StructType) -> None:
+        folders, dropped = self._folders(table), self._folders(table, buckets)
+        kept = {name: bucket for name, bucket in folders.items() if name not in dropped}
+        self._tables[table.name] = {
+            "schema": schema.jsonValue(),
+            "folders": kept | self._write(table, rows),
+        }
+
     def _bucket(self, table: Table) -> Column:
         span = table.span or self._ids_per_bucket
         return F.pmod(quotient(F.expr(table.bucket_by), span), F.lit(MAX_BUCKETS))

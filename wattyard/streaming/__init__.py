@@ -2,5 +2,6 @@
 
 Events come at least once, out of order and up to days late, and must all count. A watermark
 would drop some, and a state store without one would grow for ever. So each job keeps its state
-in bucketed Parquet tables, and a micro-batch merges itself into just the buckets that it touches.
+in bucketed Parquet tables. A micro-batch looks up its own keys there and appends only the rows that
+it changes, so a redelivery writes nothing.
 """

@@ -15,12 +15,18 @@ from wattyard.functions.events import event_if
 from wattyard.functions.orders import has_status
 from wattyard.functions.times import interval
 from wattyard.operators.ordered import with_sum_before
+from wattyard.operators.sets import constant_rows
 from wattyard.operators.skew import join_lookup
-from wattyard.plans.lineage import checkpoint
-from wattyard.sources.store import Table, TableStore
-from wattyard.streaming.folding import ORDER_FACTS, fold_order_facts
+from wattyard.plans.lineage import checkpoint, materialize
+from wattyard.sources.store import TableStore
+from wattyard.streaming.folding import fold_order_facts, net_changes, revisable, revise
 
-ALERTS = Table("conflict_alerts", bucket_by="order_id")
+ALERTS = revisable("conflict_alerts", bucket_by="order_id")
+
+# A hold that has ended lies in the bucket of its last day, where later batches need not look.
+_LAST_DAY = "unix_date(date(greatest(reserved_at, released_at)))"
+ENDED_HOLDS = revisable("ended_holds", bucket_by=_LAST_DAY, span=1)
+OPEN_HOLDS = revisable("open_holds")
 
 _HOLDER = ["scope", "holder_id"]
 
@@ -34,15 +40,16 @@ def track_conflicts(store: TableStore, batch: DataFrame) -> None:
         F.when(has_status(CHARGING, AWAITING_PAYMENT), time).alias("used_at"),
         F.when(has_status(COMPLETED, CANCELLED), time).alias("closed_at"),
     )
-    changed = _holds(fold_order_facts(store, facts, F.min))
-    holders = checkpoint(changed.groupBy(*_HOLDER).agg(F.min("reserved_at").alias("since")))
-    # Holds that ended before any change are dropped in the scan, ahead of the join.
-    first_change = holders.agg(F.min("since")).scalar()
-    recent = _holds(store.read(ORDER_FACTS)).where(_lasts_until(first_change))
+    changes = checkpoint(net_changes(_holds(fold_order_facts(store, batch, facts, F.min))))
+    store.append(OPEN_HOLDS, changes.where(F.isnull("released_at")))
+    store.append(ENDED_HOLDS, changes.where(F.isnotnull("released_at")))
+
+    holders = materialize(_first_changes(changes))
+    recent = store.read(OPEN_HOLDS).unionByName(_recently_ended(store, changes, holders))
     affected = join_lookup(recent, holders, _HOLDER).where(_lasts_until(F.col("since")))
-    recounted = checkpoint(count_rivals(affected).where("reserved_at >= since"))
+    recounted = materialize(count_rivals(affected).where("reserved_at >= since"))
     alerts = recounted.select("scope", "order_id", "holder_id", "reserved_at", "rivals")
-    store.upsert(ALERTS, alerts.where("rivals > 0"), alerts.select("scope", "order_id"))
+    revise(store, ALERTS, alerts.where("rivals > 0"), alerts.select("scope", "order_id"))
 
 
 def count_rivals(holds: DataFrame) -> DataFrame:
@@ -60,6 +67,28 @@ def count_rivals(holds: DataFrame) -> DataFrame:
     return counted.where("begins").drop("begins", "step").withColumnRenamed("at", "reserved_at")
 
 
+def _first_changes(changes: DataFrame) -> DataFrame:
+    """``since`` when each holder is affected: a hold's start, or its end if only that moved."""
+    only_ends_otherwise = F.sum("sign") == 0
+    since = F.greatest("reserved_at", F.when(only_ends_otherwise, F.min("released_at")))
+    holds = changes.groupBy(*_HOLDER, "order_id", "reserved_at").agg(since.alias("since"))
+    return holds.groupBy(*_HOLDER).agg(F.min("since").alias("since"))
+
+
+def _recently_ended(store: TableStore, changes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The buckets of ended holds from the day of the first change on."""
+    first_day = holders.agg(F.unix_date(F.min("since").cast("date"))).first()[0]
+    if first_day is None:
+        return store.read(ENDED_HOLDS, buckets=())
+    changed_until = changes.agg(F.max(F.expr(_LAST_DAY))).first()[0]
+    last_day = max(changed_until, store.properties.get("last_day", changed_until))
+    store.properties["last_day"] = last_day
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
+    times = dict.fromkeys(["reserved_at", "released_at"], F.date_from_unix_date("day"))
+    wanted = constant_rows(store.spark, days).withColumns(times)
+    return store.read(ENDED_HOLDS, store.buckets_of(ENDED_HOLDS, wanted))
+
+
 def _lasts_until(time: Column) -> Column:
     return F.isnull("released_at") | (F.greatest("reserved_at", "released_at") >= time)
 
@@ -69,6 +98,7 @@ def _holds(order_facts: DataFrame) -> DataFrame:
     lapse = F.col("reservation.event_time") + interval(RESERVATION_TIMEOUT)
     holders = F.expr("stack(2, 'pile', reservation.pile_id, 'user', reservation.user_id)")
     return order_facts.where(F.isnotnull("reservation")).select(
+        "sign",
         "order_id",
         F.col("reservation.event_time").alias("reserved_at"),
         F.coalesce("closed_at", F.when(F.isnull("used_at"), lapse)).alias("released_at"),

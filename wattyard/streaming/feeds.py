@@ -42,13 +42,17 @@ def start(
     """Merge what has arrived and stop, or keep merging at an interval such as ``"1 minute"``.
 
     A batch's changes are committed together with its number. If the stream stops before Spark
-    has noted the batch as done, Spark offers it again, and it is recognised and skipped.
+    has noted the batch as done, Spark offers it again, and it is recognised and skipped. A stream
+    that has lost its progress counts from 0 under a new id, and is stopped by that.
     """
     spark = feed.sparkSession
 
     def apply(batch: DataFrame, number: int) -> None:
         store = TableStore(spark, output_dir)
         merged_up_to = store.properties.get("batch", -1)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.properties.setdefault("stream_id", stream_id) != stream_id:
+            raise JobError(f"the progress of the stream that wrote {output_dir} is lost")
         if number < merged_up_to:
             raise JobError(f"the stream's progress in {output_dir} is older than its tables")
         if number > merged_up_to:

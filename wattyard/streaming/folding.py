@@ -1,7 +1,8 @@
-"""Incremental building blocks: facts folded per order, and totals that follow their changes."""
+"""Incremental building blocks: revisable rows, facts folded per order, and running totals."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +11,56 @@ from wattyard.operators.sets import stack
 from wattyard.plans.lineage import checkpoint
 from wattyard.sources.store import Table, TableStore
 
-ORDER_FACTS = Table("order_facts", bucket_by="order_id")
+Fold = Callable[[Column | str], Column]
+
+
+def revisable(name: str, bucket_by: str | None = None, span: int | None = None) -> Table:
+    """A table of distinct rows, from which one is withdrawn by appending it with ``sign`` -1."""
+    return Table(name, bucket_by, span, fold=lambda rows: net_changes(rows).drop("sign"))
+
+
+def net_changes(rows: DataFrame) -> DataFrame:
+    """The rows whose signs don't cancel out. A row without a sign counts as added."""
+    sign = F.sum(F.coalesce("sign", F.lit(1))).alias("sign")
+    return rows.groupBy(*rows.drop("sign").columns).agg(sign).where("sign != 0")
+
+
+def revise(store: TableStore, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    """Make ``rows`` those of the given ``keys``, or of the whole table, by the fewest changes."""
+    before = store.read_or_empty(table, rows) if keys is None else store.matching(table, keys, rows)
+    store.append(table, net_changes(stack([rows, before.withColumn("sign", F.lit(-1))])))
 
 
 def fold_order_facts(
-    store: TableStore, facts: DataFrame, fold: Callable[[Column | str], Column]
+    store: TableStore, batch: DataFrame, facts: DataFrame, fold: Fold
 ) -> DataFrame:
-    """Merge a batch's ``facts`` into one stored row per ``order_id`` and return what changed.
+    """Merge a ``batch``'s ``facts`` into one stored row per ``order_id`` and return what changed.
 
     ``fold`` is ``min`` or ``max``, for which neither order nor repetition of events matters. A
     changed order comes back with its new facts and a ``sign`` of 1 and, unless it is new, also
     with its former facts and a ``sign`` of -1.
     """
-    names = [name for name in facts.columns if name != "order_id"]
-    buckets = store.buckets_of(ORDER_FACTS, facts)
-    stored = store.read_or_empty(ORDER_FACTS, facts, buckets).withColumn("stored", F.lit(True))
+    names = facts.drop("order_id").columns
+    folded = [fold(name).alias(name) for name in names]
+
+    def one_per_order(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(*folded)
+
+    table = Table("order_facts", bucket_by="order_id", fold=one_per_order)
+    stored = store.matching(table, batch.select("order_id"), like=facts)
     former = (fold(F.when(F.col("stored"), F.col(name))).alias(name) for name in names)
-    orders = checkpoint(
-        stack([stored, facts])
+    changed = checkpoint(
+        stack([stored.withColumn("stored", F.lit(True)), facts])
         .groupBy("order_id")
         .agg(
-            F.struct(*(fold(name).alias(name) for name in names)).alias("now"),
+            F.struct(*folded).alias("now"),
             F.when(F.max("stored"), F.struct(*former)).alias("before"),
         )
+        .where("now IS DISTINCT FROM before")
     )
-    store.replace(ORDER_FACTS, orders.select("order_id", "now.*"), buckets)
+    store.append(table, changed.select("order_id", "now.*"))
     return (
-        orders.where("now IS DISTINCT FROM before")
-        .selectExpr("order_id", "stack(2, 1, now, -1, before) AS (sign, facts)")
+        changed.selectExpr("order_id", "stack(2, 1, now, -1, before) AS (sign, facts)")
         .where(F.isnotnull("facts"))
         .select("order_id", "sign", "facts.*")
     )
@@ -47,19 +70,23 @@ def fold_order_facts(
 class Totals:
     """A stored table of sums by ``keys``, maintained without reading what was summed before."""
 
-    table: Table
+    name: str
     keys: Sequence[str]
+    bucket_by: str | None = None
+    span: int | None = None
+
+    @property
+    def table(self) -> Table:
+        return Table(self.name, self.bucket_by, self.span, partial(_summed, keys=self.keys))
 
     def add(self, store: TableStore, changes: DataFrame) -> None:
         """Add each other column of ``changes`` times its ``sign``; groups left all zero vanish."""
         measures = changes.drop("sign", *self.keys).schema
-        signed = changes.withColumns({name: F.expr(f"sign * {name}") for name in measures.names})
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
-        buckets = store.buckets_of(self.table, changes)
-        totals = (
-            stack([signed, store.read_or_empty(self.table, signed, buckets)])
-            .groupBy(*self.keys)
-            .agg(*sums)
-            .where(" OR ".join(f"{name} != 0" for name in measures.names))
-        )
-        store.replace(self.table, totals, buckets)
+        signed = (F.expr(f"sign * {m.name}").cast(m.dataType).alias(m.name) for m in measures)
+        store.append(self.table, _summed(changes.select(*self.keys, *signed), self.keys))
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    measures = rows.drop(*keys).schema
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
+    return rows.groupBy(*keys).agg(*sums).where(" OR ".join(f"{n} != 0" for n in measures.names))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wattyard.functions.text import area_name
 from wattyard.functions.times import HOUR, interval
-from wattyard.plans.lineage import checkpoint, materialize
+from wattyard.plans.lineage import materialize
 from wattyard.sources.store import Table, TableStore
 from wattyard.sources.tables import read_table
+from wattyard.streaming.folding import revisable, revise
 from wattyard.warehouse import cleaning
 from wattyard.warehouse.dimensions import Dimensions
 
@@ -17,8 +18,8 @@ EVENTS = Table("events", bucket_by="event_id")
 
 # The best row so far for every id, kept even if the detail omits it for an unknown user or pile:
 # it must go on beating worse rows that arrive later.
-WINNERS = Table("winning_orders", bucket_by="id")
-DETAIL = Table("charge_detail", bucket_by="id")
+WINNERS = Table("winning_orders", bucket_by="id", fold=cleaning.winning_orders)
+DETAIL = revisable("charge_detail", bucket_by="id")
 QUARANTINE = Table("invalid_rows", bucket_by="batch", span=16)
 
 
@@ -40,7 +41,7 @@ def read_pile_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_events(store: TableStore, batch: DataFrame, piles: DataFrame) -> None:
     """Append the events not seen before, with their pile's place and a mark if they are late."""
-    seen = store.read_or_empty(EVENTS, batch, store.buckets_of(EVENTS, batch))
+    seen = store.matching(EVENTS, batch.select("event_id"), like=batch)
     new = (
         batch.select("event_id", "order_id", "pile_id", "status", "event_time", "received_at")
         .distinct()
@@ -62,14 +63,14 @@ def ingest_events(store: TableStore, batch: DataFrame, piles: DataFrame) -> None
 
 def merge_extract(store: TableStore, batch: DataFrame, dimensions: Dimensions) -> None:
     """Quarantine the invalid rows and let the valid ones compete with the stored ones."""
-    parsed = checkpoint(cleaning.parse_orders(batch))
+    parsed = materialize(cleaning.parse_orders(batch))
     invalid = parsed.select(
         "raw.*", cleaning.defect().alias("reason"), F.lit(store.version).alias("batch")
     )
     store.append(QUARANTINE, invalid.where(F.isnotnull("reason")))
 
     valid = cleaning.valid_orders(parsed)
-    buckets = store.buckets_of(WINNERS, valid)
-    rivals = valid.unionByName(store.read_or_empty(WINNERS, valid, buckets))
-    winners = store.replace(WINNERS, cleaning.winning_orders(rivals), buckets)
-    store.replace(DETAIL, cleaning.enrich(winners, dimensions), buckets)
+    reigning = store.matching(WINNERS, valid.select("id"), like=valid)
+    changed = materialize(cleaning.winning_orders(valid.unionByName(reigning)).subtract(reigning))
+    store.append(WINNERS, changed)
+    revise(store, DETAIL, cleaning.enrich(changed, dimensions), changed.select("id"))

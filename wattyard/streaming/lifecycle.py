@@ -9,10 +9,12 @@ from wattyard.domain import AWAITING_PAYMENT, CANCELLED, CHARGING, COMPLETED, RE
 from wattyard.functions.columns import first_label
 from wattyard.functions.events import event_struct
 from wattyard.functions.orders import has_status
-from wattyard.operators.skew import join_lookup, join_salted, split_crowded
+from wattyard.operators.sets import count_copies
+from wattyard.operators.skew import join_salted, split_crowded
 from wattyard.plans.concurrency import for_each
 from wattyard.plans.lineage import checkpoint
 from wattyard.sources.store import Table, TableStore
+from wattyard.streaming.folding import revisable, revise
 
 # The states that may follow each state. Every order begins as reserved.
 MOVES = {
@@ -26,8 +28,8 @@ _STEPS = [f"step_{number}" for number in range(len(MOVES) + 1)]
 LONGEST_HISTORY = 10_000
 
 HISTORY = Table("order_history", bucket_by="order_id")
-STATES = Table("order_states", bucket_by="order_id")
-ILLEGAL_EVENTS = Table("illegal_events", bucket_by="order_id")
+STATES = revisable("order_states", bucket_by="order_id")
+ILLEGAL_EVENTS = revisable("illegal_events", bucket_by="order_id")
 
 
 def judge_events(events: DataFrame, longest_history: int = LONGEST_HISTORY) -> DataFrame:
@@ -57,17 +59,16 @@ def order_states(judged: DataFrame) -> DataFrame:
 def track_states(store: TableStore, batch: DataFrame) -> None:
     """Replay the orders that a batch touches: a late event can make earlier illegal ones legal."""
     arrived = batch.select("order_id", "event_id", "event_time", "status")
-    touched = checkpoint(batch.select("order_id").distinct())
-    stored = store.read_or_empty(HISTORY, arrived, store.buckets_of(HISTORY, touched))
-    earlier = join_lookup(stored, touched, "order_id", "left_semi")
-    history = checkpoint(earlier.unionByName(arrived).distinct())
-    judged = checkpoint(judge_events(history))
-    changes = {
-        HISTORY: history,
-        STATES: order_states(judged),
-        ILLEGAL_EVENTS: judged.where("verdict = 'illegal'").drop("verdict"),
-    }
-    for_each(store.spark, changes, lambda table: store.upsert(table, changes[table], touched))
+    touched = batch.select("order_id")
+    history = checkpoint(count_copies(arrived, store.matching(HISTORY, touched, like=arrived)))
+    judged = checkpoint(judge_events(history.select(*arrived.columns)))
+    illegal = judged.where("verdict = 'illegal'").drop("verdict")
+    writes = (
+        lambda: store.append(HISTORY, history.where("right_copies = 0").select(*arrived.columns)),
+        lambda: revise(store, STATES, order_states(judged), touched),
+        lambda: revise(store, ILLEGAL_EVENTS, illegal, touched),
+    )
+    for_each(store.spark, writes, lambda write: write())
 
 
 def _judge(

@@ -15,26 +15,25 @@ from wattyard.functions.orders import has_status
 from wattyard.functions.times import epoch_seconds, interval, moment
 from wattyard.plans.lineage import checkpoint
 from wattyard.sources.store import Table, TableStore
+from wattyard.streaming.folding import revisable, revise
 
-EVIDENCE = Table("reservation_evidence", bucket_by="order_id")
-PENDING = Table("pending_reservations")
-CANCELLATIONS = Table("cancellations", bucket_by="order_id")
+EVIDENCE = Table("reservation_evidence", "order_id", fold=lambda rows: _condensed(rows))
+PENDING = revisable("pending_reservations")
+CANCELLATIONS = revisable("cancellations", bucket_by="order_id")
 
 
 def track_timeouts(store: TableStore, batch: DataFrame) -> None:
-    arrived = _evidence(batch)
-    touched = checkpoint(arrived.select("order_id").distinct())
-    buckets = store.buckets_of(EVIDENCE, touched)
-    merged = _condensed(store.read_or_empty(EVIDENCE, arrived, buckets).unionByName(arrived))
-    evidence = store.replace(EVIDENCE, merged, buckets)
+    arrived, touched = _evidence(batch), batch.select("order_id").distinct()
+    earlier = store.matching(EVIDENCE, touched, like=arrived)
+    evidence = checkpoint(_condensed(earlier.unionByName(arrived)))
+    store.append(EVIDENCE, evidence.subtract(earlier))
 
-    unanswered = _unanswered(evidence.join(touched, "order_id", "left_semi"))
+    unanswered = _unanswered(evidence)
     untouched = store.read_or_empty(PENDING, unanswered).join(touched, "order_id", "left_anti")
     waiting = checkpoint(unanswered.unionByName(untouched))
     is_due = F.col("expired_at") < moment(_advance_clock(store, batch))
-    reconsidered = touched.union(untouched.where(is_due).select("order_id"))
-    store.upsert(CANCELLATIONS, waiting.where(is_due), reconsidered)
-    store.replace(PENDING, waiting.where(~is_due))
+    revise(store, CANCELLATIONS, waiting.where(is_due), touched)
+    revise(store, PENDING, waiting.where(~is_due))
 
 
 def _advance_clock(store: TableStore, batch: DataFrame) -> datetime:

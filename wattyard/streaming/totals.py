@@ -16,7 +16,7 @@ from wattyard.functions.events import event_if
 from wattyard.functions.numbers import money, or_zero
 from wattyard.functions.orders import has_known_status, has_status, is_session, settled_fee
 from wattyard.functions.times import hour_number, hour_start, local_date, local_time
-from wattyard.sources.store import Table, TableStore
+from wattyard.sources.store import TableStore
 from wattyard.streaming.folding import Totals, fold_order_facts
 
 REVENUE_WINDOW_DAYS = 7
@@ -24,12 +24,14 @@ REVENUE_WINDOW_DAYS = 7
 # An order is shown in the furthest of these states that it has reported.
 PROGRESS = (RESERVED, CANCELLED, CHARGING, AWAITING_PAYMENT, COMPLETED)
 
-HOURLY_SESSIONS = Totals(Table("hourly_sessions"), ["hour_start", "pile_type"])
+HOURLY_SESSIONS = Totals("hourly_sessions", ["hour_start", "pile_type"])
 WEEKLY_REVENUE = Totals(
-    Table("weekly_revenue", bucket_by="unix_date(window_start)", span=REVENUE_WINDOW_DAYS),
+    "weekly_revenue",
     ["station_id", "window_start"],
+    bucket_by="unix_date(window_start)",
+    span=REVENUE_WINDOW_DAYS,
 )
-AREA_SNAPSHOT = Totals(Table("area_snapshot"), ["station_area"])
+AREA_SNAPSHOT = Totals("area_snapshot", ["station_area"])
 
 
 def count_hourly_sessions(store: TableStore, batch: DataFrame, piles: DataFrame) -> None:
@@ -44,7 +46,7 @@ def count_hourly_sessions(store: TableStore, batch: DataFrame, piles: DataFrame)
         )
     )
     changes = (
-        fold_order_facts(store, facts, F.min)
+        fold_order_facts(store, batch, facts, F.min)
         .where(F.isnotnull("started"))
         .select(
             "sign",
@@ -66,7 +68,7 @@ def sum_weekly_revenue(store: TableStore, batch: DataFrame, piles: DataFrame) ->
     )
     # Payments are summed by day before each day is copied into its seven windows.
     days = (
-        fold_order_facts(store, facts, F.min)
+        fold_order_facts(store, batch, facts, F.min)
         .where(F.isnotnull("paid.station_id"))
         .groupBy("sign", "paid.station_id", local_date("paid.event_time").alias("day"))
         .agg(F.count("*").alias("orders"), money(or_zero(F.sum("paid.amount"))).alias("revenue"))
@@ -92,7 +94,7 @@ def update_area_snapshot(store: TableStore, batch: DataFrame, piles: DataFrame)
         .select("order_id", furthest.alias("current"))
     )
     changes = (
-        fold_order_facts(store, facts, F.max)
+        fold_order_facts(store, batch, facts, F.max)
         .select("sign", "current.*")
         .select(
             "sign",
