@@ -10,12 +10,13 @@ from tests.support import (
     rows_of,
     sequential_links,
     settings,
+    source,
     sql_rows,
     tuples_of,
     write_table,
 )
 from wattyard.errors import DataError
-from wattyard.geo import coordinates, queries
+from wattyard.geo import coordinates, neighbours, queries
 from wattyard.geo.neighbours import near_neighbours
 from wattyard.geo.search import Limits, NearbySearch
 from wattyard.sources.store import TableStore
@@ -56,6 +57,30 @@ def test_neighbours_are_exact_in_crowds_and_at_the_edges_of_the_map(spark, crowd
     assert_same_rows(rows_of(found), sql_rows("station_neighbours", crowded_dir))
 
 
+def test_twice_the_stations_in_a_few_metres_make_less_than_thrice_the_pairs(
+    spark, tmp_path, monkeypatch
+):
+    rng, choose, pairs = Random(6), neighbours._best, {}
+
+    def counting(candidates, wanted):
+        pairs[len(stations)] = candidates.count()
+        return choose(candidates, wanted)
+
+    monkeypatch.setattr(neighbours, "_best", counting)
+    for size in (1_000, 2_000):
+        # Four metres square, and in it two heaps of a micrometre whose distances all tie.
+        spreads = [(31.5, 0.00004)] * 8 + [(31.50001, 1e-11), (31.50003, 1e-11)]
+        stations = [
+            dict(id=n, latitude=at + rng.random() * span, longitude=82 + at + rng.random() * span)
+            for n, (at, span) in enumerate(rng.choices(spreads, k=size))
+        ]
+        write_table(tmp_path, "charging_stations", stations)
+        found = queries.station_neighbours(spark, str(tmp_path))
+
+    assert pairs[2_000] < 3 * pairs[1_000] and pairs[2_000] < 100 * 2_000
+    assert_same_rows(rows_of(found), sql_rows("station_neighbours", str(tmp_path)))
+
+
 @pytest.mark.parametrize("folder", ["crowded_dir", "odd_dir", "medium_dir"])
 def test_approximate_neighbours_are_true_complete_and_near(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -138,3 +163,18 @@ def test_a_station_list_is_checked_before_it_replaces_the_published_one(spark, t
     listing.write_text("1\tA\n")
     with pytest.raises(DataError, match="6 fields"):
         coordinates.read_station_list(spark, str(listing), str(anchors))
+
+
+def test_a_station_list_returns_awkward_rows_unchanged(spark, tmp_path):
+    # The damaged names are made up for the test.
+    names = [" a ", "", None, "tab\tand\r\nbreak", '"quoted"', "[x]\\ ", "plain"]
+    rows = [
+        dict(station_id=n - 1, station_name=name, address=names[n % 2], anchor_latitude=n // 3)
+        for n, name in enumerate(names)
+    ]
+    stations = source(spark, "history_stations", *rows, {"station_id": 9, "address": "a"})
+    files = str(tmp_path / "stations"), str(tmp_path / "anchors")
+
+    coordinates.write_station_list(stations, *files)
+
+    assert tuples_of(coordinates.read_station_list(spark, *files)) == tuples_of(stations)

@@ -130,6 +130,15 @@ def test_a_long_chain_of_dependent_choices_is_resolved(spark):
     assert distributed_links(spark, chain, 1) == sequential_links(chain, 1)
 
 
+def test_hubs_get_the_same_links_from_only_their_cheapest_proposals(spark, monkeypatch):
+    monkeypatch.setattr("wattyard.operators.matching.LINKS_PER_NODE", 3)
+    rng = Random(5)
+    links = [(rng.random(), hub, node) for hub in range(4) for node in range(10, 90)]
+    links += [(rng.random() / 4, node, node + step) for node in range(10, 90) for step in (1, 2)]
+
+    assert distributed_links(spark, links, 2) == sequential_links(links, 2)
+
+
 def test_no_links_give_no_links(spark):
     assert distributed_links(spark, [], 3) == []
 

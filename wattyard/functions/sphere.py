@@ -26,6 +26,11 @@ def great_circle_km(
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def arc_km(chord_km: Column) -> Column:
+    """The distance along the surface between points that are ``chord_km`` apart in a line."""
+    return 2 * EARTH_RADIUS_KM * F.asin(chord_km / (2 * EARTH_RADIUS_KM))
+
+
 def cartesian_km(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the earth's centre, which know no date line and no pole."""
     north, east = F.radians(latitude), F.radians(longitude)

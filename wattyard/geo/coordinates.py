@@ -15,10 +15,12 @@ from pyspark.sql.types import DecimalType
 from wattyard.domain import PILE_STATUSES, UNKNOWN_AREA
 from wattyard.errors import DataError
 from wattyard.functions.columns import first_label
+from wattyard.functions.text import trimmed_or_null
 from wattyard.operators.ranking import sole_rows
+from wattyard.operators.sets import stack
 from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import checkpoint
-from wattyard.sources.csv_files import read_typed_csv
+from wattyard.sources.csv_files import read_csv, with_defaults, write_csv
 from wattyard.sources.store import Table, TableStore
 
 logger = logging.getLogger(__name__)
@@ -34,28 +36,58 @@ COORDINATES = Table("station_coordinates")
 REFUSED = Table("refused_stations")
 
 _LIST_FIELDS = "station_id station_name address location_id station_type device_count".split()
+_ANCHOR = ("anchor_latitude", "anchor_longitude")
 _DEGREES = DecimalType(10, 6)
 
 
 def read_station_list(spark: SparkSession, stations_tsv: str, anchors_csv: str) -> DataFrame:
     """Read headerless lines of six tab-separated fields and attach each address's anchor.
 
-    ``anchors_csv`` has the header ``address,anchor_latitude,anchor_longitude``.
+    A field is trimmed, and null if that leaves nothing; one that is a JSON string is taken exactly.
+    ``anchors_csv`` has the header ``address,anchor_latitude,anchor_longitude``. A line with a value
+    in a further column ``station_id`` holds for that station alone.
     """
     lines = spark.read.text(stations_tsv).where(F.col("value").rlike(r"\S"))
     fields = lines.select(F.split("value", "\t").alias("fields"))
     if not fields.where(F.size("fields") != len(_LIST_FIELDS)).isEmpty():
         raise DataError(f"every line of {stations_tsv} must have {len(_LIST_FIELDS)} fields")
-    stations = fields.selectExpr(
-        *(f"nullif(trim(fields[{index}]), '') AS {name}" for index, name in enumerate(_LIST_FIELDS))
-    ).withColumns(
-        {"station_id": _count("station_id", "long"), "device_count": _count("device_count", "int")}
+
+    def text(field: Column) -> Column:
+        as_json = F.from_json(F.format_string("[%s]", field), "array<string>")
+        is_string = field.startswith('"') & (F.size(as_json) == 1)
+        return F.when(is_string, as_json[0]).otherwise(trimmed_or_null(field))
+
+    texts = (text(F.col("fields")[index]).alias(name) for index, name in enumerate(_LIST_FIELDS))
+    stations = fields.select(*texts).withColumns(
+        {"station_id": _whole("station_id", "long"), "device_count": _whole("device_count", "int")}
     )
-    anchors = read_typed_csv(
-        spark, anchors_csv, "address string, anchor_latitude double, anchor_longitude double"
+    listed = read_csv(spark, anchors_csv, ["address", *_ANCHOR])
+    anchors = with_defaults(listed, {"station_id": None}).select(
+        _street(),
+        _whole("station_id", "long").alias("station_id"),
+        F.struct(*(F.col(name).try_cast("double").alias(name) for name in _ANCHOR)).alias("anchor"),
     )
-    anchors = sole_rows(anchors.withColumn("address", F.trim("address")), "address")
-    return join_lookup(stations, anchors, "address", "left")
+    general = sole_rows(anchors.where(F.isnull("station_id")).drop("station_id"), "street")
+    own = anchors.dropna(subset="station_id").distinct().withColumnRenamed("anchor", "own")
+    placed = join_lookup(stations.select("*", _street()), general, "street", "left")
+    placed = join_lookup(placed, own, ["street", "station_id"], "left")
+    placed = placed.withColumn("anchor", F.coalesce("own", "anchor"))
+    return placed.select(*_LIST_FIELDS, "anchor.*")
+
+
+def write_station_list(stations: DataFrame, stations_tsv: str, anchors_csv: str) -> None:
+    """Write a table of stations so that :func:`read_station_list` gives its rows back."""
+
+    def field(text: Column) -> Column:
+        as_json = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+        return F.when(text.rlike(r'^[ "]|[\t\r\n]| \z|^\z'), as_json).otherwise(text)
+
+    texts = F.array(*(F.col(name).cast("string") for name in _LIST_FIELDS))
+    stations.select(F.array_join(F.transform(texts, field), "\t", "")).write.text(stations_tsv)
+    anchors = stations.select(_street(), *_ANCHOR, "station_id")
+    general = sole_rows(anchors.drop("station_id"), "street")
+    own = join_lookup(anchors, general, "street", "left_anti").dropna(subset="station_id")
+    write_csv(stack([general, own]).withColumnRenamed("street", "address"), anchors_csv)
 
 
 def judge_stations(stations: DataFrame) -> DataFrame:
@@ -138,5 +170,9 @@ def map_rows(coordinates: DataFrame) -> DataFrame:
     )
 
 
-def _count(text: str, kind: str) -> Column:
-    return F.when(F.col(text).rlike(r"^\d+\z"), F.col(text).try_cast(kind))
+def _street() -> Column:
+    return F.coalesce(F.trim("address"), F.lit("")).alias("street")
+
+
+def _whole(text: str, kind: str) -> Column:
+    return F.when(F.col(text).rlike(r"^-?\d+\z"), F.col(text).try_cast(kind))

@@ -22,8 +22,12 @@ _BIT_SPREADING = (
 
 def cell(coordinate_km: Column, level: Column | int = 0) -> Column:
     """The number, along one axis, of the cell at ``level``. Each level doubles the width."""
-    finest = F.floor((coordinate_km + EARTH_RADIUS_KM) * CELLS_PER_KM)
-    return F.call_function("shiftright", finest, F.lit(level))
+    return F.call_function("shiftright", sub_cell(coordinate_km, 0), F.lit(level))
+
+
+def sub_cell(coordinate_km: Column, halvings: int) -> Column:
+    """The number, along one axis, of a finest cell's part after so many ``halvings``."""
+    return F.floor((coordinate_km + EARTH_RADIUS_KM) * (CELLS_PER_KM * 2**halvings))
 
 
 def level_spanning(width_km: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Each station's nearest other stations, with work that grows linearly even in dense cities.
+"""Each station's nearest other stations, without pairing all stations of a city or a hub.
 
 A fixed search radius would pair every station of a city with every other. Instead each position
 gets a radius of its own:
@@ -8,14 +8,17 @@ gets a radius of its own:
    curve are its *guesses*; they are the approximate answer.
 3. The farthest guess bounds the distance of the true neighbours. The exact search looks only at
    the lattice cells, at most eight, that cover this distance at a matching cell size.
+4. A finest cell that is still *crowded* is halved again and again. Each step narrows the radius
+   and drops the parts that lie wholly beyond it or wholly on the seeker's own site, which leaves
+   a thin ring. In a crowd of n stations, a seeker meets about the square root of n parts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.functions.columns import with_computed
 from wattyard.functions.numbers import quotient
-from wattyard.functions.sphere import great_circle_km, on_globe
+from wattyard.functions.sphere import arc_km, great_circle_km, on_globe
 from wattyard.geo import lattice
 from wattyard.operators.ordered import with_sum_before
 from wattyard.operators.ranking import top_per_key
@@ -35,7 +38,15 @@ _MARGIN_KM = 2 * 10**-RANKED_DECIMALS
 # A spot guesses among the stations of its own block of the curve and the two next to it.
 BLOCK_LENGTH = 16
 
+# A finest cell with more spots than this is crowded. After so many halvings its parts are smaller
+# than coordinates can tell apart, and every station that is left becomes a part of its own.
+MOST_SPOTS_PER_CELL = 64
+_MOST_HALVINGS = 32
+# More than the rounding error of a distance.
+_NOISE_KM = 1e-10
+
 _POSITION = ["latitude", "longitude"]
+_SEEKER = [*_POSITION, *lattice.AXES, "radius"]
 
 
 def located(stations: DataFrame) -> DataFrame:
@@ -95,12 +106,65 @@ def _search(seekers: DataFrame, spots: DataFrame, count: int) -> DataFrame:
     farthest_guess = F.when(F.size("guesses") == count, F.array_max("guesses.km"))
     radius = F.coalesce(farthest_guess, F.lit(REACH_KM)) + _MARGIN_KM
     seekers = seekers.select(*_POSITION, *lattice.AXES, radius.alias("radius"))
+    sites = checkpoint(spots.groupBy("curve").agg(*_box(), F.count("*").alias("size")))
+    is_crowded = F.col("size") > MOST_SPOTS_PER_CELL
     others = spots.select("curve", _as_other(F.col("ids")))
-    pairs = _sites_in_range(seekers, spots).join(others, "curve")
-    return _best(pairs.where(_chord("{0} - other.{0}") <= F.col("radius")), count)
+    sparse = join_lookup(_sites_in_range(seekers, sites.where(~is_crowded)), others, "curve")
+    pairs = [sparse.where(_chord("{0} - other.{0}") <= F.col("radius"))]
+    if not (crowded := sites.where(is_crowded)).isEmpty():
+        crowds = join_lookup(spots, crowded, "curve", "left_semi")
+        pairs += _pairs_in_crowds(_sites_in_range(seekers, crowded), crowds, count)
+    return _best(stack(pairs), count)
+
 
+def _pairs_in_crowds(visits: DataFrame, spots: DataFrame, count: int) -> list[DataFrame]:
+    """Pair the seekers that visit crowded cells with those stations there that may be nearest.
 
-def _sites_in_range(seekers: DataFrame, spots: DataFrame) -> DataFrame:
+    A part is settled once it has few stations, or all of them tie in distance so that only its
+    lowest ids matter.
+    """
+    stations = checkpoint(
+        spots.withColumn("id", F.explode("ids")).select(
+            "id", "curve", *lattice.AXES, _as_other(F.array("id"))
+        )
+    )
+    km = great_circle_km(*_POSITION, F.expr("first[0].latitude"), F.expr("first[0].longitude"))
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest_first = Window.partitionBy(*_POSITION).orderBy("km").rowsBetween(*everything)
+    bound = F.nth_value("km", count, ignoreNulls=True).over(nearest_first) + _MARGIN_KM
+    least, most = arc_km(_nearest()) - _NOISE_KM, arc_km(_farthest()) + _NOISE_KM
+    all_tie = F.round(least, RANKED_DECIMALS) == F.round(most, RANKED_DECIMALS)
+    is_settled = (F.col("size") <= count) | ((least > SAME_SITE_KM) & (most <= REACH_KM) & all_tie)
+
+    found, frontier = [], visits.select(*_SEEKER, _part(0).alias("whole"))
+    for halvings in range(1, _MOST_HALVINGS + 2):
+        parts = stations.withColumns({"whole": _part(halvings - 1), "part": _part(halvings)})
+        boxes = parts.groupBy("whole", "part").agg(*_box(), F.count("*").alias("size"))
+        lowest_ids = top_per_key(parts, ["part"], ["id"], count).groupBy("part")
+        described = boxes.join(lowest_ids.agg(F.collect_list("other").alias("first")), "part")
+        met = checkpoint(
+            join_lookup(frontier, described, "whole")
+            .where(_in_range())
+            .withColumn("km", F.when(km > SAME_SITE_KM, km))
+            .withColumn("radius", F.least("radius", bound))
+            .where(_in_range())
+            .select(*_SEEKER, "part", F.when(is_settled, F.col("first")).alias("settled"))
+        )
+        found.append(met.select(*_SEEKER, F.explode("settled").alias("other")))
+        frontier = met.where(F.isnull("settled")).select(*_SEEKER, F.col("part").alias("whole"))
+        if frontier.isEmpty():
+            break
+    return found
+
+
+def _part(halvings: int) -> Column:
+    """Names the part of its finest cell that a station lies in."""
+    if not 0 < halvings <= _MOST_HALVINGS:
+        return F.array("id" if halvings else "curve")
+    return F.array(*(lattice.sub_cell(F.col(axis), halvings) for axis in lattice.AXES))
+
+
+def _sites_in_range(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     """Each seeker with the ``curve`` of every finest cell that may hold one of its neighbours.
 
     A cell is judged by the bounding box of its spots. That dismisses at once a heap of spots
@@ -113,19 +177,27 @@ def _sites_in_range(seekers: DataFrame, spots: DataFrame) -> DataFrame:
         ends = (lattice.cell(F.col(axis) + side * radius, level) for side in (-1, 1))
         probes = probes.withColumn(f"{axis}_cell", F.explode(F.sequence(*ends)))
 
-    box = (f"{end}({axis}) AS {end}_{axis}" for axis in lattice.AXES for end in ("min", "max"))
     cells = {f"{axis}_cell": lattice.cell(F.col(f"min_{axis}"), level) for axis in lattice.AXES}
-    sites = (
-        spots.groupBy("curve")
-        .agg(*map(F.expr, box))
-        .withColumn("level", levels)
-        .withColumn("level", F.explode("level"))
-        .withColumns(cells)
-    )
-    nearest = _chord("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
-    farthest = _chord("greatest({0} - min_{0}, max_{0} - {0})")
-    in_range = (nearest <= radius) & (farthest > SAME_SITE_KM - _MARGIN_KM)
-    return probes.join(sites, ["level", *cells]).where(in_range).select(*seekers.columns, "curve")
+    placed = sites.withColumn("level", levels).withColumn("level", F.explode("level"))
+    met = join_lookup(probes, placed.withColumns(cells), ["level", *cells])
+    return met.where(_in_range()).select(*_SEEKER, "curve")
+
+
+def _box() -> list[Column]:
+    ends = (f"{end}({axis}) AS {end}_{axis}" for axis in lattice.AXES for end in ("min", "max"))
+    return list(map(F.expr, ends))
+
+
+def _nearest() -> Column:
+    return _chord("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
+
+
+def _farthest() -> Column:
+    return _chord("greatest({0} - min_{0}, max_{0} - {0})")
+
+
+def _in_range() -> Column:
+    return (_nearest() <= F.col("radius")) & (_farthest() > SAME_SITE_KM - _NOISE_KM)
 
 
 def _chord(difference: str) -> Column:

@@ -92,5 +92,9 @@ def history_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, scratch_folder(spark, "coordinates"))
-    return coordinates.publish_coordinates(read_table(spark, data_dir, "history_stations"), store)
+    """Land the stations as tab-separated lines with their anchors apart, and publish from those."""
+    folder = scratch_folder(spark, "coordinates")
+    files = f"{folder}/stations", f"{folder}/anchors"
+    coordinates.write_station_list(read_table(spark, data_dir, "history_stations"), *files)
+    stations = coordinates.read_station_list(spark, *files)
+    return coordinates.publish_coordinates(stations, TableStore(spark, f"{folder}/published"))

@@ -10,14 +10,16 @@ import math
 import sys
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattyard.functions.numbers import or_zero
+from wattyard.operators.ranking import top_per_key
 from wattyard.operators.sets import stack
+from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import checkpoint
 
 # Send the task function itself along, so that executors need not have this package installed.
@@ -26,9 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # About this many links are held in one task's memory.
 LINKS_PER_REGION = 25_000
 
-# What a pass learns about a link: that a node is sure to have room for it, that one is sure not
-# to, and that a node of it still has an open link.
-_FINDINGS = ["room_a", "room_b", "refused", "still_needed"]
+# A pass takes up only so many of a node's cheapest open links, so a hub weighs no more than that.
+# Once the hub is full, a join refuses all its other links.
+LINKS_PER_NODE = 100
+
+# What a pass learns about a link: that a node is sure to have room for it, or one is sure not to.
+_FINDINGS = ["room_a", "room_b", "refused"]
 
 
 def greedy_links(
@@ -41,47 +46,61 @@ def greedy_links(
     """
     is_accepted = F.col("room_a") & F.col("room_b")
     ends = F.expr("stack(2, place_a, a, place_b, b) AS (place, node)")
-    finished = []
-    working = checkpoint(links.withColumns(dict.fromkeys(_FINDINGS, F.lit(False))))
-    while True:
-        size, open_links = working.agg(F.count("*"), F.count_if(~is_accepted)).first()
-        if open_links == 0:
-            return stack([*finished, working]).select(*links.columns)
-        learned = checkpoint(
-            working.select("*", ends)
+    spare = dict.fromkeys(["spare_a", "spare_b"], F.lit(max_degree))
+    working = checkpoint(links.withColumns(spare | dict.fromkeys(_FINDINGS, F.lit(False))))
+    accepted = [working.limit(0)]
+    while size := working.count():
+        decided = (
+            top_per_key(working.select("*", ends), ["node"], ["cost", "a", "b"], LINKS_PER_NODE)
             .repartitionByRange(math.ceil(size / links_per_region), "place", "node")
-            .mapInPandas(partial(_decide, max_degree=max_degree), working.schema)
-            .groupBy(*links.columns)
+            .mapInPandas(_decide, working.schema)
+        )
+        learned = checkpoint(
+            decided.union(working)
+            .groupBy(*links.columns, *spare)
             .agg(*(F.bool_or(finding).alias(finding) for finding in _FINDINGS))
             .where(~F.col("refused"))
         )
-        finished.append(learned.where(is_accepted & ~F.col("still_needed")))
-        working = learned.where(~is_accepted | F.col("still_needed"))
+        accepted.append(learned.where(is_accepted))
+        working = learned.where(~is_accepted)
+        if not working.isEmpty():
+            working = checkpoint(_with_room_left(working, accepted[-1]))
+    return stack(accepted).select(*links.columns)
+
+
+def _with_room_left(open_links: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Take newly accepted links off their nodes' spare room, and drop the links of full nodes."""
+    used = accepted.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    links = open_links
+    for end in ("a", "b"):
+        counted = join_lookup(links, used.toDF(end, f"_used_{end}"), end, "left")
+        links = counted.withColumn(f"spare_{end}", F.col(f"spare_{end}") - or_zero(f"_used_{end}"))
+    return links.where("spare_a > 0 AND spare_b > 0").select(*open_links.columns)
 
 
-def _decide(batches: Iterator[pd.DataFrame], max_degree: int) -> Iterator[pd.DataFrame]:
-    """Visit one region's links in order. The region has all links of the nodes that it owns."""
+def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Visit a region's links in order. With a link's end, it has all cheaper ones of that node."""
     parts = list(batches)
     if not parts:
         return
     ends = pd.concat(parts)
-    owned = set(ends["node"])
-    links = ends.drop(columns=["place", "node"]).drop_duplicates(["a", "b"])
+    owned = set(zip(ends["node"], ends["a"], ends["b"]))
+    links = ends.drop(columns=["place", "node", "rn"]).drop_duplicates(["a", "b"])
     links = links.sort_values(["cost", "a", "b"], ignore_index=True)
+    spare = dict(zip(links["a"], links["spare_a"])) | dict(zip(links["b"], links["spare_b"]))
 
     taken, undecided = Counter(), Counter()
 
-    def has_room(node: int) -> bool:
-        return node in owned and taken[node] + undecided[node] < max_degree
+    def has_room(node: int, *link: int) -> bool:
+        return (node, *link) in owned and taken[node] + undecided[node] < spare[node]
 
     findings = []
     for a, b, room_a, room_b in zip(links["a"], links["b"], links["room_a"], links["room_b"]):
-        room_a, room_b = room_a or has_room(a), room_b or has_room(b)
-        refused = max(taken[a], taken[b]) >= max_degree
+        room_a, room_b = room_a or has_room(a, a, b), room_b or has_room(b, a, b)
+        refused = taken[a] >= spare[a] or taken[b] >= spare[b]
         if not refused:
             (taken if room_a and room_b else undecided).update((a, b))
         findings.append((room_a, room_b, refused))
 
-    links[["room_a", "room_b", "refused"]] = pd.DataFrame(findings)
-    links["still_needed"] = links["a"].isin(undecided.keys()) | links["b"].isin(undecided.keys())
+    links[_FINDINGS] = pd.DataFrame(findings)
     yield links
