@@ -1,5 +1,7 @@
 """The warehouse's jobs. All damaged extracts are made up for the tests."""
 
+import os
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow as pa
@@ -13,6 +15,7 @@ from wattyard.errors import DataError
 from wattyard.sources.tables import Business
 from wattyard.warehouse import build, insights, marts, queries
 from wattyard.warehouse.build import Warehouse, build_warehouse
+from wattyard.warehouse.databases import Databases
 from wattyard.warehouse.extracts import export_business
 from wattyard.warehouse.live import live_dashboard
 
@@ -151,9 +154,50 @@ def test_platform_reach_is_close_to_the_exact_counts(spark, medium_dir):
             assert estimate[count] == pytest.approx(truth[count], rel=0.03, abs=1)
 
 
-def test_inputs_are_new_at_first_and_unchanged_afterwards(spark, small_dir, tmp_path):
-    first = queries.input_snapshot(spark, small_dir, str(tmp_path))
-    second = queries.input_snapshot(spark, small_dir, str(tmp_path))
+def test_input_files_are_compared_with_those_of_the_last_build(spark, tmp_path):
+    raw = tmp_path / "raw"
+    write_raw(raw)
+    (raw / "users/more.csv").write_text("id\n4\n")
+    built = build_warehouse(spark, str(raw), str(tmp_path / "tables"))
+    (raw / "users/more.csv").rename(raw / "users/other.csv")
+    before = (raw / "users/part.csv").stat()
+    (raw / "users/part.csv").write_text("id\n2\n1\n3\n")
+    os.utime(raw / "users/part.csv", ns=(before.st_atime_ns, before.st_mtime_ns))
 
-    assert tuples_of(first, "change") == [("added",)] * 4
-    assert tuples_of(second, "change") == [("unchanged",)] * 4
+    files = tuples_of(queries.input_snapshot(spark, "unused", built.folder), "path", "change")
+
+    assert {path.split("/raw/")[-1]: change for path, change in files} == {
+        **{f"{name}/part.csv": "unchanged" for name in ("orders", "piles", "stations")},
+        "users/more.csv": "removed",
+        "users/other.csv": "added",
+        "users/part.csv": "modified",
+    }
+
+
+def test_every_layer_can_be_summed_by_name(spark, small_dir):
+    (overview,) = sql_rows("ads_kpi_overview", small_dir)
+
+    listed = rows_of(queries.warehouse_catalog(spark, small_dir))
+
+    tables = {row["table_name"]: row for row in listed}
+    layers = Counter(row["database_name"][-3:] for row in tables.values())
+    assert layers == {"ods": 4, "dwd": 5, "dws": 6, "ads": 10}
+    assert tables["dws_sessions"]["row_count"] == overview["sessions"]
+    assert list(tables["dws_hour_agg"].values())[3:] == [24, overview["total_kwh"], None]
+    assert tables["dws_user_agg"]["total_fee"] == overview["total_fee"]
+
+
+def test_names_follow_a_rebuild_and_say_when_it_is_unfinished(spark, tmp_path):
+    def build_with(**raw: str) -> None:
+        folders = write_raw(tmp_path / "raw", **raw), str(tmp_path / "tables")
+        build_warehouse(spark, *folders, databases=Databases("shop"))
+
+    def seen() -> tuple[int, str]:
+        users = spark.sql("SELECT count(*) FROM shop_ods.ods_users").first()[0]
+        return users, spark.table("shop_dwd.dwd_quality").first().analysis_state
+
+    with pytest.raises(DataError):
+        build_with(users="id\n1\n1\n")
+    assert seen() == (2, "building")
+    build_with()
+    assert seen() == (3, "success")

@@ -87,6 +87,13 @@ def display_times(extract: DataFrame) -> DataFrame:
     return extract.select("id", *shown)
 
 
+def platform_name() -> Column:
+    """The ``platform`` as dashboards spell it; null if it is null or blank."""
+    lowered = F.lower(F.trim("platform"))
+    known = {name: lowered == name.lower() for name in PLATFORMS}
+    return first_label({**known, OTHER_PLATFORM: lowered != ""})
+
+
 def defect() -> Column:
     """Why a parsed row is invalid in itself; null if it is valid."""
     return first_label(
@@ -185,7 +192,7 @@ def _parsers(context: SparkContext) -> tuple[dict[str, Column], ...]:
     """
     soc = parse_double(F.trim("soc"))
     labels = {name: parse_id(F.trim(name)) for name in _IDS}
-    labels |= {"status": F.trim("status"), "platform": _platform(F.lower(F.trim("platform")))}
+    labels |= {"status": F.trim("status"), "platform": platform_name()}
     times = {name: parse_local_time(F.trim(name), LOCAL_OFFSET) for name in _TIMES}
     figures = {
         "kwh": parse_decimal(F.trim("energy_kwh"), KWH),
@@ -196,11 +203,6 @@ def _parsers(context: SparkContext) -> tuple[dict[str, Column], ...]:
     return labels, times, figures
 
 
-def _platform(lowered: Column) -> Column:
-    known = {name: lowered == name.lower() for name in PLATFORMS}
-    return first_label({**known, OTHER_PLATFORM: lowered != ""})
-
-
 def _best_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in PRECEDENCE]
 

@@ -79,11 +79,17 @@ def rollups(orders: DataFrame, piles: DataFrame, stations: DataFrame) -> DataFra
     )
 
 
-def run_legacy_reports(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
+def run_legacy_reports(
+    spark: SparkSession, raw_dir: str, output_dir: str, line_breaks: bool = True
+) -> DataFrame:
     """Overwrite the clean orders and the ten result folders; return all reports as one table."""
-    orders = read_typed_csv(spark, f"{raw_dir}/orders", SCHEMAS["charging_orders"])
-    piles = read_typed_csv(spark, f"{raw_dir}/piles", "id bigint, station_id bigint, type string")
-    stations = read_typed_csv(spark, f"{raw_dir}/stations", "id bigint, name string")
+
+    def read(name: str, schema: str) -> DataFrame:
+        return read_typed_csv(spark, f"{raw_dir}/{name}", schema, line_breaks)
+
+    orders = read("orders", SCHEMAS["charging_orders"])
+    piles = read("piles", "id bigint, station_id bigint, type string")
+    stations = read("stations", "id bigint, name string")
 
     clean = save_table(plausible_orders(orders), f"{output_dir}/clean_orders")
     reports = save_table(rollups(clean, piles, stations), f"{output_dir}/all_reports")

@@ -1,17 +1,19 @@
 """Named warehouse queries over a data folder. Jobs that write do so in a scratch folder."""
 
+import uuid
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattyard.functions.numbers import KWH, MONEY, total
 from wattyard.operators.sets import stack
 from wattyard.plans.lineage import materialize, scratch_folder
 from wattyard.sources.csv_files import read_csv
-from wattyard.sources.fingerprints import track_files
-from wattyard.sources.tables import Business, read_table, save_table, table_path
+from wattyard.sources.tables import Business, read_table, save_table
 from wattyard.warehouse import cleaning, insights, live, marts, summaries
 from wattyard.warehouse.build import COUNTERS, QUALITY_TABLE, Warehouse, build_warehouse
+from wattyard.warehouse.databases import LAYERS, Databases
 from wattyard.warehouse.dimensions import Dimensions
 from wattyard.warehouse.extracts import anonymised_tables, export_business, write_extracts
 from wattyard.warehouse.legacy import run_legacy_reports
@@ -29,14 +31,19 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensio
 
 
 def build_from_tables(
-    spark: SparkSession, data_dir: str, cost_per_kwh: Decimal = marts.DEFAULT_COST_PER_KWH
+    spark: SparkSession,
+    data_dir: str,
+    cost_per_kwh: Decimal = marts.DEFAULT_COST_PER_KWH,
+    databases: Databases | None = None,
 ) -> Warehouse:
     """Land the warehouse's four inputs as CSV and build a scratch warehouse from the files."""
     folder = scratch_folder(spark, "warehouse")
     raw = anonymised_tables(spark, data_dir, ("stations", "piles", "users"))
     raw["orders"] = read_table(spark, data_dir, "order_extract")
     write_extracts(spark, raw, f"{folder}/raw")
-    return build_warehouse(spark, f"{folder}/raw", f"{folder}/tables", cost_per_kwh)
+    return build_warehouse(
+        spark, f"{folder}/raw", f"{folder}/tables", cost_per_kwh, databases=databases
+    )
 
 
 def business_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +71,43 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select(*COUNTERS, "cost_per_kwh", "analysis_state", "analysis_id")
 
 
-def input_snapshot(spark: SparkSession, data_dir: str, record_dir: str | None = None) -> DataFrame:
-    """Fingerprint the warehouse's input files and tell which changed since the last record."""
-    inputs = {name: table_path(data_dir, name) for name in ("order_extract", *_DIMENSION_TABLES)}
-    return track_files(spark, inputs, record_dir or scratch_folder(spark, "fingerprints"))
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse into catalog databases; count and sum each table by its name alone."""
+    databases = Databases(f"wattyard_{uuid.uuid4().hex[:12]}")
+    build_from_tables(spark, data_dir, databases=databases)
+
+    def summary(layer: str, name: str) -> DataFrame:
+        table = spark.table(f"{databases.of(layer)}.{name}")
+
+        def sum_of(*names: str) -> Column:
+            return next((total(name) for name in names if name in table.columns), F.lit(None))
+
+        return table.agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(databases.of(layer)).alias("database_name"),
+            F.count("*").alias("row_count"),
+            sum_of("kwh", "total_kwh").cast(KWH).alias("total_kwh"),
+            sum_of("total_fee").cast(MONEY).alias("total_fee"),
+        )
+
+    return stack(
+        summary(layer, table.name)
+        for layer in LAYERS
+        for table in spark.catalog.listTables(databases.of(layer))
+        if not table.isTemporary
+    )
+
+
+def input_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fingerprint a warehouse's raw files and tell which changed since its last build.
+
+    Without a ``warehouse_dir``, the data folder is landed and built first.
+    """
+    built = Warehouse(spark, warehouse_dir) if warehouse_dir else build_from_tables(spark, data_dir)
+    return built.input_changes(built.finished_quality()["raw_source"])
 
 
 def legacy_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
