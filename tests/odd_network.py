@@ -28,6 +28,8 @@ def write_odd_network(folder: str, seed: int = 1) -> None:
         order_events,
         history_stations,
         history_sessions,
+        history_bills,
+        battery_readings,
         zone_sheets,
         province_shapes,
     )
@@ -324,6 +326,31 @@ def history_sessions(rng: Random) -> Rows:
     return sessions + rng.choices(sessions, k=40)
 
 
+def history_bills(rng: Random) -> Rows:
+    return [
+        {
+            "bill_id": number,
+            "session_id": _mostly(rng, rng.randrange(720), None),
+            "user_id": _mostly(rng, _user(rng), None),
+            "platform": rng.choice(["ios", " ANDROID ", "Web", "kiosk", " ", None]),
+            "charging_fees": _mostly(rng, rng.randrange(9_000) / 1_000, -0.001, NAN, 1e30, None),
+        }
+        for number in rng.sample(range(2_000), 900)
+    ]
+
+
+def battery_readings(rng: Random) -> Rows:
+    readings = [
+        {
+            "session_id": _mostly(rng, rng.randrange(720), 10, None),
+            "record_time": _mostly(rng, datetime(2015, 3, 8, 2, rng.randrange(3)), None),
+            "soc": _mostly(rng, rng.randrange(101), -1.0, 255.0, NAN, None, rate=0.3),
+        }
+        for _ in range(1_500)
+    ]
+    return readings + rng.choices(readings, k=100)
+
+
 def zone_sheets(rng: Random) -> Rows:
     headers = {1: ["98", " 100.0", "100", "7.0.0", "", None], 2: ["98.0", "x"], 3: []}
     occupancy = {"98": [0.0, 1.0, 2.0], "98.0": [0.5, 1.0000005], "x": [-3.0, 55.5, 120.0]}

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, source, sql_rows, tuples_of, write_table
 from wattyard.errors import DataError
+from wattyard.functions.times import HOUR
 from wattyard.sessions import baseline, cleaning, evaluation, queries, training
+from wattyard.sessions.battery import audit_readings
 from wattyard.sessions.dashboard import history_dashboard
-from wattyard.sessions.panel import hourly_panel
+from wattyard.sessions.detail import History, charge_detail
+from wattyard.sessions.panel import hourly_panel, station_spans
 from wattyard.sessions.periods import TARGETS, Periods
-from wattyard.sessions.replay import replay
-from wattyard.sessions.samples import origin_features
+from wattyard.sessions.replay import FALLBACK_WARNING, FIGURES, MODEL_COLUMNS, replay
+from wattyard.sessions.requests import answer_requests
+from wattyard.sessions.samples import features_at, origin_features
 from wattyard.sources.store import TableStore
+from wattyard.sources.tables import SCHEMAS
 
 STATION = {"station_id": 1, "station_name": "One", "station_type": "public", "device_count": 2}
 
@@ -75,6 +80,17 @@ def test_features_know_nothing_that_happens_after_their_origin(spark):
     assert (known["kwh_6h"], known["arrivals_6h"], known["active_hours"]) == (7.0, 2, 1.0)
 
 
+def test_features_at_any_origins_equal_those_at_daily_ones(spark, odd_dir):
+    sessions = cleaning.clean_sessions(*queries.read_history(spark, odd_dir))
+    start, end = datetime(2025, 9, 1), datetime(2025, 9, 9)
+    evenings = origin_features(sessions, start + 23 * HOUR, 8)
+    daily = origin_features(sessions, start, 9).union(evenings)
+
+    wanted = station_spans(sessions).join(daily.select("station_id", "origin"), "station_id")
+
+    assert_same_rows(rows_of(features_at(sessions, wanted, start, end)), rows_of(daily))
+
+
 def test_without_a_baseline_the_prediction_is_zero(spark):
     late = cleaning.clean_sessions(*raw(spark, session(1, datetime(2025, 8, 1), 5, 5.0)))
     request = hourly_panel(late).selectExpr("station_id", "hour AS target_time", "2 AS capacity")
@@ -112,15 +128,43 @@ def test_periods_must_ascend():
         Periods(test_start=datetime(2025, 1, 1))
 
 
-def test_the_history_dashboard_shows_only_what_the_source_has(spark):
-    sessions, stations = raw(spark, *(session(n, datetime(2025, 7, n), 1, 5.0) for n in (1, 2)))
-    richer = sessions.selectExpr(
-        "*", "7 AS user_id", "'iOS' AS platform", "nullif(session_id, 2) AS soc", "4 AS total_fee"
+@pytest.fixture(scope="module")
+def two_sessions(spark) -> History:
+    """The first was billed twice and has readings; the second has nothing usable."""
+    sessions, stations = raw(spark, *(session(n, datetime(2025, 7, n, 9), 1, 5.0) for n in (1, 2)))
+    bills = [(1, 1, 6, "web", 9.0), (2, 1, 7, " IOS ", 7.995), (3, 2, None, "ios", -0.001)]
+    noon, later = datetime(2015, 1, 1, 12), datetime(2015, 1, 1, 13)
+    readings = [(1, later, 5.0), (1, noon, 30.0), (1, noon, 30.0), (1, noon, 31.0), (1, None, 1.0)]
+    readings += [(2, noon, 255.0), (9, noon, 50.0)]
+    return History(
+        sessions,
+        stations,
+        spark.createDataFrame(bills, SCHEMAS["history_bills"]),
+        spark.createDataFrame(readings, SCHEMAS["battery_readings"]),
     )
 
-    bare, full = history_dashboard(sessions, stations), history_dashboard(richer, stations)
 
-    assert tuples_of(bare["ads_kpi_overview"]) == [(2, 10, None, 1, 100)]
+def test_a_session_takes_its_last_bill_and_its_first_reading(two_sessions):
+    detail = charge_detail(two_sessions).drop("station_id", "station_name", "charge_time")
+
+    assert tuples_of(detail) == [
+        (1, "public", "未知区域", 7, "iOS", 9, 1, 5, 8, 30.0),
+        (2, "public", "未知区域", None, "iOS", 9, 1, 5, None, None),
+    ]
+
+
+def test_every_battery_reading_is_counted_once(two_sessions):
+    clean = cleaning.clean_sessions(two_sessions.sessions, two_sessions.stations)
+
+    assert tuples_of(audit_readings(two_sessions.readings, clean)) == [(7, 2, 1, 1, 1, 1, 3, 1, 1)]
+    assert tuples_of(audit_readings(two_sessions.readings.limit(0), clean)) == [(0,) * 8 + (2,)]
+
+
+def test_the_history_dashboard_shows_only_what_the_source_has(two_sessions):
+    bare = history_dashboard(History(two_sessions.sessions, two_sessions.stations)).tables
+    full = history_dashboard(two_sessions).tables
+
+    assert tuples_of(bare["ads_kpi_overview"]) == [(2, 10, None, 1, None)]
     assert tuples_of(bare["ads_station_type_eff"]) == [("public", 100, 5, None)]
     assert tuples_of(bare["ads_week_compare"], "day_type", "sessions") == [("周末", 2), ("工作日", 0)]
     assert bare["ads_user_level_dist"].isEmpty()
@@ -232,3 +276,60 @@ def test_a_replay_refuses_other_origins(spark, artifact_dir, origin):
 def test_a_replay_refuses_unknown_stations(spark, artifact_dir):
     with pytest.raises(DataError, match=r"\[77\]"):
         replay(TableStore(spark, artifact_dir), station_ids=[1, 77])
+
+
+def test_each_request_is_answered_like_a_replay_or_refused_on_its_own(spark, artifact_dir):
+    origin, artifacts = datetime(2025, 9, 10, 9), TableStore(spark, artifact_dir)
+    refused = {
+        "bad_horizon": [(1, origin, [25], None), (1, origin, [], None)],
+        "bad_origin": [(1, origin + HOUR / 2, [1], None), (1, datetime(2025, 9, 30, 1), [1], None)],
+        "unknown_station": [(77, origin, [1], None)],
+    }
+    rows = [(1, origin, [6], None), (2, None, None, True), *sum(refused.values(), [])]
+    schema = "station_id long, origin timestamp_ntz, horizons array<int>, degraded boolean"
+
+    answers = rows_of(answer_requests(artifacts, spark.createDataFrame(rows, schema)))
+
+    good = [row for row in answers if row["status"] == "ok"]
+    (normal,) = [row for row in good if row["station_id"] == 1]
+    replayed = replay(artifacts, origin, [1]).where("horizon = 6").first()
+    assert [normal[name] for name in FIGURES] == [replayed[name] for name in FIGURES]
+    assert (normal["interval_end"], normal["warnings"]) == (origin + 6 * HOUR, [])
+    assert {normal[name] for name in MODEL_COLUMNS} == {"ml"}
+    assert sorted(
+        (row["origin"], row["horizon"], row["at_start_model"], row["warnings"])
+        for row in good
+        if row["degraded"]
+    ) == [(datetime(2025, 9, 30), hours, "seasonal", [FALLBACK_WARNING]) for hours in (1, 6, 24)]
+    assert sorted((row["status"], row["station_name"]) for row in answers if row not in good) == [
+        (status, None) for status, requests in refused.items() for _ in requests
+    ]
+
+
+def test_the_trained_forecast_of_the_sample_beats_predicting_nothing(spark, medium_dir):
+    samples = [row for row in sql_rows("forecast_metrics", medium_dir) if row["split"] == "test"]
+
+    errors = (
+        queries.session_forecast_train(spark, medium_dir)
+        .groupBy("target", "model")
+        .agg(F.count("predicted"), F.expr("avg(pow(actual - predicted, 2)) < avg(pow(actual, 2))"))
+    )
+
+    rows = max(row["n"] for row in samples)
+    assert tuples_of(errors.drop("model")) == [(name, rows, True) for name in sorted(TARGETS)]
+
+
+def test_the_samples_models_are_chosen_by_validation_error(spark, medium_dir):
+    known = {
+        (row["target"], row["model"]): row["rmse"]
+        for row in sql_rows("forecast_metrics", medium_dir)
+        if (row["split"], row["horizon"]) == ("test", "all")
+    }
+
+    rows = rows_of(queries.forecast_model_selection(spark, medium_dir).orderBy("target", "model"))
+
+    for target, trees, seasonal in zip(sorted(TARGETS), rows[::2], rows[1::2], strict=True):
+        assert trees["test_rmse"] < known[target, "zero"]
+        assert seasonal["test_rmse"] == pytest.approx(known[target, "seasonal"])
+        trees_win = trees["validation_mae"] < seasonal["validation_mae"]
+        assert (trees["chosen"], seasonal["chosen"]) == (trees_win, not trees_win)

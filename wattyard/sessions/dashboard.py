@@ -1,39 +1,42 @@
 """The ten dashboard tables for historical sessions, under the ``history`` metric profile.
 
-Historical data has no order statuses and unreliable dates, and may lack users, platforms, fees
-or battery levels altogether. What depends on a missing column comes out empty or null.
+Historical data has no order statuses and unreliable dates, and may lack bills or battery readings
+altogether. What depends on a missing table comes out empty or null.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions.numbers import KWH, MONEY, total
-from wattyard.functions.text import area_name, trimmed_or_null, zone_name
 from wattyard.operators.sets import side_by_side
-from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import materialize
-from wattyard.sessions.cleaning import clean_sessions, usable_stations
+from wattyard.sessions.detail import History, charge_detail, described_stations
 from wattyard.warehouse import marts
 from wattyard.warehouse.dimensions import Dimensions
 from wattyard.warehouse.summaries import Summaries
 
-UNKNOWN_TYPE = "unknown"
+# The dashboard columns that mean nothing without bills, and without battery readings.
+_FEE_COLUMNS = ("total_fee", "avg_fee_per_kwh", "revenue", "profit", "profit_rate")
+_BATTERY_COLUMNS = ("abnormal_rate",)
 
-# Source columns that are used if they exist, with their types.
-OPTIONAL_COLUMNS = {"user_id": "long", "platform": "string", "soc": "double", "total_fee": MONEY}
 
-# The dashboard columns that mean nothing without fees.
-_FEE_COLUMNS = ("total_fee", "avg_fee_per_kwh", "revenue", "profit", "profit_rate")
+@dataclass(frozen=True)
+class HistoryDashboard:
+    """All ten tables by name, and one row with the quality counters behind them."""
+
+    tables: dict[str, DataFrame]
+    counters: DataFrame
 
 
 def history_dashboard(
-    sessions: DataFrame, stations: DataFrame, cost_per_kwh: Decimal = marts.DEFAULT_COST_PER_KWH
-) -> dict[str, DataFrame]:
-    """All ten tables by name. A station's area is its zone."""
-    described = materialize(_described(stations))
-    detail = materialize(join_lookup(_detail(sessions, stations), described, "station_id"))
+    history: History, cost_per_kwh: Decimal = marts.DEFAULT_COST_PER_KWH
+) -> HistoryDashboard:
+    described = materialize(described_stations(history.stations))
+    detail = materialize(charge_detail(history))
+    sessions = detail.withColumn("charge_date", F.col("charge_time").cast("date"))
     users = detail.select("user_id").dropna().distinct()
     dimensions = Dimensions(users, piles=described, stations=described)
 
@@ -47,50 +50,34 @@ def history_dashboard(
         described.agg(F.count("*").alias("station_count")),
         detail.agg(without_battery.alias("abnormal_rate")),
     )
-    summaries = Summaries.of(detail, dimensions)
+    summaries = Summaries.of(sessions, dimensions)
     tables = marts.dashboard_tables(overview, summaries, dimensions, cost_per_kwh)
     tables["ads_station_type_eff"] = marts.pile_type_efficiency(
-        detail, described, piles_per_row=F.col("devices"), per_day=False
+        sessions, described, piles_per_row=F.col("devices"), per_day=False
     )
     tables["ads_platform_dist"] = (
         detail.dropna(subset="platform")
         .groupBy(F.col("platform").alias("phone_type"))
         .agg(F.count("*").alias("user_count"))
     )
-    if "total_fee" in sessions.columns:
-        return tables
-    return {name: _without_fees(table) for name, table in tables.items()}
-
-
-def _described(stations: DataFrame) -> DataFrame:
-    return usable_stations(stations).select(
-        "station_id",
-        F.trim("station_name").alias("station_name"),
-        area_name(zone_name("location_id")).alias("station_area"),
-        F.coalesce(trimmed_or_null("station_type"), F.lit(UNKNOWN_TYPE)).alias("station_type"),
-        F.col("device_count").alias("devices"),
-    )
-
-
-def _detail(sessions: DataFrame, stations: DataFrame) -> DataFrame:
-    clean = clean_sessions(sessions, stations)
-    present = [name for name in OPTIONAL_COLUMNS if name in sessions.columns]
-    if present:
-        extras = sessions.groupBy("session_id").agg(*(F.max(name).alias(name) for name in present))
-        clean = clean.join(extras, "session_id")
-    return clean.select(
-        "station_id",
-        F.col("kwh_total").cast(KWH).alias("kwh"),
-        F.col("created").cast("date").alias("charge_date"),
-        F.hour("created").alias("hour"),
-        F.col("source_weekday").isin("Sat", "Sun").cast("int").alias("is_weekend"),
-        *(
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in OPTIONAL_COLUMNS.items()
-        ),
+    unknown = [
+        *(_FEE_COLUMNS if history.bills is None else ()),
+        *(_BATTERY_COLUMNS if history.readings is None else ()),
+    ]
+    shown = {name: _nulled(table, unknown) for name, table in tables.items()}
+    return HistoryDashboard(shown, _counters(history.sessions, detail))
+
+
+def _counters(sessions: DataFrame, detail: DataFrame) -> DataFrame:
+    kept = detail.agg(
+        F.count("*").alias("valid_count"),
+        F.count("platform").alias("platform_rows"),
+        F.count("soc").alias("soc_rows"),
     )
+    both = side_by_side(sessions.agg(F.count("*").alias("raw_count")), kept)
+    return both.withColumn("rejected_count", F.col("raw_count") - F.col("valid_count"))
 
 
-def _without_fees(table: DataFrame) -> DataFrame:
-    fees = (field for field in table.schema if field.name in _FEE_COLUMNS)
-    return table.withColumns({field.name: F.lit(None).cast(field.dataType) for field in fees})
+def _nulled(table: DataFrame, names: list[str]) -> DataFrame:
+    fields = (field for field in table.schema if field.name in names)
+    return table.withColumns({field.name: F.lit(None).cast(field.dataType) for field in fields})

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.delivery.layout import CONTRACTS
+from wattyard.functions.times import moment
 from wattyard.plans.lineage import materialize, scratch_folder
 from wattyard.sessions import baseline, cleaning, evaluation, panel, replay, risk, samples, training
+from wattyard.sessions.battery import audit_readings
 from wattyard.sessions.dashboard import history_dashboard
-from wattyard.sessions.periods import TARGETS
+from wattyard.sessions.detail import History, charge_detail
+from wattyard.sessions.periods import DEFAULT_PERIODS, TARGETS
 from wattyard.sources.store import TableStore
-from wattyard.sources.tables import read_table, save_tables
+from wattyard.sources.tables import read_table, save_table, save_tables
 from wattyard.warehouse.cells import numeric_cells
 
 
@@ -19,6 +22,14 @@ def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return sessions, read_table(spark, data_dir, "history_stations")
 
 
+def trained_artifacts(spark: SparkSession, data_dir: str) -> TableStore:
+    """Clean the sessions and train the station models on them, in a scratch folder."""
+    artifacts = TableStore(spark, scratch_folder(spark, "session_models"))
+    cleaning.load_sessions(artifacts, *read_history(spark, data_dir))
+    training.train(artifacts)
+    return artifacts
+
+
 def sessions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean sessions with their quarantine and audit, and return them."""
     store = TableStore(spark, scratch_folder(spark, "sessions"))
@@ -39,9 +50,21 @@ def session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.audit(sessions, cleaning.clean_sessions(sessions, stations))
 
 
+def battery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the battery readings by their fate, and of the sessions that they cover."""
+    clean = cleaning.clean_sessions(*read_history(spark, data_dir))
+    return audit_readings(read_table(spark, data_dir, "battery_readings"), clean)
+
+
+def history_charge_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each clean session with its station, user, platform, fee and first battery level."""
+    detail = charge_detail(History.read(spark, data_dir))
+    return save_table(detail, scratch_folder(spark, "history_charge_detail"))
+
+
 def history_profile_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ten dashboard tables of the historical sessions; list their sizes and numbers."""
-    tables = history_dashboard(*read_history(spark, data_dir))
+    tables = history_dashboard(History.read(spark, data_dir)).tables
     stored = save_tables(tables, scratch_folder(spark, "history_dashboard"))
     row_count = F.count("*").alias("row_count")
     sizes = {name: (table.agg(row_count), ()) for name, table in stored.items()}
@@ -106,14 +129,14 @@ def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_forecast_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job and return the chosen models' predictions for the test period."""
-    return _trained_artifacts(spark, data_dir).read(training.TEST_PREDICTIONS)
+    return trained_artifacts(spark, data_dir).read(training.TEST_PREDICTIONS)
 
 
 def session_forecast_replay(
     spark: SparkSession, data_dir: str, artifact_dir: str | None = None
 ) -> DataFrame:
     """Forecast the default day from saved artifacts; without any given, train them first."""
-    artifact_dir = artifact_dir or _trained_artifacts(spark, data_dir).root
+    artifact_dir = artifact_dir or trained_artifacts(spark, data_dir).root
     return replay.replay(TableStore(spark, artifact_dir))
 
 
@@ -152,12 +175,7 @@ def _samples(sessions: DataFrame) -> DataFrame:
 
 def _seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = _stored_sessions(spark, data_dir)
-    held_out = _samples(sessions).where("split != 'train'")
-    return baseline.with_seasonal(held_out, _stored_baseline(sessions))
-
-
-def _trained_artifacts(spark: SparkSession, data_dir: str) -> TableStore:
-    artifacts = TableStore(spark, scratch_folder(spark, "session_models"))
-    cleaning.load_sessions(artifacts, *read_history(spark, data_dir))
-    training.train(artifacts)
-    return artifacts
+    hours, start = materialize(panel.hourly_panel(sessions)), DEFAULT_PERIODS.validation_start
+    features = samples.origin_features(sessions, start, (DEFAULT_PERIODS.test_end - start).days)
+    held_out = samples.forecast_samples(hours.where(F.col("hour") >= moment(start)), features)
+    return baseline.with_seasonal(held_out, materialize(baseline.fit_baseline(hours)))

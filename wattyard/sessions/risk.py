@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.functions.numbers import at_least, total
-from wattyard.functions.scoring import REPORTED_HORIZONS
-
-# The risk labels: nearly full, a peak at the given hour, and nothing unusual.
-HIGH_LOAD, PEAK_AT, NORMAL = "高负荷提示", "%02d:00 高峰", "正常"
-HIGH_LOAD_SHARE, PEAK_SHARE = 0.9, 0.6
-
-# The cumulative loads, by the hours that they cover.
-LOADS = {f"load_{hours}h": hours for hours in REPORTED_HORIZONS}
+from wattyard.functions.risk import HIGH_LOAD, LOADS, risk_label
 
 # Keeps the peak ratio of an idle station finite.
 LEAST_MEAN_LOAD = 0.001
@@ -40,11 +33,7 @@ def risk_summary(forecast: DataFrame) -> DataFrame:
         F.min_by(free_piles, horizon).alias("free_piles"),
     )
     peak_share = _settled(F.col("busiest.busy"))
-    risk = (
-        F.when((F.col("free_piles") == 0) | (peak_share >= HIGH_LOAD_SHARE), HIGH_LOAD)
-        .when(peak_share >= PEAK_SHARE, F.format_string(PEAK_AT, "busiest.hour"))
-        .otherwise(NORMAL)
-    )
+    risk = risk_label(F.col("free_piles"), peak_share, F.col("busiest.hour"), verified=False)
     return stations.select(
         "station_id",
         *LOADS,

@@ -49,6 +49,9 @@ SCHEMAS = {
     "history_sessions": """
         session_id bigint, station_id bigint, created string, ended string, kwh_total double,
         weekday string, charge_time_hrs double""",
+    "history_bills": """
+        bill_id bigint, session_id bigint, user_id bigint, platform string, charging_fees double""",
+    "battery_readings": "session_id bigint, record_time timestamp_ntz, soc double",
     "zone_sheets": """
         folder_id bigint, sheet string, line_no int, time_text string,
         cells array<struct<header string, value double>>""",
