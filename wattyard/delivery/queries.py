@@ -1,13 +1,18 @@
 """Named delivery queries over a data folder. They build and deliver in scratch folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattyard.delivery import checks
 from wattyard.delivery.export import export_dashboard
+from wattyard.delivery.history import export_history
+from wattyard.delivery.layout import BUSINESS_PROFILE, METRIC_DEFINITIONS
+from wattyard.delivery.serving import ServedBatch, publish
 from wattyard.plans.lineage import materialize, scratch_folder
+from wattyard.sessions.detail import History
 from wattyard.sources.tables import save_tables
 from wattyard.warehouse import cleaning, marts
-from wattyard.warehouse.build import QUALITY_TABLE
+from wattyard.warehouse.build import COUNTERS, QUALITY_TABLE
 from wattyard.warehouse.queries import build_from_tables, read_inputs
 from wattyard.warehouse.summaries import Summaries, sessions_of
 
@@ -18,6 +23,24 @@ def ads_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_dashboard(warehouse, scratch_folder(spark, "export")).records()
 
 
+def history_batch_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and publish the historical dashboard; return its lines and metadata as served."""
+    folder = scratch_folder(spark, "history_batch")
+    export_history(History.read(spark, data_dir), data_dir, f"{folder}/export")
+    publish(spark, f"{folder}/export", f"{folder}/serving")
+    served = ServedBatch.current(spark, f"{folder}/serving")
+    metadata = served.metadata()
+    redefined = dict(metadata["definitions"].items() - METRIC_DEFINITIONS[BUSINESS_PROFILE].items())
+    return served.records().withColumns(
+        {
+            "metric_profile": F.lit(metadata["metric_profile"]),
+            **{name: F.lit(metadata["quality"][name]).cast("long") for name in COUNTERS},
+            "redefined": F.lit(sorted(redefined)),
+            "batch_id": F.lit(served.batch_id),
+        }
+    )
+
+
 def ads_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard tables and check that, as stored, they agree with each other."""
     return checks.cross_checks(*_stored_dashboard(spark, data_dir))
