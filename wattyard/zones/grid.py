@@ -13,7 +13,7 @@ from wattyard.zones.sheets import cell_times
 
 TRAIN_SHARE, VALIDATION_SHARE = Fraction(7, 10), Fraction(1, 10)
 
-# Over a century of hours. A longer grid is joined by shuffling instead of by broadcast.
+# Over a century of hours. A longer grid is numbered in slices and joined by shuffling.
 LONGEST_BROADCAST_GRID = 1_000_000
 
 
@@ -35,9 +35,13 @@ class Grid:
         """Every time at which any volume sheet has cells. The test split gets what remains."""
         if not (train_share > 0 and validation_share > 0 and train_share + validation_share < 1):
             raise ValueError("the train and validation shares must be positive and leave a rest")
-        distinct = cell_times(sheets, "volume").select("ts").distinct()
-        times = checkpoint(with_position(distinct, [], ["ts"], "position"))
-        size = times.count()
+        distinct = checkpoint(cell_times(sheets, "volume").select("ts").distinct())
+        size = distinct.count()
+        if size <= LONGEST_BROADCAST_GRID:
+            calendar = distinct.agg(F.sort_array(F.collect_list("ts")).alias("times"))
+            times = calendar.select(F.posexplode("times").alias("position", "ts"))
+        else:
+            times = checkpoint(with_position(distinct, [], ["ts"], "position"))
         validation_start = int(size * train_share)
         test_start = validation_start + int(size * validation_share)
         splits = {
@@ -45,7 +49,7 @@ class Grid:
             "validation": range(validation_start, test_start),
             "test": range(test_start, size),
         }
-        return cls(times.withColumn("position", F.col("position").cast("int")), size, splits)
+        return cls(times.select("ts", F.col("position").cast("int")), size, splits)
 
     def attach(self, rows: DataFrame, by: str) -> DataFrame:
         """Add ``position`` by ``ts``, or ``ts`` by ``position``. Rows off the grid are dropped."""

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.times import EPOCH, HOUR
-from wattyard.plans.lineage import scratch_folder
+from wattyard.plans.lineage import materialize, scratch_folder
 from wattyard.sources.store import TableStore
 from wattyard.sources.tables import SNAPSHOT_TIME, Business, read_table, save_table
-from wattyard.zones import alignment, features, quantiles, sheets, training
+from wattyard.zones import alignment, features, quantiles, risk, sheets, training
 from wattyard.zones.features import Scaler, WindowShape, ZoneData
 from wattyard.zones.forecasting import forecast
 from wattyard.zones.grid import Grid
+from wattyard.zones.model import ZoneModel
 from wattyard.zones.station_hours import export_station_hours
 
 
@@ -21,6 +22,14 @@ def read_zone_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return lines, read_table(spark, data_dir, "history_stations")
 
 
+def trained_artifacts(spark: SparkSession, data_dir: str) -> tuple[TableStore, ZoneData]:
+    """Scratch artifacts as a later run would open them, and the data that they were trained on."""
+    settings, folder = training.TrainingSettings(), scratch_folder(spark, "zone_model")
+    data = settings.prepare(*read_zone_inputs(spark, data_dir))
+    training.train(data, TableStore(spark, folder), settings)
+    return TableStore(spark, folder), data
+
+
 def zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sheets as one row per folder, sheet, time and zone."""
     return sheets.zone_cells(read_table(spark, data_dir, "zone_sheets"))
@@ -71,7 +80,12 @@ def sliding_windows(
     """Past and target load and busy ratio around every origin."""
     past = {"past_load": "load_norm", "past_busy": "busy_ratio"}
     future = {"target_load": "load_norm", "target_busy": "busy_ratio"}
-    return features.sliding_windows(*_matrix(spark, data_dir), shape, past, future)
+    lines, stations = read_zone_inputs(spark, data_dir)
+    grid = Grid.of(lines)
+    series = alignment.with_busy_ratio(alignment.zone_series(lines, grid), stations)
+    stored = materialize(series.select(*sheets.ZONE, "ts", "position", "volume", "busy_ratio"))
+    matrix = features.with_load_norm(stored, grid)
+    return features.sliding_windows(matrix, grid, shape, past, future)
 
 
 def sequence_samples(
@@ -103,19 +117,19 @@ def load_bands_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_forecast_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job and return its predictions for the test windows."""
-    artifacts, _ = _trained(spark, data_dir)
+    artifacts, _ = trained_artifacts(spark, data_dir)
     return artifacts.read(training.TEST_PREDICTIONS)
 
 
 def zone_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job and return its test errors and interval coverage."""
-    artifacts, _ = _trained(spark, data_dir)
+    artifacts, _ = trained_artifacts(spark, data_dir)
     return artifacts.read(training.METRICS)
 
 
 def zone_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, load it again, and forecast the day from the last grid time."""
-    artifacts, data = _trained(spark, data_dir, score=False)
+    artifacts, data = trained_artifacts(spark, data_dir)
     return forecast(training.load_model(artifacts), data.readings())
 
 
@@ -131,32 +145,39 @@ def business_load_forecast(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Export the orders, train on the export, and forecast its last full day for every station."""
-    folder = scratch_folder(spark, "station_hours")
-    export = export_station_hours(Business.read(spark, data_dir), folder, now)
-    artifacts, data = _trained(spark, folder, score=False)
-    model = training.load_model(artifacts)
-    origin = EPOCH + (export.grid[-1] - model.shape.future) * HOUR
-    actual = export.hours.selectExpr(
+    predicted, hours, _ = _own_forecast(spark, data_dir, now)
+    actual = hours.selectExpr(
         "station_id",
         "string(station_id) AS zone",
         "hour AS interval_start",
         "volume AS load_actual",
     )
-    return (
-        forecast(model, data.readings(), origin)
-        .join(actual, ["zone", "interval_start"])
-        .select(
-            "station_id",
-            "horizon",
-            "interval_start",
-            "load_actual",
-            "load_lower",
-            "load_point",
-            "load_upper",
-        )
+    bands = (f"load_{band}" for band in quantiles.BANDS)
+    return predicted.join(actual, ["zone", "interval_start"]).select(
+        "station_id", "horizon", "interval_start", "load_actual", *bands
     )
 
 
+def business_forecast_risk(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Cumulative loads, free piles and a capacity warning from each station's trained forecast."""
+    predicted, _, model = _own_forecast(spark, data_dir, now)
+    return risk.save_risks(predicted, model.quantiles, scratch_folder(spark, "station_risks"))
+
+
+def _own_forecast(
+    spark: SparkSession, data_dir: str, now: datetime
+) -> tuple[DataFrame, DataFrame, ZoneModel]:
+    """The forecast of the export's last full day, the exported hours, and the reloaded model."""
+    folder = scratch_folder(spark, "station_hours")
+    export = export_station_hours(Business.read(spark, data_dir), folder, now)
+    artifacts, data = trained_artifacts(spark, folder)
+    model = training.load_model(artifacts)
+    origin = EPOCH + (export.grid[-1] - model.shape.future) * HOUR
+    return forecast(model, data.readings(), origin), export.hours, model
+
+
 def _busy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "history_stations")
     return alignment.with_busy_ratio(zone_gap_fill(spark, data_dir), stations)
@@ -166,11 +187,3 @@ def _matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
     lines, stations = read_zone_inputs(spark, data_dir)
     data = ZoneData.prepare(lines, stations, Grid.of(lines))
     return Scaler.from_table(data.statistics()).encode(data.readings()), data.grid
-
-
-def _trained(spark: SparkSession, data_dir: str, score: bool = True) -> tuple[TableStore, ZoneData]:
-    """Artifacts as a later run would open them, and the data that they were trained on."""
-    settings, folder = training.TrainingSettings(), scratch_folder(spark, "zone_model")
-    data = settings.prepare(*read_zone_inputs(spark, data_dir))
-    training.train(data, TableStore(spark, folder), settings, score)
-    return TableStore(spark, folder), data
