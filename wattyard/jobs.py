@@ -12,26 +12,30 @@ from decimal import Decimal
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.billing import bills, books, tariffs
 from wattyard.catalog import named_queries
 from wattyard.delivery import export, serving
+from wattyard.delivery.history import export_history
 from wattyard.geo import coordinates
 from wattyard.operations import overview
 from wattyard.operators.guards import require_none
 from wattyard.sessions import cleaning, dashboard, replay
 from wattyard.sessions import training as session_training
+from wattyard.sessions.detail import History, charge_detail
 from wattyard.sessions.periods import HORIZON_HOURS, Periods
 from wattyard.sessions.queries import read_history
+from wattyard.sessions.requests import answer_requests
 from wattyard.sources.store import TableStore
 from wattyard.sources.tables import Business, read_table, save_table, save_tables, table_path
 from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
 from wattyard.warehouse import build, extracts, legacy, live
 from wattyard.warehouse.cleaning import rejected_orders
+from wattyard.warehouse.databases import Databases
 from wattyard.warehouse.marts import DEFAULT_COST_PER_KWH
 from wattyard.warehouse.queries import read_dimensions, read_inputs
-from wattyard.zones import forecasting, sheets, station_hours
+from wattyard.zones import forecasting, risk, sheets, station_hours, what_if
 from wattyard.zones import training as zone_training
 from wattyard.zones.features import WindowShape, ZoneData
 from wattyard.zones.grid import TRAIN_SHARE, VALIDATION_SHARE, Grid
@@ -74,12 +78,15 @@ def build_warehouse(
     warehouse: str,
     cost_per_kwh: Decimal = DEFAULT_COST_PER_KWH,
     single_line_records: bool = False,
+    databases: str | None = None,
 ) -> None:
     """Rebuild all warehouse layers from the raw CSV data sets.
 
     With --single-line-records no field may hold a line break, and very large files can be split.
+    With --databases NAME the tables are also in the catalog's NAME_ods, _dwd, _dws and _ads.
     """
-    built = build.build_warehouse(spark, raw, warehouse, cost_per_kwh, not single_line_records)
+    line_breaks, named = not single_line_records, Databases(databases) if databases else None
+    built = build.build_warehouse(spark, raw, warehouse, cost_per_kwh, line_breaks, named)
     _report(built.finished_quality())
 
 
@@ -103,13 +110,22 @@ def export_dashboard(
     output: str,
     rebuild_from: str | None = None,
     cost_per_kwh: Decimal = DEFAULT_COST_PER_KWH,
+    single_line_records: bool = False,
 ) -> None:
     """Deliver the dashboard tables as validated files, after a rebuild if a raw folder is given."""
     if rebuild_from:
-        build.build_warehouse(spark, rebuild_from, warehouse, cost_per_kwh)
+        build.build_warehouse(spark, rebuild_from, warehouse, cost_per_kwh, not single_line_records)
     _report(export.export_dashboard(build.Warehouse(spark, warehouse), output).manifest)
 
 
+@job
+def export_history_dashboard(
+    spark: SparkSession, data: str, output: str, cost_per_kwh: Decimal = DEFAULT_COST_PER_KWH
+) -> None:
+    """Deliver the dashboard of the historical sessions as validated files, ready to publish."""
+    _report(export_history(History.read(spark, data), data, output, cost_per_kwh).manifest)
+
+
 @job
 def publish(
     spark: SparkSession,
@@ -141,9 +157,11 @@ def reconcile(spark: SparkSession, delivery: str, store: str) -> None:
 
 
 @job
-def legacy_reports(spark: SparkSession, raw: str, output: str) -> None:
+def legacy_reports(
+    spark: SparkSession, raw: str, output: str, single_line_records: bool = False
+) -> None:
     """Write the earlier batch job's ten reports from the raw CSV data sets."""
-    legacy.run_legacy_reports(spark, raw, output)
+    legacy.run_legacy_reports(spark, raw, output, not single_line_records)
 
 
 @job
@@ -188,7 +206,7 @@ def bill(spark: SparkSession, data: str, tariff_store: str, output: str) -> None
 
 @job
 def settle(spark: SparkSession, data: str, tariff_store: str, store: str, now: datetime) -> None:
-    """Settle unpaid orders in the stored copy of orders and wallets, making it if need be."""
+    """Settle unpaid orders in the stored copy of orders and wallets, after updating it."""
     business = Business.read(spark, data)
     copy = books.open_books(spark, store, business.orders, business.users)
     attempts = books.settle(copy, business, tariffs.stored_tariffs(spark, tariff_store), now)
@@ -198,7 +216,7 @@ def settle(spark: SparkSession, data: str, tariff_store: str, store: str, now: d
 
 @job
 def expire_reservations(spark: SparkSession, data: str, store: str, now: datetime) -> None:
-    """Cancel overdue reservations in the stored copy of the orders, making it if need be."""
+    """Cancel overdue reservations in the stored copy of the orders, after updating it."""
     copy = books.open_books(spark, store, read_table(spark, data, "charging_orders"))
     _report(dict(books.expire_reservations(copy, now).groupBy("status").count().collect()))
 
@@ -217,7 +235,13 @@ def history_dashboard(
     spark: SparkSession, data: str, output: str, cost_per_kwh: Decimal = DEFAULT_COST_PER_KWH
 ) -> None:
     """Write the ten dashboard tables for the historical sessions."""
-    save_tables(dashboard.history_dashboard(*read_history(spark, data), cost_per_kwh), output)
+    save_tables(dashboard.history_dashboard(History.read(spark, data), cost_per_kwh).tables, output)
+
+
+@job
+def history_detail(spark: SparkSession, data: str, output: str) -> None:
+    """Write each clean historical session with its station, bill and first battery level."""
+    save_tables({"history_charge_detail": charge_detail(History.read(spark, data))}, output)
 
 
 @job
@@ -259,6 +283,13 @@ def replay_sessions(
     save_tables({"station_forecast": predicted}, output)
 
 
+@job
+def answer_sessions(spark: SparkSession, artifacts: str, requests: str, output: str) -> None:
+    """Answer a Parquet table of requests (station_id, origin, horizons) from saved artifacts."""
+    answers = answer_requests(TableStore(spark, artifacts), spark.read.parquet(requests))
+    save_tables({"station_answers": answers}, output)
+
+
 @job
 def import_sheets(spark: SparkSession, folders: str, data: str) -> None:
     """Turn folders of wide CSV sheets into a data folder's table of zone readings."""
@@ -313,21 +344,45 @@ def forecast_zones(
     """Forecast zone load and idle piles from a saved model.
 
     The recent hours come from a data folder or from --history, a Parquet table of your own.
+    Given both, busy ratios that the table lacks come from the data folder.
     --outlook is a JSON object of expected prices and weather, such as {"rain": 2}.
     """
-    if (data is None) == (history is None):
-        raise ValueError("give either --data or --history")
-    if data:
-        lines, stations = read_zone_inputs(spark, data)
-        recent = ZoneData.prepare(lines, stations, Grid.of(lines)).readings()
-    else:
-        recent = spark.read.parquet(history)
+    if data is None and history is None:
+        raise ValueError("give --data, --history or both")
+    stored = _zone_series(spark, data) if data else None
+    recent = spark.read.parquet(history) if history else stored
     model = zone_training.load_model(TableStore(spark, artifacts))
     expected = json.loads(outlook) if outlook else None
-    predicted = forecasting.forecast(model, recent, origin, zones, expected)
+    predicted = forecasting.forecast(model, recent, origin, zones, expected, stored)
     save_tables({"zone_forecast": predicted}, output)
 
 
+@job
+def answer_zones(
+    spark: SparkSession, artifacts: str, requests: str, output: str, data: str | None = None
+) -> None:
+    """Forecast a Parquet table of what-if requests, completed from a data folder if given."""
+    model = zone_training.load_model(TableStore(spark, artifacts))
+    stored = _zone_series(spark, data) if data else None
+    answers, refused = what_if.answer_what_ifs(model, spark.read.parquet(requests), stored)
+    save_tables({"zone_answers": answers, "refused_requests": refused}, output)
+
+
+@job
+def station_risks(
+    spark: SparkSession,
+    data: str,
+    artifacts: str,
+    output: str,
+    origin: datetime | None = None,
+    unverified_capacity: bool = False,
+) -> None:
+    """Condense the forecast of exported station hours into loads, free piles and warnings."""
+    model = zone_training.load_model(TableStore(spark, artifacts))
+    predicted = forecasting.forecast(model, _zone_series(spark, data), origin)
+    risk.save_risks(predicted, model.quantiles, output, not unverified_capacity)
+
+
 @job
 def publish_coordinates(
     spark: SparkSession,
@@ -387,5 +442,10 @@ def stream(
     feeds.start(arriving, merge, store, every).awaitTermination()
 
 
+def _zone_series(spark: SparkSession, data: str) -> DataFrame:
+    lines, stations = read_zone_inputs(spark, data)
+    return ZoneData.prepare(lines, stations, Grid.of(lines)).readings()
+
+
 def _report(facts: dict) -> None:
     print(json.dumps(facts, ensure_ascii=False, indent=2, default=str))
