@@ -35,10 +35,10 @@ def overlap(text: str | None, items: Sequence[tuple], window: int) -> tuple[int,
     """The words of a text, those hit by a window of an item, and the ids of those items."""
     holders = defaultdict(set)
     for item_id, item in items:
-        words = plain_words(item)
+        words, name = plain_words(item), "" if item_id is None else str(item_id)
         width = min(window, len(words))
         for start in range(len(words) - width + 1) if words else ():
-            holders[tuple(words[start : start + width])].add("" if item_id is None else str(item_id))
+            holders[tuple(words[start : start + width])].add(name)
     words, hit, found = plain_words(text), set(), set()
     for width in set(map(len, holders)):
         for start in range(len(words) - width + 1):

@@ -24,7 +24,8 @@ TAGGED = Template(
 
 
 def turns(spark, *rows: tuple):
-    return spark.createDataFrame(list(rows), "conv_id bigint, turn bigint, role string, text string")
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return spark.createDataFrame(list(rows), schema)
 
 
 def digests(rows: list[tuple]) -> dict[int | None, tuple]:
@@ -86,7 +87,9 @@ def test_the_first_violation_of_the_turn_order_is_reported(spark, many_partition
     assert tuples_of(conversations, "conv_id", "violation") == list(enumerate(cases.values()))
 
 
-@pytest.mark.parametrize(("template", "max_turns"), [(INSTRUCT, 1000), (INSTRUCT, 7), (TAGGED, 1000)])
+@pytest.mark.parametrize(
+    ("template", "max_turns"), [(INSTRUCT, 1000), (INSTRUCT, 7), (TAGGED, 1000)]
+)
 def test_hostile_texts_and_roles_survive_the_round_trip(spark, small_batches, template, max_turns):
     random = Random(max_turns)
     fragments = [*template.controls, template.escape, " ", "\n", "$1", "\\", "😀", "user"]

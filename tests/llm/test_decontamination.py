@@ -21,7 +21,8 @@ def test_hits_equal_brute_force_on_texts_of_few_words(spark, small_batches, wind
     random = Random(window)
 
     def babble(most: int) -> str:
-        return "".join(random.choices(["a ", "A, ", "b-", "é ", "É\n", "c_"], k=random.randint(0, most)))
+        words = ["a ", "A, ", "b-", "é ", "É\n", "c_"]
+        return "".join(random.choices(words, k=random.randint(0, most)))
 
     items = [(number % 11 or None, babble(12)) for number in range(14)] + [(20, None), (21, "?!")]
     texts = [babble(30) + "zz " + babble(30) for _ in range(60)]
@@ -57,7 +58,8 @@ def test_hits_are_cut_out_and_mostly_copied_documents_go(spark):
 
     cleaned = decontaminate(corpora.numbered(spark, texts), benchmark(spark, (1, QUESTION)))
 
-    assert tuples_of(cleaned, "doc_id", "text") == [(0, f"{before}\n?{after}"), (2, before), (3, None)]
+    expected = [(0, f"{before}\n?{after}"), (2, before), (3, None)]
+    assert tuples_of(cleaned, "doc_id", "text") == expected
 
 
 def test_odd_rows(spark):

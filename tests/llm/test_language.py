@@ -30,7 +30,7 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, small_batches, order):
     result = with_language(corpora.numbered(spark, texts), train_languages(samples(spark), order))
 
     for row in rows_of(result):
-        bits = {lang: brute_force.ppm_bits(own, row["text"], order) for lang, own in SAMPLES.items()}
+        bits = {lang: brute_force.ppm_bits(SAMPLES[lang], row["text"], order) for lang in SAMPLES}
         assert row["lang_pred"] == min(bits, key=bits.get)
         assert row["code_bits"] == pytest.approx(min(bits.values()))
         assert 1 / row["score"] == pytest.approx(1 + 2 ** -abs(bits["en"] - bits["de"]))

@@ -54,7 +54,8 @@ def test_the_query_meets_every_target_within_half_a_document(spark, medium_dir):
         missed = abs(sum(row["taken"] for row in rows) - targets[source])
         assert missed <= max(row["size"] for row in rows) / 2
         for row in rows:
-            assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+            assert row["source_size"] == sizes[source]
+            assert row["target"] == pytest.approx(targets[source])
             assert abs(row["copies"] - targets[source] / sizes[source]) < 1
 
 

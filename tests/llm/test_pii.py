@@ -20,7 +20,8 @@ KEY = b"a key made up for the tests"
 
 
 def found(text: str) -> list[tuple[str, str]]:
-    return [(one.sort or one.kind, text[one.start : one.end]) for one in find_mentions(text, GIVEN_NAMES)]
+    mentions = find_mentions(text, GIVEN_NAMES)
+    return [(one.sort or one.kind, text[one.start : one.end]) for one in mentions]
 
 
 def shape(text: str) -> str:
@@ -111,7 +112,8 @@ def test_mentions_of_one_entity_agree_across_documents_and_spellings(spark, smal
 
 def test_surrogates_stay_distinct_and_unreal_even_when_a_format_is_full(spark):
     values = [f"{number:02}" for number in range(70)]
-    mentions = spark.createDataFrame([("ssn", v, "") for v in values * 2], ["kind", "value", "sort"])
+    rows = [("ssn", value, "") for value in values * 2]
+    mentions = spark.createDataFrame(rows, ["kind", "value", "sort"])
 
     assigned = dict(tuples_of(assign_surrogates(mentions, KEY), "value", "surrogate"))
 

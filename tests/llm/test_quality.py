@@ -51,7 +51,8 @@ def test_neighbouring_labels_improve_on_noisy_features():
     chain = fit_chains(features[:2_000], truth[:2_000], is_first[:2_000], 1.0, 50)
 
     predicted = chain.marginals(features, is_first) > 0.5
-    assert np.mean((features[:, 0] > 0) == truth) < 0.72 < 0.85 < np.mean((predicted == truth)[2_000:])
+    assert np.mean((features[:, 0] > 0) == truth) < 0.72
+    assert np.mean((predicted == truth)[2_000:]) > 0.85
 
 
 def test_a_mixed_document_scores_the_share_of_its_good_lines(spark, model):
@@ -67,7 +68,8 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, medium_dir, tmp_
     marks = corpora.stored(medium_dir, "labels")
     rows = {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, medium_dir))}
     held_out = [mark for mark in marks if rows[mark["doc_id"]]["held_out"]]
-    assert np.mean([rows[mark["doc_id"]]["predicted"] == mark["quality"] for mark in held_out]) > 0.97
+    is_right = [rows[mark["doc_id"]]["predicted"] == mark["quality"] for mark in held_out]
+    assert np.mean(is_right) > 0.97
 
     for mark in held_out:
         mark["quality"] ^= 1

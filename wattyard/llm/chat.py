@@ -54,7 +54,7 @@ class Template:
         openings = [role.opening for role in self.roles.values()]
         marks = [*filter(None, openings), *self.stranger, *(r.closing for r in self.roles.values())]
         if not all(any(control in mark for control in self.controls) for mark in marks):
-            raise ValueError("every opening and closing must hold a control, or texts could fake it")
+            raise ValueError("openings and closings must hold a control, or texts could fake them")
         if len(set(openings)) < len(openings):
             raise ValueError("roles need different openings")
 
@@ -194,7 +194,8 @@ def _in_order(turns: DataFrame, max_turns: int) -> DataFrame:
     lengths = long.groupBy("key").count()
     numbered = with_position(long, ["key"], order, "position")
     chained = with_last_before(numbered, ["key"], ["position"], F.col("role"), "previous")
-    ended = join_lookup(chained, lengths, "key").withColumn("is_last", F.expr("position + 1 = count"))
+    is_last = F.col("position") + 1 == F.col("count")
+    ended = join_lookup(chained, lengths, "key").withColumn("is_last", is_last)
     return ordinary.withColumns(placed).unionByName(ended.drop("count"))
 
 

@@ -36,7 +36,7 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A chain model over line features, which are first standardised by ``means`` and ``scales``."""
+    """A chain model over line features that are standardised by ``means`` and ``scales``."""
 
     means: np.ndarray
     scales: np.ndarray
