@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tests.llm import brute_force, corpora
-from tests.support import assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.support import assert_same_rows, rows_of, settings, sql_rows, tuples_of
 from wattyard.llm import queries
 from wattyard.llm.decontamination import Matching, decontaminate, with_contamination
 
@@ -54,14 +54,26 @@ def test_a_match_counts_by_its_length_or_by_how_much_of_an_item_it_covers(spark,
 
 def test_hits_are_cut_out_and_mostly_copied_documents_go(spark):
     before, after = f"Né {corpora.prose(1, 40)} ", f" {corpora.prose(2, 40)}"
-    texts = [before + QUESTION.upper() + after, f"So, {QUESTION}", before, None]
+    texts = [before, f"So, {QUESTION}", before + QUESTION.upper() + after, None]
+    one_block = corpora.numbered(spark, texts).coalesce(1)
 
-    cleaned = decontaminate(corpora.numbered(spark, texts), benchmark(spark, (1, QUESTION)))
+    cleaned = decontaminate(one_block, benchmark(spark, (1, QUESTION)))
 
-    expected = [(0, f"{before}\n?{after}"), (2, before), (3, None)]
+    expected = [(0, before), (2, f"{before}\n?{after}"), (3, None)]
     assert tuples_of(cleaned, "doc_id", "text") == expected
 
 
+def test_overlapping_hits_of_different_shards_count_once(spark):
+    docs = corpora.numbered(spark, [f"{'x ' * n}a b c d" for n in range(9)]).coalesce(1)
+    items = benchmark(spark, (1, "a b c"), (2, "b c d"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = with_contamination(docs, items, Matching(shard_bytes=4))
+        hits = tuples_of(found, "doc_id", "n_hit", "hit_spans")
+
+    assert hits == [(n, 4, [(2 * n, 2 * n + 7)]) for n in range(9)]
+
+
 def test_odd_rows(spark):
     docs = corpora.with_clashes(corpora.documents(spark, corpora.odd_rows()), "n_hit")
     items = [(1, corpora.prose(1, 80)), (1, corpora.prose(1, 80)), (None, "字 😀")]

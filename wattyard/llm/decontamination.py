@@ -169,8 +169,9 @@ class _Scanner:
             items = set().union(*map(self._automaton.items_with, found))
             item_ids[text] = [self._item_ids[item] for item in items]
         for text, first, last in _runs(is_hit, words):
-            word_spans[text].append((first, last))
-            byte_spans[text].append((words.starts[first], words.ends[last - 1]))
+            word, byte = words.bounds[text], block.bounds[text]
+            word_spans[text].append((first - word, last - word))
+            byte_spans[text].append((words.starts[first] - byte, words.ends[last - 1] - byte))
         return np.diff(words.bounds), longest, item_ids, word_spans, byte_spans
 
 
