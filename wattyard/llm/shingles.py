@@ -51,12 +51,12 @@ def super_min_hash(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndar
     ranks cannot win, so the set stops early; a large one does so after a single rank.
     """
     signatures = np.full((len(bounds) - 1, size), _EMPTY)
-    owner, row = owners(bounds), size * np.arange(len(hashes))
-    shuffles = np.tile(np.arange(size, dtype=np.uint8), len(hashes))
+    owner, row, shuffles = owners(bounds), np.arange(len(hashes)), None
     for rank in range(size):
         random = scramble(hashes + np.uint64(_GOLDEN * (rank + 1) % 2**64))
-        swapped = row + rank + ((random & 0xFFFFFF) * (size - rank) >> 24).view(np.int64)
-        slot, shuffles[swapped] = shuffles[swapped], shuffles[row + rank]
+        slot = place = rank + ((random & 0xFFFFFF) * (size - rank) >> 24).view(np.int64)
+        if rank > 0:
+            slot, shuffles[row + place] = shuffles[row + place], shuffles[row + rank]
         offer = random >> 8 | np.uint64(rank << 56)
         np.minimum.at(signatures.reshape(-1), owner * size + slot, offer)
 
@@ -64,6 +64,11 @@ def super_min_hash(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndar
         hashes, owner, row = hashes[goes_on], owner[goes_on], row[goes_on]
         if not len(hashes):
             break
+        if rank == 0:
+            # Only the elements of small sets get here and need to remember their shuffle.
+            row = size * np.arange(len(hashes))
+            shuffles = np.tile(np.arange(size, dtype=np.uint8), len(hashes))
+            shuffles[row + place[goes_on]] = 0
     return signatures
 
 
