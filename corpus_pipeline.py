@@ -2,8 +2,14 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder with
 the ``labels`` and ``benchmark`` tables. All but the last return the columns of ``documents``.
+Each treats nulls, repeated rows and other odd input as its operator describes, passes extra columns
+through, and turns no documents into none.
+
+Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.llm import mixing
@@ -14,6 +20,7 @@ from wattyard.llm.near_duplicates import Similarity, drop_near_duplicates
 from wattyard.llm.quality import drop_low_quality, train_quality
 from wattyard.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, is_held_out
 from wattyard.plans.lineage import materialize, scratch_folder
+from wattyard.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
