@@ -10,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_CODEC = "zstd"
+# Runs are most of the shuffle. Higher levels than this cost much and gain next to nothing.
+_CODEC, _LEVEL = "zstd", 5
 _NUMBERS_PER_SUFFIX = 7
 
 
@@ -52,7 +53,7 @@ def encode(run: Sequence[Entry]) -> bytes:
     # Laid out byte plane by byte plane, the numbers' unused high bytes compress to nothing.
     planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
     text = b"".join([lead + tail[lcp:] for lcp, tail, lead in zip(lcps, tails, leads)])
-    parts = [pa.compress(part, _CODEC, asbytes=True) for part in (planes, text)]
+    parts = [pa.Codec(_CODEC, _LEVEL).compress(part, asbytes=True) for part in (planes, text)]
     return b"".join([np.array([len(planes), len(text), len(parts[0])], "<u4").tobytes(), *parts])
 
 
