@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattyard.llm import spans
@@ -35,7 +35,7 @@ MAX_CROWDED_SEEDS = 500_000
 # A crowded seed is expected this often in the sample that looks for it.
 _SIGHTINGS = 200
 _BLOCK_BYTES = 1 << 17
-_PARCEL = "part bigint, lane bigint, is_run boolean, payload binary"
+_PARCEL = "merge int, is_run boolean, payload binary"
 _SPAN_COLUMNS = ["doc_id", "text_hash", "start", "end"]
 
 
@@ -71,8 +71,8 @@ def with_repeats(
     ordered = pieces.sortWithinPartitions("doc_id", "text_hash", "offset")
     parcels = ordered.mapInArrow(sort.form_runs, _PARCEL)
     for width in sort.widths[1:]:
-        parcels = parcels.groupBy("part", "lane").applyInArrow(sort.refining(width), _PARCEL)
-    found = parcels.groupBy("part").applyInArrow(
+        parcels = sort.exchanged(parcels).applyInArrow(sort.refining(width), _PARCEL)
+    found = sort.exchanged(parcels).applyInArrow(
         lambda bucket: sort.judge(bucket), ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
     )
     repeats = found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
@@ -114,8 +114,8 @@ def _pieces(docs: DataFrame, key: Column, window: int, piece_bytes: int) -> Data
 class _Sort:
     """The layout of one sort, and the work of its tasks.
 
-    A run of level ``i`` spans ``widths[i]`` buckets, which are its part. As many lanes share that
-    part's runs, so every merge gets about a bucket's worth.
+    A run of level ``i`` spans ``widths[i]`` buckets, which are its part. As many merges share that
+    part's runs, so each gets about a bucket's worth.
     """
 
     window: int
@@ -136,6 +136,11 @@ class _Sort:
         widths = [fan_out**level for level in reversed(range(levels))]
         return cls(window, limits.run_suffixes, buckets, widths, frozenset(crowded))
 
+    def exchanged(self, parcels: DataFrame) -> GroupedData:
+        """Merges are dealt to the tasks in turn; hashing would give some tasks far more."""
+        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return parcels.repartitionById(min(tasks, self.buckets), "merge").groupBy("merge")
+
     def form_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct, found = {}, _Spans()
         for suffix in self._suffixes(batches):
@@ -148,7 +153,7 @@ class _Sort:
         yield self._parcels(distinct.values(), found, self.widths[0])
 
     def refining(self, width: int) -> Callable[[pa.Table], pa.Table]:
-        """The task that merges a lane's runs and splits the result into narrower parts."""
+        """The task that merges some runs of a part and splits the result into narrower parts."""
 
         def refine(parcels: pa.Table) -> pa.Table:
             found = _Spans()
@@ -187,11 +192,11 @@ class _Sort:
         rows = []
         for part, members in parts.items():
             run = encode(sorted_run(members))
-            rows.append(dict(part=part, lane=zlib.crc32(run) % width, is_run=True, payload=run))
+            rows.append(dict(merge=part * width + zlib.crc32(run) % width, is_run=True, payload=run))
         if len(found):
             payload = found.joined().tobytes()
             rows.append(rows[zlib.crc32(payload) % len(rows)] | dict(is_run=False, payload=payload))
-        types = dict(part=pa.int64(), lane=pa.int64(), is_run=pa.bool_(), payload=pa.binary())
+        types = dict(merge=pa.int32(), is_run=pa.bool_(), payload=pa.binary())
         return pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
