@@ -87,7 +87,8 @@ def format_turns(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row
     is a turn, repeated or not. They are ordered by ``turn`` with null last, then role, then text.
-    A null role or text is empty, and the rows without an id are one conversation.
+    A null role or text is empty, and the rows without an id are one conversation. Texts are never
+    shortened, and no rows give none.
 
     Invalid conversations are formatted too. ``violation`` is ``unknown_role``, ``bad_start``,
     ``out_of_turn`` or ``unfinished``, the first that applies, or null.

@@ -66,7 +66,9 @@ def with_contamination(
     ``longest_match`` is the most consecutive words shared with one item up to a window's end.
 
     Null texts have no words, and items without words match nothing. A null item id is listed as
-    the empty string. Rows are judged one by one, so document ids may be null or repeated.
+    the empty string, and an empty benchmark hits nothing. Rows are judged one by one on their whole
+    text, so ids may be null or repeated, and no rows give none. Columns with the added names are
+    replaced, and all others pass through.
     """
     name = spare_name(docs, "_overlap")
     return with_fields(_with_overlap(docs, benchmark, matching, name), F.col(name)).drop(name)

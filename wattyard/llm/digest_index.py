@@ -102,6 +102,8 @@ def with_exact_duplicates(docs: DataFrame, index: DigestIndex, delivery: str) ->
     """Index a delivery and add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Rows that repeat both id and text each count in ``group_size`` and all get the same answer.
+    Texts of any length are hashed whole, and an empty delivery gives no rows. Columns with the
+    added names are replaced, and all others pass through.
     """
     texts = index.add(docs, delivery).select(
         F.col("digest").alias("key"),

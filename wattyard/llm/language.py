@@ -128,7 +128,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Of languages that tie, the first by name wins. A text that is null or has no letter, and any
     text if the model has no language, gets ``und``, a score of 0 and null bits. Rows are scored
-    one by one from their text alone, in one pass without a shuffle.
+    one by one from their whole text alone, without a shuffle, so repeated rows agree and no rows
+    give none. Columns with the added names are replaced, and all others pass through.
     """
     names = np.array(list(model.trees), object)
 

@@ -59,6 +59,7 @@ def with_mix(
 
     Each source's copies miss its target by at most half of one document. The choice depends only
     on seed, ids and sizes. Rows of a source with the same id, or none, count as one document.
+    No rows give none. Columns with the added names are replaced, and all others pass through.
     """
     sized = docs.withColumn("size", F.greatest(size.cast("bigint"), F.lit(0)))
     source, draw = F.struct("source"), F.xxhash64(F.lit(recipe.seed), "doc_id")

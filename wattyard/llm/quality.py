@@ -88,7 +88,8 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and the ``line_scores`` of the lines that are not empty.
 
     A text without such a line, or a null one, scores 0. Rows are scored one by one from their
-    text alone, in one pass without a shuffle.
+    whole text alone, without a shuffle, so repeated rows agree and no rows give none. Columns
+    with the added names are replaced, and all others pass through.
     """
     return with_fields(docs, _scores(model))
 

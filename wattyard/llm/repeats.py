@@ -59,6 +59,8 @@ def with_repeats(
     anywhere else, in the same or another row. Occurrences may overlap but never cross rows.
 
     Null, empty and short texts have none. Ids may be null or repeated; a repeated row is a repeat.
+    Texts may have any length, and no rows give none. A column named ``repeats`` is replaced, and
+    all others pass through.
     """
     if min_bytes < SEED_BYTES:
         raise ValueError(f"a repeat must have at least {SEED_BYTES} bytes")

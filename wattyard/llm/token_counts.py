@@ -30,7 +30,8 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Words are separated by ASCII white space and may have any length. A word that greedy matching
     cannot cover is one token, and counts in ``n_unknown``. A null or empty text gives zeros.
-    Rows are counted one by one, so ids may be null or repeated.
+    Rows are counted one by one, so ids may be null or repeated, and no rows give none. Columns
+    with these three names are replaced, and all others pass through.
     """
     automaton = LongestMatchAutomaton(vocabulary)
 
