@@ -5,7 +5,8 @@ groups are those that verifying every pair of every bucket would give. No bucket
 its pairs are never listed. Groups grow in passes, as in Borůvka's algorithm:
 
 1. Buckets that span several groups are cut into tiles of bounded size.
-2. Inside a tile, parity bitmaps rule out the pairs that cannot be similar enough.
+2. Inside a tile, parity bitmaps rule out the pairs that cannot be similar enough. A pair that
+   shares several buckets is left to the first of them.
 3. Each group's most promising remaining pairs are verified, and their groups are joined.
 
 The first pass allows a group one pair and a node one tile per bucket, which joins most of even a
@@ -23,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.llm import shingles
@@ -37,6 +38,7 @@ from wattyard.llm.documents import (
     with_fields,
     with_lookup,
 )
+from wattyard.operators.ranking import top_per_key
 from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import materialize
 
@@ -75,7 +77,8 @@ def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A text without words is linked to nothing, not even to its copies. Rows that share an id are
     judged by their own texts, and repeated rows get the same answer. A null id names a group only
-    if the group has no other.
+    if the group has no other. Texts of any length count whole, and no rows give none. Columns with
+    the added names are replaced, and all others pass through.
     """
     texts = _grouped_texts(docs, similarity)
     lookup = texts.select(
@@ -110,7 +113,7 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = None
     for allowance in (similarity.growth**power for power in count()):
         pairs = materialize(_best_pairs(members, texts, similarity, allowance))
-        is_allowed = F.col("rank") <= allowance
+        is_allowed = F.col("rn") <= allowance
         merges = component_roots(_verified(pairs.where(is_allowed), texts, similarity))
         roots = merges if roots is None else moved_up(roots, merges).union(merges)
         unseen = members.where(F.col("outsiders") > allowance * similarity.tile_side)
@@ -158,13 +161,19 @@ def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's text, parity ``bitmap`` and ``bands``, the upper halves of its buckets' keys."""
+
+    def upper_half(bucket: Column) -> Column:
+        return F.format_string("%08x", F.shiftrightunsigned(bucket, 32))
+
     def sketch(block: Block) -> Sequence:
         hashes, bounds = shingles.shingle_hashes(block, similarity.shingle_words)
         return [[shingles.parity_bitmap(hashes[start:end]) for start, end in pairwise(bounds)]]
 
-    texts = chosen_rows(docs, nodes.select("key", "node", "n_shingles"))
+    bands = F.unhex(F.array_join(F.transform("buckets", upper_half), "")).alias("bands")
+    texts = chosen_rows(docs, nodes.select("key", "node", "n_shingles", bands))
     sketched = with_fields(texts, per_text(sketch, "bitmap binary"))
-    return sketched.select("node", "n_shingles", "bitmap", text_bytes().alias("text"))
+    return sketched.select("node", "n_shingles", "bands", "bitmap", text_bytes().alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,18 +198,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _best_pairs(
     members: DataFrame, texts: DataFrame, similarity: Similarity, allowance: int
 ) -> DataFrame:
-    """Each group's most promising pairs with other groups, up to a ``rank`` past its allowance."""
-    by_promise = Window.partitionBy("root").orderBy("distance", "node", "other")
-    return (
+    """Each group's most promising pairs with other groups, ranked up to one past its allowance."""
+    pairs = (
         join_lookup(_tiled(members, similarity.tile_side, allowance), texts.drop("text"), "node")
         .select(*_Member._fields)
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "n_shingles", "node")
         .mapInArrow(partial(_compare_tiles, similarity.threshold, allowance + 1), _PAIR)
-        .withColumn("rank", F.dense_rank().over(by_promise))
-        .where(F.col("rank") <= allowance + 1)
-        .distinct()
     )
+    return top_per_key(pairs, ["root"], ["distance", "node", "other"], allowance + 1)
 
 
 def _tiled(members: DataFrame, side: int, allowance: int) -> DataFrame:
@@ -235,6 +241,7 @@ class _Member(NamedTuple):
     node: int
     root: int
     n_shingles: int
+    bands: bytes
     bitmap: bytes
 
 
@@ -250,6 +257,11 @@ def _compare_tiles(
 
 def _closest_pairs(tile: Sequence[_Member], threshold: float, most: int) -> Iterator[tuple]:
     """For each group of outsiders in a tile sorted by size, the best pairs that bitmaps allow."""
+    bands = np.frombuffer(b"".join(row.bands for row in tile), ">i4").reshape(len(tile), -1)
+    earlier = bands[:, : np.argmax(bands[0] == tile[0].bucket >> 32)]
+    if (earlier == earlier[0]).all(axis=0).any():
+        return iter(())
+
     sizes, roots, slices = np.array([(row.n_shingles, row.root, row.own) for row in tile]).T
     # The share of their sizes in which similar sets may differ, with room for rounding.
     allowed = (1 - threshold) / (1 + threshold) + 1e-9
@@ -266,6 +278,7 @@ def _closest_pairs(tile: Sequence[_Member], threshold: float, most: int) -> Iter
             differing = np.bitwise_count(bitmaps[rivals - first] ^ bitmaps[at - first]).sum(axis=1)
             distances = differing / (sizes[rivals] + member.n_shingles)
             possible = np.flatnonzero(distances <= allowed)
+            possible = possible[(earlier[rivals[possible]] != earlier[at]).all(axis=1)]
             closest = possible[np.argsort(distances[possible], stable=True)[:most]]
             found = (
                 (distance, member.node, tile[rival].node, member.root, tile[rival].root)
