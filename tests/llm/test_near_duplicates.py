@@ -66,8 +66,9 @@ def test_bitmaps_never_differ_more_than_their_sets():
 def test_components_of_chains_stars_and_loops(spark, many_partitions, small_batches):
     nodes = Random(0).sample(range(-500, 500), 260)
     links = list(zip(nodes[:120], nodes[1:121])) + [(max(nodes[130:]), n) for n in nodes[130:]]
+    table = spark.createDataFrame(Random(1).sample(links * 2, 2 * len(links)), "a bigint, b bigint")
 
-    roots = component_roots(spark.createDataFrame(links + links[:9], "a bigint, b bigint"))
+    roots = component_roots(table, links_per_task=10)
 
     expected = brute_force.least_reachable(nodes, links)
     assert tuples_of(roots) == sorted(pair for pair in expected.items() if pair[0] != pair[1])

@@ -1,6 +1,7 @@
 """Connected components by union-find inside tasks, with pointer jumping between them."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,22 +10,27 @@ from pyspark.sql import functions as F
 from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import materialize
 
+# About this many links are joined in one task's memory at a time.
+LINKS_PER_TASK = 500_000
 
-def component_roots(links: DataFrame) -> DataFrame:
+
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the least node that it reaches, for every node that is not a root.
 
-    ``links`` has two columns of non-null whole numbers. Each pass moves every link to its root's
-    own root, which halves long chains, and then joins the links that meet in a task. Links travel
-    by their greater end, so the root of a huge component is no hot key.
+    ``links`` has two columns of non-null whole numbers. They are first joined where they lie. Each
+    further pass moves every link to its root's own root, which halves long chains, and joins the
+    links that then meet in a task. Links travel by their greater end, so the root of a huge
+    component is no hot key.
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
-    forest = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    forest = materialize(links.select(F.greatest(*ends), F.least(*ends)).toDF("node", "root"))
+    forest = forest.coalesce(forest.count() // links_per_task + 1)
     while True:
-        by_node = forest.repartition("node").sortWithinPartitions("node", "root")
-        forest = materialize(by_node.mapInArrow(_union_find, "node bigint, root bigint"))
+        forest = materialize(forest.mapInArrow(partial(_union_find, links_per_task), forest.schema))
         if _is_flat(forest):
             return forest
-        forest = moved_up(forest, forest.groupBy("node").agg(F.min("root")))
+        jumped = moved_up(forest, forest.groupBy("node").agg(F.min("root")))
+        forest = jumped.repartition("node").sortWithinPartitions("node", "root")
 
 
 def moved_up(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -40,10 +46,10 @@ def _is_flat(forest: DataFrame) -> bool:
     return uses.where("has_root = 1 AND links > 1").count() == 0
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links, sorted by node, with stars of the same connectivity.
+def _union_find(most_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links with stars of the same connectivity, about ``most_links`` at a time.
 
-    A batch's last node may have more links in the next one, so it is carried over.
+    In links sorted by node, the greatest node so far may have more to come, so it is carried over.
     """
     parents: dict[int, int] = {}
 
@@ -53,8 +59,9 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parents[node] = node = parents.get(parent, parent)
         return node
 
-    def as_batch(stars: dict[int, int]) -> pa.RecordBatch:
-        columns = [pa.array(column, pa.int64()) for column in (stars.keys(), stars.values())]
+    def stars() -> pa.RecordBatch:
+        nodes = sorted(parents)
+        columns = [pa.array(column, pa.int64()) for column in (nodes, list(map(find, nodes)))]
         return pa.record_batch(columns, ["node", "root"])
 
     for batch in batches:
@@ -62,7 +69,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = sorted(map(find, link))
             if low != high:
                 parents[high] = low
-        stars = {node: find(node) for node in sorted(parents)}
-        parents = dict([stars.popitem()] if stars else [])
-        yield as_batch(stars)
-    yield as_batch(parents)
+        if len(parents) > most_links:
+            yield stars()[:-1]
+            parents = {max(parents): find(max(parents))}
+    yield stars()
