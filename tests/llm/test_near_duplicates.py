@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import brute_force, corpora
 from tests.support import tuples_of
-from wattyard.llm import queries, shingles
+from wattyard.llm import near_duplicates, queries, shingles
 from wattyard.llm.blocks import bounds_of, scramble
 from wattyard.llm.components import component_roots
 from wattyard.llm.near_duplicates import Similarity, drop_near_duplicates, with_near_duplicates
@@ -91,6 +91,23 @@ def test_crowds_around_the_threshold_lose_no_link(spark, small_batches, similari
     assert 20 < len({group for _, group in expected.values()}) < 120
 
 
+def test_texts_that_merely_share_a_passage_leave_their_crowded_buckets(spark, monkeypatch):
+    texts = {n: f"{corpora.prose(0, 120)} {corpora.prose(n, 40)}" for n in range(1, 300)}
+    texts |= {-n: f"{texts[n]} {corpora.prose(n + 500, 38)}" for n in range(1, 30)}
+    search, outsiders = near_duplicates.best_pairs, []
+
+    def noting(members, *others):
+        outsiders.append(members.selectExpr("max(outsiders)").first()[0] or 0)
+        return search(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "best_pairs", noting)
+    docs = corpora.documents(spark, texts.items())
+    grouped = with_near_duplicates(docs, Similarity(tile_side=2, growth=4))
+
+    assert groups_of(grouped) == brute_force.near_groups(texts, 5)
+    assert outsiders[0] > 50 and max(outsiders[1:]) <= 8
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     texts = ["a b c d e", "A  b\tc d\ne f", "a b c d x", "one", "ONE", "one one", "É", "é"]
 

@@ -4,27 +4,24 @@ Equal texts are one node. Nodes that agree in a band of their signatures share a
 groups are those that verifying every pair of every bucket would give. No bucket is capped, yet
 its pairs are never listed. Groups grow in passes, as in Borůvka's algorithm:
 
-1. Buckets that span several groups are cut into tiles of bounded size.
-2. Inside a tile, parity bitmaps rule out the pairs that cannot be similar enough. A pair that
-   shares several buckets is left to the first of them.
-3. Each group's most promising remaining pairs are verified, and their groups are joined.
+1. Buckets that span several groups are searched for promising pairs (:mod:`wattyard.llm.tiles`).
+2. Each group's best pairs are verified, and their groups are joined.
 
 The first pass allows a group one pair and a node one tile per bucket, which joins most of even a
 huge group at linear cost. The allowance then grows until a pass has held nothing back.
+
+A bucket that is still crowded after the first pass holds texts that merely share a passage. Its
+members move to buckets of their rarest shingles, where all similar ones are sure to meet again.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import chain, count, groupby, islice, pairwise
-from typing import NamedTuple
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.llm import shingles
@@ -38,14 +35,13 @@ from wattyard.llm.documents import (
     with_fields,
     with_lookup,
 )
-from wattyard.operators.ranking import top_per_key
+from wattyard.llm.tiles import best_pairs
+from wattyard.operators.sets import stack
 from wattyard.operators.skew import join_lookup
 from wattyard.plans.lineage import materialize
 
-# Every shingle of a block holds a shuffle of the signature's slots.
+# Every shingle of a block may hold a shuffle of the signature's slots.
 _BLOCK_BYTES = 1 << 18
-_ROWS_PER_BATCH = 10_000
-_PAIR = "distance double, node bigint, other bigint, root bigint, other_root bigint"
 
 
 @dataclass(frozen=True)
@@ -54,7 +50,7 @@ class Similarity:
 
     The default bands miss a pair of similarity 0.8 about five times in a million, and one of 0.9
     practically never. ``tile_side`` bounds the work of a task, and ``growth`` is the factor
-    between the allowances of two passes; neither changes the result.
+    between the allowances of two passes; neither can lose a link.
     """
 
     shingle_words: int = 5
@@ -107,25 +103,37 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = nodes.where("n_shingles > 0").selectExpr(
         "explode(buckets) AS bucket", "node", "node AS root"
     )
-    members = materialize(_in_open_buckets(members, members.withColumn("count", F.lit(1))))
+    members = _in_open_buckets(members, members.withColumn("count", F.lit(1)))
     texts = materialize(_candidate_texts(docs, nodes.join(members, "node", "semi"), similarity))
+    roots = _joined_groups(members, texts, similarity)
+
+    keys = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+    keepers = keys.groupBy("root").agg(first.alias("keeper"))
+    return join_lookup(keys, keepers, "root").select("key", "n_shingles", "keeper")
+
 
-    roots = None
+def _joined_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``root`` of every node that is linked to a lesser one."""
+
+    def recounted(moved: DataFrame) -> DataFrame:
+        stored = materialize(moved.select("bucket", "node", "root"))
+        return _in_open_buckets(stored, stored.groupBy("bucket", "root").count())
+
+    roots, side = None, similarity.tile_side
+    is_crowded = F.col("outsiders") > similarity.growth * side
     for allowance in (similarity.growth**power for power in count()):
-        pairs = materialize(_best_pairs(members, texts, similarity, allowance))
+        pairs = materialize(best_pairs(members, texts, similarity.threshold, side, allowance))
         is_allowed = F.col("rn") <= allowance
         merges = component_roots(_verified(pairs.where(is_allowed), texts, similarity))
         roots = merges if roots is None else moved_up(roots, merges).union(merges)
-        unseen = members.where(F.col("outsiders") > allowance * similarity.tile_side)
+        unseen = members.where(F.col("outsiders") > allowance * side)
         if pairs.where(~is_allowed).isEmpty() and unseen.isEmpty():
-            break
-        moved = materialize(moved_up(members.select("bucket", "node", "root"), merges))
-        members = materialize(_in_open_buckets(moved, moved.groupBy("bucket", "root").count()))
-
-    keys = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
-    keepers = keys.groupBy("root").agg(first.alias("keeper"))
-    return join_lookup(keys, keepers, "root").select("key", "n_shingles", "keeper")
+            return roots
+        members = recounted(moved_up(members, merges))
+        if allowance == 1 and not members.where(is_crowded).isEmpty():
+            spread = _by_rarest_shingles(members.where(is_crowded), texts, similarity)
+            members = recounted(stack([members.where(~is_crowded), spread]))
 
 
 def _signed_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,7 +165,27 @@ def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     # Stored, so that all members see the same choice among equally large groups.
-    return join_lookup(members, materialize(buckets.where("outsiders > 0")), "bucket")
+    return materialize(join_lookup(members, materialize(buckets.where("outsiders > 0")), "bucket"))
+
+
+def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same nodes, each in a ``bucket`` for each of its rarest shingles.
+
+    A set lacks only a small share of a similar one's shingles. So in any fixed order, the first
+    shingle that they have in common comes right after that share at the latest, in both.
+    """
+
+    def listed(block: Block) -> Sequence:
+        hashes, bounds = shingles.shingle_hashes(block, similarity.shingle_words)
+        return [pa.ListArray.from_arrays(bounds, hashes.view(np.int64))]
+
+    nodes = texts.join(members.select("node", "root").distinct(), "node")
+    sets = with_fields(nodes, per_text(listed, "hashes array<bigint>"))
+    each = materialize(sets.selectExpr("explode(hashes) AS bucket", "node", "root", "n_shingles"))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket")) - 1
+    ranked = join_lookup(each, each.groupBy("bucket").count(), "bucket").withColumn("rarer", rarer)
+    may_be_first = F.col("rarer") <= F.col("n_shingles") * (1 - similarity.threshold) + 0.5
+    return ranked.where(may_be_first & (F.col("count") > 1)).select("bucket", "node", "root")
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,96 +221,3 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     for end in ("other", "node"):
         pairs = join_lookup(pairs, texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
     return pairs.mapInArrow(verify, "root bigint, other_root bigint")
-
-
-def _best_pairs(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, allowance: int
-) -> DataFrame:
-    """Each group's most promising pairs with other groups, ranked up to one past its allowance."""
-    pairs = (
-        join_lookup(_tiled(members, similarity.tile_side, allowance), texts.drop("text"), "node")
-        .select(*_Member._fields)
-        .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "n_shingles", "node")
-        .mapInArrow(partial(_compare_tiles, similarity.threshold, allowance + 1), _PAIR)
-    )
-    return top_per_key(pairs, ["root"], ["distance", "node", "other"], allowance + 1)
-
-
-def _tiled(members: DataFrame, side: int, allowance: int) -> DataFrame:
-    """The members, once for each tile that they take part in.
-
-    A bucket is dealt into shards with at most ``allowance`` slices of outsiders each; it is seen
-    in full once one shard suffices. The slices of a shard's insiders follow those of its
-    outsiders, and a tile is a pair of slices of which one at least holds outsiders.
-    """
-    shards = F.ceil(F.col("outsiders") / (allowance * side))
-    outer = F.ceil(F.col("outsiders") / (shards * side))
-    # Insiders too few to fill a slice of their own go into those of the outsiders.
-    inner = F.floor(F.col("insiders") / (shards * side))
-    shard, spread = (F.xxhash64("bucket", "node", F.lit(salt)) for salt in (allowance, 0))
-    is_inside = F.col("root") == F.col("largest")
-    is_apart = is_inside & (inner > 0)
-    own = F.when(is_apart, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    facing = F.sequence(F.lit(0), F.when(is_apart, outer).otherwise(outer + inner) - 1)
-    tile = F.array(F.pmod(shard, shards), F.least("own", "facing"), F.greatest("own", "facing"))
-    sliced = members.withColumns({"is_inside": is_inside, "own": own})
-    return sliced.withColumn("facing", F.explode(facing)).withColumn("tile", tile)
-
-
-class _Member(NamedTuple):
-    """A node in a tile, which pairs its ``own`` slice with the one that it is ``facing``."""
-
-    bucket: int
-    tile: list[int]
-    own: int
-    facing: int
-    is_inside: bool
-    node: int
-    root: int
-    n_shingles: int
-    bands: bytes
-    bitmap: bytes
-
-
-def _compare_tiles(
-    threshold: float, most: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    members = chain.from_iterable(map(_Member, *batch.to_pydict().values()) for batch in batches)
-    tiles = (list(tile) for _, tile in groupby(members, lambda row: (row.bucket, row.tile)))
-    pairs = chain.from_iterable(_closest_pairs(tile, threshold, most) for tile in tiles)
-    while rows := list(islice(pairs, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*rows))), _PAIR.split()[::2])
-
-
-def _closest_pairs(tile: Sequence[_Member], threshold: float, most: int) -> Iterator[tuple]:
-    """For each group of outsiders in a tile sorted by size, the best pairs that bitmaps allow."""
-    bands = np.frombuffer(b"".join(row.bands for row in tile), ">i4").reshape(len(tile), -1)
-    earlier = bands[:, : np.argmax(bands[0] == tile[0].bucket >> 32)]
-    if (earlier == earlier[0]).all(axis=0).any():
-        return iter(())
-
-    sizes, roots, slices = np.array([(row.n_shingles, row.root, row.own) for row in tile]).T
-    # The share of their sizes in which similar sets may differ, with room for rounding.
-    allowed = (1 - threshold) / (1 + threshold) + 1e-9
-    starts, ends = np.searchsorted(sizes, [sizes * threshold - 0.5, sizes / threshold + 0.5])
-    outsiders = (at for at, member in enumerate(tile) if not member.is_inside)
-    best = defaultdict(list)
-    for n_bytes, places in groupby(outsiders, lambda at: len(tile[starts[at]].bitmap)):
-        places = list(places)
-        first, last = starts[places[0]], ends[places[-1]]
-        bitmaps = np.array([shingles.folded(row.bitmap, n_bytes) for row in tile[first:last]])
-        for at in places:
-            member, near = tile[at], np.arange(starts[at], ends[at])
-            rivals = near[(roots[near] != member.root) & (slices[near] == member.facing)]
-            differing = np.bitwise_count(bitmaps[rivals - first] ^ bitmaps[at - first]).sum(axis=1)
-            distances = differing / (sizes[rivals] + member.n_shingles)
-            possible = np.flatnonzero(distances <= allowed)
-            possible = possible[(earlier[rivals[possible]] != earlier[at]).all(axis=1)]
-            closest = possible[np.argsort(distances[possible], stable=True)[:most]]
-            found = (
-                (distance, member.node, tile[rival].node, member.root, tile[rival].root)
-                for distance, rival in zip(distances[closest], rivals[closest])
-            )
-            best[member.root] = list(islice(heapq.merge(best[member.root], found), most))
-    return chain.from_iterable(best.values())

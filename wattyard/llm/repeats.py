@@ -194,7 +194,8 @@ class _Sort:
         rows = []
         for part, members in parts.items():
             run = encode(sorted_run(members))
-            rows.append(dict(merge=part * width + zlib.crc32(run) % width, is_run=True, payload=run))
+            target = part * width + zlib.crc32(run) % width
+            rows.append(dict(merge=target, is_run=True, payload=run))
         if len(found):
             payload = found.joined().tobytes()
             rows.append(rows[zlib.crc32(payload) % len(rows)] | dict(is_run=False, payload=payload))
