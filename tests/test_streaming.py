@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, rows_of, settings, sql_rows, tuples_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    rows_of,
+    settings,
+    sql_rows,
+    tuples_of,
+    watching_plans,
+)
 from wattyard.sources.store import IDS_PER_BUCKET_SETTING, TableStore
 from wattyard.sources.tables import read_table
 from wattyard.streaming import conflicts, feeds, ingest, lifecycle, timeouts, totals
@@ -178,6 +186,19 @@ def test_a_batch_writes_only_what_it_changes(spark, small_dir, tmp_path, name):
     assert rows_written(store, merge, feed) == 0
 
 
+@pytest.mark.parametrize("merge", [lifecycle.track_states, conflicts.track_conflicts])
+def test_state_is_narrowed_to_a_small_batch_before_any_shuffle(spark, tmp_path, merge):
+    feed, plans = Feed(spark, tmp_path), []
+    feed.deliver(events((1, "reserved", 0), (2, "reserved", 1), (3, "paused", 0)))
+    feed.deliver(events((1, "charging", 5)))
+
+    with watching_plans(plans.append):
+        feed.run(merge)
+
+    lookups = [step for plan in plans for step in plan.splitlines() if "LeftSemi" in step]
+    assert lookups and all("BroadcastHashJoin" in step for step in lookups)
+
+
 def test_a_redelivered_extract_writes_nothing(spark, small_dir, tmp_path):
     merge = partial(ingest.merge_extract, dimensions=read_dimensions(spark, small_dir))
     extract, store = read_table(spark, small_dir, "order_extract"), TableStore(spark, str(tmp_path))

@@ -11,6 +11,14 @@ Record = dict[str, Any]
 _FILE_NAME = "record.json"
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's subfolders, without listing the files in them."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = path.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 class RecordLog:
     """Records numbered from 1 without gaps, on any file system that Spark can reach.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from wattyard.errors import ConflictError, DataError
 from wattyard.functions.numbers import quotient
 from wattyard.operators.skew import join_lookup
-from wattyard.sources.records import Record, RecordLog
+from wattyard.sources.records import Record, RecordLog, subfolders
 
 # How many consecutive ids share a bucket. A store keeps the value that it was created with.
 IDS_PER_BUCKET_SETTING = "spark.wattyard.idsPerBucket"
@@ -171,6 +171,5 @@ class TableStore:
         pieces.hint("rebalance", _BUCKET, "_piece").drop("_piece").write.parquet(
             path, partitionBy=_BUCKET
         )
-        files = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
-        parts = {file.split("/")[-2] for file in files}
+        parts = subfolders(self.spark, path)
         return {f"{folder}/{part}": int(part.removeprefix(f"{_BUCKET}=")) for part in parts}
