@@ -8,6 +8,7 @@ import pytest
 from tests.support import settings, tuples_of
 from wattyard.errors import ConflictError, DataError, JobError
 from wattyard.plans.lineage import shared_folder
+from wattyard.session import build_session
 from wattyard.sources.csv_files import read_csv, write_csv
 from wattyard.sources.fingerprints import file_fingerprints
 from wattyard.sources.records import RecordLog
@@ -129,6 +130,13 @@ def test_a_checksum_depends_on_every_byte_and_on_nothing_else(spark, tmp_path, r
         assert checksums() == found
 
 
+def test_checksums_work_in_a_session_that_was_asked_for_twice(spark, tmp_path):
+    (tmp_path / "file").write_text("abc")
+    again = build_session("the same session", {"spark.executor.memory": "1g"})
+
+    assert file_fingerprints(again, {"set": str(tmp_path)}).first().bytes == 3
+
+
 def test_a_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
