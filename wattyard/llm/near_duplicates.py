@@ -124,11 +124,10 @@ def _joined_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     is_crowded = F.col("outsiders") > similarity.growth * side
     for allowance in (similarity.growth**power for power in count()):
         pairs = materialize(best_pairs(members, texts, similarity.threshold, side, allowance))
-        is_allowed = F.col("rn") <= allowance
-        merges = component_roots(_verified(pairs.where(is_allowed), texts, similarity))
+        merges = component_roots(_verified(pairs, texts, similarity))
         roots = merges if roots is None else moved_up(roots, merges).union(merges)
         unseen = members.where(F.col("outsiders") > allowance * side)
-        if pairs.where(~is_allowed).isEmpty() and unseen.isEmpty():
+        if pairs.where("more").isEmpty() and unseen.isEmpty():
             return roots
         members = recounted(moved_up(members, merges))
         if allowance == 1 and not members.where(is_crowded).isEmpty():

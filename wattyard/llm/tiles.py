@@ -5,6 +5,7 @@ several bands is left to the bucket of the first.
 """
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.llm import shingles
@@ -21,24 +22,29 @@ from wattyard.operators.ranking import top_per_key
 from wattyard.operators.skew import join_lookup
 
 _ROWS_PER_BATCH = 10_000
-_PAIR = "distance double, node bigint, other bigint, root bigint, other_root bigint"
+_PAIR = "distance double, node bigint, other bigint, root bigint, other_root bigint, more boolean"
+
+# A group usually lies in many tiles, so each offers only this share of its allowance.
+_TILE_SHARE = 0.25
 
 
 def best_pairs(
     members: DataFrame, sketches: DataFrame, threshold: float, side: int, allowance: int
 ) -> DataFrame:
-    """Each group's most promising pairs with other groups, ranked in ``rn``.
+    """Each group's most promising pairs with other groups, at most ``allowance`` of them.
 
-    The ranks go one past the ``allowance``, which tells that a group has more.
+    ``more`` is true for at least one pair of every group that has further ones.
     """
     pairs = (
         join_lookup(_tiled(members, side, allowance), sketches, "node")
         .select(*_Member._fields)
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "n_shingles", "node")
-        .mapInArrow(partial(_compare_tiles, threshold, allowance + 1), _PAIR)
+        .mapInArrow(partial(_compare_tiles, threshold, math.ceil(allowance * _TILE_SHARE)), _PAIR)
     )
-    return top_per_key(pairs, ["root"], ["distance", "node", "other"], allowance + 1)
+    best = top_per_key(pairs, ["root"], ["distance", "node", "other"], allowance + 1)
+    overflows = F.count("*").over(Window.partitionBy("root")) > allowance
+    return best.withColumn("more", F.col("more") | overflows).where(F.col("rn") <= allowance)
 
 
 def _tiled(members: DataFrame, side: int, allowance: int) -> DataFrame:
@@ -116,5 +122,5 @@ def _closest_pairs(tile: Sequence[_Member], threshold: float, most: int) -> Iter
                 (distance, member.node, tile[rival].node, member.root, tile[rival].root)
                 for distance, rival in zip(distances[closest], rivals[closest])
             )
-            best[member.root] = list(islice(heapq.merge(best[member.root], found), most))
-    return chain.from_iterable(best.values())
+            best[member.root] = list(islice(heapq.merge(best[member.root], found), most + 1))
+    return ((*pair, len(pairs) > most) for pairs in best.values() for pair in pairs[:most])
