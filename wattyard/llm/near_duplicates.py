@@ -117,8 +117,8 @@ def _joined_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """``node`` and ``root`` of every node that is linked to a lesser one."""
 
     def recounted(moved: DataFrame) -> DataFrame:
-        stored = materialize(moved.select("bucket", "node", "root"))
-        return _in_open_buckets(stored, stored.groupBy("bucket", "root").count())
+        groups = moved.groupBy("bucket", "root").count()
+        return _in_open_buckets(moved.select("bucket", "node", "root"), groups)
 
     roots, side = None, similarity.tile_side
     is_crowded = F.col("outsiders") > similarity.growth * side
@@ -158,13 +158,16 @@ def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     A bucket's ``largest`` group are its ``insiders``, and all others its ``outsiders``.
     """
+    # A hash settles ties, so that a task that is run again makes the same choice.
+    standing = F.col("count") + F.xxhash64("root") / 2.0**64
     buckets = groups.groupBy("bucket").agg(
-        F.max_by("root", "count").alias("largest"),
+        F.max_by("root", standing).alias("largest"),
         F.max("count").alias("insiders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    # Stored, so that all members see the same choice among equally large groups.
-    return materialize(join_lookup(members, materialize(buckets.where("outsiders > 0")), "bucket"))
+    remaining = join_lookup(members, buckets.where("outsiders > 0"), "bucket")
+    # They are a small share of each partition, and would otherwise be stored as many tiny files.
+    return materialize(remaining.hint("rebalance", "node"))
 
 
 def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,7 +203,8 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity)
     bands = F.unhex(F.array_join(F.transform("buckets", upper_half), "")).alias("bands")
     texts = chosen_rows(docs, nodes.select("key", "node", "n_shingles", bands))
     sketched = with_fields(texts, per_text(sketch, "bitmap binary"))
-    return sketched.select("node", "n_shingles", "bands", "bitmap", text_bytes().alias("text"))
+    kept = sketched.select("node", "n_shingles", "bands", "bitmap", text_bytes().alias("text"))
+    return kept.hint("rebalance", "node")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
