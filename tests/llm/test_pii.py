@@ -43,6 +43,15 @@ def shape(text: str) -> str:
         ("ipv6", "host ", "2001:db8::8a2e:7334"),
         ("secret", 'token = "', "0123456789abcdef0123"),
         ("secret", "id AKIA", "MADEUPMADEUPMADE"),
+        ("secret", "access_key=", "MadeUp/0123456789+abc"),
+        ("secret", "password: ", "made!Up&4tests#1"),
+        ("secret", "Bearer ", "0MadeUp0123456789MadeUp"),
+        ("secret", "token=eyJ", "MadeUpHeader012345.MadeUpClaims.MadeUp_signature"),
+        ("phone", "Tel.: ", "020 7946 0958"),
+        ("ipv4", "host ", "192.000.002.017"),
+        ("ipv6", "host ", "2001:0DB8:0:0:0:0:00:1"),
+        ("mac", "device ", "00:00:5E:00:53:AF"),
+        ("mac", "device ", "00-00-5e-00-53-af"),
     ],
 )
 def test_an_identifier_is_found_and_its_surrogate_is_of_the_same_kind(kind, before, written):
@@ -66,6 +75,8 @@ def test_lookalikes_are_left_alone():
     text = (
         "Apache License, Version 2.0. On 2024-01-15 at 12:30:45, build 1.2.3.4.5 cost 1234567.89;"
         " the password: something, std::vector, @home, ISBN 9780306406158. Ask Paul about it."
+        " Bearer Certificates, https://example.org:8080/a@b, call 2024-01-15 12 times. Hello World!"
+        " Wrong password: forgotten? Peter The Great, my name is unknown, 100 200 3000 units."
     )
 
     assert found(text) == []
@@ -83,6 +94,53 @@ def test_names_are_found_by_title_or_given_name_and_then_everywhere():
     assert found("王芳女士来了，王芳走了") == [(SURNAME, "王"), (FEMALE, "芳")] * 2
 
 
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("Mary J. Smith and Dr. A. B. Jones", "Mary Smith Jones"),
+        ("Peter van der Berg met Sarah O'Brien", "Peter Berg Sarah Brien"),
+        ("John Quincy Doe spoke. Doe left.", "John Quincy Doe Doe"),
+        ("Dear John, ask Miss Jones", "John Jones"),
+        ("My name is Priya Raman. Call me Priya.", "Priya Raman Priya"),
+        ("Mary Smith And The Sea. The End", "Mary Smith"),
+        ("Smith thanked the Dr", ""),
+        ("my name is ", ""),
+    ],
+)
+def test_a_name_is_found_whole_and_no_further(text, parts):
+    assert [written for _, written in found(text)] == parts.split()
+
+
+def test_credentials_are_found_in_addresses_and_key_files():
+    body = "MadeUp0123456789MadeUp+/\nMadeUp=="
+
+    assert found("db://app:m4de.up@db.example.org/x") == [("secret", "m4de.up")]
+    assert found("cache://:m4de-up@localhost") == [("secret", "m4de-up")]
+    assert found(f"PRIVATE KEY-----\n{body}\n-----END") == [("secret", body)]
+
+
+@pytest.mark.parametrize("attempt", [0, 1, 16])
+@pytest.mark.parametrize(
+    "spellings",
+    ["2001:db8::1 2001:0DB8:0:0:0:0:0:1 2001:db8:0::0:0001", "192.0.2.7 192.000.002.007"],
+)
+def test_all_spellings_of_an_address_become_one_address(spellings, attempt):
+    ((kind, value),) = {(one.kind, one.value) for one in find_mentions(spellings, GIVEN_NAMES)}
+    surrogate = propose(KEY, kind, value, "", attempt)
+
+    rewritten = [spell_like(written, kind, surrogate) for written in spellings.split()]
+
+    read_back = [one.value for one in find_mentions(" ".join(rewritten), GIVEN_NAMES)]
+    assert read_back == [surrogate] * len(rewritten)
+
+
+def test_a_key_is_one_entity_with_or_without_a_label():
+    key = "ghp_MadeUp0123456789MadeUp"
+    text = f"{key} token={key} Bearer {key} password: {key} https://me:{key}@localhost"
+
+    assert found(text) == [("secret", key.removeprefix("ghp_"))] * 5
+
+
 def test_names_keep_their_gender_and_script():
     for name in ("mary", "john", "ольга", "иван", "ελένη"):
         surrogate = propose(KEY, "name", name, GIVEN_NAMES[name], 0)

@@ -2,31 +2,53 @@
 
 Mentions of one entity have the same ``value`` however they are spaced or capitalised. Names are
 found word by word, so that "Mary Smith", "Mrs Smith" and a later "Smith" stay one person. A name
-needs a title or a known given name; others go unnoticed.
+needs a title, an introduction or a known given name; others go unnoticed.
 """
 
 import ipaddress
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
 
-from wattyard.llm.names import HAN_CHARACTERS, HAN_TITLES, SURNAME, TITLES
+from wattyard.llm.names import (
+    FUNCTION_WORDS,
+    GREETINGS,
+    HAN_CHARACTERS,
+    HAN_TITLES,
+    INTRODUCTIONS,
+    PARTICLES,
+    SURNAME,
+    TITLES,
+)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _LETTER = r"\p{Latin}\p{Cyrillic}\p{Greek}"
+_ASSIGNED = r"""["']?[ ]?[=:][ ]?["']?"""
+_URL_USER = r"://[^\s:/@]{0,64}:"
+_PASSWORD = r"[A-Za-z0-9_+/!#$%&*?@^~=-]"
+_DOTTED_PARTS = r"(?:\.[A-Za-z0-9_-]{8,})*"
+_PHONE_LABEL = r"\b(?i:call|fax|mobile|phone|tel|telefon|telephone)\.?:?[ ]"
+
+# The public prefixes of access keys and web tokens. They stay, wherever the key stands.
+_ISSUER = r"\b(?:AKIA|gh[oprsu]_|sk-|xox[abp]-|eyJ)(?=[A-Za-z0-9][A-Za-z0-9_-]{15})"
 
 # For each kind, in order of precedence: a cheap cue that every match contains, and the pattern.
 PATTERNS = {
     "secret": (
-        r"[=:]|AKIA|gh._|sk-|xox.-",
-        r"""(?i:token|secret|password|passwd|api[_-]?key)["']?[ ]?[=:][ ]?["']?
-                \K(?![a-z]+\b)[A-Za-z0-9_+/-]{8,}
-            | \b(?:AKIA|gh[oprsu]_|sk-|xox[abp]-)\K[A-Za-z0-9][A-Za-z0-9_-]{15,}""",
+        r"[=:]|AKIA|gh._|sk-|xox.-|eyJ|Bearer|KEY-",
+        rf"""{_ISSUER}\K[A-Za-z0-9_-]+{_DOTTED_PARTS}
+            | (?:(?i:token|secret|(?:api|access|secret)[_-]?key){_ASSIGNED}|Bearer[ ](?=\S{{20}}))
+                \K(?!{_ISSUER}|[a-z]+\b)[A-Za-z0-9_+/-]{{8,}}{_DOTTED_PARTS}
+            | (?i:password|passwd){_ASSIGNED}
+                \K(?!{_ISSUER}|[a-z]+[!?]?(?!{_PASSWORD})){_PASSWORD}{{8,}}
+            | {_URL_USER}\K(?!{_ISSUER})[[!-~]--[/@]]{{1,128}}(?=@)
+            | PRIVATE[ ]KEY-----\r?\n\K[A-Za-z0-9+/=]{{16,}}(?:\r?\n[A-Za-z0-9+/=]+(?=[\r\n]))*""",
     ),
     "email": (
         "@",
-        rf"""(?<![{_LETTER}\d_])[{_LETTER}\d_][{_LETTER}\d_.+-]{{0,63}}
+        rf"""(?<![{_LETTER}\d_]|{_URL_USER})[{_LETTER}\d_][{_LETTER}\d_.+-]{{0,63}}
             @(?:[{_LETTER}\d-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}""",
     ),
     "iban": (r"[A-Z]\d\d", r"\b[A-Z]{2}\d\d(?:[ ]?[A-Z\d]{4}){3,7}(?:[ ]?[A-Z\d]{1,3})?\b"),
@@ -37,12 +59,17 @@ PATTERNS = {
     "ssn": (r"\d-", r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)"),
     "ipv4": (r"\d\.\d", rf"(?<!\d\.?){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     "ipv6": (":", r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])"),
+    "mac": (
+        r"[:-]..[:-]",
+        r"(?i)(?<![\w:-])[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}(?![:-]?\w)",
+    ),
     "phone": (
         r"\d\d",
-        r"""(?<!\d)(?:
-              (?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4}
-            | \+\d(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d
-            | 1[3-9]\d{9}
+        rf"""(?<!\d)(?:
+              (?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ ]?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}
+            | \+\d(?:[ .-]?\(?\d\)?){{6,13}}[ .-]?\d
+            | 1[3-9]\d{{9}}
+            | \d(?<={_PHONE_LABEL}\d)(?:[ /]?\d){{8,11}}
         )(?!\d)""",
     ),
 }
@@ -50,12 +77,22 @@ PATTERNS = {
 # These last digits identify a phone, with or without its country and trunk prefix.
 PHONE_DIGITS = 9
 
-_ANY_CUE = regex.compile(r"[0-9@=:_-]|AKIA")
+# A name ends this many words after its last sure start. Hyphenated parts count as one.
+MAX_NAME_WORDS = 3
+
+_ANY_CUE = regex.compile(r"[0-9@=:_-]")
+_CUE_WORDS = ("AKIA", "eyJ", "Bearer")
 _RULES = {
     kind: [regex.compile(part.replace(r"\d", "[0-9]"), regex.VERBOSE | regex.V1) for part in parts]
     for kind, parts in PATTERNS.items()
 }
 _CAPITALISED = regex.compile(r"\p{Lu}(?<!\p{L}.)\p{L}+")
+_INTRODUCTION = regex.compile(r"(?i)\b\L<phrases> ", phrases=INTRODUCTIONS)
+# What may stand between the capitalised words of a name: initials, particles, and O' or d'.
+_WITHIN_NAME = regex.compile(
+    r" (?:\p{Lu}\. ?){0,3}(?:\L<particles> ){0,2}(?:[ODd]['’])?", particles=PARTICLES
+)
+_NO_NAMES = FUNCTION_WORDS | TITLES.keys()
 _HAN_NAME = regex.compile(
     rf"([{HAN_CHARACTERS[SURNAME]}])(\p{{Han}}{{0,2}}?)({'|'.join(HAN_TITLES)})"
 )
@@ -94,7 +131,7 @@ def iban_remainder(iban: str) -> int:
 
 
 def _identifiers(text: str) -> Iterator[Mention]:
-    if not _ANY_CUE.search(text):
+    if not (_ANY_CUE.search(text) or any(word in text for word in _CUE_WORDS)):
         return
     for kind, (cue, pattern) in _RULES.items():
         for match in pattern.finditer(text) if cue.search(text) else ():
@@ -115,9 +152,13 @@ def _value(kind: str, written: str) -> str | None:
             return compact if len(compact) == 16 or luhn_remainder(compact) == 0 else None
         case "ssn" | "phone":
             return compact[-PHONE_DIGITS:]
+        case "mac":
+            return compact
+        case "ipv4":
+            return ".".join(str(int(octet)) for octet in written.split("."))
         case "ipv6":
             try:
-                ipaddress.IPv6Address(written)
+                return ipaddress.IPv6Address(written).exploded
             except ValueError:
                 return None
     return written.lower()
@@ -125,25 +166,45 @@ def _value(kind: str, written: str) -> str | None:
 
 def _spelled_names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
     """Every capitalised use of a word that is part of a name somewhere in the text."""
+    sorts = _name_parts(text, given_names)
+    for word in _CAPITALISED.finditer(text) if sorts else ():
+        if (value := word[0].lower()) in sorts:
+            yield Mention(*word.span(), "name", value, sorts[value])
+
+
+def _name_parts(text: str, given_names: Mapping[str, str]) -> dict[str, str]:
+    """The words of the names in a text, in lower case, each with its sort."""
     values = [word.lower() for word in _CAPITALISED.findall(text)]
-    if TITLES.keys().isdisjoint(values) and given_names.keys().isdisjoint(values):
-        return
+    introduced = _introduced_places(text)
+    if not introduced and all(cues.keys().isdisjoint(values) for cues in (TITLES, given_names)):
+        return {}
     words = list(_CAPITALISED.finditer(text))
-    gaps = [text[word.end() : following.start()] for word, following in zip(words, words[1:])]
-    gaps += ["", ""]
-    sorts = {}
+    # The empty gap stands both after the last word and before the first.
+    gaps = [text[word.end() : following.start()] for word, following in pairwise(words)] + [""]
+    sorts, room = {}, 0
     for at, value in enumerate(values):
-        if value in TITLES and gaps[at] in (" ", ". "):
-            sorts.setdefault(values[at + 1], TITLES[value] if gaps[at + 1] == " " else None)
-            if gaps[at + 1] == " ":
-                sorts.setdefault(values[at + 2])
-        elif (value in given_names and gaps[at] == " ") or (value in sorts and gaps[at] == "-"):
-            sorts.setdefault(value)
-            sorts.setdefault(values[at + 1])
-    for word, value in zip(words, values):
-        if value in sorts and value not in TITLES:
-            sort = given_names.get(value) or sorts[value] or SURNAME
-            yield Mention(*word.span(), "name", value, sort)
+        before, gap = values[at - 1], gaps[at - 1]
+        goes_on = _WITHIN_NAME.fullmatch(gaps[at]) and values[at + 1] not in _NO_NAMES
+        is_titled = before in TITLES and _WITHIN_NAME.fullmatch(gap.removeprefix("."))
+        is_known = value in given_names and (goes_on or (before in GREETINGS and gap == " "))
+        if value in _NO_NAMES:
+            room = 0
+        elif is_titled or is_known or words[at].start() in introduced:
+            room = MAX_NAME_WORDS
+        elif gap != "-":
+            room = room - 1 if _WITHIN_NAME.fullmatch(gap) else 0
+        if room > 0:
+            told = TITLES[before] if is_titled and goes_on else None
+            sorts.setdefault(value, given_names.get(value) or told or SURNAME)
+    return sorts
+
+
+def _introduced_places(text: str) -> set[int]:
+    """Where the words start that follow an introduction."""
+    lowered = text.lower()
+    if not any(phrase in lowered for phrase in INTRODUCTIONS):
+        return set()
+    return {match.end() for match in _INTRODUCTION.finditer(text)}
 
 
 def _han_names(text: str) -> Iterator[Mention]:

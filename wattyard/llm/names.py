@@ -49,11 +49,24 @@ SCRIPTS = {
 
 # Titles that stand before a name, with the gender that they tell, if any.
 TITLES = {
-    **dict.fromkeys("mrs ms frau mme mlle madame sra señora госпожа κυρία".split(), FEMALE),
+    **dict.fromkeys("mrs ms miss frau mme mlle madame sra señora госпожа κυρία".split(), FEMALE),
     **dict.fromkeys("mr herr monsieur sr señor господин κύριος".split(), MALE),
     **dict.fromkeys("dr prof".split()),
 }
 
+# Phrases after which any name may stand, and words after which a given name may stand alone.
+INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "m'appelle", "me llamo", "меня зовут")
+GREETINGS = frozenset("dear hello hi thanks hallo liebe lieber bonjour cher chère hola".split())
+
+# Lower-case words that stand inside names.
+PARTICLES = tuple("bin da de del den der di du la le van von".split())
+
+# Words that are capitalised in headings and at the start of sentences, and are no part of a name.
+FUNCTION_WORDS = frozenset(
+    """and are as at but by for from had has in is it of on or said says she that the then they this
+    was we were when who with""".split()
+)
+
 # Endings of Russian and Greek surnames that tell the bearer's gender.
 GENDERED_ENDINGS = tuple("ова ева ина ская ов ев ин ский ου ος ης".split())
 

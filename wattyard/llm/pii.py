@@ -35,9 +35,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and add ``n_entities`` and the sorted distinct ``entity_kinds`` replaced.
 
-    The kinds are card, email, iban, ipv4, ipv6, name, phone, secret and ssn. ``given_names`` maps
-    lower-case names to female or male. Texts without a mention, null ones too, stay as they are.
-    Every row is returned with its whole text, so ids may be null or repeated, and no rows give
+    The kinds are card, email, iban, ipv4, ipv6, mac, name, phone, secret and ssn. ``given_names``
+    maps lower-case names to female or male. Texts without a mention, null ones too, stay as they
+    are. Every row is returned with its whole text, so ids may be null or repeated, and no rows give
     none. Columns with the added names are replaced, and all others pass through.
     """
     if not key:

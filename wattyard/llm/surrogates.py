@@ -7,6 +7,7 @@ task and run, and cannot be linked to the entity without the key.
 import hmac
 import string
 import unicodedata
+from ipaddress import IPv6Address
 from random import Random
 
 from wattyard.llm.entities import iban_remainder, luhn_remainder
@@ -15,7 +16,7 @@ from wattyard.llm.names import GENDERED_ENDINGS, HAN_CHARACTERS, SCRIPTS, SURNAM
 # After this many collisions, a format is taken to be full and surrogates grow by a character.
 ATTEMPTS_PER_LENGTH = 16
 
-_COMPACT_KINDS = {"card", "iban", "phone", "ssn"}
+_COMPACT_KINDS = {"card", "iban", "mac", "phone", "ssn"}
 
 
 def propose(key: bytes, kind: str, value: str, sort: str, attempt: int) -> str:
@@ -42,7 +43,11 @@ def propose(key: bytes, kind: str, value: str, sort: str, attempt: int) -> str:
             widths = {1: (1, 10), 2: (10, 100), 3: (100, 224)} if not growth else {}
             octets = (random.randrange(*widths.get(len(old), (256,))) for old in value.split("."))
             return ".".join(map(str, octets)) + extra[1:]
-        case "ipv6" | "secret":
+        case "ipv6":
+            # Zeros that may be left out stay, so every spelling of an address fits its surrogate.
+            sizes = (16 ** (4 if growth else len(old.lstrip("0"))) for old in value.split(":"))
+            return ":".join(f"{random.randrange(size // 16, size):04x}" for size in sizes)
+        case "mac" | "secret":
             return _token(random, value) + extra
     return _alike(random, value) + extra
 
@@ -51,17 +56,32 @@ def spell_like(written: str, kind: str, surrogate: str) -> str:
     """The surrogate with the separators and capitals of the mention that it replaces."""
     if kind in _COMPACT_KINDS:
         # Filled from the right, so that a phone's country code stays.
-        unused, spelled = list(surrogate.upper()), []
+        unused, spelled = list(surrogate if written.islower() else surrogate.upper()), []
         for character in reversed(written):
             spelled.append(unused.pop() if character.isalnum() and unused else character)
         return "".join([*unused, *reversed(spelled)])
     if kind == "secret":
         return surrogate
+    if kind == "ipv4":
+        octets = zip(written.split("."), surrogate.split("."))
+        return ".".join(new.zfill(len(old)) if old[0] == "0" else new for old, new in octets)
+    if kind == "ipv6":
+        surrogate = _shortened_like(written, surrogate)
     if written.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if written[0].isupper() else surrogate
 
 
+def _shortened_like(written: str, address: str) -> str:
+    """A full IPv6 address without the digits that ``written`` leaves out, if those are zeros."""
+    old, new = written.split(":"), address.split(":")
+    if "" in old:
+        gap = old.index("")
+        del new[gap : gap + len(new) - len(old)]
+    shortened = ":".join(group[4 - len(part) :] for part, group in zip(old, new))
+    return shortened if IPv6Address(shortened) == IPv6Address(address) else address
+
+
 def _generator(key: bytes, *parts: object) -> Random:
     return Random(hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256"))
 
