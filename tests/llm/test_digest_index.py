@@ -1,5 +1,8 @@
 """Exact deduplication within and across deliveries."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import corpora
@@ -58,6 +61,44 @@ def test_the_index_is_merge_joined_by_its_buckets(spark, tmp_path):
     assert appending.count("Exchange") == 1
 
 
+def test_compaction_leaves_a_sorted_file_per_bucket_and_changes_no_answer(
+    spark, tmp_path, monkeypatch
+):
+    index = DigestIndex(spark, str(tmp_path), buckets=3)
+
+    def deliver(first: int) -> list[tuple]:
+        docs = corpora.documents(spark, [(n, str(n)) for n in range(first, first + 40)])
+        return tuples_of(drop_exact_duplicates(docs, index, str(first)), "doc_id")
+
+    answers = [deliver(0), deliver(20)]
+    with monkeypatch.context() as patch, pytest.raises(ConflictError):
+        patch.setattr(RecordLog, "create", lambda *_: False)
+        deliver(40)
+
+    plans = []
+    with watching_plans(plans.append):
+        files = list(Path(index.compact()).glob("*.parquet"))
+
+    buckets = [pq.read_table(file)["digest"].to_pylist() for file in files]
+    assert len(buckets) == 3 and sum(map(len, buckets)) == 60
+    assert all(digests == sorted(digests) for digests in buckets)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert [deliver(0), deliver(20)] == answers
+    assert deliver(40) == [(number,) for number in range(60, 80)]
+
+
+def test_a_compaction_does_not_lose_a_delivery_that_overtakes_it(spark, tmp_path, monkeypatch):
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    index.compact()
+    index.add(corpora.documents(spark, [(1, "a")]), "overtaking")
+
+    with monkeypatch.context() as patch, pytest.raises(ConflictError):
+        patch.setattr(RecordLog, "last_number", lambda _: 2)
+        index.compact()
+
+    assert drop_exact_duplicates(corpora.documents(spark, [(2, "a")]), index, "next").isEmpty()
+
+
 def test_odd_rows(spark, tmp_path):
     docs = corpora.with_clashes(corpora.documents(spark, corpora.odd_rows()), "kept", "attempt")
     index = DigestIndex(spark, str(tmp_path))

@@ -2,14 +2,14 @@
 
 The index is a Parquet table of text digests, bucketed and sorted by digest. A delivery is reduced
 to its distinct digests, these are anti-joined to the index by a sort-merge join, and the new ones
-are appended. The index is never shuffled or rewritten, and no text enters these steps.
+are appended. The index is never shuffled, and no text enters these steps.
 
 Texts are equal if their bytes are; null counts as empty. A text's first delivery keeps it, under
 its largest ``doc_id`` there. A null id is the smallest.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from wattyard.errors import ConflictError, DataError
 from wattyard.llm.documents import chosen_rows, row_key, text_digest, with_lookup
 from wattyard.plans.lineage import materialize
-from wattyard.sources.records import RecordLog
+from wattyard.sources.records import Record, RecordLog
+
+# The subfolder that holds the digests until the log names another.
+_FIRST_FILES = "digests"
 
 
 class DigestIndex:
@@ -58,35 +61,57 @@ class DigestIndex:
         if deliveries[delivery]["content"] != content:
             raise DataError(f"delivery {delivery} was indexed before with other documents")
         attempt = deliveries[delivery]["attempt"]
-        attempts = [entry["attempt"] for entry in deliveries.values()]
+        extended = record | {"deliveries": deliveries}
 
         # Partitioned like the index, the delivery meets it bucket by bucket.
         texts = texts.repartition(self.buckets, "digest")
         if delivery not in record["deliveries"]:
-            unseen = texts.join(self._entries(attempts), "digest", "left_anti")
-            with self._catalog_table() as table:
-                unseen.select("digest", "keep_id", F.lit(attempt)).write.insertInto(table)
-            if not self._log.create(version + 1, record | {"deliveries": deliveries}):
-                raise ConflictError(f"{self._folder} was changed by another run")
+            unseen = texts.join(self._entries(extended), "digest", "left_anti")
+            self._append(unseen.withColumn("attempt", F.lit(attempt)), version + 1, extended)
         return (
             texts.drop("keep_id")
-            .join(self._entries(attempts), "digest")
+            .join(self._entries(extended), "digest")
             .withColumn("is_new", F.col("attempt") == attempt)
             .select("digest", "keep_id", "group_size", "is_new")
         )
 
-    def _entries(self, attempts: Iterable[str]) -> DataFrame:
-        with self._catalog_table() as table:
-            return self._spark.table(table).where(F.col("attempt").isin(*attempts)).hint("merge")
+    def compact(self) -> str:
+        """Rewrite each bucket as one sorted file, without a shuffle, and return their new folder.
+
+        Every delivery adds a file to each bucket, so run this now and then. It sheds the rows of
+        failed attempts and changes no answer. Earlier folders stay for jobs that still read them.
+        Of a compaction and a delivery that overlap, the later to finish fails and can be run again.
+        """
+        version = self._log.last_number()
+        record = self._log.read(version)
+        compacted = record | {"files": f"{_FIRST_FILES}-{uuid.uuid4().hex}"}
+        # Digests are distinct already. Grouping by them makes Spark read each bucket in one task.
+        self._append(self._entries(record).dropDuplicates(["digest"]), version + 1, compacted)
+        return self._location(compacted)
+
+    def _append(self, entries: DataFrame, version: int, record: Record) -> None:
+        """Write ``entries`` to the folder of ``record``, then make them count by logging it."""
+        with self._catalog_table(record) as table:
+            entries.select("digest", "keep_id", "attempt").write.insertInto(table)
+        if not self._log.create(version, record):
+            raise ConflictError(f"{self._folder} was changed by another run")
+
+    def _entries(self, record: Record) -> DataFrame:
+        attempts = [entry["attempt"] for entry in record["deliveries"].values()]
+        with self._catalog_table(record) as table:
+            return self._spark.table(table).where(F.col("attempt").isin(attempts)).hint("merge")
+
+    def _location(self, record: Record) -> str:
+        return f"{self._folder}/{record.get('files', _FIRST_FILES)}"
 
     @contextmanager
-    def _catalog_table(self) -> Iterator[str]:
+    def _catalog_table(self, record: Record) -> Iterator[str]:
         """A short-lived name for the files, since only the catalog can tell Spark of buckets.
 
         The table is external, so dropping the name leaves the files alone.
         """
         name = f"digest_index_{uuid.uuid4().hex}"
-        location = f"{self._folder}/digests".replace("\\", "\\\\").replace("'", "\\'")
+        location = self._location(record).replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
             f"""CREATE TABLE {name} (digest binary, keep_id bigint, attempt string) USING parquet
                 CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
