@@ -63,9 +63,22 @@ def test_a_sentencepiece_vocabulary_falls_back_on_a_word_mark_and_bytes():
     assert [automaton.count(word.encode()) for word in ("the", "\U000f0000")] == [1, 5]
 
 
+def test_a_tokenizer_file_gives_the_same_pieces_as_its_other_forms(tmp_path):
+    numbers = {"[UNK]": 0, "é": 1, "++é": 2}
+    tokenizer = Tokenizer(models.WordPiece(numbers, continuing_subword_prefix="++"))
+    tokenizer.add_special_tokens(["[UNK]"])
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+
+    pieces = frozenset(["é".encode()])
+    assert load_vocabulary(tmp_path / "tokenizer.json") == Vocabulary(pieces, pieces)
+    assert public_vocabulary("byte_bpe_50k.json") == public_vocabulary("byte_bpe_50k.tiktoken")
+
+
 def test_unusable_vocabularies_are_refused():
     with pytest.raises(ValueError, match="is not a"):
-        load_vocabulary("merges.json")
+        load_vocabulary("merges.bpe")
+    with pytest.raises(ValueError, match="where words start"):
+        public_vocabulary("word_bpe_49k.json")
     with pytest.raises(ValueError, match="may have"):
         LongestMatchAutomaton(Vocabulary({bytes(MAX_VOCABULARY_BYTES + 1)}, frozenset()))
 

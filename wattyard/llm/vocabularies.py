@@ -1,6 +1,7 @@
 """Word-piece vocabularies, read from the files of existing tokenizers."""
 
 import base64
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,20 +22,24 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
-    """Read a word-piece list (.txt), a rank file (.tiktoken) or a SentencePiece model (.model)."""
+    """Read a word-piece list (.txt), a word-piece or byte-level tokenizer (.json), a rank file
+    (.tiktoken) or a SentencePiece model (.model).
+    """
     path = Path(path)
     if path.suffix == ".txt":
         return from_word_pieces(path.read_bytes().split())
+    if path.suffix == ".json":
+        return _from_tokenizer(path)
     if path.suffix == ".tiktoken":
         return from_spaced_pieces(map(base64.b64decode, path.read_bytes().split()[::2]))
     if path.suffix == ".model":
         return from_spaced_pieces(_sentence_pieces(path))
-    raise ValueError(f"{path} is not a .txt, .tiktoken or .model vocabulary")
+    raise ValueError(f"{path} is not a .txt, .json, .tiktoken or .model vocabulary")
 
 
-def from_word_pieces(pieces: Iterable[bytes]) -> Vocabulary:
-    """From pieces that start with ``##`` if they continue a word."""
-    marked, plain = _split_by_mark(pieces, CONTINUATION_MARK)
+def from_word_pieces(pieces: Iterable[bytes], mark: bytes = CONTINUATION_MARK) -> Vocabulary:
+    """From pieces that start with ``mark`` if they continue a word."""
+    marked, plain = _split_by_mark(pieces, mark)
     return Vocabulary(initial=plain, continuing=marked - {b""})
 
 
@@ -50,6 +55,25 @@ def _split_by_mark(pieces: Iterable[bytes], mark: bytes) -> tuple[frozenset, fro
     return frozenset(piece.removeprefix(mark) for piece in marked), pieces - marked
 
 
+def _from_tokenizer(path: Path) -> Vocabulary:
+    """The pieces of a tokenizer file, without its special tokens. Its normaliser is not applied."""
+    tokenizer = json.loads(path.read_bytes())
+    model, decoder = (tokenizer.get(part) or {} for part in ("model", "decoder"))
+    is_word_piece = "max_input_chars_per_word" in model
+    is_byte_level = decoder.get("type") == "ByteLevel" and not model.get("end_of_word_suffix")
+    if not (is_word_piece or is_byte_level):
+        raise ValueError(f"{path} is not a tokenizer whose pieces tell where words start")
+    special = {token["content"] for token in tokenizer["added_tokens"] if token["special"]}
+    pieces = model["vocab"].keys() - special
+    if is_word_piece:
+        mark = model["continuing_subword_prefix"].encode()
+        return from_word_pieces(map(str.encode, pieces), mark)
+    # Byte-level pieces write the bytes without a visible Latin-1 character from U+0100 on.
+    invisible = (code for code in range(256) if not chr(code).isprintable() or chr(code) == " ")
+    restored = dict(enumerate(invisible, 0x100))
+    return from_spaced_pieces(piece.translate(restored).encode("latin-1") for piece in pieces)
+
+
 def _sentence_pieces(path: Path) -> Iterable[bytes]:
     from sentencepiece import SentencePieceProcessor
 
