@@ -1,5 +1,6 @@
 """Signatures follow the published algorithm, and groups equal those of comparing all pairs."""
 
+from itertools import count
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tests.llm import brute_force, corpora
 from tests.support import tuples_of
 from wattyard.llm import near_duplicates, queries, shingles
-from wattyard.llm.blocks import bounds_of, scramble
+from wattyard.llm.blocks import Block, bounds_of, scramble
 from wattyard.llm.components import component_roots
 from wattyard.llm.near_duplicates import Similarity, drop_near_duplicates, with_near_duplicates
 
@@ -28,6 +29,17 @@ def groups_of(result) -> dict[int, tuple[int, int]]:
     return {row[0]: row[1:] for row in tuples_of(result, "doc_id", "n_shingles", "component_id")}
 
 
+def sharing_the_first_band(endings: list[str], similarity: Similarity) -> dict[int, str]:
+    """Texts with one opening that all agree in band 0, so that no other bucket offers a pair."""
+    for seed in count(100):
+        texts = [f"{corpora.prose(seed, 300)} {ending}" for ending in endings]
+        block = Block("".join(texts).encode(), bounds_of(list(map(len, texts))))
+        hashes, bounds = shingles.shingle_hashes(block, similarity.shingle_words)
+        slots = shingles.super_min_hash(hashes, bounds, similarity.bands * similarity.band_rows)
+        if len(set(shingles.band_keys(slots, similarity.bands)[:, 0])) == 1:
+            return dict(enumerate(texts))
+
+
 def test_stopping_early_gives_the_signature_of_complete_shuffles():
     size, bounds = 16, bounds_of([1, 0, 3, 40, 200])
     hashes = random_hashes(0, bounds[-1])
@@ -91,6 +103,28 @@ def test_crowds_around_the_threshold_lose_no_link(spark, small_batches, similari
     assert 20 < len({group for _, group in expected.values()}) < 120
 
 
+def test_two_tight_pairs_are_joined_by_their_looser_link(spark):
+    endings = [f"{corpora.prose(pair, 25)} end{n}" for pair in (1, 2) for n in range(2)]
+    texts = sharing_the_first_band(endings, Similarity())
+
+    grouped = with_near_duplicates(corpora.documents(spark, texts.items()))
+
+    expected = brute_force.near_groups(texts, 5)
+    assert {group for _, group in expected.values()} == {0}
+    assert groups_of(grouped) == expected
+
+
+def test_one_text_bridges_two_large_groups(spark):
+    endings = [f"{corpora.prose(group, 50)} end{n}" for group in (1, 2) for n in range(12)]
+    texts = sharing_the_first_band([*endings, ""], Similarity())
+    docs = corpora.documents(spark, texts.items())
+
+    unbridged = brute_force.near_groups({n: texts[n] for n in range(24)}, 5)
+    assert {group for _, group in unbridged.values()} == {0, 12}
+    assert groups_of(with_near_duplicates(docs)) == brute_force.near_groups(texts, 5)
+    assert tuples_of(drop_near_duplicates(docs), "doc_id") == [(0,)]
+
+
 def test_texts_that_merely_share_a_passage_leave_their_crowded_buckets(spark, monkeypatch):
     texts = {n: f"{corpora.prose(0, 120)} {corpora.prose(n, 40)}" for n in range(1, 300)}
     texts |= {-n: f"{texts[n]} {corpora.prose(n + 500, 38)}" for n in range(1, 30)}

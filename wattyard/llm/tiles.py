@@ -117,7 +117,8 @@ def _closest_pairs(tile: Sequence[_Member], threshold: float, most: int) -> Iter
             distances = differing / (sizes[rivals] + member.n_shingles)
             possible = np.flatnonzero(distances <= allowed)
             possible = possible[(earlier[rivals[possible]] != earlier[at]).all(axis=1)]
-            closest = possible[np.argsort(distances[possible], stable=True)[:most]]
+            # One pair beyond those offered shows that the group has more, and needs another pass.
+            closest = possible[np.argsort(distances[possible], stable=True)[: most + 1]]
             found = (
                 (distance, member.node, tile[rival].node, member.root, tile[rival].root)
                 for distance, rival in zip(distances[closest], rivals[closest])
