@@ -36,6 +36,33 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, small_batches, order):
         assert 1 / row["score"] == pytest.approx(1 + 2 ** -abs(bits["en"] - bits["de"]))
 
 
+def test_stray_labels_cost_a_language_none_of_its_grams(spark):
+    training, text = corpora.prose(1, 6_000), corpora.prose(2, 40)
+    strays = [(n, "?", f"stray{n}") for n in range(500)]
+    model = train_languages(corpora.documents(spark, [(-1, training, "xx"), *strays]))
+
+    [row] = rows_of(with_language(corpora.numbered(spark, [text]), model))
+
+    assert row["code_bits"] == pytest.approx(brute_force.ppm_bits([training], text, 4))
+
+
+@pytest.mark.parametrize("order, shard_grams", [(2, 100), (6, 200)])
+def test_a_sharded_model_codes_like_a_plain_coder(spark, order, shard_grams):
+    texts = ["the dog is", "die Katze ist schön", "Zürich 字", "t", "t", "", None]
+    docs = corpora.with_clashes(corpora.numbered(spark, texts), "score")
+    model = train_languages(samples(spark), order, shard_grams=shard_grams)
+
+    rows = sorted(corpora.untouched(with_language(docs, model)), key=lambda row: row["doc_id"])
+
+    assert model.n_shards > 1
+    assert [(row["lang_pred"], row["code_bits"]) for row in rows[5:]] == [("und", None)] * 2
+    for row in rows[:5]:
+        bits = {lang: brute_force.ppm_bits(SAMPLES[lang], row["text"], order) for lang in SAMPLES}
+        assert row["lang_pred"] == min(bits, key=bits.get)
+        assert row["code_bits"] == pytest.approx(min(bits.values()))
+        assert 1 / row["score"] == pytest.approx(1 + 2 ** -abs(bits["en"] - bits["de"]))
+
+
 def test_a_pruned_tree_keeps_its_bound_and_is_still_a_code(spark):
     docs = corpora.documents(spark, [(1, corpora.prose(1, 3_000), "xx")])
 

@@ -6,8 +6,12 @@ The statistics are frozen: scoring a text never changes them.
 
 A gram is a byte with its context, held as a little-endian number. So the coded byte is the most
 significant, and shifting a gram right by 8 bits shortens its context by the oldest byte.
+
+A model too large for one task is taken a shard at a time. Contexts that end alike lie in the same
+shard, and the shortest in all, so one shard codes a byte exactly as the whole model would.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,12 +20,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattyard.errors import DataError
 from wattyard.llm.blocks import Block, blocks, eight_bytes, per_text, sums
-from wattyard.llm.documents import text_bytes, with_fields
+from wattyard.llm.documents import text_bytes, text_digest, with_fields, with_lookup
+from wattyard.operators.sets import stack
 from wattyard.plans.lineage import materialize
 
 UNDETERMINED = "und"
@@ -31,6 +36,8 @@ MAX_LANGUAGES = 1000
 # Stands before the first byte of a text. It occurs nowhere in UTF-8.
 _PADDING = b"\xff"
 _BLOCK_BYTES = 2 << 20
+# So many of a context's last bytes choose its shard.
+_ENDING_BYTES = 2
 
 
 @dataclass(frozen=True)
@@ -85,27 +92,59 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """A context tree for each language, in the order of their names.
+
+    As one ``shard`` of several, it counts the bits of only those bytes whose contexts it holds.
+    """
 
     order: int
     trees: Mapping[str, ContextTree]
+    shard: int = 0
+    n_shards: int = 1
 
     def code_lengths(self, block: Block) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
         bits = np.zeros((len(block), len(self.trees)))
         for grams, bounds in _grams(block, self.order):
             codes, distinct = pd.factorize(grams, sort=True)
+            is_own = _shard_of(distinct, self.order, self.n_shards) == self.shard
+            own, lengths = distinct[is_own], np.zeros(len(distinct))
             for column, tree in enumerate(self.trees.values()):
-                bits[:, column] += sums(tree.code_lengths(distinct)[codes], bounds)
+                lengths[is_own] = tree.code_lengths(own)
+                bits[:, column] += sums(lengths[codes], bounds)
         return bits
 
 
-def train_languages(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class ShardedModel:
+    """A model whose ``counts`` stay in a table, from which one shard at a time is loaded."""
+
+    order: int
+    languages: Sequence[str]
+    counts: DataFrame
+    n_shards: int
+
+    def shards(self) -> Iterator[LanguageModel]:
+        widened = F.expr(f"shiftleft(gram, 8 * ({self.order} - order))")
+        home = _shard_of(widened, self.order, self.n_shards)
+        for shard in range(self.n_shards):
+            counts = self.counts.where((F.col("order") < _ENDING_BYTES) | (home == shard))
+            yield LanguageModel(self.order, _trees(counts, self.order), shard, self.n_shards)
+
+
+def train_languages(
+    docs: DataFrame, order: int = 4, max_grams: int | None = None, shard_grams: int = 2_000_000
+) -> LanguageModel | ShardedModel:
     """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
-    Every task holds the model, so the languages share ``max_grams`` equally. A language with more
-    keeps its most frequent grams, and escapes code the others. Repeated rows count repeatedly.
+    All grams are kept. More than ``shard_grams`` are dealt into shards of that size on average,
+    each of which costs a pass over the texts to score. Repeated rows count repeatedly.
+
+    ``max_grams`` asks for a smaller, approximate model instead. The languages share it equally,
+    and one with more is modelled from its most frequent grams alone.
     """
+    if shard_grams < 1:
+        raise ValueError("a shard must hold at least one gram")
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.where("lang IS NOT NULL").select("lang", text_bytes().alias("text"))
@@ -117,24 +156,30 @@ def train_languages(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000)
         .groupBy("lang", "order", F.expr(f"shiftright(gram, 8 * ({order} - order))").alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
-    rows = _most_frequent(counts, max_grams).toArrow()
-    languages = sorted(rows["lang"].unique().to_pylist())
-    trees = {lang: ContextTree(rows.filter(pc.field("lang") == lang), order) for lang in languages}
-    return LanguageModel(order, trees)
-
-
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    names = counts.where("order = 0").select("lang").distinct()
+    n_languages = names.count()
+    if n_languages > MAX_LANGUAGES:
+        raise DataError(f"{n_languages} languages are too many; a model has up to {MAX_LANGUAGES}")
+    if max_grams is not None:
+        counts = _most_frequent(counts, n_languages, max_grams)
+    n_shards = math.ceil(counts.count() / shard_grams)
+    if n_shards <= 1 or order < _ENDING_BYTES:
+        return LanguageModel(order, _trees(counts, order))
+    return ShardedModel(order, sorted(names.toArrow()["lang"].to_pylist()), counts, n_shards)
+
+
+def with_language(docs: DataFrame, model: LanguageModel | ShardedModel) -> DataFrame:
     """Add ``lang_pred``, its ``code_bits``, and its probability ``score`` under equal priors.
 
     Of languages that tie, the first by name wins. A text that is null or has no letter, and any
     text if the model has no language, gets ``und``, a score of 0 and null bits. Rows are scored
-    one by one from their whole text alone, without a shuffle, so repeated rows agree and no rows
-    give none. Columns with the added names are replaced, and all others pass through.
+    one by one from their whole text alone, so repeated rows agree and no rows give none. Only a
+    sharded model takes a shuffle. Columns with the added names are replaced, and all others pass
+    through.
     """
-    names = np.array(list(model.trees), object)
 
     def identify(block: Block) -> Sequence[np.ndarray]:
-        bits = model.code_lengths(block)
+        names, bits = np.array(list(model.trees), object), model.code_lengths(block)
         fewest = bits.min(axis=1)
         return names[bits.argmin(axis=1)], 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), fewest
 
@@ -143,24 +188,62 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "score": F.lit(0.0),
         "code_bits": F.lit(None).cast("double"),
     }
-    if not model.trees:
+    if isinstance(model, ShardedModel):
+        identified = with_lookup(docs, text_digest(), _identified_by_shards(docs, model))
+    elif model.trees:
+        found = per_text(identify, "lang_pred string, score double, code_bits double", _BLOCK_BYTES)
+        identified = with_fields(docs, found)
+    else:
         return docs.withColumns(unknown)
-    found = per_text(identify, "lang_pred string, score double, code_bits double", _BLOCK_BYTES)
     has_letter = F.col("text").rlike(r"\p{L}")
-    return with_fields(docs, found).withColumns(
+    return identified.withColumns(
         {name: F.when(has_letter, F.col(name)).otherwise(value) for name, value in unknown.items()}
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+def _identified_by_shards(docs: DataFrame, model: ShardedModel) -> DataFrame:
+    """The language of each distinct text, from the sum of its bits in all shards."""
+    by_text = stack([_stored_bits(docs, shard) for shard in model.shards()]).groupBy("key")
+    # Sorted, the parts add up to the same figures in whatever order they arrive.
+    parts = by_text.agg(F.sort_array(F.collect_list("bits")).alias("parts"))
+    zeros = F.array_repeat(F.lit(0.0), len(model.languages))
+    bits = F.aggregate("parts", zeros, lambda done, own: F.zip_with(done, own, lambda a, b: a + b))
+    totals = parts.withColumn("bits", bits).withColumn("code_bits", F.array_min("bits"))
+    fewest = F.col("code_bits")
+    winner = F.get(F.lit(list(model.languages)), F.array_position("bits", fewest).cast("int") - 1)
+    odds = F.aggregate("bits", F.lit(0.0), lambda done, own: done + F.pow(2.0, fewest - own))
+    return totals.select("key", winner.alias("lang_pred"), (1 / odds).alias("score"), fewest)
+
+
+def _stored_bits(docs: DataFrame, shard: LanguageModel) -> DataFrame:
+    """One shard's ``bits`` in each language for each distinct text."""
+    coded = per_text(
+        lambda block: [list(shard.code_lengths(block))], "bits array<double>", _BLOCK_BYTES
+    )
+    found = with_fields(docs.select("text"), coded).select(text_digest().alias("key"), "bits")
+    return materialize(found.dropDuplicates(["key"]))
+
+
+def _shard_of(grams: np.ndarray | Column, order: int, n_shards: int) -> np.ndarray | Column:
+    """The shard of each gram of the full order, from the last bytes of its context."""
+    ending = grams % 256**order - grams % 256 ** max(order - _ENDING_BYTES, 0)
+    return ending % 65_537 * 40_503 % 65_537 % n_shards
+
+
+def _trees(counts: DataFrame, order: int) -> dict[str, ContextTree]:
+    rows = counts.toArrow()
+    languages = sorted(rows["lang"].unique().to_pylist())
+    return {lang: ContextTree(rows.filter(pc.field("lang") == lang), order) for lang in languages}
+
+
+def _most_frequent(counts: DataFrame, n_languages: int, max_grams: int) -> DataFrame:
     """Cut each language at a count, found from a histogram rather than by ranking its grams.
 
     A gram is never more frequent than its shortened form, so what remains is still a tree.
     """
     graded = counts.withColumn("grade", F.floor(4 * F.log2("count")))
     histogram = graded.groupBy("lang", "grade").agg(F.count("*").alias("grams"))
-    n_languages = counts.where("order = 0").select("lang").distinct().count()
-    if n_languages > min(MAX_LANGUAGES, max_grams // 256):
+    if n_languages > max_grams // 256:
         raise DataError(f"{n_languages} languages are too many for a model of {max_grams} grams")
     frequent_first = Window.partitionBy("lang").orderBy(F.desc("grade"))
     affordable = (
