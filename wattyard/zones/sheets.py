@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattyard.functions.columns import with_computed
-from wattyard.functions.numbers import finite_or_null
+from wattyard.functions.numbers import at_least, finite_or_null, total
 from wattyard.functions.parsing import DATE, parse_clock, parse_double
 from wattyard.functions.text import zone_name
 from wattyard.operators.ordered import with_position
 from wattyard.operators.ranking import first_per_key
 from wattyard.plans.lineage import materialize
+from wattyard.plans.partitions import spread
 
 ZONE = ["folder_id", "zone"]
 PRICES = ("e_price", "s_price")
@@ -76,10 +77,20 @@ def timed_lines(sheets: DataFrame, names: Collection[str]) -> DataFrame:
     return with_computed(named, {"ts": ts}).where(F.isnotnull("ts")).drop("time_text")
 
 
-def final_lines(sheets: DataFrame, names: Collection[str]) -> DataFrame:
-    """One line per sheet and time: a correction further down replaces the whole earlier line."""
-    lines = timed_lines(sheets, names)
-    return first_per_key(lines, ["folder_id", "sheet", "ts"], [F.desc("line_no")])
+def cell_count(sheets: DataFrame, names: Collection[str]) -> int:
+    """How many cells the named sheets hold. A line without any counts as one."""
+    named = sheets.where(F.col("sheet").isin(*names))
+    return named.agg(total(at_least(F.size("cells.value"), 1))).first()[0]
+
+
+def final_lines(sheets: DataFrame, names: Collection[str], cells: int | None = None) -> DataFrame:
+    """One line per sheet and time: a correction further down replaces the whole earlier line.
+
+    Tasks are sized by the :func:`cell_count`; pass it as ``cells`` where it is already known.
+    """
+    keys = ["folder_id", "sheet", "ts"]
+    size = cell_count(sheets, names) if cells is None else cells
+    return first_per_key(spread(timed_lines(sheets, names), keys, size), keys, [F.desc("line_no")])
 
 
 def raw_cells(lines: DataFrame) -> DataFrame:
