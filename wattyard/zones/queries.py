@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattyard.functions.times import EPOCH, HOUR
 from wattyard.plans.lineage import materialize, scratch_folder
+from wattyard.plans.partitions import spread
 from wattyard.sources.store import TableStore
 from wattyard.sources.tables import SNAPSHOT_TIME, Business, read_table, save_table
 from wattyard.zones import alignment, features, quantiles, risk, sheets, training
@@ -15,6 +16,9 @@ from wattyard.zones.grid import Grid
 from wattyard.zones.model import ZoneModel
 from wattyard.zones.station_hours import export_station_hours
 
+# An hour with all its input vectors takes the room of about this many plain ones.
+_VECTOR_ROW_WEIGHT = 4
+
 
 def read_zone_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sheets, and the stations that tell how many piles each zone has."""
@@ -97,7 +101,9 @@ def sequence_samples(
         "future_inputs": features.input_vector(features.FUTURE_INPUTS),
         "targets": features.input_vector(["load_norm", "busy_ratio"]),
     }
-    return features.sliding_windows(*_matrix(spark, data_dir), shape, past, future)
+    matrix, data = _matrix(spark, data_dir)
+    by_zone = spread(matrix, sheets.ZONE, data.series_rows * _VECTOR_ROW_WEIGHT)
+    return features.sliding_windows(by_zone, data.grid, shape, past, future)
 
 
 def quantile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +189,7 @@ def _busy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.with_busy_ratio(zone_gap_fill(spark, data_dir), stations)
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
+def _matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ZoneData]:
     lines, stations = read_zone_inputs(spark, data_dir)
     data = ZoneData.prepare(lines, stations, Grid.of(lines))
-    return Scaler.from_table(data.statistics()).encode(data.readings()), data.grid
+    return Scaler.from_table(data.statistics()).encode(data.readings()), data
