@@ -12,7 +12,9 @@ from wattyard.functions.numbers import clamp, finite_or_null, or_zero, total
 from wattyard.functions.text import zone_name
 from wattyard.operators.ordered import with_position
 from wattyard.operators.series import fill_gaps, nearest_known
-from wattyard.operators.sets import stack, with_totals
+from wattyard.operators.sets import stack
+from wattyard.operators.skew import join_lookup
+from wattyard.plans.lineage import checkpoint
 from wattyard.plans.partitions import spread
 from wattyard.zones.grid import Grid
 from wattyard.zones.sheets import (
@@ -29,6 +31,9 @@ from wattyard.zones.sheets import (
 # How far above 1, or above its pile count, a zone's occupancy may be and still count as within.
 UNIT_TOLERANCE = 0.000001
 
+# With more stations than this, a task gets only its own part of the pile totals.
+MOST_BROADCAST_STATIONS = 500_000
+
 
 def zone_series(sheets: DataFrame, grid: Grid) -> DataFrame:
     """Volume, occupancy and prices at every grid time, for every zone of a volume sheet.
@@ -85,7 +90,7 @@ def with_busy_ratio(series: DataFrame, stations: DataFrame) -> DataFrame:
     is_ratio = greatest <= 1 + UNIT_TOLERANCE
     is_count = F.col("all_whole") & (greatest <= piles + UNIT_TOLERANCE)
     full = F.when(is_ratio, 1).when(is_count, piles).otherwise(100)
-    return with_totals(profiled, "zone", pile_totals(stations)).select(
+    return _with_piles(profiled, stations).select(
         *series.columns,
         "total_piles",
         first_label({"ratio": is_ratio, "count": is_count}, default="percent").alias("unit"),
@@ -106,13 +111,16 @@ def folder_weather(sheets: DataFrame, folders: DataFrame, grid: Grid) -> DataFra
 
     line = F.struct(*(reading(header).alias(name) for header, name in WEATHER_HEADERS.items()))
     lines = final_lines(sheets, ["weather"]).select("folder_id", "ts", line.alias("line"))
-    slots = grid.repeat(folders.select("folder_id").distinct())
+    folders = checkpoint(folders.select("folder_id").distinct())
+    slot_count = folders.count() * grid.size
+    slots = grid.repeat(spread(folders, ["folder_id"], slot_count))
+    size = slot_count + sheets.where("sheet = 'weather'").count()
 
     folder = Window.partitionBy("folder_id").rowsBetween(Window.unboundedPreceding, 0)
     forwards = folder.orderBy("ts", F.asc_nulls_first("position"))
     backwards = folder.orderBy(F.desc("position"))
     return (
-        stack([lines, slots])
+        spread(stack([lines, slots]), ["folder_id"], size)
         .withColumn("line", F.last("line", ignorenulls=True).over(forwards))
         .where(F.isnotnull("position"))
         .select(
@@ -142,3 +150,13 @@ def evenly_spaced_zones(sheets: DataFrame, sample_sizes: tuple[int, ...]) -> Dat
 
     sizes = F.explode(F.array_compact(F.array(*(sample(size) for size in sample_sizes))))
     return zones.select(sizes.alias("sample_size"), "zone_index", *volumes.columns)
+
+
+def _with_piles(series: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``total_piles`` by hashing the totals, so that no task has to hold and sort its hours."""
+    totals = pile_totals(stations)
+    if stations.count() <= MOST_BROADCAST_STATIONS:
+        joined = series.join(F.broadcast(totals), "zone", "left")
+    else:
+        joined = join_lookup(series, totals.hint("shuffle_hash"), "zone", "left")
+    return joined.withColumn("total_piles", or_zero("total_piles"))
