stream_active_conflicts: redo only what a batch can change

Symptom: Each micro-batch was scanned more than once, its holds were read back right after being stored, and every recounted hold was written out and read twice more to revise a few alerts.
Evidence: A feed of 2.67M events cost 18.86M rows read, 72 exchanges and 671 MB of shuffle; 4.5M of the reads went into revising alerts and 3.0M into fetching holds.
Fix: Carry each order's old and new facts side by side from one pass over the batch, so that changed holds need no shuffle, new holds skip the read-back, fold and join, and a zero count is kept only where an alert may have to go. The running totals share the new merge of facts; their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1925 -> 1496 s, shuffle 6.77 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7559 -> 5390 s, shuffle 40.13 -> 29.30 GB, spill 0.06 -> 0.00 GB, read 23.10 -> 13.35 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1896 -> 1647 s, shuffle 6.87 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.75 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -51,6 +51,11 @@ class Table:
     span: int | None = None
     fold: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def unfolded(self) -> "Table":
+        """The rows as they were appended, for a reader that folds them together with others."""
+        return Table(self.name, self.bucket_by, self.span)
+
 
 class TableStore:
     """The newest version of the tables in a folder, plus this object's uncommitted changes."""
@@ -81,16 +86,19 @@ class TableStore:
         rows = self._stored(table, buckets)
         return table.fold(rows) if table.fold else rows
 
-    def matching(self, table: Table, keys: DataFrame, like: DataFrame) -> DataFrame:
+    def matching(
+        self, table: Table, keys: DataFrame, like: DataFrame, unique_keys: bool = False
+    ) -> DataFrame:
         """The rows that match a row of ``keys``; none, shaped ``like`` that, in a new table.
 
         Only the keys' buckets are read. Spark broadcasts keys that it knows to be small, and then
-        drops all other rows in the scan.
+        drops all other rows in the scan. ``unique_keys`` spares the shuffle that removes repeats.
         """
         if not self.has(table):
             return like.limit(0)
         stored = self._stored(table, self.buckets_of(table, keys))
-        rows = join_lookup(stored, keys.distinct(), keys.columns, "semi").select(*stored.columns)
+        lookup = keys if unique_keys else keys.distinct()
+        rows = join_lookup(stored, lookup, keys.columns, "semi").select(*stored.columns)
         return table.fold(rows) if table.fold else rows
 
     def read_or_empty(self, table: Table, like: DataFrame, buckets: Buckets = None) -> DataFrame:

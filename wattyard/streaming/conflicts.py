@@ -15,9 +15,9 @@ from wattyard.functions.events import event_if
 from wattyard.functions.orders import has_status
 from wattyard.functions.times import interval
 from wattyard.operators.ordered import with_sum_before
-from wattyard.operators.sets import constant_rows
+from wattyard.operators.sets import constant_rows, stack
 from wattyard.operators.skew import join_lookup
-from wattyard.plans.lineage import checkpoint, materialize
+from wattyard.plans.lineage import materialize
 from wattyard.sources.store import TableStore
 from wattyard.streaming.folding import fold_order_facts, net_changes, revisable, revise
 
@@ -29,6 +29,7 @@ ENDED_HOLDS = revisable("ended_holds", bucket_by=_LAST_DAY, span=1)
 OPEN_HOLDS = revisable("open_holds")
 
 _HOLDER = ["scope", "holder_id"]
+_HOLD = ["order_id", "reserved_at", "released_at", *_HOLDER]
 
 
 def track_conflicts(store: TableStore, batch: DataFrame) -> None:
@@ -40,16 +41,16 @@ def track_conflicts(store: TableStore, batch: DataFrame) -> None:
         F.when(has_status(CHARGING, AWAITING_PAYMENT), time).alias("used_at"),
         F.when(has_status(COMPLETED, CANCELLED), time).alias("closed_at"),
     )
-    changes = checkpoint(net_changes(_holds(fold_order_facts(store, batch, facts, F.min))))
-    store.append(OPEN_HOLDS, changes.where(F.isnull("released_at")))
-    store.append(ENDED_HOLDS, changes.where(F.isnotnull("released_at")))
+    changes = _holds(fold_order_facts(store, batch, facts, F.min, condense=True))
+    affected = _affected_holds(store, changes)
+    signed = changes.select(*_HOLD, "sign")
+    store.append(OPEN_HOLDS, signed.where(F.isnull("released_at")))
+    store.append(ENDED_HOLDS, signed.where(F.isnotnull("released_at")))
 
-    holders = materialize(_first_changes(changes))
-    recent = store.read(OPEN_HOLDS).unionByName(_recently_ended(store, changes, holders))
-    affected = join_lookup(recent, holders, _HOLDER).where(_lasts_until(F.col("since")))
-    recounted = materialize(count_rivals(affected).where("reserved_at >= since"))
-    alerts = recounted.select("scope", "order_id", "holder_id", "reserved_at", "rivals")
-    revise(store, ALERTS, alerts.where("rivals > 0"), alerts.select("scope", "order_id"))
+    counts = count_rivals(affected).where("rivals >= min_rivals")
+    alerts = materialize(counts.select("scope", "order_id", "holder_id", "reserved_at", "rivals"))
+    keys = alerts.select("scope", "order_id")
+    revise(store, ALERTS, alerts.where("rivals > 0"), keys, unique_keys=True)
 
 
 def count_rivals(holds: DataFrame) -> DataFrame:
@@ -67,26 +68,46 @@ def count_rivals(holds: DataFrame) -> DataFrame:
     return counted.where("begins").drop("begins", "step").withColumnRenamed("at", "reserved_at")
 
 
+def _affected_holds(store: TableStore, changes: DataFrame) -> DataFrame:
+    """The holds that take part in the recount, given ``changes`` that are not stored yet.
+
+    New holds always take part and cancel nothing, so they skip the fold and the join.
+
+    ``min_rivals`` is the lowest count that can change a hold's alert, or null if none can. A count
+    of 0 matters only for withdrawing an alert, and counts fall only after a hold was revised.
+    """
+    holders = materialize(_first_changes(changes))
+    revised = changes.where("NOT is_new").select(*_HOLD, "sign")
+    still_open = store.read_or_empty(OPEN_HOLDS.unfolded, like=revised)
+    recent = net_changes(stack([revised, still_open, _recently_ended(store, holders, revised)]))
+    known = join_lookup(recent, holders, _HOLDER).where(_lasts_until(F.col("since")))
+    new = changes.where("is_new AND holder_id IS NOT NULL")
+    start = F.col("reserved_at")
+    min_rivals = F.when(start >= F.col("revised_since"), 0).when(start >= F.col("since"), 1)
+    return stack([known, new]).select(*_HOLD, min_rivals.alias("min_rivals"))
+
+
 def _first_changes(changes: DataFrame) -> DataFrame:
-    """``since`` when each holder is affected: a hold's start, or its end if only that moved."""
-    only_ends_otherwise = F.sum("sign") == 0
-    since = F.greatest("reserved_at", F.when(only_ends_otherwise, F.min("released_at")))
-    holds = changes.groupBy(*_HOLDER, "order_id", "reserved_at").agg(since.alias("since"))
-    return holds.groupBy(*_HOLDER).agg(F.min("since").alias("since"))
+    """``since`` when each holder is affected, and ``revised_since`` when by more than new holds."""
+    return changes.groupBy(*_HOLDER).agg(
+        F.min("since").alias("since"),
+        F.min(F.when(~F.col("is_new"), F.col("since"))).alias("revised_since"),
+        F.max(F.expr(_LAST_DAY)).alias("last_day"),
+    )
 
 
-def _recently_ended(store: TableStore, changes: DataFrame, holders: DataFrame) -> DataFrame:
-    """The buckets of ended holds from the day of the first change on."""
-    first_day = holders.agg(F.unix_date(F.min("since").cast("date"))).first()[0]
+def _recently_ended(store: TableStore, holders: DataFrame, like: DataFrame) -> DataFrame:
+    """The buckets of ended holds from the day of the first change on, not yet folded."""
+    first_change = F.unix_date(F.min("since").cast("date"))
+    first_day, changed_until = holders.agg(first_change, F.max("last_day")).first()
     if first_day is None:
-        return store.read(ENDED_HOLDS, buckets=())
-    changed_until = changes.agg(F.max(F.expr(_LAST_DAY))).first()[0]
+        return like.limit(0)
     last_day = max(changed_until, store.properties.get("last_day", changed_until))
     store.properties["last_day"] = last_day
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
     times = dict.fromkeys(["reserved_at", "released_at"], F.date_from_unix_date("day"))
     wanted = constant_rows(store.spark, days).withColumns(times)
-    return store.read(ENDED_HOLDS, store.buckets_of(ENDED_HOLDS, wanted))
+    return store.read_or_empty(ENDED_HOLDS.unfolded, like, store.buckets_of(ENDED_HOLDS, wanted))
 
 
 def _lasts_until(time: Column) -> Column:
@@ -94,13 +115,33 @@ def _lasts_until(time: Column) -> Column:
 
 
 def _holds(order_facts: DataFrame) -> DataFrame:
-    """Two rows per reserved order, for its pile and its user. No ``released_at`` means never."""
-    lapse = F.col("reservation.event_time") + interval(RESERVATION_TIMEOUT)
-    holders = F.expr("stack(2, 'pile', reservation.pile_id, 'user', reservation.user_id)")
-    return order_facts.where(F.isnotnull("reservation")).select(
-        "sign",
+    """The changed holds of reserved orders, on pile and user. No ``released_at`` means never.
+
+    A change counts ``since`` the hold's start, or since its end if only that moved. A hold
+    ``is_new`` if its order had no reservation before.
+    """
+    holders = F.expr(
+        "stack(2, 'pile', reservation.pile_id, other.reservation.pile_id,"
+        " 'user', reservation.user_id, other.reservation.user_id)"
+    )
+    holds = order_facts.where(F.isnotnull("reservation")).select(
+        F.col("sign").cast("long"),
         "order_id",
+        holders.alias(*_HOLDER, "other_holder_id"),
         F.col("reservation.event_time").alias("reserved_at"),
-        F.coalesce("closed_at", F.when(F.isnull("used_at"), lapse)).alias("released_at"),
-        holders.alias(*_HOLDER),
+        F.col("other.reservation.event_time").alias("other_reserved_at"),
+        _release_time("reservation", "used_at", "closed_at").alias("released_at"),
+        _release_time("other.reservation", "other.used_at", "other.closed_at").alias("other_end"),
+        F.isnull("other.reservation").alias("is_new"),
     )
+    same_start = F.expr(
+        "NOT is_new AND holder_id <=> other_holder_id AND reserved_at <=> other_reserved_at"
+    )
+    changed = holds.where(~(same_start & F.expr("released_at <=> other_end")))
+    since = F.greatest("reserved_at", F.when(same_start, F.least("released_at", "other_end")))
+    return changed.select(*_HOLD, "sign", "is_new", since.alias("since"))
+
+
+def _release_time(reservation: str, used_at: str, closed_at: str) -> Column:
+    lapse = F.col(f"{reservation}.event_time") + interval(RESERVATION_TIMEOUT)
+    return F.coalesce(closed_at, F.when(F.isnull(used_at), lapse))

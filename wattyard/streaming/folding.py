@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattyard.operators.sets import stack
-from wattyard.plans.lineage import checkpoint
+from wattyard.plans.lineage import checkpoint, materialize
 from wattyard.sources.store import Table, TableStore
 
 Fold = Callable[[Column | str], Column]
 
+# Each fold's counterpart for two values in one row.
+_PAIRWISE = {F.min: F.least, F.max: F.greatest}
+
 
 def revisable(name: str, bucket_by: str | None = None, span: int | None = None) -> Table:
     """A table of distinct rows, from which one is withdrawn by appending it with ``sign`` -1."""
@@ -25,20 +28,32 @@ def net_changes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("sign").columns).agg(sign).where("sign != 0")
 
 
-def revise(store: TableStore, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+def revise(
+    store: TableStore,
+    table: Table,
+    rows: DataFrame,
+    keys: DataFrame | None = None,
+    unique_keys: bool = False,
+) -> None:
     """Make ``rows`` those of the given ``keys``, or of the whole table, by the fewest changes."""
-    before = store.read_or_empty(table, rows) if keys is None else store.matching(table, keys, rows)
+    if keys is None:
+        before = store.read_or_empty(table, rows)
+    else:
+        before = store.matching(table, keys, rows, unique_keys)
     store.append(table, net_changes(stack([rows, before.withColumn("sign", F.lit(-1))])))
 
 
 def fold_order_facts(
-    store: TableStore, batch: DataFrame, facts: DataFrame, fold: Fold
+    store: TableStore, batch: DataFrame, facts: DataFrame, fold: Fold, condense: bool = False
 ) -> DataFrame:
     """Merge a ``batch``'s ``facts`` into one stored row per ``order_id`` and return what changed.
 
     ``fold`` is ``min`` or ``max``, for which neither order nor repetition of events matters. A
     changed order comes back with its new facts and a ``sign`` of 1 and, unless it is new, also
-    with its former facts and a ``sign`` of -1.
+    with its former facts and a ``sign`` of -1. Each of the two has the ``other`` one's facts too.
+
+    With ``condense`` the batch is read only once, into a table of one row per order that also
+    serves the lookup. That suits batches with several facts for each order.
     """
     names = facts.drop("order_id").columns
     folded = [fold(name).alias(name) for name in names]
@@ -47,22 +62,26 @@ def fold_order_facts(
         return rows.groupBy("order_id").agg(*folded)
 
     table = Table("order_facts", bucket_by="order_id", fold=one_per_order)
-    stored = store.matching(table, batch.select("order_id"), like=facts)
-    former = (fold(F.when(F.col("stored"), F.col(name))).alias(name) for name in names)
+    arrived, orders = one_per_order(facts), batch.select("order_id")
+    if condense and store.has(table):
+        arrived = materialize(arrived)
+        orders = arrived.select("order_id")
+    stored = store.matching(table, orders, like=facts, unique_keys=condense)
+    former = stored.select("order_id", F.struct(*names).alias("before"))
+    now = F.struct(*(_PAIRWISE[fold](name, f"before.{name}").alias(name) for name in names))
     changed = checkpoint(
-        stack([stored.withColumn("stored", F.lit(True)), facts])
-        .groupBy("order_id")
-        .agg(
-            F.struct(*folded).alias("now"),
-            F.when(F.max("stored"), F.struct(*former)).alias("before"),
-        )
+        arrived.join(former, "order_id", "left")
+        .select("order_id", now.alias("now"), "before")
         .where("now IS DISTINCT FROM before")
     )
     store.append(table, changed.select("order_id", "now.*"))
+    versions = "stack(2, 1, now, before, -1, before, now) AS (sign, facts, other)"
+    # Stacked columns must agree even on which of their fields may be null.
     return (
-        changed.selectExpr("order_id", "stack(2, 1, now, -1, before) AS (sign, facts)")
+        changed.withColumn("before", F.col("before").cast(changed.schema["now"].dataType))
+        .selectExpr("order_id", versions)
         .where(F.isnotnull("facts"))
-        .select("order_id", "sign", "facts.*")
+        .select("order_id", "sign", "facts.*", "other")
     )
 
 
