@@ -16,7 +16,7 @@ from tests.support import (
     write_table,
 )
 from wattyard.sources.store import IDS_PER_BUCKET_SETTING, TableStore
-from wattyard.streaming import conflicts
+from wattyard.streaming import conflicts, lifecycle
 
 NOON = datetime(2026, 9, 1, 12)
 
@@ -105,3 +105,29 @@ def test_conflicts_follow_reservations_that_move_in_any_order(spark, store, tmp_
 
     expected = sql_rows("stream_active_conflicts", str(tmp_path))
     assert_same_rows(rows_of(store.read(conflicts.ALERTS)), expected)
+
+
+def states_after(store: TableStore, *events: dict) -> list[tuple]:
+    lifecycle.track_states(store, source(store.spark, "order_events", *events))
+    return tuples_of(store.read(lifecycle.STATES), "order_id", "state", "accepted", "illegal")
+
+
+def test_earlier_events_are_looked_up_only_for_known_orders(spark, store, lookups):
+    states_after(store, event(1, "charging", 5), event(200, "reserved", 0))
+    batch = source(spark, "order_events", event(1, "reserved", 0), event(201, "reserved", 0))
+
+    assert passes_over(batch, store, lifecycle.track_states) <= 3
+    for table in (lifecycle.HISTORY, lifecycle.ILLEGAL_EVENTS):
+        assert tuples_of(lookups[table.name]) == [(1,)]
+    assert store.read(lifecycle.ILLEGAL_EVENTS).isEmpty()
+
+
+def test_states_survive_missing_values_repeats_and_empty_batches(store):
+    odd = [event(1, None, 1), event(2, "charging", None)]
+
+    assert states_after(store) == []
+    assert states_after(store, *odd, *odd) == [(1, None, 0, 1), (2, None, 0, 1)]
+    late = event(1, "reserved", 0)
+    assert states_after(store, *odd, late) == [(1, "reserved", 1, 1), (2, None, 0, 1)]
+    illegal = store.read(lifecycle.ILLEGAL_EVENTS)
+    assert tuples_of(illegal, "order_id", "status") == [(1, None), (2, "charging")]

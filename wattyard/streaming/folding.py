stream_order_state: find a batch's known orders once

Symptom: Every later micro-batch was scanned and deduplicated anew for each of three lookups, and the whole stored history of its buckets was shuffled to find a few earlier events.
Evidence: A feed of 2.67M events cost 17.53M rows read, 5.4M of them only for lookup keys; 2.6M history rows were shuffled although about 22,000 orders had any.
Fix: Look the batch up once in the order states and keep that result. It supplies the states to replace, and the few order ids by which history and illegal events are fetched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 780 s, shuffle 3.73 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.94 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 244 -> 235 MB; at 6 GB of input CPU 3947 -> 3020 s, shuffle 22.31 -> 16.62 GB, spill 0.00 -> 0.00 GB, read 29.51 -> 17.54 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1559 -> 1177 s, shuffle 8.93 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.02 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 806 -> 474 MB.

@@ -28,6 +28,12 @@ def net_changes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("sign").columns).agg(sign).where("sign != 0")
 
 
+def fetch(store: TableStore, table: Table, keys: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows that match ``keys``, looked up once for several readers, who see their true size."""
+    rows = store.matching(table, keys, like)
+    return materialize(rows) if store.has(table) else rows
+
+
 def revise(
     store: TableStore,
     table: Table,
@@ -40,6 +46,11 @@ def revise(
         before = store.read_or_empty(table, rows)
     else:
         before = store.matching(table, keys, rows, unique_keys)
+    supersede(store, table, before, rows)
+
+
+def supersede(store: TableStore, table: Table, before: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in place of the stored rows ``before``, by the fewest changes."""
     store.append(table, net_changes(stack([rows, before.withColumn("sign", F.lit(-1))])))
 
 
