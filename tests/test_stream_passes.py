@@ -16,7 +16,8 @@ from tests.support import (
     write_table,
 )
 from wattyard.sources.store import IDS_PER_BUCKET_SETTING, TableStore
-from wattyard.streaming import conflicts, lifecycle
+from wattyard.streaming import conflicts, ingest, lifecycle
+from wattyard.warehouse.dimensions import Dimensions
 
 NOON = datetime(2026, 9, 1, 12)
 
@@ -131,3 +132,40 @@ def test_states_survive_missing_values_repeats_and_empty_batches(store):
     assert states_after(store, *odd, late) == [(1, "reserved", 1, 1), (2, None, 0, 1)]
     illegal = store.read(lifecycle.ILLEGAL_EVENTS)
     assert tuples_of(illegal, "order_id", "status") == [(1, None), (2, "charging")]
+
+
+def extract_row(order: str | None, **others: str | None) -> dict:
+    """A valid row of the order extract, unless ``others`` spoil it."""
+    row = {"id": order, "status": "completed", "created_at": "2026-09-01 12:00:00"}
+    ones = dict.fromkeys(["user_id", "pile_id", "energy_kwh", "amount", "occupancy_fee"], "1")
+    return row | ones | others
+
+
+def detail_after(store: TableStore, *rows: dict) -> list[tuple]:
+    dimensions = Dimensions.conform(
+        source(store.spark, "app_users", {"id": 1}),
+        source(store.spark, "charging_piles", {"id": 1, "station_id": 1}),
+        source(store.spark, "charging_stations", {"id": 1}),
+    )
+    ingest.merge_extract(store, source(store.spark, "order_extract", *rows), dimensions)
+    return tuples_of(store.read(ingest.DETAIL), "id", "kwh", "soc")
+
+
+def test_the_detail_is_looked_up_only_for_corrected_orders(store, lookups):
+    detail_after(store, extract_row("1"), extract_row("200"))
+    batch = [extract_row("1", energy_kwh="2"), extract_row("200"), extract_row("201")]
+
+    assert detail_after(store, *batch) == [(1, 2, None), (200, 1, None), (201, 1, None)]
+    assert tuples_of(lookups[ingest.DETAIL.name]) == [(1,)]
+
+
+def test_the_detail_survives_missing_values_repeats_and_merged_folders(store, monkeypatch):
+    monkeypatch.setattr("wattyard.sources.store.MAX_FOLDERS_PER_BUCKET", 1)
+    first = [extract_row("1"), extract_row("2", soc="5"), extract_row("3"), extract_row(None)]
+    second = [extract_row("1", soc="0"), extract_row("2"), extract_row("3", user_id="9")]
+
+    assert detail_after(store) == []
+    assert detail_after(store, *first, *first) == [(1, 1, None), (2, 1, 5), (3, 1, None)]
+    assert detail_after(store, *second, extract_row("2", status=None)) == [(1, 1, 0), (2, 1, 5)]
+    reasons = tuples_of(store.read(ingest.QUARANTINE), "reason")
+    assert reasons == [("bad_id",), ("bad_id",), ("bad_status",)]

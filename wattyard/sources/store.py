stream_extract_upsert: store a batch's winners once

Symptom: Each batch's winning rows went to a scratch table that was read four times, and the stored detail was shuffled to look up ids that were nearly all new.
Evidence: The first two batches of a 721,000-row extract read 4.44M rows and wrote 2.08M; the second looked up 254,000 ids to correct a few dozen orders.
Fix: Compare the batch's best rows with the stored winners, write the better ones straight into the store and read them from there, and look up the detail only for ids whose winner was replaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 902 s, shuffle 4.75 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.15 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 4419 -> 3443 s, shuffle 33.24 -> 27.87 GB, spill 0.00 -> 0.00 GB, read 19.98 -> 18.31 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 638 -> 474 MB; with hot keys, at 1 GB of input CPU 1325 -> 1182 s, shuffle 4.62 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.11 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -110,13 +110,24 @@ class TableStore:
         self._swap(table, rows, buckets, rows.schema)
         return self.read(table, buckets)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, and merge the folders of buckets that have collected too many."""
+    def append(self, table: Table, rows: DataFrame) -> list[str]:
+        """Add ``rows``, and merge the folders of buckets that have collected too many.
+
+        Returns the paths that hold just these rows. They stay readable after such a merge.
+        """
+        earlier = self._folders(table)
         self._swap(table, rows, (), rows.schema)
+        added = [f"{self.root}/{name}" for name in self._folders(table) if name not in earlier]
         folders = Counter(self._folders(table).values())
         scattered = [bucket for bucket, count in folders.items() if count > MAX_FOLDERS_PER_BUCKET]
         if scattered:
             self._swap(table, self.read(table, scattered), scattered, rows.schema)
+        return added
+
+    def append_and_read(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as stored, so that they need no intermediate copy."""
+        paths = self.append(table, rows)
+        return self.spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.

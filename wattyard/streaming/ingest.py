@@ -8,7 +8,7 @@ from wattyard.functions.times import HOUR, interval
 from wattyard.plans.lineage import materialize
 from wattyard.sources.store import Table, TableStore
 from wattyard.sources.tables import read_table
-from wattyard.streaming.folding import revisable, revise
+from wattyard.streaming.folding import fetch, revisable, revise
 from wattyard.warehouse import cleaning
 from wattyard.warehouse.dimensions import Dimensions
 
@@ -70,7 +70,15 @@ def merge_extract(store: TableStore, batch: DataFrame, dimensions: Dimensions) -
     store.append(QUARANTINE, invalid.where(F.isnotnull("reason")))
 
     valid = cleaning.valid_orders(parsed)
-    reigning = store.matching(WINNERS, valid.select("id"), like=valid)
-    changed = materialize(cleaning.winning_orders(valid.unionByName(reigning)).subtract(reigning))
-    store.append(WINNERS, changed)
-    revise(store, DETAIL, cleaning.enrich(changed, dimensions), changed.select("id"))
+    reigning = fetch(store, WINNERS, valid.select("id"), like=valid)
+    changed = store.append_and_read(WINNERS, _beating(cleaning.winning_orders(valid), reigning))
+    # Only an order that had a winner before can have a row in the detail.
+    corrected = materialize(changed.select("id").join(reigning, "id", "semi"))
+    revise(store, DETAIL, cleaning.enrich(changed, dimensions), corrected, unique_keys=True)
+
+
+def _beating(challengers: DataFrame, reigning: DataFrame) -> DataFrame:
+    """The ``challengers`` whose id is new, or that take precedence over its ``reigning`` row."""
+    rank = F.struct(*cleaning.PRECEDENCE)
+    paired = challengers.join(reigning.select("id", rank.alias("to_beat")), "id", "left")
+    return paired.where(F.isnull("to_beat") | (rank > F.col("to_beat"))).drop("to_beat")
